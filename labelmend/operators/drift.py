@@ -1,0 +1,61 @@
+"""How well a stored model's dictionaries still fit today's data."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from labelmend.functions.text import words
+from labelmend.model.classifier import Classifier
+from labelmend.model.scoring import word_slots
+from labelmend.operators.labels import label_dictionary
+from labelmend.operators.vocabulary import vocabulary
+from labelmend.sources.tables import small_table
+
+
+def vocabulary_coverage(candidates: DataFrame, model: Classifier) -> DataFrame:
+    """Per segment, how many words the model knows, and the unknown word that occurs most."""
+    is_blind = F.size(word_slots(model.words)) == 0
+    rows = candidates.select("segment", is_blind.alias("is_blind"), "text")
+    # Every row yields at least one line, and its first line carries the per-row counts.
+    lines = rows.select("segment", "is_blind", F.posexplode_outer(words("text")).alias("at", "word"))
+    is_first = F.coalesce("at", F.lit(0)) == 0
+    per_word = lines.groupBy("segment", "word").agg(
+        F.count("word").alias("occurrences"),
+        F.count_if(is_first).alias("rows"),
+        F.count_if(is_first & F.col("is_blind")).alias("blind_rows"),
+    )
+    entries = [(word, True) for word in model.words]
+    known = small_table(candidates.sparkSession, entries, "word string, known boolean")
+    is_unknown = F.col("word").isNotNull() & F.col("known").isNull()
+    known_total = F.sum(F.when(F.col("known"), F.col("occurrences")).otherwise(0))
+    top_unknown = F.min(F.when(is_unknown, F.struct(-F.col("occurrences"), "word")))["word"]
+    return (
+        per_word.join(known, "word", "left")
+        .groupBy("segment")
+        .agg(
+            F.sum("rows").alias("candidates"),
+            F.sum("occurrences").alias("word_total"),
+            known_total.alias("known_total"),
+            F.try_divide(known_total, F.sum("occurrences")).alias("coverage"),
+            F.sum("blind_rows").alias("blind_rows"),
+            top_unknown.alias("top_unknown"),
+        )
+    )
+
+
+def dictionary_drift(training_rows: DataFrame, model: Classifier) -> DataFrame:
+    """Each word and label with its number in the model and in dictionaries fitted anew."""
+    entries = [("word", word, slot) for slot, word in enumerate(model.words, start=1)]
+    entries += [("label", label, number) for number, label in enumerate(model.classes)]
+    old = small_table(training_rows.sparkSession, entries, "kind string, entry string, old_no int")
+    new_words = vocabulary(training_rows).select(F.lit("word"), "word", "slot")
+    new_labels = label_dictionary(training_rows).select(F.lit("label"), "label", "label_id")
+    new = new_words.union(new_labels).toDF("kind", "entry", "new_no")
+    status = (
+        F.when(F.col("old_no").isNull(), "added")
+        .when(F.col("new_no").isNull(), "dropped")
+        .when(F.col("old_no") != F.col("new_no"), "moved")
+        .otherwise("same")
+    )
+    return old.join(new, ["kind", "entry"], "full").withColumn("status", status)

@@ -1,0 +1,154 @@
+"""Reports on how good a model is.
+
+*Assessed* rows are those of ``model.scoring.assess``: they have ``actual``, ``predicted``,
+``confidence`` and ``actual_probability``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from labelmend.functions.columns import constant_array
+from labelmend.functions.labels import as_prediction
+from labelmend.functions.measures import cross_entropy, total
+from labelmend.functions.text import normalized_text
+from labelmend.model.classifier import Classifier
+from labelmend.model.scoring import ASSESSMENT, assessment, best_class, classify
+from labelmend.operators.prepare import with_label
+from labelmend.operators.ranking import top_rows
+from labelmend.operators.splits import Split, ordered_split
+from labelmend.sources.tables import small_table
+
+
+def held_out(training: DataFrame, split: Split | None = None) -> DataFrame:
+    """The test rows of a training set, with their ``label``."""
+    return with_label(training.where((split or ordered_split(training)).is_test))
+
+
+def evaluate(assessed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``test_rows``, ``correct``, ``accuracy`` and ``loss``, overall or for each group."""
+    return assessed.groupBy(*by).agg(
+        F.count("actual").alias("test_rows"),
+        F.count_if(_is_correct()).alias("correct"),
+        F.try_divide(F.count_if(_is_correct()), F.count("actual")).alias("accuracy"),
+        F.avg(cross_entropy("actual_probability")).alias("loss"),
+    )
+
+
+def evaluate_models(test_rows: DataFrame, models: Mapping[str, Classifier]) -> DataFrame:
+    """``evaluate`` for each ``model_version``, in one pass over the rows."""
+    versions = small_table(test_rows.sparkSession, zip(models), "model_version string")
+    verdicts = F.array(*map(assessment, models.values())).cast(f"array<struct<{ASSESSMENT}>>")
+    assessed = test_rows.select(F.posexplode(verdicts).alias("number", "verdict")).select(
+        F.get(constant_array(list(models), "string"), "number").alias("model_version"), "verdict.*"
+    )
+    return evaluate(assessed.unionByName(versions, allowMissingColumns=True), ["model_version"])
+
+
+def confusion_matrix(assessed: DataFrame) -> DataFrame:
+    """Rows per (actual, predicted) pair, and their share of the rows with that actual."""
+    of_actual = F.sum("test_rows").over(Window.partitionBy("actual"))
+    return _pair_counts(assessed).withColumn("share", F.col("test_rows") / of_actual)
+
+
+def class_report(assessed: DataFrame, classes: Sequence[str]) -> DataFrame:
+    """Precision, recall and F1 of every class, null where there is nothing to divide by."""
+    counts = ("actual_rows", "predicted_rows", "correct")
+
+    def tally(name: str, *values: Column) -> Column:
+        return F.struct(F.col(name).alias("class_name"), *map(Column.alias, values, counts))
+
+    rows, none = F.col("test_rows"), F.lit(0).cast("bigint")
+    hits = F.when(_is_correct(), rows).otherwise(none)
+    both_ends = F.array(tally("actual", rows, none, hits), tally("predicted", none, rows, none))
+    names = small_table(assessed.sparkSession, [(name,) for name in classes], "class_name string")
+    tallies = _pair_counts(assessed).select(F.inline(both_ends))
+    per_class = (
+        tallies.unionByName(names, allowMissingColumns=True)
+        .groupBy("class_name")
+        .agg(*(total(name).alias(name) for name in counts))
+    )
+    either = F.col("actual_rows") + F.col("predicted_rows")
+    return per_class.withColumns(
+        {
+            "precision": F.try_divide("correct", "predicted_rows"),
+            "recall": F.try_divide("correct", "actual_rows"),
+            "f1": F.try_divide(2 * F.col("correct"), either),
+        }
+    )
+
+
+def segment_accuracy(assessed: DataFrame) -> DataFrame:
+    """Accuracy and loss per segment, beside the ``baseline`` of answering its commonest label."""
+    per_label = assessed.groupBy("segment", "actual").agg(
+        F.count("*").alias("rows"),
+        F.count_if(_is_correct()).alias("correct"),
+        F.sum(cross_entropy("actual_probability")).alias("loss"),
+    )
+    rows = F.sum("rows")
+    return per_label.groupBy("segment").agg(
+        rows.alias("trusted_rows"),
+        (F.sum("correct") / rows).alias("accuracy"),
+        (F.sum("loss") / rows).alias("loss"),
+        (F.max("rows") / rows).alias("baseline"),
+    )
+
+
+def confidence_thresholds(
+    assessed: DataFrame, percentages: Sequence[int] = range(0, 100, 10)
+) -> DataFrame:
+    """For each threshold, how accurate the passing test rows are and how many candidates pass.
+
+    Takes both kinds of assessed rows, told apart by ``is_candidate``.
+    """
+    is_test = ~F.col("is_candidate")
+    passing = assessed.select(
+        "is_candidate",
+        "confidence",
+        _is_correct().alias("hit"),
+        F.explode(F.lit(list(percentages))).alias("threshold_pct"),
+    ).where(F.col("confidence") >= F.col("threshold_pct") / 100)
+    every = small_table(assessed.sparkSession, [(pct,) for pct in percentages], "threshold_pct int")
+    correct = F.count_if(is_test & F.col("hit"))
+    return (
+        passing.unionByName(every, allowMissingColumns=True)
+        .groupBy("threshold_pct")
+        .agg(
+            F.count_if(is_test).alias("test_rows"),
+            correct.alias("correct"),
+            F.try_divide(correct, F.count_if(is_test)).alias("accuracy"),
+            F.avg(F.when(is_test, F.col("confidence"))).alias("mean_confidence"),
+            F.count_if("is_candidate").alias("candidates"),
+        )
+    )
+
+
+def spot_check(test_rows: DataFrame, model: Classifier, count: int = 20) -> DataFrame:
+    """Text, label and predicted class of the first test rows, for a check by eye."""
+    first = top_rows(test_rows.select("row_id", "text", "label"), [F.col("row_id")], count, "row_no")
+    text = normalized_text("text").alias("text")
+    return classify(first, model).select("row_id", "row_no", text, "label", "predicted")
+
+
+def compare_models(candidates: DataFrame, old: Classifier, new: Classifier) -> DataFrame:
+    """How many candidates go from which prediction to which, and with what mean confidence."""
+    both = candidates.select(best_class(old).alias("old"), best_class(new).alias("new"))
+    return both.groupBy(
+        as_prediction("old.predicted").alias("old_prediction"),
+        as_prediction("new.predicted").alias("new_prediction"),
+    ).agg(
+        F.count("*").alias("candidates"),
+        F.avg("old.confidence").alias("old_confidence"),
+        F.avg("new.confidence").alias("new_confidence"),
+    )
+
+
+def _is_correct() -> Column:
+    return F.col("predicted") == F.col("actual")
+
+
+def _pair_counts(assessed: DataFrame) -> DataFrame:
+    return assessed.groupBy("actual", "predicted").agg(F.count("*").alias("test_rows"))

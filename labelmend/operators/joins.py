@@ -1,0 +1,65 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from labelmend.functions.columns import named
+
+# A key counts as hot from about this many rows. Only the very hottest are salted; adaptive
+# execution splits whatever skew remains. Which keys are found affects balance, never results.
+HOT_KEY_ROWS = 10_000
+MAX_HOT_KEYS = 100
+_SAMPLE_FRACTION = 0.01
+_SALTS_PER_PARTITION = 4
+
+
+def same_key(left: DataFrame, right: DataFrame, key: Sequence[str]) -> list[Column]:
+    """A join condition under which nulls equal each other."""
+    return [left[name].eqNullSafe(right[name]) for name in key]
+
+
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The most frequent non-null values of a column, estimated from a sample of that column."""
+    counts = rows.select(key).dropna().sample(_SAMPLE_FRACTION, seed=0).groupBy(key).count()
+    hot = counts.where(F.col("count") >= HOT_KEY_ROWS * _SAMPLE_FRACTION)
+    return [row[key] for row in hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "left", row_id: str = "row_id"
+) -> DataFrame:
+    """Join rows, where one key may be very frequent, to a table with few rows per key.
+
+    Rows of a hot or null key are spread over many partitions by a hash of their ``row_id`` column,
+    or of all columns if they have none, and the table's row for that key is copied to each. The
+    salt depends only on the row, so a retried task sends it to the same place. Spark may still
+    broadcast the table if it measures it to be small.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = partitions * _SALTS_PER_PARTITION
+    is_hot = F.col(key).isin(hot_keys(rows, key))
+    identity = [row_id] if row_id in rows.columns else rows.columns
+    spread = F.pmod(F.xxhash64(*map(named, identity)), F.lit(salts)).cast("int")
+    salted = rows.withColumn("_salt", F.when(is_hot | F.col(key).isNull(), spread).otherwise(0))
+    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    joined = salted.join(table.withColumn("_salt", F.explode(every_salt)), [key, "_salt"], how)
+    added = [name for name in table.columns if name != key]
+    return joined.select(*map(named, [*rows.columns, *added]))
+
+
+def left_join_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """A left join in which a key may be very frequent on either side.
+
+    An outer join cannot split its right side. But a key that is hot there is sure to have a match,
+    so its rows can take an inner join with the sides swapped.
+    """
+    crowded = hot_keys(right, key)
+    if not crowded:
+        return lookup(left, right, key)
+    is_crowded = F.col(key).isin(crowded).eqNullSafe(True)
+    ordinary = lookup(left.where(~is_crowded), right.where(~is_crowded), key)
+    return ordinary.unionByName(lookup(right.where(is_crowded), left.where(is_crowded), key, "inner"))

@@ -1,0 +1,114 @@
+"""From candidates to keyed predictions, and from those back to the source rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from labelmend.functions.labels import discrepancy
+from labelmend.functions.text import stringified
+from labelmend.model.classifier import Classifier
+from labelmend.model.scoring import best_class, predict
+from labelmend.operators.joins import left_join_many, lookup
+from labelmend.operators.prepare import in_segments, with_key
+from labelmend.roles import LISTING_ROLES, Roles
+from labelmend.sources.prediction_files import PREDICTION_COLUMNS
+
+
+def keyed_predictions(candidates: DataFrame, model: Classifier) -> DataFrame:
+    """``(text, prediction, segment, pk)`` without repeats. Each row keeps its own key and segment."""
+    inputs = candidates.select("text", "segment", "pk").distinct()
+    return predict(inputs, model).select(*PREDICTION_COLUMNS)
+
+
+def write_back_labels(candidates: DataFrame, model: Classifier) -> DataFrame:
+    """Overwrite ``category`` with the best class. Equal texts get equal labels without a join."""
+    return candidates.withColumn("category", best_class(model)["predicted"])
+
+
+def stamp_segment(rows: DataFrame, segment: str) -> DataFrame:
+    return rows.withColumn("segment", F.lit(segment))
+
+
+def segment_texts(candidates: DataFrame, model: Classifier, segment: str) -> DataFrame:
+    """``(text, prediction, segment)`` for each distinct text of a segment; null text is ``nan``."""
+    texts = in_segments(candidates, [segment]).select(stringified(F.col("text")).alias("text"))
+    return stamp_segment(predict(texts.distinct(), model).drop("confidence"), segment)
+
+
+def reattach_keys(texts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Give predicted texts the ``pk`` and ``own_segment`` of every candidate with the same text.
+
+    ``matched`` is ``both``, or ``left_only`` for a text that no candidate has.
+    """
+    keys = candidates.select("text", "pk", F.col("segment").alias("own_segment")).distinct()
+    joined = left_join_many(texts, keys.withColumn("matched", F.lit("both")), "text")
+    return joined.fillna({"matched": "left_only"})
+
+
+def settle(predictions: DataFrame) -> DataFrame:
+    """One row per answered ``pk``, with its ``prediction``, or null if it is ``conflicting``.
+
+    Comparing the ``lowest`` and ``highest`` answer finds a conflict in constant space per key.
+    """
+    answered = predictions.dropna(subset=["pk", "prediction"])
+    extremes = answered.groupBy("pk").agg(
+        F.min("prediction").alias("lowest"), F.max("prediction").alias("highest")
+    )
+    conflicting = F.col("lowest") != F.col("highest")
+    return extremes.withColumns(
+        {"prediction": F.when(~conflicting, F.col("lowest")), "conflicting": conflicting}
+    )
+
+
+def conflicts(settled: DataFrame) -> DataFrame:
+    """Keys without a settled prediction, each with two of the answers that contradict."""
+    return settled.where("conflicting").select("pk", "lowest", "highest")
+
+
+def audit(
+    source: DataFrame, settled: DataFrame, roles: Roles = LISTING_ROLES, ignore_case: bool = False
+) -> DataFrame:
+    """Every source row once and unchanged, with its ``pk``, ``prediction`` and ``discrepancy``."""
+    answers = settled.select("pk", "prediction")
+    joined = lookup(_unaudited(source, roles), answers, "pk", row_id=roles.order)
+    return flag_discrepancies(joined, roles, ignore_case)
+
+
+def enrich(source: DataFrame, predictions: DataFrame, roles: Roles = LISTING_ROLES) -> DataFrame:
+    """Like ``audit``, but with one row for every prediction of a key, repeated or conflicting."""
+    joined = left_join_many(_unaudited(source, roles), predictions.select("pk", "prediction"), "pk")
+    return flag_discrepancies(joined, roles)
+
+
+def flag_discrepancies(
+    rows: DataFrame, roles: Roles = LISTING_ROLES, ignore_case: bool = False
+) -> DataFrame:
+    flag = discrepancy(roles.category, F.col("prediction"), ignore_case)
+    return rows.withColumn("discrepancy", flag)
+
+
+def _unaudited(source: DataFrame, roles: Roles) -> DataFrame:
+    """The keyed source, less the results of an earlier audit if it is itself an audited table."""
+    return with_key(source.drop("prediction", "discrepancy"), roles)
+
+
+def refresh(candidates: DataFrame, filed: DataFrame) -> DataFrame:
+    """Match each distinct keyed ``(pk, text)`` of the candidates with the earlier predictions.
+
+    ``outcome`` is ``kept``, with that ``prediction``, if exactly one was filed for this very key
+    and text. Otherwise the row needs predicting: ``replaced`` if its key was filed, else ``added``.
+    """
+    wanted = candidates.select("pk", "text", F.lit(True).alias("wanted"))
+    rows = wanted.unionByName(filed.select("pk", "text", "prediction"), allowMissingColumns=True)
+    agreed = F.col("text").isNotNull() & (F.min("prediction") == F.max("prediction"))
+    pairs = (
+        rows.dropna(subset="pk")
+        .groupBy("pk", "text")
+        .agg(F.some("wanted").alias("wanted"), F.when(agreed, F.min("prediction")).alias("prediction"))
+        .where("wanted")
+    )
+    filed_keys = filed.select("pk", F.lit("replaced").alias("outcome")).distinct()
+    kept = F.when(F.col("prediction").isNotNull(), "kept")
+    outcome = F.coalesce(kept, "outcome", F.lit("added")).alias("outcome")
+    return lookup(pairs, filed_keys, "pk").select("pk", "text", "prediction", outcome)

@@ -1,0 +1,113 @@
+"""Checks on the data that goes into a run: keys, labels, completeness and sizes."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from labelmend.functions.columns import named
+from labelmend.functions.measures import total
+from labelmend.operators.joins import lookup
+from labelmend.operators.labels import dictionary_shape, label_dictionary
+from labelmend.operators.prepare import row_id, standard_rows, training_set, with_label
+from labelmend.operators.splits import FIT, TEST, VALIDATION, ordered_split
+from labelmend.operators.vocabulary import FEATURE_WIDTH, bag_of_words, fit_words, set_slots
+from labelmend.roles import LISTING_ROLES, Roles
+from labelmend.sources.tables import small_table
+
+
+def key_audit(source: DataFrame, roles: Roles = LISTING_ROLES) -> DataFrame:
+    """Keys that do not identify one row, each with its ``problem``.
+
+    A key is ``missing`` if null, a ``collision`` if different field values join to it, a
+    ``conflict`` if its rows differ in content, and otherwise a plain ``repeat``.
+    """
+    content = [*roles.text_fields, roles.label, roles.segment, *filter(None, [roles.flag])]
+    rows = source.select(
+        row_id(roles),
+        roles.pk.alias("pk"),
+        F.struct(*map(named, roles.key_fields)).alias("fields"),
+        _digest(content).alias("content"),
+    )
+    # Most keys are unique, so the costly distinct counts run only on the rest.
+    repeated = rows.groupBy("pk").count().where(F.col("count") > 1)
+    suspects = lookup(rows, repeated, "pk").where(F.col("count").isNotNull() | F.col("pk").isNull())
+    problem = (
+        F.when(F.col("pk").isNull(), "missing")
+        .when(F.col("field_pairs") > 1, "collision")
+        .when(F.col("contents") > 1, "conflict")
+        .otherwise("repeat")
+    )
+    keys = suspects.groupBy("pk").agg(
+        F.count("*").alias("listings"),
+        F.min("row_id").alias("first_row_id"),
+        F.count_distinct("fields").alias("field_pairs"),
+        F.count_distinct("content").alias("contents"),
+    )
+    return keys.withColumn("problem", problem)
+
+
+def conflicting_labels(training: DataFrame) -> DataFrame:
+    """Texts that the training set gives several labels, ignoring case, with the majority label."""
+    votes = (
+        with_label(training.dropna(subset="text"))
+        .groupBy(F.lower("text").alias("text"), "label")
+        .agg(F.count("*").alias("votes"))
+    )
+    texts = votes.groupBy("text").agg(
+        F.sum("votes").alias("listings"),
+        F.sort_array(F.collect_list("label")).alias("labels"),
+        F.min_by("label", F.struct(-F.col("votes"), "label")).alias("majority_label"),
+        (F.sum("votes") - F.max("votes")).alias("dissenting"),
+    )
+    return texts.where(F.col("dissenting") > 0)
+
+
+def non_null_counts(stages: Mapping[str, DataFrame]) -> DataFrame:
+    """``total_rows`` and ``non_null`` values of every column of every stage, in one pass each."""
+
+    def counts(stage: str, rows: DataFrame) -> DataFrame:
+        totals = rows.agg(
+            F.count("*").alias("_rows"), *(F.count(named(name)).alias(name) for name in rows.columns)
+        )
+        return totals.unpivot("_rows", None, "column_name", "non_null").select(
+            F.lit(stage).alias("stage"), "column_name", F.col("_rows").alias("total_rows"), "non_null"
+        )
+
+    return reduce(DataFrame.union, (counts(stage, rows) for stage, rows in stages.items()))
+
+
+def dataset_sizes(source: DataFrame, roles: Roles = LISTING_ROLES) -> DataFrame:
+    """Shapes of the feature and target matrices of each split and of the candidates."""
+    training = training_set(source, roles)
+    split = ordered_split(training)
+    seen = with_label(training.where(split.is_training))
+    shape = dictionary_shape(label_dictionary(seen))
+
+    rows = standard_rows(source, roles, [row_id(roles), roles.is_candidate.alias("is_candidate")])
+    encoded = bag_of_words(rows, fit_words(seen)).select(
+        F.when(F.col("is_candidate"), "candidate").otherwise(split.name).alias("dataset"),
+        F.size(set_slots("features")).alias("ones"),
+    )
+    names = [(name,) for name in (FIT, VALIDATION, TEST, "candidate")]
+    every = small_table(source.sparkSession, names, "dataset string")
+    return (
+        encoded.unionByName(every, allowMissingColumns=True)
+        .groupBy("dataset")
+        .agg(
+            F.count("ones").alias("row_count"),
+            F.lit(FEATURE_WIDTH).alias("feature_width"),
+            total("ones").alias("set_features"),
+            F.count_if(F.col("ones") == 0).alias("blank_rows"),
+            F.lit(shape.width).alias("target_width"),
+            F.lit(shape.class_count).alias("class_count"),
+        )
+    )
+
+
+def _digest(columns: list[str]) -> Column:
+    """32 bytes that stand in for long values in a shuffle. Nulls compare equal."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*map(named, columns))), 256))

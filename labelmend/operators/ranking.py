@@ -1,0 +1,137 @@
+"""Exact ranks over large tables, without ever sorting them in one task."""
+
+from __future__ import annotations
+
+from bisect import bisect_left
+from collections.abc import Sequence
+from itertools import accumulate
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from labelmend.functions.columns import constant_array
+from labelmend.sources.scratch import materialize
+
+# The first histogram is logarithmic, so it covers every bigint with at most 23,000 ranges and
+# needs no pass to find the extremes. Each later one divides a range evenly.
+_RANGES_PER_LOG_UNIT = 256
+_RANGES_PER_REFINEMENT = 65_536
+
+# monotonically_increasing_id() is the partition number followed by this many bits of position.
+_POSITION_BITS = 33
+
+
+def first_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The first row of each group."""
+    return top_per_group(rows, group, order, 1, "_rank").drop("_rank")
+
+
+def top_per_group(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int, rank: str
+) -> DataFrame:
+    """The first ``limit`` rows of each group, numbered from 1 in the column ``rank``.
+
+    Spark applies such a limit inside every task before the shuffle, so a hot group stays small.
+    """
+    ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    return ranked.where(F.col(rank) <= limit)
+
+
+def top_rows(rows: DataFrame, order: Sequence[Column], limit: int, rank: str) -> DataFrame:
+    """The first ``limit`` rows by ascending ``order``, numbered from 1 in the column ``rank``."""
+    keys = [key.alias(f"_key_{i}") for i, key in enumerate(order)]
+    ranked = F.sort_array(F.collect_list(F.struct(*keys, *rows.columns)))
+    top = rows.orderBy(*order).limit(limit).agg(ranked.alias("_top"))
+    return top.select(F.posexplode("_top").alias("_position", "_row")).select(
+        *(F.col("_row")[name].alias(name) for name in rows.columns),
+        (F.col("_position") + 1).alias(rank),
+    )
+
+
+def number_rows(rows: DataFrame, order: Sequence[str], number: str) -> DataFrame:
+    """Number all rows from 1 by ``order``, which must be unique, in the column ``number``.
+
+    The rows are sorted across range partitions and written down, which fixes the place of each.
+    A row's number is then its position in its partition plus the sizes of those before it.
+    """
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = materialize(ordered.withColumn("_place", F.monotonically_increasing_id()), "sorted")
+    partition = F.shiftright("_place", _POSITION_BITS).cast("int")
+    position = F.col("_place").bitwiseAND(2**_POSITION_BITS - 1)
+    sizes = dict(placed.groupBy(partition).count().collect())
+    firsts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)
+    first = F.get(constant_array(list(firsts), "bigint"), partition)
+    return placed.withColumn(number, first + position).drop("_place")
+
+
+class _Range(NamedTuple):
+    """Keys from ``low`` to ``high``, both of which occur, with the ranks of those two."""
+
+    low: int
+    high: int
+    first_rank: int
+    last_rank: int
+
+
+class KeyRanks:
+    """Finds the exact k-th smallest value of a unique bigint key by narrowing histograms.
+
+    No rows are shuffled, only per-range counts. Two scans of the key column settle millions of
+    consecutive ids and three settle a trillion.
+    """
+
+    def __init__(self, rows: DataFrame, key: Column) -> None:
+        self._keys = rows.select(key.alias("key"))
+        magnitude = F.log1p(F.abs(F.col("key").cast("double")))
+        bucket = F.floor(F.signum("key") * magnitude * _RANGES_PER_LOG_UNIT)
+        counts = _histogram(self._keys, bucket)
+        if any(low is None for low, _, _ in counts):
+            raise ValueError("The order column must not be null")
+        self._ranges = _ranked(counts, first_rank=1)
+        self.count = sum(size for _, _, size in counts)
+
+    def keys_at(self, ranks: Sequence[int]) -> list[int | None]:
+        """The key of each rank, counted from 1; None for rank 0."""
+        found: dict[int, int] = {}
+        ranges, open_ranks = self._ranges, {rank for rank in ranks if rank > 0}
+        while open_ranks:
+            too_wide = set()
+            for rank in open_ranks:
+                home = ranges[bisect_left(ranges, rank, key=lambda each: each.last_rank)]
+                if rank == home.last_rank:
+                    found[rank] = home.high
+                elif home.low == home.high:
+                    raise ValueError(f"The order column must be unique, but {home.low} repeats")
+                else:
+                    too_wide.add(home)
+            open_ranks -= found.keys()
+            ranges = self._divide(sorted(too_wide)) if too_wide else []
+        return [found.get(rank) for rank in ranks]
+
+    def _divide(self, ranges: list[_Range]) -> list[_Range]:
+        key, inside, starts = F.col("key"), F.lit(False), []
+        for low, high, _, _ in ranges:
+            width = (high - low) // _RANGES_PER_REFINEMENT + 1
+            starts.append(F.when(key.between(low, high), key - (key - low) % width))
+            inside |= key.between(low, high)
+        counts = _histogram(self._keys.where(inside), F.coalesce(*starts))
+        return [
+            part
+            for low, high, first_rank, _ in ranges
+            for part in _ranked([each for each in counts if low <= each[0] <= high], first_rank)
+        ]
+
+
+def _histogram(keys: DataFrame, bucket: Column) -> list[tuple[int, int, int]]:
+    """Least key, greatest key and size of every bucket that is not empty."""
+    buckets = keys.groupBy(bucket.alias("bucket")).agg(F.min("key"), F.max("key"), F.count("*"))
+    return [tuple(row) for row in buckets.drop("bucket").collect()]
+
+
+def _ranked(counts: list[tuple[int, int, int]], first_rank: int) -> list[_Range]:
+    ranges = []
+    for low, high, size in sorted(counts):
+        ranges.append(_Range(low, high, first_rank, first_rank + size - 1))
+        first_rank += size
+    return ranges

@@ -1,0 +1,102 @@
+"""Turning scores into decisions: what to repair, what to doubt and what a person should check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from labelmend.functions.labels import as_prediction, decoded_label
+from labelmend.model.classifier import Classifier
+from labelmend.model.scoring import (
+    assess,
+    best_class,
+    distribution,
+    explanation,
+    shortlist,
+    with_fields,
+)
+from labelmend.operators.prepare import candidate_rows, trusted_rows, with_label
+from labelmend.operators.ranking import top_per_group
+from labelmend.roles import LISTING_ROLES, Roles
+
+REPAIR_THRESHOLD = 0.8
+SUSPICION_THRESHOLD = 0.9
+
+
+def score_texts(rows: DataFrame, model: Classifier) -> DataFrame:
+    """The best class and all class probabilities of each distinct text."""
+    scored = with_fields(rows.select("text").distinct(), distribution(model))
+    best = decoded_label("class_id", model.classes).alias("best_class")
+    return scored.select("text", "class_id", best, "probabilities")
+
+
+def decisive_words(rows: DataFrame, model: Classifier) -> DataFrame:
+    """For each distinct text with a known word, the word that supports its best class most."""
+    explained = with_fields(rows.select("text").distinct(), explanation(model))
+    return explained.where(F.col("word").isNotNull())
+
+
+def repair(
+    source: DataFrame,
+    model: Classifier,
+    roles: Roles = LISTING_ROLES,
+    threshold: float = REPAIR_THRESHOLD,
+) -> DataFrame:
+    """The source with ``repaired_category``, ``outcome`` and ``confidence`` added.
+
+    Trusted rows are ``kept``. A candidate below the threshold keeps its label and is marked for
+    ``review``; any other takes its prediction and is ``filled``, ``confirmed`` or ``replaced``.
+    """
+    prediction, confidence = as_prediction("_best.predicted"), F.col("_best.confidence")
+    doubtful = confidence < threshold
+    outcome = (
+        F.when(doubtful, "review")
+        .when(roles.category.isNull(), "filled")
+        .when(F.upper(roles.category) == prediction, "confirmed")
+        .otherwise("replaced")
+    )
+    scored = candidate_rows(source, roles).withColumn("_best", best_class(model, roles.text))
+    decided = scored.withColumns(
+        {
+            "repaired_category": F.when(doubtful, roles.category).otherwise(prediction),
+            "outcome": outcome,
+            "confidence": confidence,
+        }
+    )
+    kept = trusted_rows(source, roles).withColumns(
+        {"repaired_category": roles.category, "outcome": F.lit("kept")}
+    )
+    return kept.unionByName(decided.drop("_best"), allowMissingColumns=True)
+
+
+def suspect_labels(
+    trusted: DataFrame, model: Classifier, threshold: float = SUSPICION_THRESHOLD
+) -> DataFrame:
+    """Rows with ``text`` and ``category`` whose label the model confidently contradicts.
+
+    Adds ``prediction``, ``confidence`` and the ``label_probability`` of the row's own label, which
+    is null if the model has no such class.
+    """
+    prediction = as_prediction("predicted")
+    contradicted = (F.col("confidence") >= threshold) & (F.upper("category") != prediction)
+    own = F.when(F.col("actual") == F.col("label"), F.col("actual_probability"))
+    return (
+        assess(with_label(trusted), model)
+        .where(contradicted)
+        .select(
+            *trusted.columns,
+            prediction.alias("prediction"),
+            "confidence",
+            own.alias("label_probability"),
+        )
+    )
+
+
+def review_queue(
+    candidates: DataFrame, model: Classifier, owner: str, length: int = 5, suggestions: int = 3
+) -> DataFrame:
+    """Each owner's most doubtful candidates: those whose two best classes score most alike."""
+    scored = with_fields(candidates, shortlist(model, suggestions))
+    narrow = scored.select("row_id", owner, "suggestions", "margin")
+    queue = top_per_group(narrow, [owner], ["margin", "row_id"], length, "queue_no")
+    return queue.select("row_id", owner, "queue_no", "suggestions", "margin")

@@ -1,0 +1,124 @@
+"""Reports on a finished prediction run: what it changed, what it missed and whether it was right.
+
+``filed`` is the run's predictions as ``(file_name, text, prediction, segment, pk)``, and
+``audited`` the source with the ``prediction`` and ``discrepancy`` of each row.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from labelmend.functions.labels import discrepancy
+from labelmend.functions.measures import total
+from labelmend.operators.joins import lookup
+from labelmend.operators.predictions import settle
+from labelmend.operators.prepare import candidate_set, row_id, trusted_rows
+from labelmend.operators.ranking import first_per_group
+from labelmend.operators.versions import is_withdrawn
+from labelmend.roles import LISTING_ROLES, Roles
+
+
+def discrepancy_summary(audited: DataFrame, owner: str, roles: Roles = LISTING_ROLES) -> DataFrame:
+    """Missing, flagged, filled and disputed labels by owner and segment, by each, and overall."""
+    missing, predicted = roles.category.isNull(), F.col("prediction").isNotNull()
+    disputed = F.col("discrepancy") == 1
+    same_letters = discrepancy(roles.category, F.col("prediction"), ignore_case=True) == 0
+    measures = {
+        "listings": F.lit(True),
+        "missing": missing,
+        "flagged_rows": roles.is_flagged,
+        "predicted": predicted,
+        "filled": predicted & missing,
+        "discrepancies": disputed,
+        "case_only": disputed & same_letters,
+    }
+    # The cube copies its input once per level, so it gets the finest groups, not the rows.
+    finest = audited.groupBy(owner, roles.segment).agg(
+        *(F.count_if(condition).alias(name) for name, condition in measures.items())
+    )
+    levels = F.lit([f"{owner}_{roles.segment}", owner, roles.segment, "total"])
+    summary = finest.cube(owner, roles.segment).agg(
+        F.get(levels, F.grouping_id().cast("int")).alias("level"),
+        *(F.sum(name).alias(name) for name in measures),
+    )
+    return summary.select("level", owner, roles.segment, *measures)
+
+
+def label_transitions(audited: DataFrame, owner: str, roles: Roles = LISTING_ROLES) -> DataFrame:
+    """Which labels the predictions would turn into which, for how many rows and owners."""
+    pairs = (
+        audited.dropna(subset="prediction")
+        .groupBy(F.upper(roles.category).alias("from_category"), "prediction")
+        .agg(F.count("*").alias("listings"), F.count_distinct(owner).alias("owners"))
+    )
+    of_category = F.sum("listings").over(Window.partitionBy("from_category"))
+    return pairs.withColumn("share", F.col("listings") / of_category)
+
+
+def key_conflicts(source: DataFrame, filed: DataFrame, roles: Roles = LISTING_ROLES) -> DataFrame:
+    """Keys filed more than once, and the ``extra_rows`` that a plain join on them would add."""
+    repeated = (
+        filed.dropna(subset="pk")
+        .groupBy("pk")
+        .agg(
+            F.count("*").alias("records"),
+            F.count_distinct("file_name").alias("files"),
+            F.sort_array(F.collect_set("prediction")).alias("predictions"),
+        )
+        .where(F.col("records") > 1)
+    )
+    holders = source.groupBy(roles.pk.alias("pk")).count()
+    listings = F.coalesce("count", F.lit(0))
+    return repeated.join(holders, "pk", "left").select(
+        *repeated.columns,
+        (F.size("predictions") > 1).alias("conflicting"),
+        listings.alias("listings"),
+        (listings * (F.col("records") - 1)).alias("extra_rows"),
+    )
+
+
+def coverage(source: DataFrame, filed: DataFrame, roles: Roles = LISTING_ROLES) -> DataFrame:
+    """Per segment, which candidates have an answer and which filed answers belong to no row."""
+    candidates = candidate_set(source, roles, [row_id(roles)]).select("row_id", "segment", "pk")
+    has_key, conflicting = F.col("pk").isNotNull(), F.col("conflicting")
+    demand = (
+        lookup(candidates, settle(filed).select("pk", "conflicting"), "pk")
+        .groupBy("segment")
+        .agg(
+            F.count("*").alias("candidates"),
+            F.count_if(~has_key).alias("keyless"),
+            F.count_if(has_key & conflicting.isNull()).alias("unanswered"),
+            F.count_if(~conflicting).alias("answered"),
+            F.count_if(conflicting).alias("conflicting"),
+        )
+    )
+    source_keys = source.select(roles.pk.alias("pk")).distinct().withColumn("held", F.lit(True))
+    supply = (
+        filed.groupBy("segment", "pk")
+        .agg(F.count("*").alias("records"))
+        .join(source_keys, "pk", "left")
+        .select("segment", "records", F.when(F.isnull("held"), F.col("records")).alias("orphans"))
+    )
+    both = demand.unionByName(supply, allowMissingColumns=True)
+    return both.groupBy("segment").agg(*(total(name).alias(name) for name in both.columns[1:]))
+
+
+def hit_rate(filed: DataFrame, revisions: DataFrame, roles: Roles = LISTING_ROLES) -> DataFrame:
+    """Per prediction, how often the first trusted label later supplied for a key agreed with it."""
+    supplied = trusted_rows(revisions.where(~is_withdrawn()), roles).select(
+        roles.pk.alias("pk"), F.upper(roles.category).alias("verdict"), "received_at", "revision_id"
+    )
+    verdicts = first_per_group(supplied, ["pk"], [F.asc("received_at"), F.asc("revision_id")])
+    answers = settle(filed).dropna(subset="prediction")
+    hits = F.count_if(F.col("verdict") == F.col("prediction"))
+    return (
+        answers.join(verdicts, "pk", "left")
+        .groupBy("prediction")
+        .agg(
+            F.count("*").alias("predicted_keys"),
+            F.count("verdict").alias("judged"),
+            hits.alias("hits"),
+            F.try_divide(hits, F.count("verdict")).alias("hit_rate"),
+        )
+    )

@@ -1,0 +1,91 @@
+"""Estimates in bounded memory, for planning a run on data too large to count exactly."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from labelmend.functions.measures import total
+from labelmend.functions.text import words
+from labelmend.operators.ranking import top_rows
+from labelmend.operators.vocabulary import FEATURE_WIDTH
+from labelmend.sources.tables import small_table
+
+# 2^16 HyperLogLog registers give a standard error of 0.4%.
+_REGISTER_BITS = 16
+# Quantiles are off by at most this fraction of a group's rows: 1 in 10,000.
+_QUANTILE_ACCURACY = 10_000
+# Word counts are off by at most the number of word occurrences divided by this.
+WORD_COUNTERS = 50_000
+
+
+def scoring_workload(candidates: DataFrame) -> DataFrame:
+    """Candidates and their estimated distinct texts and keys, per segment and in total.
+
+    The total merges the segments' sketches, so the rows are read once.
+    """
+    sketches = candidates.groupBy("segment").agg(
+        F.count("*").alias("rows"),
+        F.hll_sketch_agg("text", _REGISTER_BITS).alias("texts"),
+        F.hll_sketch_agg("pk", _REGISTER_BITS).alias("keys"),
+    )
+    empty_total = small_table(candidates.sparkSession, [("total",)], "level string")
+    levels = sketches.withColumn("level", F.explode(F.lit(["segment", "total"])))
+    segment = F.when(F.col("level") == "segment", F.col("segment")).alias("segment")
+    return (
+        levels.unionByName(empty_total, allowMissingColumns=True)
+        .groupBy("level", segment)
+        .agg(
+            total("rows").alias("candidates"),
+            F.hll_sketch_estimate(F.hll_union_agg("texts")).alias("distinct_texts"),
+            F.hll_sketch_estimate(F.hll_union_agg("keys")).alias("distinct_keys"),
+        )
+    )
+
+
+def frequent_words(
+    rows: DataFrame, width: int = FEATURE_WIDTH, counters: int = WORD_COUNTERS
+) -> DataFrame:
+    """Estimate the vocabulary with at most ``counters`` words held or shuffled per task.
+
+    Each task keeps a Misra-Gries summary, and summaries merge by addition (Agarwal et al., 2012).
+    No estimate is too high, and none too low by more than all occurrences over ``counters``.
+    """
+    schema = pa.schema({"word": pa.string(), "occurrences": pa.int64()})
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summary = schema.empty_table()
+        for batch in batches:
+            seen = pa.table(pc.value_counts(batch["words"].flatten()).flatten(), schema=schema)
+            merged = pa.concat_tables([summary, seen]).group_by("word", use_threads=False)
+            summary = merged.aggregate([("occurrences", "sum")]).rename_columns(schema.names)
+            if len(summary) > counters:
+                counts = summary["occurrences"].to_numpy()
+                ranking = np.argpartition(-counts, counters)
+                kept, first_dropped = ranking[:counters], counts[ranking[counters]]
+                columns = [summary["word"].take(kept), counts[kept] - first_dropped]
+                summary = pa.table(columns, schema=schema)
+        yield from summary.to_batches()
+
+    summaries = rows.select(words("text").alias("words")).mapInArrow(
+        summarise, "word string, occurrences bigint"
+    )
+    at_least_once = F.greatest(F.sum("occurrences"), F.lit(1))
+    counts = summaries.groupBy("word").agg(at_least_once.alias("occurrences"))
+    ranked = top_rows(counts, [-F.col("occurrences"), F.col("word")], width - 1, "slot")
+    return ranked.select("word", "slot", "occurrences")
+
+
+def confidence_quantiles(predicted: DataFrame) -> DataFrame:
+    """The 5th, 50th and 95th percentile of ``confidence`` for each ``prediction``."""
+    shares = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
+    quantiles = F.percentile_approx("confidence", list(shares.values()), _QUANTILE_ACCURACY)
+    return predicted.groupBy("prediction").agg(
+        F.count("*").alias("candidates"),
+        *(quantiles[i].alias(name) for i, name in enumerate(shares)),
+    )

@@ -1,0 +1,200 @@
+"""Classifiers saved under a version and under a fixed name that later runs load."""
+
+from __future__ import annotations
+
+import hashlib
+import re
+import uuid
+from collections.abc import Mapping
+from datetime import datetime, timezone
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from labelmend.model.classifier import MAX_PARAMETERS, Classifier
+from labelmend.model.network import Weights
+from labelmend.sources.storage import Folder
+from labelmend.sources.tables import collect_at_most
+
+FIXED_NAME = "latest"
+MAX_LOADED_MODELS = 64
+
+_PARTS = ("words", "classes", "weights")
+_VALID_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
+
+
+def new_version() -> str:
+    """A version name that sorts by time."""
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:6]}"
+
+
+class ModelStore:
+    """The saved versions of one model, in ``<root>/<model_name>/``.
+
+    Each save writes its words, classes and weights as Parquet tables into a new folder under
+    ``bundles/``. Only then does a file in ``names/`` point at that bundle. A name thus always
+    loads three parts of the same save, and an interrupted save changes nothing.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        model_name: str = "category",
+        fixed_name: str = FIXED_NAME,
+    ) -> None:
+        self.spark = spark
+        self.folder = Folder(spark, f"{root}/{_checked(model_name)}")
+        self.fixed_name = _checked(fixed_name)
+
+    def names(self) -> list[str]:
+        """Every name that can be loaded: the complete versions and the fixed name."""
+        files = self.folder.names("names")
+        return [name.removesuffix(".json") for name in files if name.endswith(".json")]
+
+    def has(self, name: str) -> bool:
+        return self.folder.exists(_pointer(name))
+
+    def begin(self, version: str) -> Draft:
+        """Start saving a version part by part. Versions are never replaced."""
+        if version == self.fixed_name or self.has(version):
+            raise FileExistsError(f"The name {version!r} is already taken in {self.folder.path}")
+        return Draft(self.folder, version)
+
+    def save(self, model: Classifier, version: str, notes: Mapping | None = None) -> None:
+        """Save a version, with notes such as its metrics, and leave the fixed name alone."""
+        draft = self.begin(version)
+        draft.write_dictionaries(model)
+        draft.write_weights(model)
+        draft.commit(notes)
+
+    def promote(self, version: str) -> None:
+        """Point the fixed name at a saved version. This is also how to roll back."""
+        self.folder.write_json(_pointer(self.fixed_name), self.describe(version))
+
+    def publish(self, model: Classifier, version: str, notes: Mapping | None = None) -> None:
+        """Save a version and serve it under the fixed name."""
+        self.save(model, version, notes)
+        self.promote(version)
+
+    def describe(self, name: str | None = None) -> dict:
+        """The ``version``, ``notes``, ``bundle`` and ``checksums`` behind a name."""
+        name = name or self.fixed_name
+        entry = self.folder.read_json(_pointer(name))
+        if entry is None:
+            raise FileNotFoundError(f"{self.folder.path} holds no model named {name!r}")
+        return entry
+
+    def load(self, name: str | None = None) -> Classifier:
+        """Load a version, or the fixed name, after checking that its parts belong together."""
+        entry = self.describe(name)
+        words, classes, weights = (self._read_part(entry, part) for part in _PARTS)
+        arrays = (
+            values.values.to_numpy().reshape(shape.as_py())
+            for shape, values in zip(weights["shape"], weights["values"])
+        )
+        return Classifier(words["word"].to_pylist(), classes["label"].to_pylist(), Weights(*arrays))
+
+    def table(self, part: str, name: str | None = None) -> DataFrame:
+        """The ``words``, ``classes`` or ``weights`` of a saved model as a DataFrame."""
+        return self.spark.read.parquet(self.folder / _part(self.describe(name)["bundle"], part))
+
+    def _read_part(self, entry: dict, part: str) -> pa.Table:
+        content = self.folder.read_bytes(_part(entry["bundle"], part))
+        if hashlib.sha256(content).hexdigest() != entry["checksums"][part]:
+            raise ValueError(f"The {part} of version {entry['version']!r} are not the ones saved")
+        return pq.ParquetFile(pa.BufferReader(content)).read()
+
+
+class Draft:
+    """A version being saved. Nothing can load it before ``commit``."""
+
+    def __init__(self, folder: Folder, version: str) -> None:
+        self.folder = folder
+        self.version = version
+        self.bundle = f"{version}-{uuid.uuid4().hex}"
+        self.checksums: dict[str, str] = {}
+
+    def write_dictionaries(self, model: Classifier) -> None:
+        slots = np.arange(1, len(model.words) + 1, dtype=np.int32)
+        label_ids = np.arange(len(model.classes), dtype=np.int32)
+        self._write("words", {"word": pa.array(model.words, pa.string()), "slot": slots})
+        self._write("classes", {"label": list(model.classes), "label_id": label_ids})
+
+    def write_weights(self, model: Classifier) -> None:
+        columns = {
+            "part": list(Weights._fields),
+            "shape": [part.shape for part in model.weights],
+            "values": [part.ravel() for part in model.weights],
+        }
+        self._write("weights", columns)
+
+    def commit(self, notes: Mapping | None = None) -> None:
+        missing = [part for part in _PARTS if part not in self.checksums]
+        if missing:
+            raise ValueError(f"Version {self.version!r} still lacks its {' and '.join(missing)}")
+        entry = {
+            "version": self.version,
+            "notes": dict(notes or {}),
+            "bundle": self.bundle,
+            "checksums": self.checksums,
+        }
+        self.folder.write_json(_pointer(self.version), entry)
+
+    def _write(self, part: str, columns: Mapping[str, object]) -> None:
+        buffer = pa.BufferOutputStream()
+        pq.write_table(pa.table(columns), buffer)
+        content = buffer.getvalue().to_pybytes()
+        self.folder.create(_part(self.bundle, part), content)
+        self.checksums[part] = hashlib.sha256(content).hexdigest()
+
+
+def model_from_table(models: DataFrame, version: str = FIXED_NAME) -> Classifier:
+    """Load one row of a table that holds a whole model per ``model_version`` in array columns."""
+    parameters = (F.size("hidden_weights") + F.size("classes")).cast("long") * F.size("hidden_bias")
+    row = (
+        models.where((F.col("model_version") == version) & (parameters <= MAX_PARAMETERS))
+        .select(
+            "words",
+            "classes",
+            F.flatten("hidden_weights"),
+            "hidden_bias",
+            F.flatten("output_weights"),
+            "output_bias",
+        )
+        .toArrow()
+    )
+    if row.num_rows != 1:
+        raise LookupError(
+            f"Expected one model {version!r} of at most {MAX_PARAMETERS} weights, "
+            f"found {row.num_rows}"
+        )
+    words, classes, *arrays = (column[0].values for column in row.columns)
+    hidden, hidden_bias, output, output_bias = (array.to_numpy() for array in arrays)
+    units = len(hidden_bias)
+    weights = Weights(hidden.reshape(-1, units), hidden_bias, output.reshape(units, -1), output_bias)
+    return Classifier(words.to_pylist(), classes.to_pylist(), weights)
+
+
+def models_from_table(models: DataFrame) -> dict[str, Classifier]:
+    """Every model of such a table, by version."""
+    complaint = f"More than {MAX_LOADED_MODELS} models: load them a few at a time"
+    versions = collect_at_most(models.select("model_version"), MAX_LOADED_MODELS, complaint)
+    return {version: model_from_table(models, version) for (version,) in versions}
+
+
+def _checked(name: str) -> str:
+    if not _VALID_NAME.fullmatch(name):
+        raise ValueError(f"{name!r} is not a valid name: use letters, digits, '.', '_' and '-'")
+    return name
+
+
+def _pointer(name: str) -> str:
+    return f"names/{_checked(name)}.json"
+
+
+def _part(bundle: str, part: str) -> str:
+    return f"bundles/{bundle}/{part}.parquet"

@@ -1,0 +1,119 @@
+"""Small-file operations on whatever file system a path belongs to."""
+
+from __future__ import annotations
+
+import json
+import re
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
+from typing import Any
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+_COPY_BUFFER_BYTES = 1 << 20
+
+
+def glob_escape(text: str) -> str:
+    """Make text match only itself in a Hadoop path pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", text)
+
+
+class Folder:
+    """A folder on any Hadoop file system. Names are relative to it and may contain slashes."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._path_class = self._java("org.apache.hadoop.fs.Path")
+        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        file_system = self._path_class(self.path).getFileSystem(self._conf)
+        self._is_local = file_system.getUri().getScheme() == "file"
+        # The raw local file system keeps no checksum side files, which a rename could leave stale.
+        self._fs = file_system.getRawFileSystem() if self._is_local else file_system
+
+    def __truediv__(self, name: str) -> str:
+        return f"{self.path}/{name}"
+
+    def absolute_path(self) -> str:
+        """The path from the root of its file system, without scheme or host."""
+        return self._fs.makeQualified(self._at("")).toUri().getPath()
+
+    def exists(self, name: str) -> bool:
+        return self._fs.exists(self._at(name))
+
+    def names(self, subfolder: str = "") -> list[str]:
+        """Sorted names in this folder or one below it; none if it does not exist."""
+        if not self.exists(subfolder):
+            return []
+        statuses = self._fs.listStatus(self._at(subfolder))
+        return sorted(status.getPath().getName() for status in statuses)
+
+    def read_bytes(self, name: str) -> bytes:
+        with closing(self._fs.open(self._at(name))) as stream:
+            return bytes(stream.readAllBytes())
+
+    def create(self, name: str, content: bytes) -> None:
+        """Write a new file; fails if the name is taken."""
+        with closing(self._fs.create(self._at(name), False)) as stream:
+            stream.write(content)
+
+    def read_json(self, name: str, default: Any = None) -> Any:
+        return json.loads(self.read_bytes(name)) if self.exists(name) else default
+
+    def write_json(self, name: str, value: Any) -> None:
+        """Create or replace a file so that readers see the old content or all of the new."""
+        parent, slash, _ = name.rpartition("/")
+        draft = f"{parent}{slash}.draft-{uuid.uuid4().hex}"
+        self.create(draft, json.dumps(value).encode())
+        self.publish(draft, name)
+
+    def publish(self, draft: str, name: str) -> None:
+        """Give a finished file its final name in one step, in place of any earlier file."""
+        if self._fs.isDirectory(self._at(name)):
+            raise IsADirectoryError(self / name)
+        if self._is_local:
+            if not self._fs.rename(self._at(draft), self._at(name)):
+                raise OSError(f"Could not rename {self / draft} to {self / name}")
+            return
+        rename = self._java("org.apache.hadoop.fs.Options$Rename")
+        contexts = self._java("org.apache.hadoop.fs.FileContext")
+        contexts.getFileContext(self._fs.getUri(), self._conf).rename(
+            self._at(draft), self._at(name), self._array(rename, [rename.OVERWRITE])
+        )
+
+    def concatenate(self, parts: Sequence[str], name: str) -> None:
+        """Join files end to end into a new one, without moving bytes where the store allows it."""
+        target = self._at(name)
+        sources = [path for path in map(self._at, parts) if self._fs.getFileStatus(path).getLen()]
+        if sources and self._fs.hasPathCapability(target, "fs.capability.paths.concat"):
+            self.create(name, b"")
+            self._fs.concat(target, self._array(self._path_class, sources))
+            return
+        copy = self._java("org.apache.hadoop.io.IOUtils").copyBytes
+        with closing(self._fs.create(target, False)) as output:
+            for source in sources:
+                with closing(self._fs.open(source)) as stream:
+                    copy(stream, output, _COPY_BUFFER_BYTES, False)
+
+    @contextmanager
+    def staging(self) -> Iterator[str]:
+        """The name of a new hidden subfolder, which is removed again on leaving."""
+        name = f"_staging-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._at(name))
+        try:
+            yield name
+        finally:
+            self._fs.delete(self._at(name), True)
+
+    def _at(self, name: str) -> JavaObject:
+        return self._path_class(self / name)
+
+    def _java(self, class_name: str) -> Any:
+        return getattr(self.spark.sparkContext._jvm, class_name)
+
+    def _array(self, element_class: Any, values: Sequence[JavaObject]) -> JavaObject:
+        array = self.spark.sparkContext._gateway.new_array(element_class, len(values))
+        array[:] = values
+        return array
