@@ -18,13 +18,21 @@ VALUE_PATTERNS = {
 }
 
 
+def field_pattern(enders: str) -> str:
+    """A regular expression, valid in Java and Python, for one field up to any of ``enders``.
+
+    Only a quote at the start of a field encloses anything; one further in is an ordinary character.
+    """
+    return f'(?:"(?:[^"]++|"")*+"|(?!"))[^{re.escape(enders)}]*+'
+
+
 def split_record(record: Column, separator: str) -> Column:
     """The fields of one record, however many it has. Only an empty field is null.
 
     ``from_csv`` pads or cuts a record to its schema, which would hide a wrong field count.
     """
-    end = re.escape(separator)
-    field = f'("(?:[^"]++|"")*+"|[^{end}]*+){end}'
+    # A quote that is never closed takes the rest of the record, so that no text is skipped.
+    field = f"(?s)({field_pattern(separator)}|.+){re.escape(separator)}"
     written = F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(field), 1)
     return F.transform(written, _unquoted)
 

@@ -66,9 +66,11 @@ def untrained(examples: Examples, settings: Settings) -> Classifier:
     return Classifier(examples.words, examples.classes, weights)
 
 
-def train(examples: Examples, settings: Settings = STANDARD_SETTINGS) -> Classifier:
-    """Fit a new network to the fit rows."""
-    model = untrained(examples, settings)
+def train(
+    examples: Examples, settings: Settings = STANDARD_SETTINGS, start: Classifier | None = None
+) -> Classifier:
+    """Fit a new network to the fit rows, or go on from the weights of ``start``."""
+    model = start or untrained(examples, settings)
     for epoch in run_epochs(examples, settings, Epoch(0, model)):
         model = epoch.model
     return model

@@ -41,17 +41,18 @@ class CurrentListings:
 
     def load(self, listings: DataFrame) -> None:
         """Start from the source table."""
-        self.table.load(self._finish(newest(self._keyed(listing_versions(listings)))))
+        self.table.load(self._finish(newest(self._admit(listing_versions(listings)))))
 
     def apply(self, revisions: DataFrame) -> DataFrame:
         """Merge revisions and return the versions that won. Applying them again changes nothing."""
-        incoming = self._keyed(revision_versions(revisions))
+        incoming = self._admit(revision_versions(revisions))
         return self.table.merge(self._finish(newer_than(self.table.read(), incoming)))
 
     def read(self) -> DataFrame:
         return self.table.read().where(~F.col("withdrawn")).drop("withdrawn")
 
-    def _keyed(self, versions: DataFrame) -> DataFrame:
+    def _admit(self, versions: DataFrame) -> DataFrame:
+        """Quarantine the versions without a full key and pass on the others."""
         self.keyless.merge(versions.where(~has_full_key()).distinct())
         return versions.where(has_full_key())
 
@@ -75,12 +76,12 @@ class CurrentAudit(CurrentListings):
         super().__init__(spark, path)
         self.model = model
 
-    def _keyed(self, versions: DataFrame) -> DataFrame:
+    def _admit(self, versions: DataFrame) -> DataFrame:
         """Only live candidates carry their text through the shuffle."""
         wanted = LISTING_ROLES.is_candidate & ~F.col("withdrawn")
         text = F.when(wanted, LISTING_ROLES.text).alias("text")
         kept = [*KEY, *PRECEDENCE, "withdrawn", "segment", "category"]
-        return super()._keyed(versions).select(*kept, wanted.alias("wanted"), text)
+        return super()._admit(versions).select(*kept, wanted.alias("wanted"), text)
 
     def _finish(self, winners: DataFrame) -> DataFrame:
         prediction = F.when(F.col("wanted"), F.col("prediction"))

@@ -28,6 +28,8 @@ from labelmend.sources.model_store import ModelStore, new_version
 logger = logging.getLogger(__name__)
 
 EARLY_STOPPING_SETTINGS = Settings(epochs=13)
+TUNING_STEPS = 5
+TUNING_RATE = 0.1
 
 
 @dataclass(frozen=True)
@@ -122,7 +124,11 @@ def retrain_and_promote(
 
 
 def fine_tune(
-    training: DataFrame, store: ModelStore, version: str, steps: int = 5, rate: float = 0.1
+    training: DataFrame,
+    store: ModelStore,
+    version: str,
+    steps: int = TUNING_STEPS,
+    rate: float = TUNING_RATE,
 ) -> list[Metrics]:
     """Take a few full gradient steps from the served model and save the result as a new version.
 

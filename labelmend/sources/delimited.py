@@ -21,6 +21,9 @@ _DIALECT = {
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
+    # Left unset this is NUL, which the reader would then drop from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+    "timeZone": "UTC",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

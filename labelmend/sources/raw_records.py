@@ -7,44 +7,40 @@ rows of a file that is cut off. These readers give *records* instead, one row ea
 * ``header``: the file's column names, empty if it has no line and null if it is unreadable,
 * ``fields``: the values as written, null where empty.
 
-Everything after that, from matching columns by name to checking values, is a column expression.
+Python only unpacks a file and finds where its records end. Everything after that, from splitting
+fields to checking values, is a column expression.
 """
 
 from __future__ import annotations
 
-import csv
 import gzip
 import io
 import re
 import zlib
 from collections.abc import Iterator, Sequence
-from itertools import islice
+from itertools import batched
+from typing import TextIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelmend.functions.csv_fields import field_named, split_record
+from labelmend.functions.csv_fields import field_named, field_pattern, split_record
+from labelmend.operators.joins import lookup
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-_RECORD_SCHEMA = "file_name string, record_no bigint, header array<string>, fields array<string>"
-_ARROW_RECORD = pa.struct(
+_BLOCK_SCHEMA = "file_name string, header_line string, first_no bigint, lines array<string>"
+_ARROW_BLOCK = pa.struct(
     {
         "file_name": pa.string(),
-        "record_no": pa.int64(),
-        "header": pa.list_(pa.string()),
-        "fields": pa.list_(pa.string()),
+        "header_line": pa.string(),
+        "first_no": pa.int64(),
+        "lines": pa.list_(pa.string()),
     }
 )
-_BATCH_RECORDS = 5_000
-_CHUNK_CHARACTERS = 1 << 20
-_LONGEST_FIELD = 2**31 - 1
-
-# Records end in LF or CRLF, but the csv module also ends them at a lone CR. One is therefore hidden
-# behind a surrogate, which valid UTF-8 never holds, while its line is split.
-_LONE_CR = re.compile(r"\r(?!\n)")
-_HIDDEN_CR = "\ud800"
+_BLOCK_CHARACTERS = 1 << 17
+_BLOCKS_PER_BATCH = 64
 
 
 def decoded_path(path: Column | str) -> Column:
@@ -64,20 +60,31 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def records_of_files(files: DataFrame, separator: str) -> DataFrame:
-    """Split ``(file_name, body)`` rows into records, unpacking those named ``.gz`` as a stream."""
+    """Split ``(file_name, body)`` rows into records, unpacking those named ``.gz``.
+
+    Each file is streamed into small blocks of whole records. The blocks are spread evenly before
+    they are parsed, so that one huge file does not leave most of the work to one task.
+    """
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        csv.field_size_limit(_LONGEST_FIELD)
-        records = (
-            record
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = (
+            block
             for batch in batches
             for name, body in zip(batch["file_name"], batch["body"])
-            for record in _file_records(name.as_py(), body.as_py(), separator)
+            for block in _blocks(name.as_py(), body.as_py(), separator)
         )
-        while chunk := list(islice(records, _BATCH_RECORDS)):
-            yield pa.RecordBatch.from_struct_array(pa.array(chunk, _ARROW_RECORD))
+        for some in batched(blocks, _BLOCKS_PER_BATCH):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, _ARROW_BLOCK))
 
-    return files.select("file_name", "body").mapInArrow(split, _RECORD_SCHEMA)
+    blocks = files.select("file_name", "body").mapInArrow(cut, _BLOCK_SCHEMA).hint("rebalance")
+    line = F.col("header_line")
+    header = F.when(line == "", F.array()).otherwise(split_record(line, separator))
+    fields = F.transform("lines", lambda record: split_record(record, separator))
+    return (
+        blocks.withColumn("header", header)
+        .select("file_name", "first_no", "header", F.posexplode(fields).alias("offset", "fields"))
+        .select("file_name", (F.col("first_no") + F.col("offset")).alias("record_no"), "header", "fields")
+    )
 
 
 def records_of_lines(lines: DataFrame, separator: str) -> DataFrame:
@@ -88,13 +95,11 @@ def records_of_lines(lines: DataFrame, separator: str) -> DataFrame:
     line = F.regexp_replace("raw_record", r"\r\z", "")
     header = split_record(F.regexp_replace(line, "\\A\ufeff", ""), separator)
     headers = lines.where(is_file()).select("file_name", header.alias("header"))
+    is_record = (F.col("record_no") > 0) & ~F.col("raw_record").isin("", "\r")
     fields = F.when(~is_file(), split_record(line, separator))
-    return (
-        lines.where(is_file() | ((F.col("record_no") > 0) & ~F.col("raw_record").isin("", "\r")))
-        .select("file_name", "record_no", fields.alias("fields"))
-        .join(headers, "file_name")
-        .select("file_name", "record_no", "header", "fields")
-    )
+    records = lines.where(is_file() | is_record).select("file_name", "record_no", fields.alias("fields"))
+    joined = lookup(records, headers, "file_name", "inner", row_id="record_no")
+    return joined.select("file_name", "record_no", "header", "fields")
 
 
 def is_file() -> Column:
@@ -110,20 +115,32 @@ def fields_named(names: Sequence[str]) -> list[Column]:
     return [field_named(name, "header", "fields").alias(name) for name in names]
 
 
-def _file_records(name: str, body: bytes, separator: str) -> Iterator[tuple]:
-    if not _is_readable(name, body):
-        yield name, 0, None, None
-        return
-    lines = (_LONE_CR.sub(_HIDDEN_CR, line) for line in _open_text(name, body))
-    records = (
-        [field.replace(_HIDDEN_CR, "\r") or None for field in record]
-        for record in csv.reader(lines, delimiter=separator)
-        if record
-    )
-    header = [column or "" for column in next(records, [])]
-    yield name, 0, header, None
-    for record_no, fields in enumerate(records, start=1):
-        yield name, record_no, header, fields
+def _blocks(name: str, body: bytes, separator: str) -> Iterator[tuple]:
+    """A file's records in blocks, and last a block for record 0 with no text of its own."""
+    header, first_no = None, 1
+    if _is_readable(name, body):
+        header = ""
+        for lines in _whole_records(_open_text(name, body), separator):
+            if lines and not header:
+                header = lines.pop(0)
+            if lines:
+                yield name, header, first_no, lines
+                first_no += len(lines)
+    yield name, header, 0, [None]
+
+
+def _whole_records(text: TextIO, separator: str) -> Iterator[list[str]]:
+    """The non-blank records of each chunk of text. They end at an LF or CRLF outside quotes."""
+    field = field_pattern(separator + "\n")
+    record_or_rest = re.compile(f"({field}(?:{re.escape(separator)}{field})*+)\n|(.+)", re.DOTALL)
+    rest = ""
+    # Reading at least as much as is left over keeps a very long record from being scanned often.
+    while chunk := text.read(max(_BLOCK_CHARACTERS, len(rest))):
+        found = record_or_rest.findall(rest + chunk)
+        rest = found[-1][1]
+        yield [line for record, _ in found if (line := record.removesuffix("\r"))]
+    if rest:
+        yield [rest]
 
 
 def _is_readable(name: str, body: bytes) -> bool:
@@ -132,13 +149,13 @@ def _is_readable(name: str, body: bytes) -> bool:
         return not name.endswith(".gz")
     try:
         text = _open_text(name, body)
-        while text.read(_CHUNK_CHARACTERS):
+        while text.read(_BLOCK_CHARACTERS):
             pass
     except (OSError, EOFError, zlib.error, UnicodeDecodeError):
         return False
     return True
 
 
-def _open_text(name: str, body: bytes) -> io.TextIOWrapper:
+def _open_text(name: str, body: bytes) -> TextIO:
     stream = gzip.GzipFile(fileobj=io.BytesIO(body)) if name.endswith(".gz") else io.BytesIO(body)
     return io.TextIOWrapper(stream, encoding="utf-8-sig", newline="\n")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from labelmend.model.classifier import Classifier
 from labelmend.model.examples import encode_examples
 from labelmend.model.metrics import Metrics, measure
-from labelmend.model.training import Settings, advance
+from labelmend.model.training import Settings, train
 from labelmend.operators.prepare import training_set
 from labelmend.operators.splits import FIT, VALIDATION, Split, shuffled_split
 from labelmend.operators.versions import REVISION_ROLES, is_withdrawn
@@ -81,7 +81,7 @@ class OnlineTraining(StreamJob):
         split = shuffled_split(training, self.settings.seed, training_share=1)
         if not split.sizes[FIT]:
             return
-        trained, before, after = self._train(served, training, split, batch)
+        trained, before, after = self._train(served, training, split)
         promoted = after.loss < before.loss
         entry = (batch, served_version, split.sizes[FIT], after.rows, before.loss, after.loss)
         entry += (before.accuracy, after.accuracy, version, promoted)
@@ -89,9 +89,9 @@ class OnlineTraining(StreamJob):
         self.store.save(trained, version, {"tuned_from": served_version, "promoted": promoted})
 
     def _train(
-        self, served: Classifier, training: DataFrame, split: Split, batch: int
+        self, served: Classifier, training: DataFrame, split: Split
     ) -> tuple[Classifier, Metrics, Metrics]:
         with encode_examples(training, split, served.words, served.classes, served.width) as examples:
-            (trained,) = advance(examples, [served], [self.settings], epoch=batch)
+            trained = train(examples, self.settings, start=served)
             before, after = measure(examples, [served, trained], VALIDATION)
         return trained, before[VALIDATION], after[VALIDATION]
