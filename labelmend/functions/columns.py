@@ -17,3 +17,8 @@ def named(name: str) -> Column:
 def constant_array(values: Sequence[object], element_type: str) -> Column:
     """An array literal that reaches the JVM in one call instead of one call per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def computed_once(value: Column) -> Column:
+    """The value, behind a barrier that keeps later filters from each computing it again."""
+    return F.explode(F.array(value))

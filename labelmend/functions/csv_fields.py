@@ -33,7 +33,8 @@ def split_record(record: Column, separator: str) -> Column:
     """
     # A quote that is never closed takes the rest of the record, so that no text is skipped.
     field = f"(?s)({field_pattern(separator)}|.+){re.escape(separator)}"
-    written = F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(field), 1)
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(field), 1)
+    written = F.when(record.contains('"'), quoted).otherwise(F.split(record, re.escape(separator)))
     return F.transform(written, _unquoted)
 
 

@@ -7,10 +7,12 @@ weights. Nothing is shuffled: scoring a text again costs less than moving it to
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -146,8 +148,7 @@ def _scored(
     model: Classifier, read: Callable[..., pa.Array], fields: str, text: Column | str, *more: str
 ) -> Column:
     """Call ``read(weights, classes, bags, *more)`` on every batch of a text column."""
-    context = SparkSession.active().sparkContext
-    shared = context.broadcast((list(model.words), list(model.classes), tuple(model.weights)))
+    shared = _broadcast(SparkSession.active().sparkContext, model)
 
     def score(word_lists: pa.Array, *columns: pa.Array) -> pa.Array:
         known, labels, arrays = shared.value
@@ -163,6 +164,12 @@ def _scored(
     return F.arrow_udf(score, fields).asNondeterministic()(words(text), *more)
 
 
+@lru_cache(maxsize=4)
+def _broadcast(context: SparkContext, model: Classifier) -> Broadcast:
+    """Send a model, whose size its constructor has checked, once for all batches of a stream."""
+    return context.broadcast((list(model.words), list(model.classes), tuple(model.weights)))
+
+
 def _struct(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 

@@ -34,19 +34,15 @@ def lookup(
 ) -> DataFrame:
     """Join rows, where one key may be very frequent, to a table with few rows per key.
 
-    Rows of a hot or null key are spread over many partitions by a hash of their ``row_id`` column,
-    or of all columns if they have none, and the table's row for that key is copied to each. The
-    salt depends only on the row, so a retried task sends it to the same place. Spark may still
-    broadcast the table if it measures it to be small.
+    A table within Spark's broadcast limit is joined without moving the rows. To let a computed
+    table qualify, write or cache it first so that its size is known. Beyond the limit both sides
+    are shuffled, with the hot keys salted.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = partitions * _SALTS_PER_PARTITION
-    is_hot = F.col(key).isin(hot_keys(rows, key))
-    identity = [row_id] if row_id in rows.columns else rows.columns
-    spread = F.pmod(F.xxhash64(*map(named, identity)), F.lit(salts)).cast("int")
-    salted = rows.withColumn("_salt", F.when(is_hot | F.col(key).isNull(), spread).otherwise(0))
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    joined = salted.join(table.withColumn("_salt", F.explode(every_salt)), [key, "_salt"], how)
+    if _fits_broadcast(table):
+        joined = rows.join(table, key, how)
+    else:
+        identity = [row_id] if row_id in rows.columns else rows.columns
+        joined = _salted_join(rows, table, key, how, identity)
     added = [name for name in table.columns if name != key]
     return joined.select(*map(named, [*rows.columns, *added]))
 
@@ -63,3 +59,24 @@ def left_join_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     is_crowded = F.col(key).isin(crowded).eqNullSafe(True)
     ordinary = lookup(left.where(~is_crowded), right.where(~is_crowded), key)
     return ordinary.unionByName(lookup(right.where(is_crowded), left.where(is_crowded), key, "inner"))
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's own size check, ``spark.sql.autoBroadcastJoinThreshold``, will pass."""
+    plan = table._jdf.queryExecution().optimizedPlan()
+    return plan.stats().sizeInBytes() <= plan.conf().autoBroadcastJoinThreshold()
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str, identity: Sequence[str]
+) -> DataFrame:
+    """Spread the rows of each hot or null key over many salts, and copy its table rows to each.
+
+    The salt is a hash of the ``identity`` columns, so a retried task sends a row to the same place.
+    """
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _SALTS_PER_PARTITION
+    is_hot = F.col(key).isin(hot_keys(rows, key))
+    spread = F.pmod(F.xxhash64(*map(named, identity)), F.lit(salts)).cast("int")
+    salted = rows.withColumn("_salt", F.when(is_hot | F.col(key).isNull(), spread).otherwise(0))
+    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    return salted.join(table.withColumn("_salt", F.explode(every_salt)), [key, "_salt"], how)

@@ -91,24 +91,3 @@ def flag_discrepancies(
 def _unaudited(source: DataFrame, roles: Roles) -> DataFrame:
     """The keyed source, less the results of an earlier audit if it is itself an audited table."""
     return with_key(source.drop("prediction", "discrepancy"), roles)
-
-
-def refresh(candidates: DataFrame, filed: DataFrame) -> DataFrame:
-    """Match each distinct keyed ``(pk, text)`` of the candidates with the earlier predictions.
-
-    ``outcome`` is ``kept``, with that ``prediction``, if exactly one was filed for this very key
-    and text. Otherwise the row needs predicting: ``replaced`` if its key was filed, else ``added``.
-    """
-    wanted = candidates.select("pk", "text", F.lit(True).alias("wanted"))
-    rows = wanted.unionByName(filed.select("pk", "text", "prediction"), allowMissingColumns=True)
-    agreed = F.col("text").isNotNull() & (F.min("prediction") == F.max("prediction"))
-    pairs = (
-        rows.dropna(subset="pk")
-        .groupBy("pk", "text")
-        .agg(F.some("wanted").alias("wanted"), F.when(agreed, F.min("prediction")).alias("prediction"))
-        .where("wanted")
-    )
-    filed_keys = filed.select("pk", F.lit("replaced").alias("outcome")).distinct()
-    kept = F.when(F.col("prediction").isNotNull(), "kept")
-    outcome = F.coalesce(kept, "outcome", F.lit("added")).alias("outcome")
-    return lookup(pairs, filed_keys, "pk").select("pk", "text", "prediction", outcome)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from labelmend.operators.joins import lookup
 from labelmend.operators.ranking import KeyRanks, number_rows
+from labelmend.sources.scratch import materialize
 
 FIT, VALIDATION, TEST = "fit", "validation", "test"
 
@@ -96,7 +97,8 @@ def stratified_split(rows: DataFrame, training_share: float = TRAINING_SHARE) ->
     first_test = F.min("_number") + F.floor(F.count("*") * F.lit(_exact(training_share)))
     cuts = numbered.groupBy("label").agg(first_test.cast("bigint").alias("_first_test"))
     split = F.when(F.col("_number") < F.col("_first_test"), "training").otherwise(TEST)
-    return lookup(numbered, cuts, "label").select(*rows.columns, split.alias("split"))
+    joined = lookup(numbered, materialize(cuts, "label-cuts"), "label")
+    return joined.select(*rows.columns, split.alias("split"))
 
 
 def _sizes(rows: int, training_share: float, fit_share: float) -> dict[str, int]:

@@ -12,7 +12,7 @@ from labelmend.plans.prepare import write_candidates
 from labelmend.plans.reconcile import reconcile
 from labelmend.roles import LISTING_ROLES, Roles
 from labelmend.sources.exports import LISTING_LAYOUT, Layout, accepted_records, check_files, rejects
-from labelmend.sources.scratch import cached, materialize
+from labelmend.sources.scratch import cached
 from labelmend.sources.tables import quarantine, write_table
 
 PREDICTIONS = "predictions"
@@ -46,9 +46,7 @@ def audit_files(
     """Audit the accepted records of raw ``(file_name, body)`` files and quarantine the rest."""
     with cached(check_files(files, layout)) as checked:
         quarantine(rejects(checked), output, "rejects")
-        # Rebalancing keeps the records of one huge file from staying in one task.
-        source = materialize(accepted_records(checked, layout).hint("rebalance"), "source")
-    return audit_source(source, model, output, roles)
+        return audit_source(accepted_records(checked), model, output, roles)
 
 
 def apply_repairs(

@@ -33,7 +33,7 @@ def ingest_files(files: DataFrame, output: str, layout: Layout = LISTING_LAYOUT)
         if files.isEmpty():
             return table.read()
     with cached(check_files(files, layout)) as checked:
-        table.append(accepted_records(checked, layout), batch)
+        table.append(accepted_records(checked), batch)
         set_aside.append(rejects(checked), batch)
         loaded.append(validation_report(checked), batch)
     return table.read()

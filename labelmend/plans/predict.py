@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from labelmend.model.classifier import Classifier
 from labelmend.model.scoring import predict
-from labelmend.operators.joins import same_key
-from labelmend.operators.predictions import keyed_predictions, refresh
+from labelmend.operators.joins import lookup, same_key
+from labelmend.operators.predictions import keyed_predictions
 from labelmend.operators.prepare import in_segments
 from labelmend.sources.keyed_table import KeyedTable
 from labelmend.sources.scratch import materialize
@@ -92,29 +92,42 @@ class ResumablePrediction:
         attempts = small_table(self.spark, finished.items(), "finished string, attempt int")
         same_segment = F.col("segment").eqNullSafe(F.col("finished"))
         predictions = self.outputs.read(list(finished))
-        return predictions.join(F.broadcast(attempts), same_segment).drop("finished")
+        return predictions.join(attempts, same_segment).drop("finished")
 
     def _ledger(self) -> dict:
         return self.outputs.folder.read_json(_LEDGER, {"attempts": 0, "finished": []})
 
 
-def refresh_predictions(
-    candidates: DataFrame, earlier: DataFrame, model: Classifier, path: str
-) -> DataFrame:
-    """Bring a stored prediction table in line with today's candidates and return it.
+class PredictionTable:
+    """One stored prediction per key and text, topped up instead of being predicted anew."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        schema = "pk string, text string, prediction string, outcome string"
+        self.table = KeyedTable(spark, path, schema, ["pk", "text"])
+
+    def load(self, filed: DataFrame) -> None:
+        """Start from the files of an earlier run. Where they contradict, the prediction is null."""
+        agreed = F.when(F.min("prediction") == F.max("prediction"), F.min("prediction"))
+        pairs = filed.dropna(subset="pk").groupBy("pk", "text").agg(agreed.alias("prediction"))
+        self.table.load(pairs.withColumn("outcome", F.lit("filed")))
+
+    def refresh(self, candidates: DataFrame, model: Classifier) -> DataFrame:
+        """Make the table hold exactly today's keyed candidates, scoring only those it must.
+
+        Returns their rows with an ``outcome``: ``kept`` if this very key and text had a prediction,
+        else ``replaced`` if the key was known, else ``added``. A null text is never kept.
+        """
+        stored, key = self.table.read(), self.table.key
+        wanted = candidates.select(*key).dropna(subset="pk").distinct()
+        matched = materialize(wanted.join(stored.drop("outcome"), key, "left"), "refresh")
+        is_kept = F.col("prediction").isNotNull()
+        known_keys = stored.select("pk", F.lit("replaced").alias("outcome")).distinct()
+        stale = lookup(matched.where(~is_kept).select(*key), known_keys, "pk")
+        predicted = self.table.merge(
+            upserts=predict(stale.fillna({"outcome": "added"}), model),
+            deletes=stored.join(matched, same_key(stored, matched, key), "left_anti"),
+        )
+        return matched.where(is_kept).withColumn("outcome", F.lit("kept")).unionByName(predicted)
 
-    Of the ``earlier`` predictions, those for an unchanged key and text are kept and only the rest
-    are scored. Rows that no longer belong to a candidate are removed.
-    """
-    schema = "pk string, text string, prediction string, outcome string"
-    table = KeyedTable(candidates.sparkSession, path, schema, ["pk", "text"])
-    matched = materialize(refresh(candidates, earlier), "refresh")
-    is_kept = F.col("outcome") == "kept"
-    rescored = predict(matched.where(~is_kept).drop("prediction"), model)
-    current = matched.where(is_kept).unionByName(rescored.drop("confidence"))
-    stored = table.read()
-    table.merge(
-        upserts=current.join(stored, same_key(current, stored, table.columns), "left_anti"),
-        deletes=stored.join(matched, same_key(stored, matched, table.key), "left_anti"),
-    )
-    return table.read()
+    def read(self) -> DataFrame:
+        return self.table.read().drop("outcome")

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from labelmend.operators.predictions import audit, conflicts, settle
 from labelmend.roles import LISTING_ROLES, Roles
 from labelmend.sources.delimited import write_csv
-from labelmend.sources.prediction_files import (
-    PREDICTION_COLUMNS,
-    filed_predictions,
-    malformed_records,
-)
-from labelmend.sources.scratch import materialize
-from labelmend.sources.tables import quarantine
+from labelmend.sources.prediction_files import malformed_records
+from labelmend.sources.raw_records import fields_named, is_file, matches_header
+from labelmend.sources.scratch import working_table
+from labelmend.sources.tables import quarantine, write_table
 
 AUDITED = "audited"
 
@@ -31,11 +30,12 @@ def reconcile(
     A key with contradicting predictions gets none and is quarantined. Returns the written table.
     """
     roles.check(source, ordered=False)
-    settled = materialize(settle(predictions), "settled")
-    quarantine(conflicts(settled), output, "conflicting_keys")
     written = Observation()
-    audited = audit(source, settled, roles, ignore_case).observe(written, F.count("*").alias("rows"))
-    table = write_csv(audited, output, AUDITED, gzip=True)
+    with working_table(settle(predictions)) as settled:
+        quarantine(conflicts(settled), output, "conflicting_keys")
+        audited = audit(source, settled, roles, ignore_case)
+        counted = audited.observe(written, F.count("*").alias("rows"))
+        table = write_csv(counted, output, AUDITED, gzip=True)
     expected = source.count()
     if written.get["rows"] != expected:
         raise RuntimeError(f"Wrote {written.get['rows']} audited rows for {expected} source rows")
@@ -43,9 +43,17 @@ def reconcile(
 
 
 def gather_predictions(
-    records: DataFrame, output: str, columns: tuple[str, ...] = PREDICTION_COLUMNS
+    records: DataFrame, output: str, columns: Sequence[str] = ("pk", "prediction")
 ) -> DataFrame:
-    """Align the records of prediction files by header name, and quarantine the malformed ones."""
-    parsed = materialize(records, "prediction-records")
-    quarantine(malformed_records(parsed), output, "malformed_records")
-    return filed_predictions(parsed, columns)
+    """Write the named columns of all prediction files as the table ``gathered`` and return it.
+
+    Records with a wrong field count are quarantined.
+    """
+    # Only malformed records keep their raw fields, so the files are parsed once into narrow rows.
+    evidence = [F.when(~matches_header(), F.col(name)).alias(name) for name in ("header", "fields")]
+    aligned = records.where(~is_file()).select(
+        "file_name", "record_no", *evidence, *fields_named(columns)
+    )
+    gathered = write_table(aligned, output, "gathered")
+    quarantine(malformed_records(gathered).drop(*columns), output, "malformed_records")
+    return gathered.where(F.col("fields").isNull()).select("file_name", *columns)

@@ -73,10 +73,10 @@ def resume_prediction_run(spark: SparkSession, tables: str) -> DataFrame:
     """Predict all segments in a run that stops after ``north`` and ``south`` and is restarted."""
     candidates, model = inputs.candidates(spark, tables), inputs.model(spark, tables)
     folder = new_folder(spark, "predictions")
-    jobs.ResumablePrediction(spark, folder).run(candidates, model, stop_after=FIRST_SEGMENTS)
-    restarted = jobs.ResumablePrediction(spark, folder)
-    restarted.run(candidates, model)
-    return restarted.read()
+    # The second start finds the rest by itself, and the third finds nothing left to write.
+    for stop_after in (FIRST_SEGMENTS, None, None):
+        jobs.ResumablePrediction(spark, folder).run(candidates, model, stop_after)
+    return jobs.ResumablePrediction(spark, folder).read()
 
 
 RESUME_PREDICTION_RUN_SQL = f"""
@@ -86,9 +86,9 @@ FROM ({DISTINCT_PREDICTIONS_SQL})"""
 
 def refresh_stale_predictions(spark: SparkSession, tables: str) -> DataFrame:
     """Keep the earlier predictions that still apply, and predict new, edited or disputed rows."""
-    candidates, earlier = inputs.candidates(spark, tables), inputs.filed(spark, tables)
-    path = new_folder(spark, "prediction-table")
-    return jobs.refresh_predictions(candidates, earlier, inputs.model(spark, tables), path)
+    stored = jobs.PredictionTable(spark, new_folder(spark, "prediction-table"))
+    stored.load(inputs.filed(spark, tables))
+    return stored.refresh(inputs.candidates(spark, tables), inputs.model(spark, tables))
 
 
 REFRESH_STALE_PREDICTIONS_SQL = f"""{PREDICTED_CANDIDATES}

@@ -9,7 +9,7 @@ from labelmend.queries.sql_terms import DISCREPANCY, TERMS, scores
 from labelmend.sources.scratch import new_folder
 from labelmend.sources.tables import table_path
 from labelmend.streaming.audits import LiveAudit, LiveReconciliation
-from labelmend.streaming.feeds import revision_feed, table_feed
+from labelmend.streaming.feeds import line_feed, revision_feed, table_feed
 from labelmend.streaming.monitoring import DailyDiscrepancies
 from labelmend.streaming.predictions import CandidatePredictions, ScoredTexts
 from labelmend.streaming.prepare import GrowingSets
@@ -81,8 +81,7 @@ GROUP BY 1, 2"""
 
 def stream_reconcile(spark: SparkSession, tables: str) -> DataFrame:
     """Update the audited listings as each prediction file lands, without waiting for the run."""
-    schema = "file_name string, record_no bigint, raw_record string"
-    feed = table_feed(spark, table_path(tables, "prediction_records"), schema)
+    feed = line_feed(spark, table_path(tables, "prediction_records"))
     job = LiveReconciliation(spark, new_folder(spark, "audit"), inputs.listings(spark, tables))
     return job.catch_up(feed)
 

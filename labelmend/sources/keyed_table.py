@@ -15,7 +15,7 @@ from labelmend.sources.storage import Folder
 from labelmend.sources.tables import small_table
 
 _MANIFEST = "_manifest.json"
-_CHANGE_COLUMNS = "_change_no int, _deleted boolean"
+_LARGEST_CHANGE_SHARE = 0.25
 
 
 class KeyedTable:
@@ -24,8 +24,8 @@ class KeyedTable:
     A merge writes only the rows that change, then names their folder in a manifest that is
     replaced in one step. A crash therefore leaves the table as it was, and a DataFrame from
     ``read`` keeps showing the state it was made from. After ``max_changes`` merges the changes are
-    folded into a new snapshot. Folders that the manifest no longer names are left for the
-    storage's retention rules.
+    folded into one, and into the snapshot only once they have grown to a quarter of its size.
+    Nothing is deleted; ``unused_folders`` lists what a retention job may remove.
     """
 
     def __init__(
@@ -51,11 +51,9 @@ class KeyedTable:
         rows = self._parquet(manifest["snapshot"], self.schema)
         if not manifest["changes"]:
             return rows
-        changes = self._parquet(manifest["changes"], f"{self.schema}, {_CHANGE_COLUMNS}")
+        changes = self._changes(manifest["changes"])
         untouched = rows.join(changes, same_key(rows, changes, self.key), "left_anti")
-        if len(manifest["changes"]) > 1:
-            changes = first_per_group(changes, self.key, [F.desc("_change_no")])
-        return untouched.unionByName(changes.where(~F.col("_deleted")).select(*self.columns))
+        return untouched.unionByName(self._upserts(self._last_changes(manifest["changes"])))
 
     def rows_for(self, keyed: DataFrame) -> DataFrame:
         """The current rows whose key occurs in ``keyed``."""
@@ -81,15 +79,40 @@ class KeyedTable:
             changes = changes.unionByName(removals, allowMissingColumns=True)
         changes = changes.withColumn("_change_no", F.lit(len(manifest["changes"])))
         name = self._write(changes, "changes")
-        written = self._parquet([name], f"{self.schema}, {_CHANGE_COLUMNS}")
+        written = self._changes([name])
         if not written.isEmpty():
             manifest["changes"].append(name)
         if batch is not None:
             manifest["batch"] = batch
         self.folder.write_json(_MANIFEST, manifest)
         if len(manifest["changes"]) >= self.max_changes:
+            self._fold(manifest)
+        return self._upserts(written)
+
+    def unused_folders(self) -> list[str]:
+        """Paths left by folding or by failed writes. Ask only while nothing writes the table."""
+        manifest = self._manifest()
+        written = [name for name in self.folder.names() if name.startswith(("snapshot-", "changes-"))]
+        in_use = manifest["snapshot"] + manifest["changes"]
+        return [self.folder / name for name in written if name not in in_use]
+
+    def _fold(self, manifest: dict) -> None:
+        changed, whole = (sum(map(self.folder.size, manifest[part])) for part in ("changes", "snapshot"))
+        if changed > whole * _LARGEST_CHANGE_SHARE:
             self.load(self.read())
-        return written.where(~F.col("_deleted")).select(*self.columns)
+        else:
+            folded = self._last_changes(manifest["changes"]).withColumn("_change_no", F.lit(0))
+            self.folder.write_json(_MANIFEST, manifest | {"changes": [self._write(folded, "changes")]})
+
+    def _changes(self, names: Sequence[str]) -> DataFrame:
+        return self._parquet(names, f"{self.schema}, _change_no int, _deleted boolean")
+
+    def _last_changes(self, names: Sequence[str]) -> DataFrame:
+        changes = self._changes(names)
+        return changes if len(names) == 1 else first_per_group(changes, self.key, [F.desc("_change_no")])
+
+    def _upserts(self, changes: DataFrame) -> DataFrame:
+        return changes.where(~F.col("_deleted")).select(*self.columns)
 
     def _manifest(self) -> dict:
         return self.folder.read_json(_MANIFEST, {"snapshot": [], "changes": [], "batch": -1})

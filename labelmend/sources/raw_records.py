@@ -25,8 +25,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelmend.functions.columns import computed_once
 from labelmend.functions.csv_fields import field_named, field_pattern, split_record
 from labelmend.operators.joins import lookup
+from labelmend.sources.scratch import materialize
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -59,11 +61,12 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
     return as_named_files(spark.read.format("binaryFile").load(folder))
 
 
-def records_of_files(files: DataFrame, separator: str) -> DataFrame:
+def records_of_files(files: DataFrame, separator: str, wanted: Column | bool = True) -> DataFrame:
     """Split ``(file_name, body)`` rows into records, unpacking those named ``.gz``.
 
     Each file is streamed into small blocks of whole records. The blocks are spread evenly before
-    they are parsed, so that one huge file does not leave most of the work to one task.
+    they are parsed, so that one huge file does not leave most of the work to one task. A file
+    whose ``header`` fails the condition ``wanted`` gives only its own row.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,26 +83,29 @@ def records_of_files(files: DataFrame, separator: str) -> DataFrame:
     line = F.col("header_line")
     header = F.when(line == "", F.array()).otherwise(split_record(line, separator))
     fields = F.transform("lines", lambda record: split_record(record, separator))
+    record_no = (F.col("first_no") + F.col("offset")).alias("record_no")
     return (
-        blocks.withColumn("header", header)
+        blocks.withColumn("header", computed_once(header))
+        .where((F.col("first_no") == 0) | wanted)
         .select("file_name", "first_no", "header", F.posexplode(fields).alias("offset", "fields"))
-        .select("file_name", (F.col("first_no") + F.col("offset")).alias("record_no"), "header", "fields")
+        .select("file_name", record_no, "header", "fields")
     )
 
 
 def records_of_lines(lines: DataFrame, separator: str) -> DataFrame:
     """Split ``(file_name, record_no, raw_record)`` rows, of which number 0 is a file's header.
 
-    The records of one large file stay spread over tasks. A file without a header gives nothing.
+    The headers are gathered first. They are usually few enough to broadcast, and then the records
+    are parsed where they lie. A file without a header gives nothing.
     """
-    line = F.regexp_replace("raw_record", r"\r\z", "")
-    header = split_record(F.regexp_replace(line, "\\A\ufeff", ""), separator)
-    headers = lines.where(is_file()).select("file_name", header.alias("header"))
-    is_record = (F.col("record_no") > 0) & ~F.col("raw_record").isin("", "\r")
-    fields = F.when(~is_file(), split_record(line, separator))
-    records = lines.where(is_file() | is_record).select("file_name", "record_no", fields.alias("fields"))
-    joined = lookup(records, headers, "file_name", "inner", row_id="record_no")
-    return joined.select("file_name", "record_no", "header", "fields")
+    raw = F.col("raw_record")
+    line = F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw)
+    header = split_record(F.regexp_replace(line, "\\A\ufeff", ""), separator).alias("header")
+    headers = materialize(lines.where(is_file()).select("file_name", header), "headers")
+    is_record = (F.col("record_no") > 0) & ~raw.isin("", "\r")
+    fields = computed_once(F.when(~is_file(), split_record(line, separator))).alias("fields")
+    joined = lookup(lines.where(is_file() | is_record), headers, "file_name", "inner", "record_no")
+    return joined.select("file_name", "record_no", "header", fields)
 
 
 def is_file() -> Column:

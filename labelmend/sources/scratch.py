@@ -11,6 +11,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from labelmend.sources.storage import Folder
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session without one gets a temporary folder."""
@@ -33,9 +35,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once into a shared Parquet table, which outlives any executor."""
-    path = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, new_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def working_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize`` for rows needed only inside the block; the table is then removed."""
+    root = Folder(rows.sparkSession, shared_root(rows.sparkSession))
+    with root.staging() as staging:
+        yield _written(rows, root / f"{staging}/rows")
 
 
 @contextmanager
@@ -46,3 +54,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -50,6 +50,10 @@ class Folder:
         statuses = self._fs.listStatus(self._at(subfolder))
         return sorted(status.getPath().getName() for status in statuses)
 
+    def size(self, name: str) -> int:
+        """Bytes in a file, or in all files below a folder."""
+        return self._fs.getContentSummary(self._at(name)).getLength()
+
     def read_bytes(self, name: str) -> bytes:
         with closing(self._fs.open(self._at(name))) as stream:
             return bytes(stream.readAllBytes())

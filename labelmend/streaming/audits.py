@@ -21,7 +21,7 @@ from labelmend.sources.prediction_files import (
     malformed_records,
 )
 from labelmend.sources.raw_records import records_of_files, records_of_lines
-from labelmend.sources.scratch import cached
+from labelmend.sources.scratch import cached, working_table
 from labelmend.streaming.job import StreamJob
 
 
@@ -88,7 +88,9 @@ class LiveReconciliation(StreamJob):
             F.when(F.count("*") == 1, F.max("prediction")).alias("prediction"),
         )
         flag = discrepancy(F.col("category"), F.col("prediction"))
-        self.audit.merge(lookup(self.source, settled, "pk", "inner").withColumn("discrepancy", flag))
+        with working_table(settled) as changed_keys:
+            changed_rows = lookup(self.source, changed_keys, "pk", "inner")
+            self.audit.merge(changed_rows.withColumn("discrepancy", flag))
 
     def read(self) -> DataFrame:
         return self.audit.read()

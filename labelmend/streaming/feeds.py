@@ -10,15 +10,24 @@ from labelmend.sources.prediction_files import DEFAULT_NAME_RULE, NameRule, sele
 from labelmend.sources.raw_records import BINARY_FILE_SCHEMA, as_named_files
 from labelmend.sources.storage import Folder, glob_escape
 
+# A backlog is worked off in batches of about this size, unless a number of files is given.
+BYTES_PER_BATCH = 64 << 30
+
+# By default a file stream silently skips files whose timestamp is a week behind the newest.
+_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def table_feed(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of a Parquet file, or of the Parquet files that arrive in a folder."""
-    parent, slash, name = str(path).rstrip("/").rpartition("/")
-    # A file stream accepts a single file only as a pattern.
-    pattern = f"{glob_escape(parent)}{slash}{{{glob_escape(name)}}}"
-    return _reader(spark, files_per_batch).schema(schema).parquet(pattern)
+    return _reader(spark, files_per_batch).schema(schema).parquet(_as_pattern(path))
+
+
+def line_feed(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table of CSV lines. A batch takes all that has arrived, to keep CSV files whole."""
+    schema = "file_name string, record_no bigint, raw_record string"
+    return spark.readStream.options(**_ANY_AGE).schema(schema).parquet(_as_pattern(path))
 
 
 def revision_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -57,6 +66,13 @@ def once_per_revision(revisions: DataFrame, max_disorder: str | None = None) ->
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    # By default a file stream silently skips files whose timestamp is a week behind the newest.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    reader = spark.readStream.options(**_ANY_AGE)
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+
+
+def _as_pattern(path: str) -> str:
+    """A file stream accepts a single file only in the form of a pattern."""
+    parent, slash, name = str(path).rstrip("/").rpartition("/")
+    return f"{glob_escape(parent)}{slash}{{{glob_escape(name)}}}"

@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from labelmend.sources.scratch import cached
+# Remembered revision ids can outgrow the executors' heaps, so state is kept in RocksDB.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -36,21 +45,42 @@ class StreamJob(ABC):
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process the feed at an interval such as ``"1 minute"``, or only what has arrived."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.select(feed)
-            .writeStream.foreachBatch(self._process_once_computed)
+            .writeStream.foreachBatch(self._run_batch)
             .option("checkpointLocation", f"{self.output}/_checkpoint")
             .trigger(**trigger)
-            .start()
         )
+        with _defaults(self.spark, _STATE_ON_DISK):
+            return writer.start()
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
         """Process everything that has arrived since the last run and return the result."""
         self.start(feed).awaitTermination()
         return self.read()
 
-    def _process_once_computed(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows):
+    def _run_batch(self, rows: DataFrame, batch: int) -> None:
+        # A stateful stream runs in a copy of the session that has adaptive execution turned off.
+        # Reading the batch through a view gives its joins and writes the job's own settings back.
+        view = f"batch_{uuid.uuid4().hex}"
+        rows.persist().createGlobalTempView(view)
+        try:
             # State is committed only for partitions that are read, even if the batch is a replay.
             rows.count()
-            self.process(rows, batch)
+            self.process(self.spark.table(f"global_temp.{view}"), batch)
+        finally:
+            rows.unpersist()
+            self.spark.catalog.dropGlobalTempView(view)
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, inside the block, those of the settings that the session leaves open."""
+    left_open = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in left_open:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in left_open:
+            spark.conf.unset(name)

@@ -32,7 +32,7 @@ class GrowingSets(StreamJob):
         return check_files(feed, self.layout)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        source = accepted_records(rows, self.layout)
+        source = accepted_records(rows)
         trusted = standard_rows(trusted_rows(source, self.roles), self.roles, ["file_name"])
         self.training.append(trusted.drop("pk"), batch)
         self.candidates.append(candidate_set(source, self.roles, ["file_name"]), batch)

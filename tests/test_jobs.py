@@ -9,10 +9,10 @@ from labelmend.operators.prepare import candidate_set, training_set
 from labelmend.plans import end_to_end
 from labelmend.plans.audit import apply_repairs, audit_source
 from labelmend.plans.predict import (
+    PredictionTable,
     ResumablePrediction,
     predict_segment,
     predict_segments,
-    refresh_predictions,
 )
 from labelmend.plans.prepare import read_candidates, read_training_set, write_sets
 from labelmend.plans.reconcile import gather_predictions, reconcile
@@ -120,15 +120,14 @@ def test_a_crashed_run_redoes_only_its_unfinished_segments(spark, candidates, ou
     assert files_in(tmp_path, "**/*") == everything
 
 
-def test_a_refresh_keeps_what_applies_and_drops_former_candidates(candidates, output):
-    nothing = keyed_predictions(candidates, MODEL).limit(0)
-    first = refresh_predictions(candidates, nothing, MODEL, output)
+def test_a_refresh_keeps_what_applies_and_drops_former_candidates(spark, candidates, output):
+    stored = PredictionTable(spark, output)
+    assert {row.outcome for row in stored.refresh(candidates, MODEL).collect()} == {"added"}
     edited = F.when(F.col("pk") == "A_6", "green tea").otherwise(F.col("text"))
     today = candidates.where(F.col("pk").isin("A_5", "A_6")).withColumn("text", edited)
-    assert_rows(
-        refresh_predictions(today, first, samples.MODELS["v1"], output),
-        [("A_5", "Steel bolt_M8", "HARDWARE", "kept"), ("A_6", "green tea", "FOOD", "replaced")],
-    )
+    expected = [("A_5", "Steel bolt_M8", "HARDWARE", "kept"), ("A_6", "green tea", "FOOD", "replaced")]
+    assert_rows(stored.refresh(today, samples.MODELS["v1"]), expected)
+    assert_rows(stored.read(), [row[:3] for row in expected])
 
 
 def test_files_are_picked_by_prefix_and_length(spark, prediction_folder):
