@@ -21,8 +21,9 @@ from labelmend.cli.options import (
     source_of,
     switch,
 )
+from labelmend.model.predictions import REPAIR_THRESHOLD
+from labelmend.model.store import ModelStore
 from labelmend.operators.prepare import in_segments, parse_segments
-from labelmend.operators.review import REPAIR_THRESHOLD
 from labelmend.plans import audit as audits
 from labelmend.plans import predict as predictions
 from labelmend.plans import reconcile as reconciliation
@@ -32,7 +33,6 @@ from labelmend.plans.prepare import read_candidates, write_sets
 from labelmend.plans.revisions import CurrentListings
 from labelmend.queries.catalog import all_queries
 from labelmend.sources.delimited import write_csv_file
-from labelmend.sources.model_store import ModelStore
 from labelmend.sources.prediction_files import read_folder
 from labelmend.sources.raw_records import read_files
 from labelmend.sources.segment_folder import write_segment_files
@@ -93,7 +93,8 @@ def reconcile(spark: SparkSession, options: Options) -> None:
 @command(*SOURCE, OUTPUT, *SETTINGS)
 def repair(spark: SparkSession, options: Options) -> None:
     """Prepare, train, predict and reconcile; a restart skips the finished stages."""
-    repair_labels(source_of(spark, options), options.output, roles_of(options), settings_of(options))
+    source, roles = source_of(spark, options), roles_of(options)
+    repair_labels(source, options.output, roles, settings_of(options))
 
 
 @command(*SOURCE, argument("models", "folder of the model store"), OUTPUT, *SETTINGS)

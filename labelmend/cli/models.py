@@ -15,14 +15,14 @@ from labelmend.cli.options import (
     store_of,
     switch,
 )
+from labelmend.core.scratch import cached
 from labelmend.model import tuning
 from labelmend.model.examples import prepare_examples
+from labelmend.model.store import ModelStore, model_from_table
 from labelmend.operators.prepare import training_scope
 from labelmend.operators.splits import shuffled_split
 from labelmend.plans import train as jobs
 from labelmend.plans.prepare import read_training_set
-from labelmend.sources.model_store import ModelStore, model_from_table
-from labelmend.sources.scratch import cached
 
 _PREPARED = argument("prepared", "output folder of the prepare command")
 
@@ -88,9 +88,9 @@ def fine_tune(spark: SparkSession, options: Options) -> None:
 
 @command(
     _PREPARED,
-    argument("--batch-sizes", "values to try", type=int, nargs="+", default=tuning.GRID_BATCH_SIZES),
-    argument("--epochs", "values to try", type=int, nargs="+", default=tuning.GRID_EPOCHS),
-    argument("--dropouts", "values to try", type=float, nargs="+", default=tuning.GRID_DROPOUTS),
+    argument("--batch-sizes", "sizes to try", type=int, nargs="+", default=tuning.GRID_BATCH_SIZES),
+    argument("--epochs", "lengths to try", type=int, nargs="+", default=tuning.GRID_EPOCHS),
+    argument("--dropouts", "shares to try", type=float, nargs="+", default=tuning.GRID_DROPOUTS),
 )
 def experiment(spark: SparkSession, options: Options) -> None:
     """Try every combination of the given settings, without saving a model."""

@@ -10,10 +10,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from labelmend.model.classifier import Classifier
+from labelmend.model.store import FIXED_NAME, ModelStore
 from labelmend.model.training import STANDARD_SETTINGS, Settings
 from labelmend.roles import LISTING_ROLES, Roles
 from labelmend.sources.delimited import read_source
-from labelmend.sources.model_store import FIXED_NAME, ModelStore
 from labelmend.sources.prediction_files import DEFAULT_NAME_RULE, NameRule
 
 Options = argparse.Namespace
@@ -57,10 +57,10 @@ OUTPUT = argument("output", "folder for the job's outputs")
 IGNORE_CASE = switch("--ignore-case", "a difference in case alone is no discrepancy")
 
 ROLES = (
-    argument("--key-fields", "columns of the key", type=comma_list, default=LISTING_ROLES.key_fields),
-    argument("--text-fields", "columns of the text", type=comma_list, default=LISTING_ROLES.text_fields),
+    argument("--key-fields", "key columns", type=comma_list, default=LISTING_ROLES.key_fields),
+    argument("--text-fields", "text columns", type=comma_list, default=LISTING_ROLES.text_fields),
     argument("--label", "column to fill in and audit", default=LISTING_ROLES.label),
-    argument("--flag", "column that is 1 for wrong labels; '' for none", default=LISTING_ROLES.flag),
+    argument("--flag", "column with 1 for wrong labels, or ''", default=LISTING_ROLES.flag),
     argument("--segment", "column that groups the rows", default=LISTING_ROLES.segment),
     argument("--order", "unique integer column, made if absent", default=LISTING_ROLES.order),
     switch("--skip-null-text-fields", "build the text from the fields that are present"),
@@ -86,7 +86,7 @@ SETTINGS = (
 )
 NAME_RULE = (
     argument("--prefix", "start of prediction file names", default=DEFAULT_NAME_RULE.prefix),
-    argument("--least-length", "shortest such name", type=int, default=DEFAULT_NAME_RULE.least_length),
+    argument("--least-length", "shortest name", type=int, default=DEFAULT_NAME_RULE.least_length),
 )
 
 

@@ -50,7 +50,8 @@ def stream_prepare(spark: SparkSession, options: Options) -> None:
 @command(_INBOX, *MODEL, *_STREAM, _DISORDER)
 def stream_predict(spark: SparkSession, options: Options) -> None:
     """Predict each arriving revision that lacks a category or is flagged."""
-    job = CandidatePredictions(spark, options.output, model_of(spark, options), options.max_disorder)
+    model = model_of(spark, options)
+    job = CandidatePredictions(spark, options.output, model, options.max_disorder)
     _follow_revisions(job, options)
 
 

@@ -58,7 +58,8 @@ def left_join_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         return lookup(left, right, key)
     is_crowded = F.col(key).isin(crowded).eqNullSafe(True)
     ordinary = lookup(left.where(~is_crowded), right.where(~is_crowded), key)
-    return ordinary.unionByName(lookup(right.where(is_crowded), left.where(is_crowded), key, "inner"))
+    swapped = lookup(right.where(is_crowded), left.where(is_crowded), key, "inner")
+    return ordinary.unionByName(swapped)
 
 
 def _fits_broadcast(table: DataFrame) -> bool:

@@ -10,8 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from labelmend.core.scratch import materialize
 from labelmend.functions.columns import constant_array
-from labelmend.sources.scratch import materialize
 
 # The first histogram is logarithmic, so it covers every bigint with at most 23,000 ranges and
 # needs no pass to find the extremes. Each later one divides a range evenly.

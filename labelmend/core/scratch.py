@@ -11,7 +11,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labelmend.sources.storage import Folder
+from labelmend.core.storage import Folder
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -19,12 +19,12 @@ from labelmend.functions.columns import named
 from labelmend.model.classifier import Classifier
 from labelmend.model.examples import prepare_examples
 from labelmend.model.scoring import best_class
+from labelmend.model.store import ModelStore, new_version
 from labelmend.model.training import STANDARD_SETTINGS, Settings, train
 from labelmend.operators.splits import whole_split
-from labelmend.sources.model_store import ModelStore, new_version
 
 
-class _TextClassifierParams(HasInputCol, HasLabelCol, HasPredictionCol, HasMaxIter, HasSeed):
+class _SharedParams(HasInputCol, HasLabelCol, HasPredictionCol, HasMaxIter, HasSeed):
     idCol = Param(Params._dummy(), "idCol", "unique integer id of a row", TypeConverters.toString)
     batchSize = Param(Params._dummy(), "batchSize", "rows per mini-batch", TypeConverters.toInt)
     dropout = Param(Params._dummy(), "dropout", "share of units dropped", TypeConverters.toFloat)
@@ -43,7 +43,7 @@ class _TextClassifierParams(HasInputCol, HasLabelCol, HasPredictionCol, HasMaxIt
         )
 
 
-class TextClassifier(Estimator, _TextClassifierParams, DefaultParamsReadable, DefaultParamsWritable):
+class TextClassifier(Estimator, _SharedParams, DefaultParamsReadable, DefaultParamsWritable):
     """Fits vocabulary, label dictionary and network to all given rows, for ``maxIter`` epochs."""
 
     def __init__(self, **params: object) -> None:
@@ -66,7 +66,7 @@ class TextClassifier(Estimator, _TextClassifierParams, DefaultParamsReadable, De
             return self._copyValues(TextClassifierModel(train(examples, settings)))
 
 
-class TextClassifierModel(Model, _TextClassifierParams, MLReadable, MLWritable):
+class TextClassifierModel(Model, _SharedParams, MLReadable, MLWritable):
     """Adds the best class of each row's text."""
 
     def __init__(self, classifier: Classifier | None = None) -> None:

@@ -10,12 +10,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labelmend.core.scratch import cached
+from labelmend.model.classifier import Classifier
 from labelmend.model.scoring import label_id, word_slots
 from labelmend.operators.labels import fit_classes
 from labelmend.operators.prepare import with_label
 from labelmend.operators.splits import FIT, Split, ordered_split
 from labelmend.operators.vocabulary import FEATURE_WIDTH, fit_words
-from labelmend.sources.scratch import cached
 
 # A task holds one shard in memory, so shards are bounded and their number grows with the data.
 # Small inputs are still divided, as long as each shard has enough rows to learn from.
@@ -62,11 +63,18 @@ def prepare_examples(
     split = split or ordered_split(training)
     seen = with_label(training.where(split.is_training))
     words, classes = fit_words(seen, width), fit_classes(seen, least_label_rows)
-    return encode_examples(training, split, words, classes, width)
+    return _encoded(training, split, words, classes, width)
+
+
+def examples_for(
+    model: Classifier, training: DataFrame, split: Split
+) -> AbstractContextManager[Examples]:
+    """Encode rows with the dictionaries of an existing model, to train it further."""
+    return _encoded(training, split, model.words, model.classes, model.width)
 
 
 @contextmanager
-def encode_examples(
+def _encoded(
     training: DataFrame, split: Split, words: Sequence[str], classes: Sequence[str], width: int
 ) -> Iterator[Examples]:
     """Encode rows with given dictionaries and deal them into shards by a hash of ``row_id``.

@@ -14,10 +14,10 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelmend.core.frames import collect_at_most
+from labelmend.core.storage import Folder
 from labelmend.model.classifier import MAX_PARAMETERS, Classifier
 from labelmend.model.network import Weights
-from labelmend.sources.storage import Folder
-from labelmend.sources.tables import collect_at_most
 
 FIXED_NAME = "latest"
 MAX_LOADED_MODELS = 64
@@ -174,8 +174,8 @@ def model_from_table(models: DataFrame, version: str = FIXED_NAME) -> Classifier
         )
     words, classes, *arrays = (column[0].values for column in row.columns)
     hidden, hidden_bias, output, output_bias = (array.to_numpy() for array in arrays)
-    units = len(hidden_bias)
-    weights = Weights(hidden.reshape(-1, units), hidden_bias, output.reshape(units, -1), output_bias)
+    hidden, output = hidden.reshape(-1, len(hidden_bias)), output.reshape(len(hidden_bias), -1)
+    weights = Weights(hidden, hidden_bias, output, output_bias)
     return Classifier(words.to_pylist(), classes.to_pylist(), weights)
 
 

@@ -23,9 +23,9 @@ from labelmend.model.descent import adam_pass, gradient_sum
 from labelmend.model.examples import Examples
 from labelmend.model.metrics import shared_weights
 from labelmend.model.network import Weights
+from labelmend.model.store import ModelStore
 from labelmend.model.summation import sum_over_shards
 from labelmend.operators.splits import FIT
-from labelmend.sources.model_store import ModelStore
 
 # Averaging n shards moves the weights about 1/n as far as one pass over all rows would. Shards
 # with fewer steps than this make up for it with a rate up to n times as high; longer ones need not.
@@ -45,7 +45,7 @@ class Settings:
 
     def __post_init__(self) -> None:
         if min(self.batch_size, self.epochs, self.hidden_units, self.learning_rate) <= 0:
-            raise ValueError(f"Batch size, epochs, units and learning rate must be positive: {self}")
+            raise ValueError(f"Batch size, epochs, units and rate must be positive: {self}")
         if not 0 <= self.dropout < 1:
             raise ValueError(f"Dropout must be at least 0 and below 1, not {self.dropout}")
 

@@ -7,11 +7,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labelmend.core.frames import collect_at_most, small_table
+from labelmend.core.joins import lookup
+from labelmend.core.ranking import number_rows
 from labelmend.functions.labels import UNKNOWN_LABEL, one_hot
-from labelmend.operators.joins import lookup
-from labelmend.operators.ranking import number_rows
 from labelmend.operators.splits import Split
-from labelmend.sources.tables import collect_at_most, small_table
 
 # A network has one output per class, and its weights are sent to every executor.
 MAX_CLASSES = 10_000
@@ -49,7 +49,7 @@ def dictionary_shape(dictionary: DataFrame) -> DictionaryShape:
 
 
 def fit_classes(training: DataFrame, least_rows: int = 1) -> list[str]:
-    """The dictionary as a model's classes. Labels below ``least_rows`` are learnt as ``Unknown``."""
+    """The dictionary as a model's classes. Labels below ``least_rows`` count as ``Unknown``."""
     labels = training.groupBy("label").count().where(F.col("count") >= least_rows)
     complaint = f"More than {MAX_CLASSES} labels: raise least_label_rows to set rare ones aside"
     found = collect_at_most(labels.select("label"), MAX_CLASSES, complaint)

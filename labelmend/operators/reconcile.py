@@ -1,41 +1,20 @@
-"""From candidates to keyed predictions, and from those back to the source rows."""
+"""Bringing predictions back to the rows that they belong to."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labelmend.core.joins import left_join_many, lookup
 from labelmend.functions.labels import discrepancy
-from labelmend.functions.text import stringified
-from labelmend.model.classifier import Classifier
-from labelmend.model.scoring import best_class, predict
-from labelmend.operators.joins import left_join_many, lookup
-from labelmend.operators.prepare import in_segments, with_key
+from labelmend.operators.prepare import with_key
 from labelmend.roles import LISTING_ROLES, Roles
-from labelmend.sources.prediction_files import PREDICTION_COLUMNS
-
-
-def keyed_predictions(candidates: DataFrame, model: Classifier) -> DataFrame:
-    """``(text, prediction, segment, pk)`` without repeats. Each row keeps its own key and segment."""
-    inputs = candidates.select("text", "segment", "pk").distinct()
-    return predict(inputs, model).select(*PREDICTION_COLUMNS)
-
-
-def write_back_labels(candidates: DataFrame, model: Classifier) -> DataFrame:
-    """Overwrite ``category`` with the best class. Equal texts get equal labels without a join."""
-    return candidates.withColumn("category", best_class(model)["predicted"])
 
 
 def stamp_segment(rows: DataFrame, segment: str) -> DataFrame:
     return rows.withColumn("segment", F.lit(segment))
 
 
-def segment_texts(candidates: DataFrame, model: Classifier, segment: str) -> DataFrame:
-    """``(text, prediction, segment)`` for each distinct text of a segment; null text is ``nan``."""
-    texts = in_segments(candidates, [segment]).select(stringified(F.col("text")).alias("text"))
-    return stamp_segment(predict(texts.distinct(), model).drop("confidence"), segment)
-
-
 def reattach_keys(texts: DataFrame, candidates: DataFrame) -> DataFrame:
     """Give predicted texts the ``pk`` and ``own_segment`` of every candidate with the same text.
 

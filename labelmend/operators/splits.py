@@ -8,9 +8,9 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labelmend.operators.joins import lookup
-from labelmend.operators.ranking import KeyRanks, number_rows
-from labelmend.sources.scratch import materialize
+from labelmend.core.joins import lookup
+from labelmend.core.ranking import KeyRanks, number_rows
+from labelmend.core.scratch import materialize
 
 FIT, VALIDATION, TEST = "fit", "validation", "test"
 

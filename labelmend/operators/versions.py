@@ -5,15 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labelmend.operators.ranking import first_per_group
-from labelmend.roles import Roles
-from labelmend.sources.exports import LISTING_LAYOUT
+from labelmend.core.ranking import first_per_group
+from labelmend.schemas import STATE_COLUMNS
 
 KEY = ("shop", "item")
-STATE_COLUMNS = tuple(LISTING_LAYOUT.types)
-STATE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in LISTING_LAYOUT.types.items())
-REVISION_SCHEMA = f"revision_id bigint, {STATE_SCHEMA}, withdrawn boolean, received_at timestamp"
-REVISION_ROLES = Roles(order="revision_id")
 
 # The greatest version wins. A null time is oldest, and "revision" sorts after "listing".
 PRECEDENCE = ("updated_at", "origin", "origin_id")

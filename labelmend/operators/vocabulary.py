@@ -8,8 +8,8 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labelmend.core.ranking import top_rows
 from labelmend.functions.text import words
-from labelmend.operators.ranking import top_rows
 
 # Width of the feature vector. Slot 0 is never given, so the vocabulary has one word fewer.
 FEATURE_WIDTH = 1000
@@ -46,7 +46,8 @@ def word_counts(rows: DataFrame) -> DataFrame:
 
 def vocabulary(rows: DataFrame, width: int = FEATURE_WIDTH) -> DataFrame:
     """``(word, slot, occurrences)`` of the most frequent words; ties go to the first to appear."""
-    exploded = _word_lists(rows).select("row_start", F.posexplode("words").alias("position", "word"))
+    listed = _word_lists(rows)
+    exploded = listed.select("row_start", F.posexplode("words").alias("position", "word"))
     counts = exploded.groupBy("word").agg(F.count("*").alias("occurrences"), _first_place())
     ranked = top_rows(counts, [-F.col("occurrences"), F.col("first_place")], width - 1, "slot")
     return ranked.select("word", "slot", "occurrences")

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labelmend.core.scratch import cached
 from labelmend.model.classifier import Classifier
-from labelmend.operators.review import REPAIR_THRESHOLD, repair
+from labelmend.model.predictions import REPAIR_THRESHOLD, repair
 from labelmend.plans.predict import predict_segments
 from labelmend.plans.prepare import write_candidates
 from labelmend.plans.reconcile import reconcile
 from labelmend.roles import LISTING_ROLES, Roles
-from labelmend.sources.exports import LISTING_LAYOUT, Layout, accepted_records, check_files, rejects
-from labelmend.sources.scratch import cached
+from labelmend.schemas import LISTING_LAYOUT, Layout
+from labelmend.sources.exports import accepted_records, check_files, rejects
 from labelmend.sources.tables import quarantine, write_table
 
 PREDICTIONS = "predictions"

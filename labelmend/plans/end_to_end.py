@@ -9,8 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labelmend.core.scratch import cached
+from labelmend.core.storage import Folder
 from labelmend.model.classifier import Classifier
 from labelmend.model.scoring import best_class
+from labelmend.model.store import ModelStore
 from labelmend.model.training import STANDARD_SETTINGS, Settings
 from labelmend.operators.prepare import row_id, training_set
 from labelmend.plans.audit import PREDICTIONS
@@ -20,10 +23,7 @@ from labelmend.plans.reconcile import AUDITED, reconcile
 from labelmend.plans.train import train_and_store
 from labelmend.roles import LISTING_ROLES, Roles
 from labelmend.sources.delimited import read_csv
-from labelmend.sources.model_store import ModelStore
-from labelmend.sources.scratch import cached
 from labelmend.sources.segment_folder import SegmentFolder
-from labelmend.sources.storage import Folder
 from labelmend.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
@@ -67,7 +67,8 @@ def repair_labels(
         predict_segments(read_candidates(spark, output), model, predictions)
 
     def join_back() -> str:
-        return reconcile(source, SegmentFolder(spark, predictions).read(), output, roles).schema.toDDL()
+        audited = reconcile(source, SegmentFolder(spark, predictions).read(), output, roles)
+        return audited.schema.toDDL()
 
     stages.once("prepare", lambda: write_sets(source, output, roles))
     model = store.load(stages.once("train", train))

@@ -4,16 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from labelmend.core.scratch import cached
+from labelmend.schemas import LISTING_LAYOUT, Layout
 from labelmend.sources.batch_folder import BatchFolder
-from labelmend.sources.exports import (
-    LISTING_LAYOUT,
-    Layout,
-    accepted_records,
-    check_files,
-    rejects,
-    validation_report,
-)
-from labelmend.sources.scratch import cached
+from labelmend.sources.exports import accepted_records, check_files, rejects, validation_report
 
 
 def ingest_files(files: DataFrame, output: str, layout: Layout = LISTING_LAYOUT) -> DataFrame:

@@ -8,15 +8,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelmend.core.frames import collect_at_most, small_table
+from labelmend.core.joins import lookup, same_key
+from labelmend.core.scratch import materialize
 from labelmend.model.classifier import Classifier
+from labelmend.model.predictions import keyed_predictions
 from labelmend.model.scoring import predict
-from labelmend.operators.joins import lookup, same_key
-from labelmend.operators.predictions import keyed_predictions
 from labelmend.operators.prepare import in_segments
 from labelmend.sources.keyed_table import KeyedTable
-from labelmend.sources.scratch import materialize
 from labelmend.sources.segment_folder import SegmentFolder
-from labelmend.sources.tables import collect_at_most, small_table
 
 logger = logging.getLogger(__name__)
 
@@ -41,7 +41,9 @@ def predict_segments(
     return outputs.read(segments)
 
 
-def predict_segment(candidates: DataFrame, model: Classifier, folder: str, segment: str) -> DataFrame:
+def predict_segment(
+    candidates: DataFrame, model: Classifier, folder: str, segment: str
+) -> DataFrame:
     """Predict one segment, and log how many of its rows were repeats."""
     predictions = predict_segments(candidates, model, folder, [segment])
     before, after = in_segments(candidates, [segment]).count(), predictions.count()
@@ -68,7 +70,7 @@ class ResumablePrediction:
     def run(
         self, candidates: DataFrame, model: Classifier, stop_after: Sequence[str] | None = None
     ) -> list[str | None]:
-        """Predict the unfinished segments, or only those in ``stop_after``; return the ones done."""
+        """Predict the unfinished segments, or only those in ``stop_after``, and name them."""
         ledger, finished = self._ledger(), self.finished()
         complaint = f"More than {MAX_SEGMENTS} segments: choose a coarser segment column"
         present = collect_at_most(candidates.select("segment").distinct(), MAX_SEGMENTS, complaint)

@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from labelmend.operators.predictions import audit, conflicts, settle
+from labelmend.core.scratch import working_table
+from labelmend.operators.reconcile import audit, conflicts, settle
 from labelmend.roles import LISTING_ROLES, Roles
 from labelmend.sources.delimited import write_csv
 from labelmend.sources.prediction_files import malformed_records
 from labelmend.sources.raw_records import fields_named, is_file, matches_header
-from labelmend.sources.scratch import working_table
 from labelmend.sources.tables import quarantine, write_table
 
 AUDITED = "audited"

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from labelmend.model.classifier import Classifier
 from labelmend.model.scoring import predict
-from labelmend.operators.predictions import flag_discrepancies
+from labelmend.operators.reconcile import flag_discrepancies
 from labelmend.operators.versions import (
     KEY,
     PRECEDENCE,
-    STATE_SCHEMA,
     has_full_key,
     listing_versions,
     newer_than,
@@ -19,6 +18,7 @@ from labelmend.operators.versions import (
     revision_versions,
 )
 from labelmend.roles import LISTING_ROLES
+from labelmend.schemas import STATE_SCHEMA
 from labelmend.sources.keyed_table import KeyedTable
 
 _ORIGIN_SCHEMA = "origin string, origin_id bigint, withdrawn boolean"

@@ -15,15 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelmend.model.classifier import Classifier
-from labelmend.model.examples import Examples, encode_examples, prepare_examples
+from labelmend.model.examples import Examples, examples_for, prepare_examples
 from labelmend.model.metrics import Metrics, measure
 from labelmend.model.scoring import best_class
+from labelmend.model.store import ModelStore, new_version
 from labelmend.model.training import STANDARD_SETTINGS, ResumableRun, Settings, descend, train
 from labelmend.model.tuning import stop_early
-from labelmend.operators.evaluation import held_out
 from labelmend.operators.prepare import training_scope
 from labelmend.operators.splits import FIT, TEST, VALIDATION, Split, whole_split
-from labelmend.sources.model_store import ModelStore, new_version
+from labelmend.reports.evaluation import held_out
 
 logger = logging.getLogger(__name__)
 
@@ -92,7 +92,7 @@ def train_for_segments(
 def train_with_early_stopping(
     training: DataFrame, store: ModelStore, settings: Settings = EARLY_STOPPING_SETTINGS
 ) -> tuple[int, list[Metrics]]:
-    """Publish the epoch with the lowest validation loss; return its number and every epoch's metrics."""
+    """Publish the epoch with the lowest validation loss; return its number and the history."""
     with prepare_examples(training) as examples:
         kept, history = stop_early(examples, settings)
         _evaluate_and_publish(examples, kept.model, store, None, settings, len(history))
@@ -135,8 +135,8 @@ def fine_tune(
     Its words and classes stay, and so does the fixed name. Returns the metrics on the given rows
     before the first step and after each.
     """
-    model, split = store.load(), whole_split(training)
-    with encode_examples(training, split, model.words, model.classes, model.width) as examples:
+    model = store.load()
+    with examples_for(model, training, whole_split(training)) as examples:
         history = measure(examples, [model], FIT)
         for _ in range(steps):
             model = descend(examples, model, rate)

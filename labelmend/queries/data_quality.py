@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labelmend.operators import profiling
 from labelmend.operators.prepare import candidate_set
 from labelmend.queries import inputs
 from labelmend.queries.sql_terms import TERMS
+from labelmend.reports import profiling
 
 
 def key_audit(spark: SparkSession, tables: str) -> DataFrame:

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from labelmend.model.scoring import predict
-from labelmend.operators import sketches
 from labelmend.queries import inputs
+from labelmend.reports import sketches
 
 
 def approx_scoring_workload(spark: SparkSession, tables: str) -> DataFrame:
-    """About how many distinct texts and keys a prediction run must handle, by segment and overall."""
+    """About how many distinct texts and keys a run must handle, by segment and overall."""
     return sketches.scoring_workload(inputs.candidates(spark, tables))
 
 

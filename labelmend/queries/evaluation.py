@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from labelmend.model.scoring import assess
-from labelmend.operators import drift, evaluation
+from labelmend.model.store import models_from_table
 from labelmend.operators.prepare import standard_rows, training_set, with_label
 from labelmend.operators.splits import ordered_split
 from labelmend.queries import inputs
 from labelmend.queries.sql_terms import LOSS, TERMS, WORDS, assessments, scores
+from labelmend.reports import drift, evaluation
 from labelmend.roles import LISTING_ROLES
-from labelmend.sources.model_store import models_from_table
 
 _TESTED = f"""{TERMS}, {assessments("tested", "held_out")}"""
 _MEASURES = f"""count(*) AS test_rows, count(*) FILTER (predicted = actual) AS correct,
@@ -58,7 +58,8 @@ def class_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 CLASS_REPORT_SQL = f"""{_TESTED}
-SELECT *, correct / nullif(predicted_rows, 0) AS precision, correct / nullif(actual_rows, 0) AS recall,
+SELECT *, correct / nullif(predicted_rows, 0) AS precision,
+    correct / nullif(actual_rows, 0) AS recall,
     2 * correct / nullif(actual_rows + predicted_rows, 0) AS f1
 FROM (SELECT class_name,
         (SELECT count(*) FROM tested WHERE actual = class_name) AS actual_rows,
@@ -124,7 +125,7 @@ FROM v1_rows a JOIN v2_rows b USING (row_id) GROUP BY 1, 2"""
 
 
 def vocabulary_coverage(spark: SparkSession, tables: str) -> DataFrame:
-    """Per segment, how much of the candidates' text the model sees and which word it misses most."""
+    """Per segment, how much candidate text the model sees, and the word it misses most."""
     return drift.vocabulary_coverage(inputs.candidates(spark, tables), inputs.model(spark, tables))
 
 
@@ -141,7 +142,7 @@ FROM candidates c LEFT JOIN uses USING (row_id) GROUP BY c.segment"""
 
 
 def vocabulary_drift(spark: SparkSession, tables: str) -> DataFrame:
-    """The stored model's words and labels against those today's data gives, to decide on retraining."""
+    """The model's words and labels against those of today's data, to decide on retraining."""
     return drift.dictionary_drift(inputs.training_rows(spark, tables), inputs.model(spark, tables))
 
 

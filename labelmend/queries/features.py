@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from labelmend.core.frames import small_table
+from labelmend.core.scratch import new_folder
 from labelmend.functions.text import words
 from labelmend.operators import labels
 from labelmend.operators import vocabulary as vocabularies
@@ -12,8 +14,7 @@ from labelmend.operators.splits import ordered_split
 from labelmend.queries import inputs
 from labelmend.queries.sql_terms import TERMS, WORDS
 from labelmend.roles import LISTING_ROLES
-from labelmend.sources.scratch import new_folder
-from labelmend.sources.tables import small_table, write_table
+from labelmend.sources.tables import write_table
 
 
 def tokenize_text(spark: SparkSession, tables: str) -> DataFrame:
@@ -91,7 +92,8 @@ def encode_labels(spark: SparkSession, tables: str) -> DataFrame:
 
 ENCODE_LABELS_SQL = f"""{TERMS}
 SELECT row_id, label_id,
-    list_transform(range(width), lambda i: CAST(i = label_id AS INTEGER)) AS target, label AS decoded
+    list_transform(range(width), lambda i: CAST(i = label_id AS INTEGER)) AS target,
+    label AS decoded
 FROM (SELECT row_id, if(label IN (SELECT label FROM label_dictionary), label, 'Unknown') AS label
     FROM trusted)
 JOIN (SELECT *, count(*) OVER () AS width FROM label_dictionary) USING (label)"""

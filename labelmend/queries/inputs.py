@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from labelmend.core.scratch import new_folder
 from labelmend.model.classifier import Classifier
+from labelmend.model.store import FIXED_NAME, ModelStore, model_from_table
 from labelmend.operators.prepare import candidate_set, training_set, with_label
 from labelmend.operators.splits import ordered_split
-from labelmend.sources.model_store import FIXED_NAME, ModelStore, model_from_table
 from labelmend.sources.prediction_files import filed_predictions, read_lines
-from labelmend.sources.scratch import new_folder
 from labelmend.sources.tables import load_table
 
 

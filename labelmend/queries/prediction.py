@@ -7,15 +7,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelmend.core.scratch import new_folder
+from labelmend.model.predictions import keyed_predictions, segment_texts, write_back_labels
 from labelmend.model.scoring import predict
-from labelmend.operators import predictions
+from labelmend.model.store import ModelStore
+from labelmend.operators import reconcile
 from labelmend.operators.prepare import parse_segments
 from labelmend.plans import predict as jobs
 from labelmend.queries import inputs
 from labelmend.queries.sql_terms import PREDICTED_CANDIDATES, TERMS, scores
-from labelmend.sources.model_store import ModelStore
-from labelmend.sources.prediction_files import PREDICTION_COLUMNS
-from labelmend.sources.scratch import new_folder
+from labelmend.schemas import PREDICTION_COLUMNS
 from labelmend.sources.segment_folder import SegmentFolder
 
 SEGMENT = "north"
@@ -26,7 +27,7 @@ FIRST_SEGMENTS = ("north", "south")
 
 def distinct_predictions(spark: SparkSession, tables: str) -> DataFrame:
     """The keyed predictions of all candidates, without repeats."""
-    return predictions.keyed_predictions(inputs.candidates(spark, tables), inputs.model(spark, tables))
+    return keyed_predictions(inputs.candidates(spark, tables), inputs.model(spark, tables))
 
 
 DISTINCT_PREDICTIONS_SQL = f"""{PREDICTED_CANDIDATES}
@@ -103,7 +104,7 @@ WHERE pk IS NOT NULL"""
 
 def label_writeback(spark: SparkSession, tables: str) -> DataFrame:
     """The candidate set with each row's category overwritten by the best class of its text."""
-    return predictions.write_back_labels(inputs.candidates(spark, tables), inputs.model(spark, tables))
+    return write_back_labels(inputs.candidates(spark, tables), inputs.model(spark, tables))
 
 
 LABEL_WRITEBACK_SQL = f"""{PREDICTED_CANDIDATES}
@@ -113,7 +114,7 @@ SELECT text, predicted AS category, segment, pk FROM predicted"""
 def assemble_predictions(spark: SparkSession, tables: str) -> DataFrame:
     """Each segment's distinct candidate texts beside their predicted category, without keys."""
     texts = inputs.candidates(spark, tables).select("text", "segment").distinct()
-    labelled = predictions.write_back_labels(texts, inputs.model(spark, tables))
+    labelled = write_back_labels(texts, inputs.model(spark, tables))
     return labelled.select("text", "category", "segment")
 
 
@@ -124,7 +125,7 @@ SELECT DISTINCT text, predicted AS category, segment FROM predicted"""
 def segment_stamp(spark: SparkSession, tables: str) -> DataFrame:
     """The predictions of the distinct texts of ``north``, each stamped with that segment."""
     candidates, model = inputs.candidates(spark, tables), inputs.model(spark, tables)
-    return predictions.segment_texts(candidates, model, SEGMENT)
+    return segment_texts(candidates, model, SEGMENT)
 
 
 _STAMPED = f"""{TERMS},
@@ -137,7 +138,7 @@ SEGMENT_STAMP_SQL = f"{_STAMPED} SELECT * FROM stamped"
 
 def reattach_keys(spark: SparkSession, tables: str) -> DataFrame:
     """Carry the predictions of ``north`` by text to the candidates of every segment."""
-    return predictions.reattach_keys(segment_stamp(spark, tables), inputs.candidates(spark, tables))
+    return reconcile.reattach_keys(segment_stamp(spark, tables), inputs.candidates(spark, tables))
 
 
 REATTACH_KEYS_SQL = f"""{_STAMPED}
@@ -166,7 +167,7 @@ SELECT 'latest' AS saved_name, prediction, count(*) AS candidates FROM predicted
 
 
 def publish_model(spark: SparkSession, tables: str) -> DataFrame:
-    """Publish two models, leave a third half saved, and count the predictions of every name offered."""
+    """Publish two models, leave a third half saved, and predict with every name on offer."""
     old, new = inputs.model(spark, tables, "v1"), inputs.model(spark, tables, "v2")
     store = ModelStore(spark, new_folder(spark, "models"), fixed_name="current")
     store.publish(old, "first")
@@ -177,7 +178,8 @@ def publish_model(spark: SparkSession, tables: str) -> DataFrame:
     return reduce(DataFrame.union, counts)
 
 
-PUBLISH_MODEL_SQL = f"""{TERMS}, {scores("v1", "candidates", "v1")}, {scores("v2", "candidates", "v2")}
+PUBLISH_MODEL_SQL = f"""{TERMS},
+{scores("v1", "candidates", "v1")}, {scores("v2", "candidates", "v2")}
 SELECT saved_name, upper(predicted) AS prediction, count(*) AS candidates
 FROM (SELECT 'first' AS saved_name, predicted FROM v1_rows
     UNION ALL SELECT unnest(['second', 'current']), predicted FROM v2_rows)

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelmend.core.scratch import new_folder
 from labelmend.functions.text import normalized_text, stringified
 from labelmend.operators import prepare
 from labelmend.plans.prepare import write_sets
 from labelmend.queries import inputs
 from labelmend.queries.sql_terms import TERMS
 from labelmend.roles import LISTING_ROLES, Roles
-from labelmend.sources.scratch import new_folder
 
 TARGET_SEGMENT = "islands"
 
@@ -95,8 +95,8 @@ TRUSTED_ROWS_SQL = f"{TERMS} SELECT row_id, text, category, segment FROM trusted
 
 def drop_columns(spark: SparkSession, tables: str) -> DataFrame:
     """Both sets as a model sees them: without the segment and key, which are never features."""
-    sets = prepare.both_sets(inputs.training(spark, tables), inputs.candidates(spark, tables, "row_id"))
-    return sets.drop("segment", "pk")
+    candidates = inputs.candidates(spark, tables, "row_id")
+    return prepare.both_sets(inputs.training(spark, tables), candidates).drop("segment", "pk")
 
 
 DROP_COLUMNS_SQL = f"""{TERMS}
@@ -145,4 +145,5 @@ def distinct_inputs(spark: SparkSession, tables: str) -> DataFrame:
 
 
 DISTINCT_INPUTS_SQL = f"""{TERMS}
-SELECT coalesce(text, 'nan') AS text, category, count(*) AS candidates FROM candidates GROUP BY 1, 2"""
+SELECT coalesce(text, 'nan') AS text, category, count(*) AS candidates
+FROM candidates GROUP BY 1, 2"""

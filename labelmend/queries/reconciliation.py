@@ -5,20 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelmend.core.scratch import new_folder
 from labelmend.functions.labels import discrepancy
-from labelmend.operators import predictions, run_reports
+from labelmend.operators.reconcile import audit, enrich, settle
 from labelmend.plans import reconcile as jobs
 from labelmend.plans.audit import audit_source
 from labelmend.queries import inputs
 from labelmend.queries.sql_terms import DISCREPANCY, PREDICTED_CANDIDATES, TERMS
+from labelmend.reports import runs
 from labelmend.sources.prediction_files import DEFAULT_NAME_RULE, read_lines
-from labelmend.sources.scratch import new_folder
 
 
 def reconcile(spark: SparkSession, tables: str) -> DataFrame:
     """Every listing with its settled prediction and discrepancy flag. Nothing is written."""
-    settled = predictions.settle(inputs.filed(spark, tables))
-    return predictions.audit(inputs.listings(spark, tables), settled)
+    settled = settle(inputs.filed(spark, tables))
+    return audit(inputs.listings(spark, tables), settled)
 
 
 RECONCILE_SQL = f"""{TERMS}
@@ -37,7 +38,7 @@ RECONCILE_PREDICTIONS_SQL = RECONCILE_SQL
 
 
 def audit_with_stored_model(spark: SparkSession, tables: str) -> DataFrame:
-    """The routine run: find the candidates, predict with the stored model and audit the listings."""
+    """The routine run: predict the candidates with the stored model and audit the listings."""
     source, model = inputs.listings(spark, tables), inputs.model(spark, tables)
     audited = audit_source(source, model, new_folder(spark, "audit"))
     return audited.select("row_id", "pk", "category", "segment", "prediction", "discrepancy")
@@ -65,7 +66,7 @@ FROM audited"""
 
 def enrich_source(spark: SparkSession, tables: str) -> DataFrame:
     """Every filed prediction beside its listing, with repeats and conflicts left in."""
-    enriched = predictions.enrich(inputs.listings(spark, tables), inputs.filed(spark, tables))
+    enriched = enrich(inputs.listings(spark, tables), inputs.filed(spark, tables))
     return enriched.select("row_id", "pk", "category", "prediction", "discrepancy")
 
 
@@ -74,8 +75,8 @@ SELECT row_id, pk, category, prediction, {DISCREPANCY} FROM source LEFT JOIN fil
 
 
 def discrepancy_summary(spark: SparkSession, tables: str) -> DataFrame:
-    """Missing, flagged, filled and disputed categories by shop and segment, by each, and overall."""
-    return run_reports.discrepancy_summary(reconcile(spark, tables), owner="shop")
+    """Missing, flagged, filled and disputed labels by shop and segment, by each, and overall."""
+    return runs.discrepancy_summary(reconcile(spark, tables), owner="shop")
 
 
 DISCREPANCY_SUMMARY_SQL = f"""{TERMS}
@@ -90,7 +91,7 @@ FROM audited GROUP BY CUBE (shop, segment) HAVING count(*) > 0"""
 
 def label_transitions(spark: SparkSession, tables: str) -> DataFrame:
     """Which categories the predictions would turn into which, and how widespread each change is."""
-    transitions = run_reports.label_transitions(reconcile(spark, tables), owner="shop")
+    transitions = runs.label_transitions(reconcile(spark, tables), owner="shop")
     return transitions.withColumnRenamed("owners", "shops")
 
 
@@ -103,7 +104,7 @@ FROM audited WHERE prediction IS NOT NULL GROUP BY upper(category), prediction""
 
 def prediction_key_conflicts(spark: SparkSession, tables: str) -> DataFrame:
     """Keys filed more than once, which would multiply listings or contradict each other."""
-    return run_reports.key_conflicts(inputs.listings(spark, tables), inputs.filed(spark, tables))
+    return runs.key_conflicts(inputs.listings(spark, tables), inputs.filed(spark, tables))
 
 
 PREDICTION_KEY_CONFLICTS_SQL = f"""{TERMS}
@@ -117,7 +118,7 @@ FROM (SELECT pk, count(*) AS records, count(DISTINCT file_name) AS files,
 
 def prediction_coverage(spark: SparkSession, tables: str) -> DataFrame:
     """Per segment, which candidates the run answered and which of its answers match no listing."""
-    return run_reports.coverage(inputs.listings(spark, tables), inputs.filed(spark, tables))
+    return runs.coverage(inputs.listings(spark, tables), inputs.filed(spark, tables))
 
 
 PREDICTION_COVERAGE_SQL = f"""{TERMS}
@@ -132,13 +133,14 @@ FROM (SELECT segment, CASE WHEN pk IS NULL THEN 'keyless' WHEN answers IS NULL T
             WHEN answers = 1 THEN 'answered' ELSE 'conflicting' END AS kind
         FROM candidates LEFT JOIN settled USING (pk)
     UNION ALL
-    SELECT segment, CASE WHEN pk IN (SELECT pk FROM source) THEN 'held' ELSE 'orphan' END FROM filed)
+    SELECT segment, CASE WHEN pk IN (SELECT pk FROM source) THEN 'held' ELSE 'orphan' END
+    FROM filed)
 GROUP BY segment"""
 
 
 def prediction_hit_rate(spark: SparkSession, tables: str) -> DataFrame:
     """Judge the earlier predictions by the categories that shops later supplied."""
-    return run_reports.hit_rate(inputs.filed(spark, tables), inputs.revisions(spark, tables))
+    return runs.hit_rate(inputs.filed(spark, tables), inputs.revisions(spark, tables))
 
 
 PREDICTION_HIT_RATE_SQL = f"""{TERMS}

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from labelmend.core.scratch import new_folder
 from labelmend.functions import labels
 from labelmend.model.scoring import classify, distribution, predict, with_fields
-from labelmend.operators import review
 from labelmend.operators.prepare import standard_rows, trusted_rows
 from labelmend.plans import audit
 from labelmend.queries import inputs
 from labelmend.queries.sql_terms import PREDICTED_CANDIDATES, TERMS, scores
-from labelmend.sources.scratch import new_folder
+from labelmend.reports import review
 
 
 def score(spark: SparkSession, tables: str) -> DataFrame:
@@ -70,15 +70,17 @@ def decisive_words(spark: SparkSession, tables: str) -> DataFrame:
 
 DECISIVE_WORDS_SQL = f"""{PREDICTED_CANDIDATES},
 left_out AS (
-    SELECT id, word, slot, list(bias + list_inner_product(active, weights) ORDER BY class_no) AS rest
-    FROM (SELECT id, word, slot, list(greatest(total - weight, 0) ORDER BY unit) AS active
-        FROM scored_slots JOIN scored_weights USING (slot) JOIN scored_sums USING (id, unit)
-        GROUP BY id, word, slot), scored_outputs
-    GROUP BY id, word, slot)
+    SELECT id, slot, list(score ORDER BY class_no) AS rest
+    FROM (SELECT id, slot, class_no, sum(active * factor) AS score
+        FROM (SELECT id, slot, unit, total - weight AS active
+            FROM scored_weights JOIN scored_sums USING (id, unit)
+            WHERE active > 0 UNION ALL SELECT id, slot, -1, 1 FROM scored_slots)
+        JOIN scored_outputs USING (unit) GROUP BY id, slot, class_no)
+    GROUP BY id, slot)
 SELECT scored_text AS text, predicted AS best_class, word,
     scores[class_id + 1] - rest[class_id + 1] AS score_drop,
     classes[list_position(rest, list_max(rest))] AS class_without
-FROM scored JOIN left_out USING (id)
+FROM scored JOIN left_out USING (id) JOIN scored_slots USING (id, slot)
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY score_drop DESC, slot) = 1"""
 
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from labelmend.core.scratch import new_folder
 from labelmend.plans.revisions import CurrentAudit, CurrentListings, audit_changes
 from labelmend.queries import inputs
 from labelmend.queries.sql_terms import DISCREPANCY, TERMS, scores
-from labelmend.sources.scratch import new_folder
 
 _VERSIONS = f"""{TERMS},
 versions AS (

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelmend.core.ranking import number_rows
 from labelmend.operators import splits
 from labelmend.operators.prepare import with_label
-from labelmend.operators.ranking import number_rows
 from labelmend.queries import inputs
 from labelmend.queries.sql_terms import TERMS
 

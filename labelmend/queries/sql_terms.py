@@ -6,7 +6,8 @@ They favour being obviously right over being fast, and share no code with the Sp
 from __future__ import annotations
 
 WORDS = r"""list_filter(
-    regexp_split_to_array(lower(coalesce(text, '')), '[\t\n -&(-/:-@\[-`{-~]'), lambda w: w <> '')"""
+    regexp_split_to_array(lower(coalesce(text, '')), '[\t\n -&(-/:-@\[-`{-~]'),
+    lambda w: w <> '')"""
 
 DISCREPANCY = "CAST(coalesce(category <> prediction, false) AS INTEGER) AS discrepancy"
 
@@ -79,7 +80,8 @@ def scores(name: str, rows: str, version: str = "latest") -> str:
     """Further terms that score the distinct texts of the relation ``rows`` with a stored model.
 
     ``name`` has ``scored_text``, ``scores``, ``probabilities``, ``classes``, ``class_id``,
-    ``predicted`` and ``confidence``. ``<name>_rows`` is ``rows`` with those columns added.
+    ``predicted`` and ``confidence``. ``<name>_rows`` is ``rows`` with those columns added. Each
+    layer's bias is the weight of an extra input, numbered -1, that is always 1.
     """
     return f"""
 {name}_model AS (SELECT * FROM stored_models WHERE model_version = '{version}'),
@@ -90,21 +92,19 @@ def scores(name: str, rows: str, version: str = "latest") -> str:
     FROM (SELECT id, unnest({WORDS}) AS word FROM {name}_texts)
     JOIN (SELECT unnest(words) AS word, generate_subscripts(words, 1) AS slot FROM {name}_model)
     USING (word)),
-{name}_weights AS (
-    SELECT slot, generate_subscripts(units, 1) AS unit, CAST(unnest(units) AS DOUBLE) AS weight
-    FROM (SELECT generate_subscripts(hidden_weights, 1) - 1 AS slot, unnest(hidden_weights) AS units
-        FROM {name}_model UNION ALL SELECT -1, hidden_bias FROM {name}_model)),
+{name}_weights AS NOT MATERIALIZED (
+    SELECT id, slot, generate_subscripts(units, 1) AS unit, CAST(unnest(units) AS DOUBLE) AS weight
+    FROM (SELECT *
+        FROM (SELECT id, slot FROM {name}_slots UNION ALL SELECT id, -1 FROM {name}_texts)
+        JOIN (SELECT generate_subscripts(hidden_weights, 1) - 1 AS slot,
+                unnest(hidden_weights) AS units
+            FROM {name}_model UNION ALL SELECT -1, hidden_bias FROM {name}_model) USING (slot)
+        ORDER BY id)),
 {name}_outputs AS (
-    SELECT class_no, list(weight ORDER BY unit) AS weights,
-        (SELECT CAST(output_bias AS DOUBLE[]) FROM {name}_model)[class_no] AS bias
-    FROM (SELECT unit, generate_subscripts(w, 1) AS class_no, CAST(unnest(w) AS DOUBLE) AS weight
-        FROM (SELECT generate_subscripts(output_weights, 1) AS unit, unnest(output_weights) AS w
-            FROM {name}_model))
-    GROUP BY class_no),
-{name}_sums AS (
-    SELECT id, unit, sum(weight) AS total
-    FROM (SELECT id, slot FROM {name}_slots UNION ALL SELECT id, -1 FROM {name}_texts)
-    JOIN {name}_weights USING (slot) GROUP BY id, unit),
+    SELECT unit, generate_subscripts(w, 1) AS class_no, CAST(unnest(w) AS DOUBLE) AS factor
+    FROM (SELECT generate_subscripts(output_weights, 1) AS unit, unnest(output_weights) AS w
+        FROM {name}_model UNION ALL SELECT -1, output_bias FROM {name}_model)),
+{name}_sums AS (SELECT id, unit, sum(weight) AS total FROM {name}_weights GROUP BY id, unit),
 {name} AS (
     SELECT id, text AS scored_text, scores, (SELECT classes FROM {name}_model) AS classes,
         list_transform(scores, lambda s: exp(s - top) / mass) AS probabilities,
@@ -114,9 +114,10 @@ def scores(name: str, rows: str, version: str = "latest") -> str:
     FROM {name}_texts JOIN (
         SELECT *, list_sum(list_transform(scores, lambda s: exp(s - top))) AS mass
         FROM (SELECT id, list(score ORDER BY class_no) AS scores, max(score) AS top
-            FROM (SELECT id, class_no, bias + list_inner_product(active, weights) AS score
-                FROM (SELECT id, list(greatest(total, 0) ORDER BY unit) AS active
-                    FROM {name}_sums GROUP BY id), {name}_outputs)
+            FROM (SELECT id, class_no, sum(total * factor) AS score
+                FROM (SELECT * FROM {name}_sums WHERE total > 0
+                    UNION ALL SELECT id, -1, 1 FROM {name}_texts)
+                JOIN {name}_outputs USING (unit) GROUP BY id, class_no)
             GROUP BY id)) USING (id)),
 {name}_rows AS (SELECT * FROM {rows} JOIN {name} ON text IS NOT DISTINCT FROM scored_text)"""
 

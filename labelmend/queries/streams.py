@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from labelmend.core.scratch import new_folder
 from labelmend.queries import inputs
 from labelmend.queries.sql_terms import DISCREPANCY, TERMS, scores
-from labelmend.sources.scratch import new_folder
 from labelmend.sources.tables import table_path
 from labelmend.streaming.audits import LiveAudit, LiveReconciliation
 from labelmend.streaming.feeds import line_feed, revision_feed, table_feed

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelmend.core.frames import small_table
+from labelmend.core.scratch import new_folder
 from labelmend.functions.labels import as_prediction
 from labelmend.functions.measures import cross_entropy
 from labelmend.model import tuning
@@ -13,18 +15,16 @@ from labelmend.model.examples import prepare_examples
 from labelmend.model.metrics import measure
 from labelmend.model.scoring import assess, assessment, best_class, classify
 from labelmend.model.training import STANDARD_SETTINGS, ResumableRun, Settings, train
-from labelmend.operators.evaluation import held_out
 from labelmend.operators.prepare import in_segments, training_scope, training_set
 from labelmend.operators.splits import FIT, TEST, VALIDATION, ordered_split
-from labelmend.operators.versions import REVISION_ROLES, is_withdrawn
+from labelmend.operators.versions import is_withdrawn
 from labelmend.plans import train as jobs
 from labelmend.plans.end_to_end import fill_column, repair_labels
 from labelmend.queries import inputs
 from labelmend.queries.preparation import TARGET_SEGMENT
 from labelmend.queries.sql_terms import TERMS
-from labelmend.roles import LISTING_ROLES, Roles
-from labelmend.sources.scratch import new_folder
-from labelmend.sources.tables import small_table
+from labelmend.reports.evaluation import held_out
+from labelmend.roles import LISTING_ROLES, REVISION_ROLES, Roles
 
 EXPERIMENT_SETTINGS = Settings(batch_size=16, epochs=4, dropout=0.4)
 TAX_CODE_ROLES = Roles(label="tax_code", flag=None)
@@ -57,8 +57,8 @@ def artifact_save(spark: SparkSession, tables: str) -> DataFrame:
     jobs.train_and_store(inputs.training(spark, tables), store, version="first")
 
     def dictionaries(name: str) -> DataFrame:
-        words = store.table("words", name).select(F.lit(name), F.lit("word"), "word", "slot")
-        labels = store.table("classes", name).select(F.lit(name), F.lit("label"), "label", "label_id")
+        words = store.table("words", name).select(F.lit(name), F.lit("word"), "*")
+        labels = store.table("classes", name).select(F.lit(name), F.lit("label"), "*")
         return words.union(labels).toDF("saved_name", "kind", "entry", "number")
 
     return dictionaries("first").union(dictionaries(store.fixed_name))
@@ -74,9 +74,9 @@ def train_scoped_model(spark: SparkSession, tables: str) -> DataFrame:
     """Train on the reference segments and ``islands``; predict the test rows and its candidates."""
     training, store = inputs.training(spark, tables), inputs.empty_store(spark)
     report = jobs.train_for_segments(training, store, [TARGET_SEGMENT])
-    model = store.load()
+    model, candidates = store.load(), inputs.candidates(spark, tables, "row_id")
     tested = assess(held_out(training_scope(training, [TARGET_SEGMENT]), report.split), model)
-    wanted = classify(in_segments(inputs.candidates(spark, tables, "row_id"), [TARGET_SEGMENT]), model)
+    wanted = classify(in_segments(candidates, [TARGET_SEGMENT]), model)
     rows = tested.withColumn("role", F.lit("test")).unionByName(
         wanted.withColumn("role", F.lit("candidate")), allowMissingColumns=True
     )
@@ -99,7 +99,7 @@ def train_classifier(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def train_minibatch(spark: SparkSession, tables: str) -> DataFrame:
-    """Loss and accuracy on each split after standard mini-batch training with half the units dropped."""
+    """Loss and accuracy on each split after mini-batch training with dropout 0.5."""
     with prepare_examples(inputs.training(spark, tables)) as examples:
         model = train(examples, Settings(dropout=0.5))
         (metrics,) = measure(examples, [model], FIT, VALIDATION, TEST)
@@ -108,7 +108,7 @@ def train_minibatch(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def training_history(spark: SparkSession, tables: str) -> DataFrame:
-    """Loss and accuracy on the fit and validation rows, untrained and after each of three epochs."""
+    """Loss and accuracy on the fit and validation rows, untrained and after each epoch."""
     with prepare_examples(inputs.training(spark, tables)) as examples:
         history = [(each[FIT], each[VALIDATION]) for each in tuning.training_history(examples)]
     rows = [
@@ -203,8 +203,12 @@ def fine_tune_model(spark: SparkSession, tables: str) -> DataFrame:
     live = inputs.revisions(spark, tables).where(~is_withdrawn())
     supplied = training_set(live, REVISION_ROLES).drop("segment").distinct()
     history = jobs.fine_tune(supplied, inputs.serving_store(spark, tables), "tuned")
-    rows = [(step, each.rows, each.loss, each.mean_probability) for step, each in enumerate(history)]
-    return small_table(spark, rows, "step int, examples bigint, loss double, mean_probability double")
+    rows = [
+        (step, metrics.rows, metrics.loss, metrics.mean_probability)
+        for step, metrics in enumerate(history)
+    ]
+    schema = "step int, examples bigint, loss double, mean_probability double"
+    return small_table(spark, rows, schema)
 
 
 def retrain_and_promote(spark: SparkSession, tables: str) -> DataFrame:

@@ -11,6 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from labelmend.core.frames import small_table
+from labelmend.core.ranking import top_rows
 from labelmend.functions.columns import constant_array
 from labelmend.functions.labels import as_prediction
 from labelmend.functions.measures import cross_entropy, total
@@ -18,9 +20,7 @@ from labelmend.functions.text import normalized_text
 from labelmend.model.classifier import Classifier
 from labelmend.model.scoring import ASSESSMENT, assessment, best_class, classify
 from labelmend.operators.prepare import with_label
-from labelmend.operators.ranking import top_rows
 from labelmend.operators.splits import Split, ordered_split
-from labelmend.sources.tables import small_table
 
 
 def held_out(training: DataFrame, split: Split | None = None) -> DataFrame:
@@ -128,7 +128,8 @@ def confidence_thresholds(
 
 def spot_check(test_rows: DataFrame, model: Classifier, count: int = 20) -> DataFrame:
     """Text, label and predicted class of the first test rows, for a check by eye."""
-    first = top_rows(test_rows.select("row_id", "text", "label"), [F.col("row_id")], count, "row_no")
+    shown = test_rows.select("row_id", "text", "label")
+    first = top_rows(shown, [F.col("row_id")], count, "row_no")
     text = normalized_text("text").alias("text")
     return classify(first, model).select("row_id", "row_no", text, "label", "predicted")
 

@@ -8,15 +8,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labelmend.core.frames import small_table
+from labelmend.core.joins import lookup
 from labelmend.functions.columns import named
 from labelmend.functions.measures import total
-from labelmend.operators.joins import lookup
 from labelmend.operators.labels import dictionary_shape, label_dictionary
 from labelmend.operators.prepare import row_id, standard_rows, training_set, with_label
 from labelmend.operators.splits import FIT, TEST, VALIDATION, ordered_split
 from labelmend.operators.vocabulary import FEATURE_WIDTH, bag_of_words, fit_words, set_slots
 from labelmend.roles import LISTING_ROLES, Roles
-from labelmend.sources.tables import small_table
 
 
 def key_audit(source: DataFrame, roles: Roles = LISTING_ROLES) -> DataFrame:
@@ -70,12 +70,13 @@ def non_null_counts(stages: Mapping[str, DataFrame]) -> DataFrame:
     """``total_rows`` and ``non_null`` values of every column of every stage, in one pass each."""
 
     def counts(stage: str, rows: DataFrame) -> DataFrame:
+        per_column = F.array(*(F.count(named(name)) for name in rows.columns))
         totals = rows.agg(
-            F.count("*").alias("_rows"), *(F.count(named(name)).alias(name) for name in rows.columns)
-        )
-        return totals.unpivot("_rows", None, "column_name", "non_null").select(
-            F.lit(stage).alias("stage"), "column_name", F.col("_rows").alias("total_rows"), "non_null"
+            F.count("*").alias("total_rows"),
+            F.map_from_arrays(F.lit(rows.columns), per_column).alias("counts"),
         )
+        lines = totals.select("total_rows", F.explode("counts").alias("column_name", "non_null"))
+        return lines.select(F.lit(stage).alias("stage"), "column_name", "total_rows", "non_null")
 
     return reduce(DataFrame.union, (counts(stage, rows) for stage, rows in stages.items()))
 

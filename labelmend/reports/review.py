@@ -1,25 +1,16 @@
-"""Turning scores into decisions: what to repair, what to doubt and what a person should check."""
+"""Looking into scores: why a class won, which labels to doubt and what a person should check."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labelmend.core.ranking import top_per_group
 from labelmend.functions.labels import as_prediction, decoded_label
 from labelmend.model.classifier import Classifier
-from labelmend.model.scoring import (
-    assess,
-    best_class,
-    distribution,
-    explanation,
-    shortlist,
-    with_fields,
-)
-from labelmend.operators.prepare import candidate_rows, trusted_rows, with_label
-from labelmend.operators.ranking import top_per_group
-from labelmend.roles import LISTING_ROLES, Roles
+from labelmend.model.scoring import assess, distribution, explanation, shortlist, with_fields
+from labelmend.operators.prepare import with_label
 
-REPAIR_THRESHOLD = 0.8
 SUSPICION_THRESHOLD = 0.9
 
 
@@ -36,39 +27,6 @@ def decisive_words(rows: DataFrame, model: Classifier) -> DataFrame:
     return explained.where(F.col("word").isNotNull())
 
 
-def repair(
-    source: DataFrame,
-    model: Classifier,
-    roles: Roles = LISTING_ROLES,
-    threshold: float = REPAIR_THRESHOLD,
-) -> DataFrame:
-    """The source with ``repaired_category``, ``outcome`` and ``confidence`` added.
-
-    Trusted rows are ``kept``. A candidate below the threshold keeps its label and is marked for
-    ``review``; any other takes its prediction and is ``filled``, ``confirmed`` or ``replaced``.
-    """
-    prediction, confidence = as_prediction("_best.predicted"), F.col("_best.confidence")
-    doubtful = confidence < threshold
-    outcome = (
-        F.when(doubtful, "review")
-        .when(roles.category.isNull(), "filled")
-        .when(F.upper(roles.category) == prediction, "confirmed")
-        .otherwise("replaced")
-    )
-    scored = candidate_rows(source, roles).withColumn("_best", best_class(model, roles.text))
-    decided = scored.withColumns(
-        {
-            "repaired_category": F.when(doubtful, roles.category).otherwise(prediction),
-            "outcome": outcome,
-            "confidence": confidence,
-        }
-    )
-    kept = trusted_rows(source, roles).withColumns(
-        {"repaired_category": roles.category, "outcome": F.lit("kept")}
-    )
-    return kept.unionByName(decided.drop("_best"), allowMissingColumns=True)
-
-
 def suspect_labels(
     trusted: DataFrame, model: Classifier, threshold: float = SUSPICION_THRESHOLD
 ) -> DataFrame:

@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from labelmend.core.joins import lookup
+from labelmend.core.ranking import first_per_group
 from labelmend.functions.labels import discrepancy
 from labelmend.functions.measures import total
-from labelmend.operators.joins import lookup
-from labelmend.operators.predictions import settle
 from labelmend.operators.prepare import candidate_set, row_id, trusted_rows
-from labelmend.operators.ranking import first_per_group
+from labelmend.operators.reconcile import settle
 from labelmend.operators.versions import is_withdrawn
 from labelmend.roles import LISTING_ROLES, Roles
 

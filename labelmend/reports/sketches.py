@@ -10,11 +10,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labelmend.core.frames import small_table
+from labelmend.core.ranking import top_rows
 from labelmend.functions.measures import total
 from labelmend.functions.text import words
-from labelmend.operators.ranking import top_rows
 from labelmend.operators.vocabulary import FEATURE_WIDTH
-from labelmend.sources.tables import small_table
 
 # 2^16 HyperLogLog registers give a standard error of 0.4%.
 _REGISTER_BITS = 16

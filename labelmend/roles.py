@@ -60,7 +60,7 @@ class Roles:
         """Never null, so its negation keeps the rows whose flag is null or not a number."""
         if self.flag is None:
             return F.lit(False)
-        return named(self.flag).try_cast("int").eqNullSafe(1)
+        return named(self.flag).try_cast("double").eqNullSafe(1)
 
     @property
     def is_candidate(self) -> Column:
@@ -69,3 +69,4 @@ class Roles:
 
 
 LISTING_ROLES = Roles()
+REVISION_ROLES = Roles(order="revision_id")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from labelmend.sources.storage import Folder
+from labelmend.core.storage import Folder
 
 _PROGRESS = "_progress.json"
 

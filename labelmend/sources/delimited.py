@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from labelmend.core.scratch import materialize
+from labelmend.core.storage import Folder
 from labelmend.roles import LISTING_ROLES, Roles
-from labelmend.sources.scratch import materialize
-from labelmend.sources.storage import Folder
 
 _DIALECT = {
     "header": True,

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from labelmend.operators.joins import same_key
-from labelmend.operators.ranking import first_per_group
-from labelmend.sources.storage import Folder
-from labelmend.sources.tables import small_table
+from labelmend.core.frames import small_table
+from labelmend.core.joins import same_key
+from labelmend.core.ranking import first_per_group
+from labelmend.core.storage import Folder
 
 _MANIFEST = "_manifest.json"
 _LARGEST_CHANGE_SHARE = 0.25
@@ -62,8 +62,7 @@ class KeyedTable:
 
     def load(self, rows: DataFrame) -> None:
         """Make these rows, one per key, the whole content."""
-        snapshot = self._write(rows.select(*self.columns), "snapshot")
-        self.folder.write_json(_MANIFEST, self._manifest() | {"snapshot": [snapshot], "changes": []})
+        self._commit(snapshot=[self._write(rows.select(*self.columns), "snapshot")], changes=[])
 
     def merge(
         self, upserts: DataFrame, deletes: DataFrame | None = None, batch: int | None = None
@@ -84,7 +83,7 @@ class KeyedTable:
             manifest["changes"].append(name)
         if batch is not None:
             manifest["batch"] = batch
-        self.folder.write_json(_MANIFEST, manifest)
+        self._commit(**manifest)
         if len(manifest["changes"]) >= self.max_changes:
             self._fold(manifest)
         return self._upserts(written)
@@ -92,24 +91,24 @@ class KeyedTable:
     def unused_folders(self) -> list[str]:
         """Paths left by folding or by failed writes. Ask only while nothing writes the table."""
         manifest = self._manifest()
-        written = [name for name in self.folder.names() if name.startswith(("snapshot-", "changes-"))]
-        in_use = manifest["snapshot"] + manifest["changes"]
-        return [self.folder / name for name in written if name not in in_use]
+        unused = sorted(set(self.folder.names()) - {*manifest["snapshot"], *manifest["changes"]})
+        return [self.folder / name for name in unused if name.startswith(("snapshot-", "changes-"))]
 
     def _fold(self, manifest: dict) -> None:
-        changed, whole = (sum(map(self.folder.size, manifest[part])) for part in ("changes", "snapshot"))
-        if changed > whole * _LARGEST_CHANGE_SHARE:
+        changed_bytes = sum(map(self.folder.size, manifest["changes"]))
+        if changed_bytes > sum(map(self.folder.size, manifest["snapshot"])) * _LARGEST_CHANGE_SHARE:
             self.load(self.read())
         else:
             folded = self._last_changes(manifest["changes"]).withColumn("_change_no", F.lit(0))
-            self.folder.write_json(_MANIFEST, manifest | {"changes": [self._write(folded, "changes")]})
+            self._commit(changes=[self._write(folded, "changes")])
 
     def _changes(self, names: Sequence[str]) -> DataFrame:
         return self._parquet(names, f"{self.schema}, _change_no int, _deleted boolean")
 
     def _last_changes(self, names: Sequence[str]) -> DataFrame:
-        changes = self._changes(names)
-        return changes if len(names) == 1 else first_per_group(changes, self.key, [F.desc("_change_no")])
+        if len(names) == 1:
+            return self._changes(names)
+        return first_per_group(self._changes(names), self.key, [F.desc("_change_no")])
 
     def _upserts(self, changes: DataFrame) -> DataFrame:
         return changes.where(~F.col("_deleted")).select(*self.columns)
@@ -117,6 +116,9 @@ class KeyedTable:
     def _manifest(self) -> dict:
         return self.folder.read_json(_MANIFEST, {"snapshot": [], "changes": [], "batch": -1})
 
+    def _commit(self, **entries: object) -> None:
+        self.folder.write_json(_MANIFEST, self._manifest() | entries)
+
     def _write(self, rows: DataFrame, kind: str) -> str:
         name = f"{kind}-{uuid.uuid4().hex}"
         rows.write.parquet(self.folder / name)

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelmend.core.storage import Folder
+from labelmend.schemas import PREDICTION_COLUMNS
 from labelmend.sources.raw_records import (
     decoded_path,
     fields_named,
@@ -16,9 +18,7 @@ from labelmend.sources.raw_records import (
     records_of_files,
     records_of_lines,
 )
-from labelmend.sources.storage import Folder
 
-PREDICTION_COLUMNS = ("text", "prediction", "segment", "pk")
 SEPARATOR = ","
 
 
@@ -35,7 +35,7 @@ class NameRule:
         return file_name.startswith(self.prefix) & (F.length(name) >= self.least_length)
 
     def require_match(self, files: DataFrame) -> None:
-        """Raise unless some ``file_name`` is accepted; a wrong prefix would else predict nothing."""
+        """Raise unless some ``file_name`` is accepted, so that a wrong prefix gets noticed."""
         if files.where(self.accepts(F.col("file_name"))).isEmpty():
             raise FileNotFoundError(
                 f"No prediction file starts with {self.prefix!r} "

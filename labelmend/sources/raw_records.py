@@ -25,10 +25,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelmend.core.joins import lookup
+from labelmend.core.scratch import materialize
 from labelmend.functions.columns import computed_once
 from labelmend.functions.csv_fields import field_named, field_pattern, split_record
-from labelmend.operators.joins import lookup
-from labelmend.sources.scratch import materialize
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelmend.core.frames import small_table
+from labelmend.core.storage import Folder, glob_escape
+from labelmend.schemas import PREDICTION_COLUMNS
 from labelmend.sources.delimited import csv_reader, csv_writer, publish_parts, stage_header
-from labelmend.sources.prediction_files import PREDICTION_COLUMNS, SEPARATOR
-from labelmend.sources.storage import Folder, glob_escape
-from labelmend.sources.tables import small_table
+from labelmend.sources.prediction_files import SEPARATOR
 
 # Outputs are named so that the default rule for picking prediction files accepts them.
 OUTPUT_COLUMN = "cat_predicted_for"
@@ -54,16 +56,18 @@ class SegmentFolder:
     def replace(self, predictions: DataFrame, segments: Sequence[str | None] | None = None) -> None:
         """Make the rows the whole output of ``segments`` (default: all), and touch no others."""
         rows = predictions.select(*PREDICTION_COLUMNS)
-        earlier = {name: self.folder.names(name) for name in self._outputs(segments)}
+        earlier, marker = self._outputs(segments), f"_outdated-{uuid.uuid4().hex}"
+        for name in earlier:
+            self.folder.create(f"{name}/{marker}", b"")
         csv_writer(by_segment(rows), SEPARATOR).save(
             self.folder.path,
             mode="overwrite",
             partitionBy=OUTPUT_COLUMN,
             partitionOverwriteMode="dynamic",
         )
-        # A dynamic overwrite skips segments that no longer have rows; they get a header-only file.
-        for name, parts in earlier.items():
-            if self.folder.names(name) == parts:
+        # A dynamic overwrite skips a segment that has no rows now, which leaves its marker there.
+        for name in earlier:
+            if self.folder.exists(f"{name}/{marker}"):
                 csv_writer(rows.limit(0), SEPARATOR).save(self.folder / name, mode="overwrite")
 
     def read(self, segments: Sequence[str | None] | None = None) -> DataFrame:

@@ -1,13 +1,8 @@
-"""Parquet tables by name, and the two crossings between DataFrames and Python values."""
+"""Parquet tables by name."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(folder: str, name: str) -> str:
@@ -29,18 +24,3 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
 def quarantine(rows: DataFrame, output: str, name: str) -> None:
     """Keep the rows that a job had to set aside, as a table under ``<output>/quarantine``."""
     write_table(rows, f"{output}/quarantine", name)
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
-    """A few rows as a DataFrame of known size that needs no Python worker to be read."""
-    fields = StructType.fromDDL(schema)
-    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
-
-
-def collect_at_most(rows: DataFrame, limit: int, complaint: str) -> list[Row]:
-    """Collect all rows, or raise ``complaint`` if there are more than ``limit``."""
-    found = rows.limit(limit + 1).collect()
-    if len(found) > limit:
-        raise ValueError(complaint)
-    return found

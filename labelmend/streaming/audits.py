@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelmend.core.joins import lookup
+from labelmend.core.scratch import cached, working_table
 from labelmend.functions.labels import discrepancy
 from labelmend.model.classifier import Classifier
-from labelmend.operators.joins import lookup
 from labelmend.operators.prepare import row_id, standard_rows
 from labelmend.plans.revisions import CurrentAudit
 from labelmend.roles import LISTING_ROLES, Roles
@@ -21,7 +22,6 @@ from labelmend.sources.prediction_files import (
     malformed_records,
 )
 from labelmend.sources.raw_records import records_of_files, records_of_lines
-from labelmend.sources.scratch import cached, working_table
 from labelmend.streaming.job import StreamJob
 
 
@@ -63,7 +63,7 @@ class LiveReconciliation(StreamJob):
         super().__init__(spark, output)
         roles.check(source)
         self.rule = rule
-        self.source = standard_rows(source, roles, [row_id(roles)]).select("row_id", "pk", "category")
+        self.source = standard_rows(source, roles, [row_id(roles)]).drop("text", "segment")
         answer = "pk string, prediction string"
         self.answers = KeyedTable(spark, f"{output}/answers", answer, ["pk", "prediction"])
         audited = (

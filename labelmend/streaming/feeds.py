@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from labelmend.operators.versions import REVISION_SCHEMA
+from labelmend.core.storage import Folder, glob_escape
+from labelmend.schemas import REVISION_SCHEMA
 from labelmend.sources.prediction_files import DEFAULT_NAME_RULE, NameRule, select_files
 from labelmend.sources.raw_records import BINARY_FILE_SCHEMA, as_named_files
-from labelmend.sources.storage import Folder, glob_escape
 
 # A backlog is worked off in batches of about this size, unless a number of files is given.
 BYTES_PER_BATCH = 64 << 30

@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelmend.core.frames import small_table
 from labelmend.model.classifier import Classifier
-from labelmend.model.examples import encode_examples
+from labelmend.model.examples import examples_for
 from labelmend.model.metrics import Metrics, measure
+from labelmend.model.store import ModelStore
 from labelmend.model.training import Settings, train
 from labelmend.operators.prepare import training_set
 from labelmend.operators.splits import FIT, VALIDATION, Split, shuffled_split
-from labelmend.operators.versions import REVISION_ROLES, is_withdrawn
+from labelmend.operators.versions import is_withdrawn
+from labelmend.roles import REVISION_ROLES
 from labelmend.sources.batch_folder import BatchFolder
-from labelmend.sources.model_store import ModelStore
-from labelmend.sources.tables import small_table
 from labelmend.streaming.feeds import once_per_revision
 from labelmend.streaming.job import StreamJob
 from labelmend.streaming.predictions import live_candidates, revision_predictions
@@ -91,7 +92,7 @@ class OnlineTraining(StreamJob):
     def _train(
         self, served: Classifier, training: DataFrame, split: Split
     ) -> tuple[Classifier, Metrics, Metrics]:
-        with encode_examples(training, split, served.words, served.classes, served.width) as examples:
+        with examples_for(served, training, split) as examples:
             trained = train(examples, self.settings, start=served)
             before, after = measure(examples, [served, trained], VALIDATION)
         return trained, before[VALIDATION], after[VALIDATION]

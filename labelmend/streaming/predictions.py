@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelmend.core.scratch import cached
 from labelmend.functions.labels import discrepancy
 from labelmend.model.classifier import Classifier
 from labelmend.model.scoring import predict
@@ -12,7 +13,6 @@ from labelmend.operators.prepare import candidate_set
 from labelmend.operators.versions import is_withdrawn
 from labelmend.sources.batch_folder import BatchFolder
 from labelmend.sources.keyed_table import KeyedTable
-from labelmend.sources.scratch import cached
 from labelmend.sources.segment_folder import OUTPUT_COLUMN, by_segment
 from labelmend.streaming.feeds import once_per_revision
 from labelmend.streaming.job import StreamJob

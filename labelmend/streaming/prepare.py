@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from labelmend.operators.prepare import both_sets, candidate_set, standard_rows, trusted_rows
 from labelmend.roles import LISTING_ROLES, Roles
+from labelmend.schemas import LISTING_LAYOUT, Layout
 from labelmend.sources.batch_folder import BatchFolder
-from labelmend.sources.exports import LISTING_LAYOUT, Layout, accepted_records, check_files, rejects
+from labelmend.sources.exports import accepted_records, check_files, rejects
 from labelmend.streaming.job import StreamJob
 
 

@@ -31,7 +31,8 @@ def run_sql(sql: str, tables: str) -> pa.Table:
         connection.sql("SET TimeZone = 'UTC'")
         for name in TABLES:
             path = Path(tables, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(name)
         return pa.table(connection.sql(sql))
 
 
@@ -43,6 +44,12 @@ def assert_matches_sql(frame: DataFrame, sql: str, tables: str) -> None:
     assert_rows(rows_of(actual), rows_of(expected))
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The text that ``explain("formatted")`` prints."""
+    utilities = frame.sparkSession.sparkContext._jvm.PythonSQLUtils
+    return utilities.explainString(frame._jdf.queryExecution(), "formatted")
+
+
 def _plain(data_type: pa.DataType) -> str:
     return f"{_plain(data_type.value_type)}[]" if pa.types.is_list(data_type) else str(data_type)
 
@@ -50,7 +57,8 @@ def _plain(data_type: pa.DataType) -> str:
 def _sorted(rows: DataFrame | Iterable[tuple]) -> list[tuple]:
     def exact_values_first(row: tuple) -> tuple:
         floats = [repr(round(value, 6)) for value in row if isinstance(value, float)]
-        return [ascii(str(value)) + type(value).__name__ for value in row if not isinstance(value, float)], floats
+        exact = [(value is None, str(value)) for value in row if not isinstance(value, float)]
+        return exact, floats
 
     listed = rows_of(rows) if isinstance(rows, DataFrame) else map(tuple, rows)
     return sorted(listed, key=exact_values_first)

@@ -7,9 +7,9 @@ import itertools
 import pytest
 from pyspark.sql import functions as F
 
+from labelmend.core.frames import small_table
 from labelmend.roles import Roles
 from labelmend.sources.delimited import read_csv, read_source, write_csv, write_csv_file
-from labelmend.sources.tables import small_table
 from tests import samples
 from tests.comparison import assert_rows, rows_of
 
@@ -64,7 +64,7 @@ def test_a_single_file_has_one_header_and_replaces_the_last(spark, tmp_path, nam
 
 def test_a_failed_write_leaves_the_earlier_file(spark, tmp_path):
     write_csv_file(spark.range(2), str(tmp_path), "table.csv")
-    failing = spark.range(100).select(F.when(F.col("id") < 99, "x").otherwise(F.raise_error("stop")))
+    failing = spark.range(100).select(F.expr("if(id < 99, 'x', raise_error('stop'))"))
     with pytest.raises(Exception, match="stop"):
         write_csv_file(failing, str(tmp_path), "table.csv")
     assert (tmp_path / "table.csv").read_text() == "id\n0\n1\n"

@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from labelmend.operators.sketches import frequent_words
 from labelmend.queries import estimates, inputs
+from labelmend.reports.sketches import frequent_words
 from tests import brute_force
 from tests.comparison import rows_of
 

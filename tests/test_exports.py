@@ -9,14 +9,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from labelmend.core.frames import small_table
 from labelmend.plans.ingest import ingest_files
-from labelmend.queries import files as queries
 from labelmend.queries import inputs
+from labelmend.queries import files as queries
 from labelmend.queries.streams import stream_prepare_sets
 from labelmend.sources import raw_records
 from labelmend.sources.batch_folder import BatchFolder
 from labelmend.sources.raw_records import read_files, records_of_files
-from labelmend.sources.tables import small_table
 from tests import brute_force, samples
 from tests.comparison import assert_rows, rows_of
 
@@ -34,8 +34,8 @@ def files(folder):
 
 
 def test_each_kind_of_damage_gets_its_status(spark, odd_tables):
-    report = {name: rest for name, *rest in rows_of(queries.export_validation_report(spark, odd_tables))}
-    assert report == {
+    report = rows_of(queries.export_validation_report(spark, odd_tables))
+    assert {name: rest for name, *rest in report} == {
         "mixed.csv": ["ok", 4, 3, 8],
         "sent again 100%+.csv.gz": ["ok", 4, 3, 8],
         "reordered.csv": ["ok", 2, 0, 0],
@@ -58,7 +58,8 @@ def test_validation_report(spark, folder, files):
         status, _, records = brute_force.open_export(file["file_name"], file["body"])
         whole = len(brute_force.string_records([file]))
         accepted = len(brute_force.accepted_records([file]))
-        expected.append((file["file_name"], status, accepted, len(records) - whole, whole - accepted))
+        counts = (accepted, len(records) - whole, whole - accepted)
+        expected.append((file["file_name"], status, *counts))
     assert_rows(queries.export_validation_report(spark, folder), expected)
 
 
@@ -103,8 +104,8 @@ def test_audit_of_raw_files(spark, folder, files):
     for row in rows:
         key = brute_force.key_of(row)
         answer = min(answers[key]) if len(answers[key]) == 1 else None
-        differs = None not in (answer, row["category"]) and answer != row["category"]
-        expected.append((row["file_name"], key, row["category"], row["segment"], answer, int(differs)))
+        differs = int(None not in (answer, row["category"]) and answer != row["category"])
+        expected.append((row["file_name"], key, row["category"], row["segment"], answer, differs))
     assert_rows(queries.audit_exports(spark, folder), expected)
 
 
@@ -119,7 +120,8 @@ def test_streamed_sets(spark, folder, files):
 
 
 def test_loading_a_real_folder_again_adds_only_new_files(spark, tmp_path):
-    inbox, output = samples.write_files(tmp_path / "in", samples.EXPORT_FILES), str(tmp_path / "out")
+    inbox = samples.write_files(tmp_path / "in", samples.EXPORT_FILES)
+    output = str(tmp_path / "out")
     delivered = [{"file_name": name, "body": body} for name, body in samples.EXPORT_FILES.items()]
     expected = [row.values() for row in brute_force.accepted_records(delivered)]
     assert_rows(ingest_files(read_files(spark, inbox), output), expected)
@@ -147,8 +149,8 @@ def test_an_interrupted_load_is_redone_without_repeats(spark, tmp_path, monkeypa
 
 def test_one_large_file_is_parsed_whole_by_many_tasks(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    long_note = 'a "quoted"; line\n' * 30_000
-    rows = [[str(number), long_note if number == 7 else f"two\nlines {number}"] for number in range(50_000)]
+    rows = [[str(number), f"two\nlines {number}"] for number in range(50_000)]
+    rows[7][1] = 'a "quoted"; line\n' * 30_000
     text = io.StringIO()
     csv.writer(text, delimiter=";").writerows([["item", "note"], *rows])
     files = small_table(spark, [("large.csv", text.getvalue().encode())], FILE_SCHEMA)
@@ -160,7 +162,7 @@ def test_one_large_file_is_parsed_whole_by_many_tasks(spark, configure):
 
 @settings(max_examples=10, deadline=None, database=None)
 @given(
-    records=st.lists(st.lists(st.text('a;"\\\r\n é'), min_size=2, max_size=4), min_size=1, max_size=30),
+    records=st.lists(st.lists(st.text('a;"\\\r\n é'), min_size=2, max_size=4), min_size=1),
     ending=st.sampled_from(["\n", "\r\n"]),
     block=st.integers(1, 40),
 )

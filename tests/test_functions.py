@@ -3,12 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from labelmend.core.frames import small_table
 from labelmend.functions import labels
 from labelmend.functions.text import joined, words
 from labelmend.operators import prepare
 from labelmend.operators.vocabulary import bag_of_words, vocabulary
 from labelmend.roles import Roles
-from labelmend.sources.tables import small_table
 from tests import brute_force, samples
 from tests.comparison import assert_rows, rows_of
 

@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from labelmend.model.predictions import keyed_predictions
 from labelmend.model.training import Settings
-from labelmend.operators.predictions import keyed_predictions
 from labelmend.operators.prepare import candidate_set, training_set
 from labelmend.plans import end_to_end
 from labelmend.plans.audit import apply_repairs, audit_source
@@ -125,7 +125,10 @@ def test_a_refresh_keeps_what_applies_and_drops_former_candidates(spark, candida
     assert {row.outcome for row in stored.refresh(candidates, MODEL).collect()} == {"added"}
     edited = F.when(F.col("pk") == "A_6", "green tea").otherwise(F.col("text"))
     today = candidates.where(F.col("pk").isin("A_5", "A_6")).withColumn("text", edited)
-    expected = [("A_5", "Steel bolt_M8", "HARDWARE", "kept"), ("A_6", "green tea", "FOOD", "replaced")]
+    expected = [
+        ("A_5", "Steel bolt_M8", "HARDWARE", "kept"),
+        ("A_6", "green tea", "FOOD", "replaced"),
+    ]
     assert_rows(stored.refresh(today, samples.MODELS["v1"]), expected)
     assert_rows(stored.read(), [row[:3] for row in expected])
 
@@ -191,7 +194,8 @@ def test_an_audit_quarantines_what_it_cannot_join_and_can_be_audited_again(spark
 def test_doubtful_repairs_are_written_for_review(spark, source, output):
     repaired = apply_repairs(source, MODEL, output)
     outcomes = dict(rows_of(repaired.select("row_id", "outcome")))
-    assert [outcomes[key] for key in (1, 5, 6, 7, 16)] == ["kept", "replaced", "filled", "review", "confirmed"]
+    expected = {1: "kept", 5: "replaced", 6: "filled", 7: "review", 16: "confirmed"}
+    assert expected.items() <= outcomes.items()
     assert_rows(load_table(spark, output, "review"), repaired.where("outcome = 'review'"))
 
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from labelmend.operators.joins import hot_keys, left_join_many, lookup
+from labelmend.core.joins import hot_keys, left_join_many, lookup
 
 ROWS = 90_000
 

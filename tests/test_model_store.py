@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 
 from labelmend.model import classifier
+from labelmend.model.store import ModelStore
 from labelmend.queries import inputs
-from labelmend.sources.model_store import ModelStore
 from tests import samples
 
 OLD, NEW = samples.MODELS["v1"], samples.MODELS["v2"]

@@ -1,21 +1,25 @@
 """Every query that SQL can state gives the rows and types that DuckDB gives."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from labelmend.queries.catalog import all_queries, sql_of
 from labelmend.queries.reconciliation import reconcile_predictions
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, physical_plan
 
 STATED = {name: query for name, query in all_queries().items() if sql_of(query)}
+UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
 
 @pytest.mark.parametrize("query", STATED.values(), ids=STATED)
 def test_query_matches_its_sql(spark, tables, odd_tables, empty_tables, query):
     def check(folder):
         try:
-            assert_matches_sql(query(spark, folder), sql_of(query), folder)
+            result = query(spark, folder)
+            assert not UNSCALABLE_STEPS.search(physical_plan(result))
+            assert_matches_sql(result, sql_of(query), folder)
         except Exception as error:
             error.add_note(f"on the tables in {folder}")
             raise

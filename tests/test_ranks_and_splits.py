@@ -7,10 +7,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from labelmend.operators.ranking import KeyRanks, number_rows
+from labelmend.core.frames import small_table
+from labelmend.core.ranking import KeyRanks, number_rows
 from labelmend.operators.splits import ordered_split, shuffled_split, stratified_split
 from labelmend.queries import splits as queries
-from labelmend.sources.tables import small_table
 from tests import brute_force
 from tests.comparison import assert_rows, rows_of
 
@@ -74,7 +74,8 @@ def test_a_dominant_label_is_split_exactly(spark, configure):
 
 
 def test_a_shuffled_split_has_exact_sizes_and_no_trend(spark, tables):
-    trusted = [row for row in brute_force.table(tables, "listings") if not brute_force.is_candidate(row)]
+    listings = brute_force.table(tables, "listings")
+    trusted = [row for row in listings if not brute_force.is_candidate(row)]
     ids, names = zip(*sorted(rows_of(queries.shuffled_split(spark, tables))))
     assert list(ids) == sorted(row["row_id"] for row in trusted)
     sizes = dict(zip(("fit", "validation", "test"), map(len, brute_force.split(trusted))))

@@ -1,16 +1,17 @@
 """Keyed tables, batch folders and working folders."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
-from pyspark.sql import functions as F
 
+from labelmend.core.frames import small_table
+from labelmend.core.scratch import materialize, shared_root, working_table
 from labelmend.plans.revisions import CurrentAudit, CurrentListings
 from labelmend.queries.revisions import MERGE_REVISIONS_SQL
 from labelmend.sources.batch_folder import BatchFolder
 from labelmend.sources.keyed_table import KeyedTable
-from labelmend.sources.scratch import materialize, shared_root
-from labelmend.sources.tables import small_table
 from tests import samples
 from tests.comparison import assert_matches_sql, assert_rows
 
@@ -23,22 +24,34 @@ def rows(spark):
 
 
 @pytest.mark.parametrize("max_changes", [2, 16])
-def test_merges_behave_like_a_dictionary_with_or_without_folding(spark, tmp_path, rows, max_changes):
+def test_merges_act_like_a_dictionary_folded_or_not(spark, tmp_path, rows, max_changes):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_changes)
     expected = {"a": 1, "b": 2, None: 3}
     table.load(rows(*expected.items()))
     first_state = table.read()
-    for upserts, deletes in [({"a": 4, "c": 5}, ["b"]), ({None: 6}, ["c", "x"]), ({"b": None}, [None])]:
+    merges = [({"a": 4, "c": 5}, ["b"]), ({None: 6}, ["c", "x"]), ({"b": None}, [None])]
+    for upserts, deletes in merges:
         table.merge(rows(*upserts.items()), rows(*((key, 0) for key in deletes)))
         expected = {key: value for key, value in (expected | upserts).items() if key not in deletes}
         assert_rows(table.read(), expected.items())
     assert_rows(first_state, [("a", 1), ("b", 2), (None, 3)])
 
 
+def test_small_changes_are_folded_without_rewriting_a_large_snapshot(spark, tmp_path, rows):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_changes=2)
+    table.load(spark.range(20_000).selectExpr("string(id) AS key", "int(id) AS value"))
+    table.merge(rows(("1", -1)), deletes=rows(("2", 0)))
+    table.merge(rows(("1", -2), ("3", -3)))
+    table.merge(rows(("3", -4)))
+    assert_rows(table.read().where("value < 5"), [("0", 0), ("1", -2), ("3", -4), ("4", 4)])
+    unused = table.unused_folders()
+    assert len(unused) == 4 and all("/changes-" in path for path in unused)
+
+
 def test_a_failed_merge_leaves_the_table_and_its_batch_number(spark, tmp_path, rows):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.merge(rows(("a", 1)), batch=0)
-    failing = spark.range(1).select(F.lit("a").alias("key"), F.raise_error("stop").cast("int").alias("value"))
+    failing = spark.range(1).selectExpr("'a' AS key", "int(raise_error('stop')) AS value")
     with pytest.raises(Exception, match="stop"):
         table.merge(failing, batch=1)
     assert_rows(table.read(), [("a", 1)])
@@ -59,6 +72,13 @@ def test_working_tables_go_to_the_configured_folder(spark, rows):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_working_table_is_removed_after_its_block(rows):
+    with working_table(rows(("a", 1))) as table:
+        file = Path(urlparse(table.inputFiles()[0]).path)
+        assert file.exists()
+    assert not file.parent.parent.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -5,9 +5,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from labelmend.model.store import ModelStore
 from labelmend.model.training import Settings
 from labelmend.queries import streams
-from labelmend.sources.model_store import ModelStore
 from labelmend.streaming.audits import LiveAudit, LiveReconciliation
 from labelmend.streaming.feeds import file_feed, prediction_file_feed, revision_feed
 from labelmend.streaming.monitoring import DailyDiscrepancies
@@ -77,7 +77,7 @@ def test_revision_jobs_ignore_order_redelivery_and_crashes(
 
 def test_a_known_text_is_not_scored_again(spark, deliver, output):
     ScoredTexts(spark, output, MODEL).catch_up(deliver([samples.revision(1, "1", category=None)]))
-    later = [samples.revision(2, "2", category=None), samples.revision(3, "3", flagged=1, note="M9")]
+    later = [samples.revision(2, "2", flagged=1), samples.revision(3, "3", flagged=1, note="M9")]
     texts = ScoredTexts(spark, output, samples.MODELS["v1"]).catch_up(deliver(later))
     expected = [("Steel bolt_M8", "HARDWARE", 2), ("Steel bolt_M9", "FOOD", 1)]
     assert_rows(texts.select("text", "prediction", "revisions"), expected)

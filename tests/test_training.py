@@ -8,15 +8,15 @@ from pyspark import TaskContext
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
-from labelmend.model import examples as sharding
 from labelmend.model import summation, tuning
+from labelmend.model import examples as sharding
 from labelmend.model.estimator import TextClassifier
 from labelmend.model.examples import prepare_examples, shard_count
 from labelmend.model.metrics import Metrics, measure
+from labelmend.model.store import ModelStore
 from labelmend.model.training import ResumableRun, Settings, train
 from labelmend.operators import labels
 from labelmend.plans import train as jobs
-from labelmend.sources.model_store import ModelStore
 from tests import brute_force, samples
 
 SMALL = Settings(epochs=2, hidden_units=16, dropout=0.2, learning_rate=0.01)
@@ -52,14 +52,15 @@ def same_weights(first, second):
 
 
 def test_shards_are_even_and_bounded(examples):
-    sizes = [size for _, size in examples.of("fit").groupBy(F.spark_partition_id()).count().collect()]
+    sizes = dict(examples.of("fit").groupBy(F.spark_partition_id()).count().collect()).values()
     assert len(sizes) == 3 and sum(sizes) == 2160 and max(sizes) < 1.2 * min(sizes)
     assert 10**12 / shard_count(10**12) <= sharding.MOST_ROWS_PER_SHARD
 
 
 def test_metrics_equal_the_dense_formulas(training, examples, model):
     rows = training.where("row_id >= 2400").collect()
-    shares = brute_force.probabilities(model.weights, brute_force.inputs(model, [r.text for r in rows]))
+    matrix = brute_force.inputs(model, [row.text for row in rows])
+    shares = brute_force.probabilities(model.weights, matrix)
     actual = [model.classes.index(row.category.lower()) for row in rows]
     given = shares[np.arange(len(rows)), actual]
     expected = (600, -np.log(given).mean(), np.mean(shares.argmax(axis=1) == actual), given.mean())
@@ -68,8 +69,8 @@ def test_metrics_equal_the_dense_formulas(training, examples, model):
 
 
 def test_storage_order_and_test_rows_do_not_change_the_model(training, model):
-    is_test = F.col("row_id") >= 2400
-    changes = {name: F.when(is_test, "changed").otherwise(F.col(name)) for name in ("text", "category")}
+    in_test_rows = F.when(F.col("row_id") >= 2400, "changed")
+    changes = {name: in_test_rows.otherwise(F.col(name)) for name in ("text", "category")}
     with prepare_examples(training.withColumns(changes).repartition(7)) as reordered:
         again = train(reordered, SMALL)
     assert (again.words, again.classes) == (model.words, model.classes)
@@ -82,7 +83,7 @@ def test_validation_rows_do_not_change_the_weights(training, model):
         assert same_weights(train(changed, SMALL), model)
 
 
-def test_every_fit_row_is_summed_once_through_a_deep_tree_despite_failing_tasks(training, monkeypatch):
+def test_a_deep_tree_sums_every_fit_row_once_despite_failing_tasks(training, monkeypatch):
     monkeypatch.setattr(sharding, "MOST_ROWS_PER_SHARD", 200)
     monkeypatch.setattr(summation, "FAN_IN", 3)
 

@@ -1,4 +1,4 @@
-"""The training queries: exact bookkeeping on any tables, and held-out accuracy on delivered ones."""
+"""The training queries: exact bookkeeping on any tables, and accuracy on the delivered ones."""
 
 import math
 from collections import defaultdict
@@ -29,6 +29,10 @@ class Expected:
     def label(self, row):
         return str(row[self.column]).lower()
 
+    @property
+    def sizes(self):
+        return len(self.fit), len(self.validation), len(self.test)
+
     @property
     def classes(self):
         return {"Unknown", *map(self.label, self.fit + self.validation)}
@@ -40,7 +44,7 @@ class Expected:
     @property
     def actuals(self):
         known = self.classes
-        return {key: label if label in known else "Unknown" for key, label in self.test_labels.items()}
+        return {key: name if name in known else "Unknown" for key, name in self.test_labels.items()}
 
     def check_accuracy(self, accuracy):
         assert len(self.fit) < FLOOR_FIT_ROWS or accuracy >= ACCURACY_FLOOR
@@ -49,7 +53,7 @@ class Expected:
         """``answers`` maps the row id of each test row to a class."""
         labels = self.test_labels
         assert answers.keys() == labels.keys() and set(answers.values()) <= self.classes
-        self.check_accuracy(sum(answers[key] == labels[key] for key in labels) / max(len(labels), 1))
+        self.check_accuracy(len(answers.items() & labels.items()) / max(len(labels), 1))
 
 
 @pytest.fixture(params=["tables", "odd_tables", "empty_tables"])
@@ -78,7 +82,8 @@ def test_train_and_store_model(spark, folder, expected):
     expected.check_answers({key: row.predicted for key, row in rows.items()})
     answers = defaultdict(set)
     for row in expected.test:
-        answers[frozenset(brute_force.words(brute_force.text_of(row)))].add(rows[row["row_id"]].predicted)
+        word_set = frozenset(brute_force.words(brute_force.text_of(row)))
+        answers[word_set].add(rows[row["row_id"]].predicted)
     assert all(len(classes) == 1 for classes in answers.values())
 
 
@@ -92,15 +97,17 @@ def test_train_scoped_model(spark, folder, listings, trusted):
     expected = Expected(*brute_force.split([row for row in trusted if row["segment"] in scope]))
     rows = queries.train_scoped_model(spark, folder).collect()
     expected.check_answers({row.row_id: row.predicted for row in rows if row.role == "test"})
-    wanted = [row for row in listings if brute_force.is_candidate(row) and row["segment"] == "islands"]
-    assert {row.row_id: row.actual for row in rows} == expected.actuals | {r["row_id"]: None for r in wanted}
+    candidates = filter(brute_force.is_candidate, listings)
+    wanted = {row["row_id"]: None for row in candidates if row["segment"] == "islands"}
+    assert {row.row_id: row.actual for row in rows} == expected.actuals | wanted
     assert {row.predicted for row in rows} <= expected.classes
 
 
 def test_fill_tax_codes(spark, folder, listings):
     coded = [row for row in listings if row["tax_code"] is not None]
     expected = Expected(*brute_force.split(coded), column="tax_code")
-    roles = {row["row_id"]: "training" for row in coded} | dict.fromkeys(expected.test_labels, "test")
+    roles = {row["row_id"]: "training" for row in coded}
+    roles |= dict.fromkeys(expected.test_labels, "test")
     rows = queries.fill_tax_codes(spark, folder).collect()
     wanted = [(r["row_id"], roles.get(r["row_id"], "candidate"), r["tax_code"]) for r in listings]
     assert_rows([row[:3] for row in rows], wanted)
@@ -113,7 +120,8 @@ def test_repair_labels_end_to_end(spark, folder, listings, expected):
     source = [(row["row_id"], brute_force.key_of(row), row["category"]) for row in listings]
     assert_rows([row[:3] for row in rows], source)
     spelling = {name.upper(): name for name in sorted(expected.classes)}
-    expected.check_answers({r.row_id: spelling[r.test_prediction] for r in rows if r.test_prediction})
+    tested = [row for row in rows if row.test_prediction is not None]
+    expected.check_answers({row.row_id: spelling[row.test_prediction] for row in tested})
     texts = defaultdict(set)
     for row in filter(brute_force.is_candidate, listings):
         texts[brute_force.key_of(row)].add(brute_force.text_of(row))
@@ -141,7 +149,7 @@ def test_training_history(spark, folder, expected):
 
 def test_train_minibatch(spark, folder, expected):
     rows = queries.train_minibatch(spark, folder).collect()
-    assert [row.row_count for row in rows] == [len(expected.fit), len(expected.validation), len(expected.test)]
+    assert [row.row_count for row in rows] == list(expected.sizes)
     expected.check_accuracy(rows[-1].accuracy)
 
 
@@ -149,16 +157,16 @@ def test_dropout_experiment_and_its_summary_agree(spark, folder, expected):
     rows = queries.dropout_experiment(spark, folder).collect()
     expected.check_answers({row.row_id: row.predicted for row in rows})
     right = [row for row in rows if row.predicted == row.actual]
-    assert [row.row_loss for row in right] == pytest.approx([-math.log(r.confidence) for r in right])
-    means = (sum(r.row_loss for r in rows) / len(rows), len(right) / len(rows)) if rows else (None, None)
+    assert all(row.row_loss == pytest.approx(-math.log(row.confidence)) for row in right)
+    totals = (sum(row.row_loss for row in rows), len(right))
+    means = [total / len(rows) if rows else None for total in totals]
     assert_rows(queries.run_experiment(spark, folder), [(16, 4, 0.4, *means)])
 
 
 def test_grid_search(spark, folder, expected):
     rows = queries.grid_search(spark, folder).collect()
-    sizes = (len(expected.fit), len(expected.validation), len(expected.test))
     settings = product([10, 20, 30], [3, 8, 13], [10, 30, 50])
-    assert_rows([row[:6] for row in rows], [setting + sizes for setting in settings])
+    assert_rows([row[:6] for row in rows], [setting + expected.sizes for setting in settings])
     best = min(rows, key=lambda r: (r.validation_loss or 0, r.epochs, r.batch_size, r.dropout_pct))
     assert [row for row in rows if row.chosen] == [best]
     expected.check_accuracy(best.test_accuracy)
@@ -166,7 +174,7 @@ def test_grid_search(spark, folder, expected):
 
 def test_early_stopping(spark, folder, expected):
     rows = queries.early_stopping(spark, folder).collect()
-    assert [row[:2] for row in rows] == [(n + 1, len(expected.validation)) for n in range(len(rows))]
+    assert [row[:2] for row in rows] == [(n + 1, expected.sizes[1]) for n in range(len(rows))]
     fell = [later.validation_loss < earlier.validation_loss for earlier, later in pairwise(rows)]
     if expected.validation:
         assert all(fell[:-1]) and (len(rows) == 13 or not fell[-1])
@@ -199,7 +207,7 @@ def test_retrain_and_promote(spark, folder, expected):
 def test_fine_tuning_equals_dense_gradient_descent(spark, folder):
     model = inputs.model(spark, folder)
     once = {row["revision_id"]: row for row in brute_force.table(folder, "listing_revisions")}
-    rows = [row for row in once.values() if not row["withdrawn"] and not brute_force.is_candidate(row)]
+    rows = [row for row in once.values() if not (row["withdrawn"] or brute_force.is_candidate(row))]
     matrix = brute_force.inputs(model, [brute_force.text_of(row) for row in rows])
     numbers = {name: number for number, name in enumerate(model.classes)}
     targets = [numbers.get(row["category"].lower(), numbers["Unknown"]) for row in rows]
