@@ -15,7 +15,7 @@ from labelmend.cli.options import (
     store_of,
     switch,
 )
-from labelmend.core.scratch import cached
+from labelmend.core.scratch import working_table
 from labelmend.model import tuning
 from labelmend.model.examples import prepare_examples
 from labelmend.model.store import ModelStore, model_from_table
@@ -44,7 +44,7 @@ def train(spark: SparkSession, options: Options) -> None:
     settings, all_data = settings_of(options), options.all_data or not options.targets
     prepared = read_training_set(spark, options.prepared)
     scoped = training_scope(prepared, options.targets, options.reference_segments, all_data)
-    with cached(scoped) as training:
+    with working_table(scoped) as training:
         jobs.train_and_store(
             training,
             store_of(spark, options),
@@ -60,14 +60,14 @@ def train(spark: SparkSession, options: Options) -> None:
 def train_until_best(spark: SparkSession, options: Options) -> None:
     """Train until the validation loss stops falling, and publish the best epoch."""
     settings = settings_of(options, jobs.EARLY_STOPPING_SETTINGS)
-    with cached(read_training_set(spark, options.prepared)) as training:
+    with working_table(read_training_set(spark, options.prepared)) as training:
         jobs.train_with_early_stopping(training, store_of(spark, options), settings)
 
 
 @command(_PREPARED, *STORE, *SETTINGS)
 def retrain(spark: SparkSession, options: Options) -> None:
     """Train a new version and serve it only if it beats the served one."""
-    with cached(read_training_set(spark, options.prepared)) as training:
+    with working_table(read_training_set(spark, options.prepared)) as training:
         jobs.retrain_and_promote(training, store_of(spark, options), settings_of(options))
 
 
@@ -95,7 +95,7 @@ def fine_tune(spark: SparkSession, options: Options) -> None:
 def experiment(spark: SparkSession, options: Options) -> None:
     """Try every combination of the given settings, without saving a model."""
     grid = tuning.settings_grid(options.batch_sizes, options.epochs, options.dropouts)
-    with cached(read_training_set(spark, options.prepared)) as training:
+    with working_table(read_training_set(spark, options.prepared)) as training:
         with prepare_examples(training) as examples:
             trials = tuning.grid_search(examples, grid)
     chosen = tuning.best_trial(trials).settings

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelmend.core.scratch import cached
+from labelmend.core.scratch import working_table
 from labelmend.model.classifier import Classifier
 from labelmend.model.predictions import REPAIR_THRESHOLD, repair
 from labelmend.plans.predict import predict_segments
@@ -32,9 +32,9 @@ def audit_source(
     """
     roles.check(source, ordered=False)
     candidates = write_candidates(source, output, roles)
-    with cached(predict_segments(candidates, model, f"{output}/{PREDICTIONS}")) as predictions:
-        quarantine(predictions.where(F.col("pk").isNull()), output, "keyless_candidates")
-        return reconcile(source, predictions, output, roles, ignore_case)
+    predictions = predict_segments(candidates, model, f"{output}/{PREDICTIONS}")
+    quarantine(predictions.where(F.col("pk").isNull()), output, "keyless_candidates")
+    return reconcile(source, predictions, output, roles, ignore_case)
 
 
 def audit_files(
@@ -45,7 +45,7 @@ def audit_files(
     layout: Layout = LISTING_LAYOUT,
 ) -> DataFrame:
     """Audit the accepted records of raw ``(file_name, body)`` files and quarantine the rest."""
-    with cached(check_files(files, layout)) as checked:
+    with working_table(check_files(files, layout)) as checked:
         quarantine(rejects(checked), output, "rejects")
         return audit_source(accepted_records(checked), model, output, roles)
 

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelmend.core.scratch import cached
+from labelmend.core.scratch import working_table
 from labelmend.core.storage import Folder
 from labelmend.model.classifier import Classifier
 from labelmend.model.scoring import best_class
@@ -60,7 +60,7 @@ def repair_labels(
     stages = _Stages(Folder(spark, output), recipe=repr((roles, settings)))
 
     def train() -> str:
-        with cached(read_training_set(spark, output)) as training:
+        with working_table(read_training_set(spark, output)) as training:
             return train_and_store(training, store, settings).version
 
     def predict() -> None:

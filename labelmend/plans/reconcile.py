@@ -11,8 +11,8 @@ from labelmend.core.scratch import working_table
 from labelmend.operators.reconcile import audit, conflicts, settle
 from labelmend.roles import LISTING_ROLES, Roles
 from labelmend.sources.delimited import write_csv
-from labelmend.sources.prediction_files import malformed_records
-from labelmend.sources.raw_records import fields_named, is_file, matches_header
+from labelmend.sources.prediction_files import rejection_reason
+from labelmend.sources.raw_records import fields_named, is_file
 from labelmend.sources.tables import quarantine, write_table
 
 AUDITED = "audited"
@@ -47,13 +47,16 @@ def gather_predictions(
 ) -> DataFrame:
     """Write the named columns of all prediction files as the table ``gathered`` and return it.
 
-    Records with a wrong field count are quarantined.
+    Unreadable files and records with a wrong field count are quarantined.
     """
-    # Only malformed records keep their raw fields, so the files are parsed once into narrow rows.
-    evidence = [F.when(~matches_header(), F.col(name)).alias(name) for name in ("header", "fields")]
-    aligned = records.where(~is_file()).select(
-        "file_name", "record_no", *evidence, *fields_named(columns)
+    # Only rejected records keep their raw fields, so the files are parsed once into narrow rows.
+    rejected = F.col("reason").isNotNull()
+    evidence = [F.when(rejected, F.col(name)).alias(name) for name in ("header", "fields")]
+    aligned = (
+        records.withColumn("reason", rejection_reason())
+        .where(rejected | ~is_file())
+        .select("file_name", "record_no", "reason", *evidence, *fields_named(columns))
     )
     gathered = write_table(aligned, output, "gathered")
-    quarantine(malformed_records(gathered).drop(*columns), output, "malformed_records")
-    return gathered.where(F.col("fields").isNull()).select("file_name", *columns)
+    quarantine(gathered.where(rejected).drop(*columns), output, "malformed_records")
+    return gathered.where(~rejected).select("file_name", *columns)

@@ -148,7 +148,7 @@ FROM stamped LEFT JOIN candidates USING (text)"""
 
 
 def prediction_projection(spark: SparkSession, tables: str) -> DataFrame:
-    """Those predictions carried by text, in the four columns of a prediction file."""
+    """The predictions of ``north`` carried by text, in the four columns of a prediction file."""
     return reattach_keys(spark, tables).select(*PREDICTION_COLUMNS).distinct()
 
 

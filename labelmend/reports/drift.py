@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelmend.core.frames import small_table
+from labelmend.functions.columns import constant_array
 from labelmend.functions.text import words
 from labelmend.model.classifier import Classifier
-from labelmend.model.scoring import word_slots
 from labelmend.operators.labels import label_dictionary
 from labelmend.operators.vocabulary import vocabulary
 
 
 def vocabulary_coverage(candidates: DataFrame, model: Classifier) -> DataFrame:
     """Per segment, how many words the model knows, and the unknown word that occurs most."""
-    is_blind = F.size(word_slots(model.words)) == 0
-    rows = candidates.select("segment", is_blind.alias("is_blind"), words("text").alias("words"))
+    is_blind = ~F.arrays_overlap("words", constant_array(model.words, "string"))
+    rows = candidates.withColumn("words", words("text")).withColumn("is_blind", is_blind)
     # Every row yields at least one line, and its first line carries the per-row counts.
     lines = rows.select("segment", "is_blind", F.posexplode_outer("words").alias("at", "word"))
     is_first = F.coalesce("at", F.lit(0)) == 0

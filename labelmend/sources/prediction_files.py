@@ -82,9 +82,13 @@ def filed_predictions(records: DataFrame, columns: Sequence[str] = PREDICTION_CO
     return records.where(matches_header()).select("file_name", *fields_named(columns))
 
 
+def rejection_reason() -> Column:
+    """Why a record, or with record 0 a whole file, cannot be used; null if it can."""
+    return F.when(F.isnull("header"), "unreadable").when(~matches_header(), "wrong_field_count")
+
+
 def malformed_records(records: DataFrame) -> DataFrame:
-    """Records with more or fewer fields than their header."""
-    return records.where(~matches_header())
+    return records.withColumn("reason", rejection_reason()).dropna(subset="reason")
 
 
 def describe_files(records: DataFrame) -> DataFrame:

@@ -57,3 +57,9 @@ def odd_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
 def empty_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Models, but no rows."""
     return samples.write_tables(tmp_path_factory.mktemp("empty"), empty=True)
+
+
+@pytest.fixture(params=["tables", "odd_tables", "empty_tables"])
+def folder(request: pytest.FixtureRequest) -> str:
+    """Each of the three table folders in turn."""
+    return request.getfixturevalue(request.param)

@@ -13,11 +13,6 @@ from tests import brute_force
 from tests.comparison import rows_of
 
 
-@pytest.fixture(params=["tables", "odd_tables", "empty_tables"])
-def folder(request):
-    return request.getfixturevalue(request.param)
-
-
 @pytest.fixture
 def candidates(folder):
     return list(filter(brute_force.is_candidate, brute_force.table(folder, "listings")))

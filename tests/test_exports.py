@@ -23,11 +23,6 @@ from tests.comparison import assert_rows, rows_of
 FILE_SCHEMA = "file_name string, body binary"
 
 
-@pytest.fixture(params=["tables", "odd_tables", "empty_tables"])
-def folder(request):
-    return request.getfixturevalue(request.param)
-
-
 @pytest.fixture
 def files(folder):
     return brute_force.table(folder, "export_files")

@@ -161,6 +161,15 @@ def test_a_real_folder_is_reconciled_and_bad_input_quarantined(
     assert_rows(conflicting, [("A_7", "FOOD", "HARDWARE")])
 
 
+def test_an_unreadable_prediction_file_is_quarantined_whole(spark, tmp_path, output):
+    # A made-up file in the wrong encoding.
+    files = {"cat_predicted_latin.csv": "pk,prediction\nA_1,DÉCOR\n".encode("latin-1")}
+    records = read_folder(spark, samples.write_files(tmp_path / "in", files))
+    assert gather_predictions(records, output).isEmpty()
+    set_aside = load_table(spark, f"{output}/quarantine", "malformed_records")
+    assert_rows(set_aside.select("record_no", "reason"), [(0, "unreadable")])
+
+
 def test_a_join_that_changes_the_row_count_is_caught(source, candidates, output, monkeypatch):
     monkeypatch.setattr("labelmend.plans.reconcile.audit", lambda rows, *_: rows.union(rows))
     with pytest.raises(RuntimeError, match="48 audited rows for 24"):

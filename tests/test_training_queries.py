@@ -2,7 +2,9 @@
 
 import math
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import cache
 from itertools import pairwise, product
 
 import numpy as np
@@ -56,9 +58,22 @@ class Expected:
         self.check_accuracy(len(answers.items() & labels.items()) / max(len(labels), 1))
 
 
-@pytest.fixture(params=["tables", "odd_tables", "empty_tables"])
-def folder(request):
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="module")
+def results(spark, tables, odd_tables, empty_tables):
+    """A query's rows for each folder. The three runs are small, so they go side by side."""
+    folders = (tables, odd_tables, empty_tables)
+
+    @cache
+    def of(query):
+        with ThreadPoolExecutor() as pool:
+            return dict(zip(folders, pool.map(lambda path: query(spark, path).collect(), folders)))
+
+    return of
+
+
+@pytest.fixture
+def run(results, folder):
+    return lambda query: results(query)[folder]
 
 
 @pytest.fixture
@@ -76,8 +91,8 @@ def expected(trusted):
     return Expected(*brute_force.split(trusted))
 
 
-def test_train_and_store_model(spark, folder, expected):
-    rows = {row.row_id: row for row in queries.train_and_store_model(spark, folder).collect()}
+def test_train_and_store_model(run, expected):
+    rows = {row.row_id: row for row in run(queries.train_and_store_model)}
     assert {key: row.actual for key, row in rows.items()} == expected.actuals
     expected.check_answers({key: row.predicted for key, row in rows.items()})
     answers = defaultdict(set)
@@ -87,15 +102,15 @@ def test_train_and_store_model(spark, folder, expected):
     assert all(len(classes) == 1 for classes in answers.values())
 
 
-def test_train_classifier(spark, folder, expected):
-    rows = queries.train_classifier(spark, folder).collect()
+def test_train_classifier(run, expected):
+    rows = run(queries.train_classifier)
     expected.check_answers({row.row_id: row.predicted for row in rows})
 
 
-def test_train_scoped_model(spark, folder, listings, trusted):
+def test_train_scoped_model(run, listings, trusted):
     scope = ("north", "south", "east", "islands")
     expected = Expected(*brute_force.split([row for row in trusted if row["segment"] in scope]))
-    rows = queries.train_scoped_model(spark, folder).collect()
+    rows = run(queries.train_scoped_model)
     expected.check_answers({row.row_id: row.predicted for row in rows if row.role == "test"})
     candidates = filter(brute_force.is_candidate, listings)
     wanted = {row["row_id"]: None for row in candidates if row["segment"] == "islands"}
@@ -103,20 +118,20 @@ def test_train_scoped_model(spark, folder, listings, trusted):
     assert {row.predicted for row in rows} <= expected.classes
 
 
-def test_fill_tax_codes(spark, folder, listings):
+def test_fill_tax_codes(run, listings):
     coded = [row for row in listings if row["tax_code"] is not None]
     expected = Expected(*brute_force.split(coded), column="tax_code")
     roles = {row["row_id"]: "training" for row in coded}
     roles |= dict.fromkeys(expected.test_labels, "test")
-    rows = queries.fill_tax_codes(spark, folder).collect()
+    rows = run(queries.fill_tax_codes)
     wanted = [(r["row_id"], roles.get(r["row_id"], "candidate"), r["tax_code"]) for r in listings]
     assert_rows([row[:3] for row in rows], wanted)
     assert all((row.prediction is None) == (row.role == "training") for row in rows)
     expected.check_answers({row.row_id: row.prediction for row in rows if row.role == "test"})
 
 
-def test_repair_labels_end_to_end(spark, folder, listings, expected):
-    rows = queries.repair_labels_end_to_end(spark, folder).collect()
+def test_repair_labels_end_to_end(run, listings, expected):
+    rows = run(queries.repair_labels_end_to_end)
     source = [(row["row_id"], brute_force.key_of(row), row["category"]) for row in listings]
     assert_rows([row[:3] for row in rows], source)
     spelling = {name.upper(): name for name in sorted(expected.classes)}
@@ -134,8 +149,8 @@ def test_repair_labels_end_to_end(spark, folder, listings, expected):
         assert row.discrepancy == (both_present and row.category != row.prediction)
 
 
-def test_training_history(spark, folder, expected):
-    rows = queries.training_history(spark, folder).collect()
+def test_training_history(run, expected):
+    rows = run(queries.training_history)
     sizes = (len(expected.fit), len(expected.validation))
     assert [row[:3] for row in rows] == [(epoch, *sizes) for epoch in range(4)]
     if expected.fit:
@@ -147,24 +162,24 @@ def test_training_history(spark, folder, expected):
     expected.check_accuracy(rows[-1].validation_accuracy)
 
 
-def test_train_minibatch(spark, folder, expected):
-    rows = queries.train_minibatch(spark, folder).collect()
+def test_train_minibatch(run, expected):
+    rows = run(queries.train_minibatch)
     assert [row.row_count for row in rows] == list(expected.sizes)
     expected.check_accuracy(rows[-1].accuracy)
 
 
-def test_dropout_experiment_and_its_summary_agree(spark, folder, expected):
-    rows = queries.dropout_experiment(spark, folder).collect()
+def test_dropout_experiment_and_its_summary_agree(run, expected):
+    rows = run(queries.dropout_experiment)
     expected.check_answers({row.row_id: row.predicted for row in rows})
     right = [row for row in rows if row.predicted == row.actual]
     assert all(row.row_loss == pytest.approx(-math.log(row.confidence)) for row in right)
     totals = (sum(row.row_loss for row in rows), len(right))
     means = [total / len(rows) if rows else None for total in totals]
-    assert_rows(queries.run_experiment(spark, folder), [(16, 4, 0.4, *means)])
+    assert_rows(run(queries.run_experiment), [(16, 4, 0.4, *means)])
 
 
-def test_grid_search(spark, folder, expected):
-    rows = queries.grid_search(spark, folder).collect()
+def test_grid_search(run, expected):
+    rows = run(queries.grid_search)
     settings = product([10, 20, 30], [3, 8, 13], [10, 30, 50])
     assert_rows([row[:6] for row in rows], [setting + expected.sizes for setting in settings])
     best = min(rows, key=lambda r: (r.validation_loss or 0, r.epochs, r.batch_size, r.dropout_pct))
@@ -172,8 +187,8 @@ def test_grid_search(spark, folder, expected):
     expected.check_accuracy(best.test_accuracy)
 
 
-def test_early_stopping(spark, folder, expected):
-    rows = queries.early_stopping(spark, folder).collect()
+def test_early_stopping(run, expected):
+    rows = run(queries.early_stopping)
     assert [row[:2] for row in rows] == [(n + 1, expected.sizes[1]) for n in range(len(rows))]
     fell = [later.validation_loss < earlier.validation_loss for earlier, later in pairwise(rows)]
     if expected.validation:
@@ -185,8 +200,8 @@ def test_early_stopping(spark, folder, expected):
     expected.check_accuracy(best.validation_accuracy)
 
 
-def test_resume_training(spark, folder, expected):
-    rows = queries.resume_training(spark, folder).collect()
+def test_resume_training(run, expected):
+    rows = run(queries.resume_training)
     expected.check_answers({row.row_id: row.resumed_class for row in rows})
     for row in rows:
         assert row.straight_class == row.resumed_class
@@ -194,8 +209,8 @@ def test_resume_training(spark, folder, expected):
         assert row.epochs_after_restart == 2
 
 
-def test_retrain_and_promote(spark, folder, expected):
-    rows = sorted(queries.retrain_and_promote(spark, folder).collect())
+def test_retrain_and_promote(spark, folder, run, expected):
+    rows = sorted(run(queries.retrain_and_promote))
     expected.check_answers({row.row_id: row.new_class for row in rows})
     texts = [brute_force.text_of(row) for row in expected.test]
     old = brute_force.predictions(inputs.model(spark, folder), texts)
@@ -204,7 +219,7 @@ def test_retrain_and_promote(spark, folder, expected):
     assert all(row.served_class == (row.new_class if promoted else row.old_class) for row in rows)
 
 
-def test_fine_tuning_equals_dense_gradient_descent(spark, folder):
+def test_fine_tuning_equals_dense_gradient_descent(spark, folder, run):
     model = inputs.model(spark, folder)
     once = {row["revision_id"]: row for row in brute_force.table(folder, "listing_revisions")}
     rows = [row for row in once.values() if not (row["withdrawn"] or brute_force.is_candidate(row))]
@@ -218,4 +233,4 @@ def test_fine_tuning_equals_dense_gradient_descent(spark, folder):
         gradient = brute_force.mean_gradient(weights, matrix, targets)
         weights = [part - 0.1 * slope for part, slope in zip(weights, gradient)]
     without_examples = [(step, 0, None, None) for step in range(6)]
-    assert_rows(queries.fine_tune_model(spark, folder), expected or without_examples)
+    assert_rows(run(queries.fine_tune_model), expected or without_examples)
