@@ -27,4 +27,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("labelmend").setLevel(logging.INFO)
-    options.run(spark or build_session(options.master), options)
+    try:
+        options.run(spark or build_session(options.master), options)
+    except (ValueError, FileExistsError, FileNotFoundError) as refusal:
+        raise SystemExit(f"labelmend: {refusal}") from refusal

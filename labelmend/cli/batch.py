@@ -83,7 +83,7 @@ def predict(spark: SparkSession, options: Options) -> None:
 def reconcile(spark: SparkSession, options: Options) -> None:
     """Join prediction files back to the source and write the audited table."""
     records = read_folder(spark, options.predictions, name_rule_of(options))
-    source, roles = source_of(spark, options), roles_of(options)
+    source, roles = source_of(spark, options, ordered=False), roles_of(options)
     filed = reconciliation.gather_predictions(records, options.output)
     audited = reconciliation.reconcile(source, filed, options.output, roles, options.ignore_case)
     if options.single_file:
@@ -108,7 +108,7 @@ def fill(spark: SparkSession, options: Options) -> None:
 @command(*SOURCE, *MODEL, OUTPUT, IGNORE_CASE)
 def audit(spark: SparkSession, options: Options) -> None:
     """Audit a source with a stored model."""
-    model, source = model_of(spark, options), source_of(spark, options)
+    model, source = model_of(spark, options), source_of(spark, options, ordered=False)
     audits.audit_source(source, model, options.output, roles_of(options), options.ignore_case)
 
 
@@ -126,7 +126,7 @@ def audit_files(spark: SparkSession, options: Options) -> None:
 )
 def apply_repairs(spark: SparkSession, options: Options) -> None:
     """Apply confident predictions and write the other candidates out for review."""
-    model, source = model_of(spark, options), source_of(spark, options)
+    model, source = model_of(spark, options), source_of(spark, options, ordered=False)
     audits.apply_repairs(source, model, options.output, roles_of(options), options.threshold)
 
 

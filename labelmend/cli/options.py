@@ -95,8 +95,9 @@ def roles_of(options: Options) -> Roles:
     return Roles(**given | {"flag": options.flag or None})
 
 
-def source_of(spark: SparkSession, options: Options) -> DataFrame:
-    return read_source(spark, options.source, roles_of(options), options.schema, options.separator)
+def source_of(spark: SparkSession, options: Options, ordered: bool = True) -> DataFrame:
+    roles = roles_of(options)
+    return read_source(spark, options.source, roles, options.schema, options.separator, ordered)
 
 
 def store_of(spark: SparkSession, options: Options) -> ModelStore:

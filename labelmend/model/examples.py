@@ -18,16 +18,19 @@ from labelmend.operators.prepare import with_label
 from labelmend.operators.splits import FIT, Split, ordered_split
 from labelmend.operators.vocabulary import FEATURE_WIDTH, fit_words
 
-# A task holds one shard in memory, so shards are bounded and their number grows with the data.
+# A task holds one shard at a time, so shards are bounded and their number grows with the data.
 # Small inputs are still divided, as long as each shard has enough rows to learn from.
 MOST_ROWS_PER_SHARD = 250_000
 LEAST_ROWS_PER_SHARD = 1_000
 SMALL_INPUT_SHARDS = 8
 
+# Beyond this many shards a task takes several in turn, which keeps the shuffle's blocks large.
+MOST_TASKS = 32_768
+
 
 @dataclass(frozen=True)
 class Examples:
-    """``rows`` are ``(row_id, split, label_id, slots)``, one shard per partition."""
+    """``rows`` are ``(shard, row_id, split, label_id, slots)``, sorted within each partition."""
 
     rows: DataFrame
     shards: int
@@ -40,6 +43,10 @@ class Examples:
     def sizes(self) -> dict[str, int]:
         return self.split.sizes
 
+    @property
+    def tasks(self) -> int:
+        return min(self.shards, MOST_TASKS)
+
     def of(self, *splits: str) -> DataFrame:
         return self.rows.where(F.col("split").isin(*splits))
 
@@ -84,11 +91,12 @@ def _encoded(
     """
     shards = shard_count(split.sizes[FIT])
     encoded = with_label(training).select(
+        F.pmod(F.hash("row_id"), F.lit(shards)).alias("shard"),
         "row_id",
         split.name.alias("split"),
         label_id(classes).alias("label_id"),
         word_slots(words).alias("slots"),
     )
-    shard = F.pmod(F.hash("row_id"), F.lit(shards))
-    with cached(encoded.repartitionById(shards, shard)) as rows:
+    dealt = encoded.repartitionById(min(shards, MOST_TASKS), F.col("shard") % MOST_TASKS)
+    with cached(dealt.sortWithinPartitions("shard", "row_id")) as rows:
         yield Examples(rows, shards, split, words, classes, width)

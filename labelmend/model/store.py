@@ -58,10 +58,14 @@ class ModelStore:
     def has(self, name: str) -> bool:
         return self.folder.exists(_pointer(name))
 
-    def begin(self, version: str) -> Draft:
-        """Start saving a version part by part. Versions are never replaced."""
+    def require_free(self, version: str) -> None:
+        """Raise unless a new version can have this name. Versions are never replaced."""
         if version == self.fixed_name or self.has(version):
             raise FileExistsError(f"The name {version!r} is already taken in {self.folder.path}")
+
+    def begin(self, version: str) -> Draft:
+        """Start saving a version part by part."""
+        self.require_free(version)
         return Draft(self.folder, version)
 
     def save(self, model: Classifier, version: str, notes: Mapping | None = None) -> None:

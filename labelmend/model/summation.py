@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -33,18 +35,20 @@ def sum_over_shards(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (held := list(batches)):
-            return
-        shard, rows = TaskContext.get().partitionId(), pa.Table.from_batches(held).sort_by("row_id")
-        vectors = work(shard, rows["slots"].combine_chunks(), rows["label_id"].to_numpy())
-        for result, vector in enumerate(vectors):
-            yield _vector_row(result, shard, vector.astype(dtype, copy=False))
+        totals: dict[int, np.ndarray] = {}
+        for shard, rows in _whole_shards(batches):
+            vectors = work(shard, rows["slots"].combine_chunks(), rows["label_id"].to_numpy())
+            for result, vector in enumerate(vectors):
+                totals[result] = totals.get(result, 0) + vector.astype(dtype, copy=False)
+        for result, total in totals.items():
+            yield _vector_row(result, TaskContext.get().partitionId(), total)
 
     def add(group: pa.Table) -> pa.Table:
         result, part = group["result"][0].as_py(), group["branch"][0].as_py()
         return pa.Table.from_batches([_vector_row(result, part, _total(group, dtype))])
 
-    vectors, parts = examples.of(FIT).drop("split").mapInArrow(run, _SCHEMA), examples.shards
+    vectors = examples.of(FIT).select("shard", "label_id", "slots").mapInArrow(run, _SCHEMA)
+    parts = examples.tasks
     while parts > 1 and parts * results > FAN_IN:
         branches = vectors.withColumn("branch", F.floor(F.col("part") / FAN_IN))
         vectors = branches.groupBy("result", "branch").applyInArrow(add, _SCHEMA)
@@ -53,6 +57,17 @@ def sum_over_shards(
     return [_total(last.filter(pc.equal(last["result"], i)), dtype) for i in range(results)]
 
 
+def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    """Regroup batches that are sorted by shard, holding one shard at a time."""
+    pieces = (
+        (shard, batch.filter(pc.equal(batch["shard"], shard)))
+        for batch in batches
+        for shard in batch["shard"].unique().to_pylist()
+    )
+    for shard, own in groupby(pieces, key=itemgetter(0)):
+        yield shard, pa.Table.from_batches([piece for _, piece in own])
+
+
 def _vector_row(result: int, part: int, vector: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"result": [result], "part": [part], "vector": [vector.tobytes()]})
 

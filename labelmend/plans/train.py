@@ -67,6 +67,8 @@ def train_and_store(
 
     With ``states``, progress is saved there after each epoch and a restarted run continues from it.
     """
+    version = version or new_version()
+    store.require_free(version)
     with prepare_examples(training, split, least_label_rows=least_label_rows) as examples:
         if states is None:
             model, epochs_run = train(examples, settings), settings.epochs
@@ -95,7 +97,7 @@ def train_with_early_stopping(
     """Publish the epoch with the lowest validation loss; return its number and the history."""
     with prepare_examples(training) as examples:
         kept, history = stop_early(examples, settings)
-        _evaluate_and_publish(examples, kept.model, store, None, settings, len(history))
+        _evaluate_and_publish(examples, kept.model, store, new_version(), settings, len(history))
     return kept.number, history
 
 
@@ -135,13 +137,15 @@ def fine_tune(
     Its words and classes stay, and so does the fixed name. Returns the metrics on the given rows
     before the first step and after each.
     """
-    model = store.load()
+    store.require_free(version)
+    served = store.describe()["version"]
+    model = store.load(served)
     with examples_for(model, training, whole_split(training)) as examples:
         history = measure(examples, [model], FIT)
         for _ in range(steps):
             model = descend(examples, model, rate)
             history += measure(examples, [model], FIT)
-    store.save(model, version, {"tuned_from": store.describe()["version"], "steps": steps})
+    store.save(model, version, {"tuned_from": served, "steps": steps})
     return [metrics[FIT] for metrics in history]
 
 
@@ -149,11 +153,10 @@ def _evaluate_and_publish(
     examples: Examples,
     model: Classifier,
     store: ModelStore,
-    version: str | None,
+    version: str,
     settings: Settings,
     epochs_run: int,
 ) -> TrainingReport:
-    version = version or new_version()
     (metrics,) = measure(examples, [model], VALIDATION, TEST)
     notes = {"settings": asdict(settings), "sizes": examples.sizes}
     logger.info("Version %s: split sizes %s", version, examples.sizes)

@@ -16,10 +16,12 @@ from labelmend.functions.measures import total
 from labelmend.functions.text import words
 from labelmend.operators.vocabulary import FEATURE_WIDTH
 
-# 2^16 HyperLogLog registers give a standard error of 0.4%.
-_REGISTER_BITS = 16
-# Quantiles are off by at most this fraction of a group's rows: 1 in 10,000.
-_QUANTILE_ACCURACY = 10_000
+# 2^14 HyperLogLog registers give a standard error of 0.8%.
+_REGISTER_BITS = 14
+# Sketches are first merged in this many groups, so no task gets one from every input split.
+_MERGE_GROUPS = 512
+# The rank of a quantile is off by at most a group's rows divided by this.
+_QUANTILE_ACCURACY = 1_000
 # Word counts are off by at most the number of word occurrences divided by this.
 WORD_COUNTERS = 50_000
 
@@ -29,7 +31,8 @@ def scoring_workload(candidates: DataFrame) -> DataFrame:
 
     The total merges the segments' sketches, so the rows are read once.
     """
-    sketches = candidates.groupBy("segment").agg(
+    grouped = candidates.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+    sketches = grouped.groupBy("segment", "merge_group").agg(
         F.count("*").alias("rows"),
         F.hll_sketch_agg("text", _REGISTER_BITS).alias("texts"),
         F.hll_sketch_agg("pk", _REGISTER_BITS).alias("keys"),

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from labelmend.core.scratch import materialize
 from labelmend.core.storage import Folder
 from labelmend.roles import LISTING_ROLES, Roles
+from labelmend.sources.outputs import claim_output
 
 _DIALECT = {
     "header": True,
@@ -78,7 +79,7 @@ def write_csv(
 
     Returns the rows as they now stand in the files.
     """
-    path = f"{folder}/{name}"
+    path = claim_output(rows, folder, name)
     csv_writer(rows, separator, gzip).save(path, mode="overwrite")
     return read_csv(rows.sparkSession, path, rows.schema, separator)
 
@@ -121,20 +122,23 @@ def read_source(
     roles: Roles = LISTING_ROLES,
     schema: StructType | str | None = None,
     separator: str = ";",
+    ordered: bool = True,
 ) -> DataFrame:
     """Read a source table: Parquet if the path ends in ``.parquet``, else plain or gzip CSV.
 
     CSV with quoted line breaks cannot be split or pruned, so it is parsed once and spread into a
-    working Parquet table. Rows without an order column are numbered as they are read.
+    working Parquet table. If the job needs ``ordered`` rows and the source has no order column,
+    they are numbered as they are read.
     """
     is_parquet = path.rstrip("/").endswith(".parquet")
     source = spark.read.parquet(path) if is_parquet else read_csv(spark, path, schema, separator)
     roles.check(source, ordered=False)
-    if roles.order not in source.columns:
+    needs_numbers = ordered and roles.order not in source.columns
+    if needs_numbers:
         source = source.select(F.monotonically_increasing_id().alias(roles.order), "*")
-    elif is_parquet:
-        return source
-    return materialize(source if is_parquet else source.hint("rebalance"), "source")
+    if is_parquet:
+        return materialize(source, "source") if needs_numbers else source
+    return materialize(source.hint("rebalance"), "source")
 
 
 def read_named_files(

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from labelmend.sources.outputs import claim_output
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
@@ -16,7 +18,7 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write the table ``name`` in place of an earlier run's, and return it as written."""
-    path = table_path(folder, name)
+    path = claim_output(rows, folder, f"{name}.parquet")
     rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

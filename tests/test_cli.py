@@ -88,6 +88,14 @@ def test_managing_model_versions(spark, run, prepared, models, capsys):
         assert store.describe()["version"] == "v2"
 
 
+def test_mistakes_are_reported_before_any_training(run, articles, prepared, models, caplog):
+    with pytest.raises(SystemExit, match="lacks the columns"):
+        run("prepare", articles, prepared)
+    with pytest.raises(SystemExit, match="'v2' is already taken"):
+        run("train", prepared, models, "--version", "v2")
+    assert "loss" not in caplog.text
+
+
 def test_jobs_on_the_listing_tables(spark, run, odd_tables, models, tmp_path):
     listings = f"{odd_tables}/listings.parquet"
     files = samples.write_files(tmp_path / "files", samples.EXPORT_FILES)

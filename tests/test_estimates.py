@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from labelmend.queries import estimates, inputs
-from labelmend.reports.sketches import frequent_words
+from labelmend.reports.sketches import frequent_words, scoring_workload
 from tests import brute_force
 from tests.comparison import rows_of
 
@@ -53,6 +53,13 @@ def test_scoring_workload(spark, folder, candidates):
             assert abs(estimate - true) <= max(2, 0.05 * true)
 
 
+def test_values_shared_by_segments_and_tasks_count_once(spark):
+    columns = ["string(id % 3) AS segment", "string(id % 100000) AS text", "string(id) AS pk"]
+    rows = spark.range(600_000, numPartitions=6).selectExpr(*columns)
+    for _, _, count, texts, keys in rows_of(scoring_workload(rows)):
+        assert (texts, keys) == pytest.approx((100_000, count), rel=0.05)
+
+
 def test_confidence_quantiles(spark, folder, candidates):
     model = inputs.model(spark, folder)
     matrix = brute_force.inputs(model, [brute_force.text_of(row) for row in candidates])

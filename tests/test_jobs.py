@@ -70,6 +70,20 @@ def test_nothing_is_written_for_a_source_that_lacks_a_column(source, output, tmp
     assert not list(tmp_path.iterdir())
 
 
+def test_a_folder_that_no_run_wrote_is_never_replaced(source, tmp_path):
+    samples.write_files(tmp_path / "training", {"notes.txt": b"keep me"})
+    with pytest.raises(FileExistsError, match="not the output of an earlier run"):
+        write_sets(source, str(tmp_path))
+    assert (tmp_path / "training/notes.txt").read_bytes() == b"keep me"
+
+
+def test_a_job_does_not_replace_its_own_input(source, output):
+    repaired = apply_repairs(source, MODEL, output)
+    with pytest.raises(FileExistsError, match="is an input of this job"):
+        apply_repairs(repaired, MODEL, output)
+    assert repaired.count() == source.count()
+
+
 def test_every_segment_gets_its_own_output_even_on_a_case_blind_disk(candidates, output, tmp_path):
     assert_rows(predict_segments(candidates, MODEL, output), keyed_predictions(candidates, MODEL))
     names = {path.parent.name.lower() for path in files_in(tmp_path)}

@@ -83,7 +83,10 @@ def test_validation_rows_do_not_change_the_weights(training, model):
         assert same_weights(train(changed, SMALL), model)
 
 
-def test_a_deep_tree_sums_every_fit_row_once_despite_failing_tasks(training, monkeypatch):
+@pytest.mark.parametrize("tasks", [4, 11])
+def test_every_fit_row_is_summed_once_despite_lost_tasks(training, configure, monkeypatch, tasks):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 70)
+    monkeypatch.setattr(sharding, "MOST_TASKS", tasks)
     monkeypatch.setattr(sharding, "MOST_ROWS_PER_SHARD", 200)
     monkeypatch.setattr(summation, "FAN_IN", 3)
 
