@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labelmend.core.sizes import fits_broadcast
 from labelmend.functions.columns import named
 
 # A key counts as hot from about this many rows. Only the very hottest are salted; adaptive
@@ -38,7 +39,7 @@ def lookup(
     table qualify, write or cache it first so that its size is known. Beyond the limit both sides
     are shuffled, with the hot keys salted.
     """
-    if _fits_broadcast(table):
+    if fits_broadcast(table):
         joined = rows.join(table, key, how)
     else:
         identity = [row_id] if row_id in rows.columns else rows.columns
@@ -62,12 +63,6 @@ def left_join_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return ordinary.unionByName(swapped)
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's own size check, ``spark.sql.autoBroadcastJoinThreshold``, will pass."""
-    plan = table._jdf.queryExecution().optimizedPlan()
-    return plan.stats().sizeInBytes() <= plan.conf().autoBroadcastJoinThreshold()
-
-
 def _salted_join(
     rows: DataFrame, table: DataFrame, key: str, how: str, identity: Sequence[str]
 ) -> DataFrame:

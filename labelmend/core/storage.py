@@ -28,10 +28,13 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._path_class = self._java("org.apache.hadoop.fs.Path")
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
-        file_system = self._path_class(self.path).getFileSystem(self._conf)
-        self._is_local = file_system.getUri().getScheme() == "file"
-        # The raw local file system keeps no checksum side files, which a rename could leave stale.
-        self._fs = file_system.getRawFileSystem() if self._is_local else file_system
+        self._fs = self._path_class(self.path).getFileSystem(self._conf)
+        location = self._fs.getUri()
+        self._is_local = location.getScheme() == "file"
+        if self._is_local:
+            # The raw file system keeps no checksum side files, which a rename could leave stale.
+            self._fs = self._java("org.apache.hadoop.fs.RawLocalFileSystem")()
+            self._fs.initialize(location, self._conf)
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"

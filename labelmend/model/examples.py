@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelmend.core.scratch import cached
+from labelmend.core.sizes import use_all_cores
 from labelmend.model.classifier import Classifier
 from labelmend.model.scoring import label_id, word_slots
 from labelmend.operators.labels import fit_classes
@@ -90,7 +91,7 @@ def _encoded(
     skewed the labels, segments or texts are.
     """
     shards = shard_count(split.sizes[FIT])
-    encoded = with_label(training).select(
+    encoded = with_label(use_all_cores(training)).select(
         F.pmod(F.hash("row_id"), F.lit(shards)).alias("shard"),
         "row_id",
         split.name.alias("split"),

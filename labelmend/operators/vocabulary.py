@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelmend.core.ranking import top_rows
+from labelmend.core.sizes import use_all_cores
 from labelmend.functions.text import words
 
 # Width of the feature vector. Slot 0 is never given, so the vocabulary has one word fewer.
@@ -68,7 +69,7 @@ def bag_of_words(rows: DataFrame, known: Sequence[str], width: int = FEATURE_WID
         outputCol="features",
         binary=True,
     )
-    return encoder.transform(rows.withColumn("_words", words("text"))).drop("_words")
+    return encoder.transform(use_all_cores(rows).withColumn("_words", words("text"))).drop("_words")
 
 
 def set_slots(features: Column | str) -> Column:
@@ -78,7 +79,7 @@ def set_slots(features: Column | str) -> Column:
 
 def _word_lists(rows: DataFrame) -> DataFrame:
     row_start = F.col("row_id").cast("decimal(19,0)") * _POSITIONS
-    return rows.select(row_start.alias("row_start"), words("text").alias("words"))
+    return use_all_cores(rows).select(row_start.alias("row_start"), words("text").alias("words"))
 
 
 def _first_place() -> Column:

@@ -42,7 +42,8 @@ def evaluate_models(test_rows: DataFrame, models: Mapping[str, Classifier]) -> D
     """``evaluate`` for each ``model_version``, in one pass over the rows."""
     versions = small_table(test_rows.sparkSession, zip(models), "model_version string")
     verdicts = F.array(*map(assessment, models.values())).cast(f"array<struct<{ASSESSMENT}>>")
-    assessed = test_rows.select(F.posexplode(verdicts).alias("number", "verdict")).select(
+    numbered = test_rows.select(F.posexplode(verdicts).alias("number", "verdict"))
+    assessed = numbered.select(
         F.get(constant_array(list(models), "string"), "number").alias("model_version"), "verdict.*"
     )
     return evaluate(assessed.unionByName(versions, allowMissingColumns=True), ["model_version"])

@@ -30,9 +30,8 @@ class NameRule:
     least_length: int = 16
 
     def accepts(self, file_name: Column) -> Column:
-        """A part file goes by the name of the top-level folder that holds it."""
-        name = F.substring_index(file_name, "/", 1)
-        return file_name.startswith(self.prefix) & (F.length(name) >= self.least_length)
+        """A file in a subfolder goes by its relative path, so a segment's parts count together."""
+        return file_name.startswith(self.prefix) & (F.length(file_name) >= self.least_length)
 
     def require_match(self, files: DataFrame) -> None:
         """Raise unless some ``file_name`` is accepted, so that a wrong prefix gets noticed."""

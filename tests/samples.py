@@ -119,6 +119,7 @@ PREDICTION_FILES = {
         "A_-7,,HARDWARE,,south",
     ],
     "cat_predicted_none.csv": ["text,prediction,segment,pk"],
+    "cat_pred/part-0.csv": ["prediction,pk", "FOOD,A_0"],
     "cat_pred_15.csv": ["text,prediction,segment,pk", "short name,FOOD,north,A_1"],
     "Cat_Predicted_draft.csv": ["text,prediction,segment,pk", "wrong case,FOOD,north,A_1"],
     "catXpredicted_north.csv": ["text,prediction,segment,pk", "no underscore,FOOD,north,A_1"],
@@ -196,8 +197,8 @@ def prediction_body(name: str) -> bytes:
 
 
 def write_files(folder: Path, files: dict[str, bytes]) -> str:
-    folder.mkdir(parents=True, exist_ok=True)
     for name, body in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(body)
     return str(folder)
 

@@ -154,6 +154,7 @@ def test_files_are_picked_by_prefix_and_length(spark, prediction_folder):
             ("cat_predicted_north.csv", "text,prediction,segment,pk", 7),
             ("cat_predicted_south.csv", "pk,scored_at,prediction,extra,segment", 4),
             ("cat_predicted_none.csv", "text,prediction,segment,pk", 0),
+            ("cat_pred/part-0.csv", "prediction,pk", 1),
         ],
     )
     shorter = prediction_files.discover_files(spark, prediction_folder, NameRule("cat_pred_", 15))

@@ -6,6 +6,7 @@ import pytest
 
 from labelmend.core.joins import lookup
 from labelmend.core.scratch import materialize
+from labelmend.core.sizes import use_all_cores
 from labelmend.queries import evaluation, features, preparation, reconciliation, review, splits
 from tests.comparison import physical_plan
 
@@ -43,6 +44,12 @@ def test_relational_steps_stay_in_the_jvm(spark, tables, query):
     assert not re.search("Python|Arrow", physical_plan(query(spark, tables)))
 
 
+def test_only_an_input_too_small_to_fill_the_cores_is_dealt_out(spark):
+    tiny, small, large = (use_all_cores(spark.range(rows)) for rows in (100, 300_000, 10**12))
+    assert "Exchange" in physical_plan(small)
+    assert "Exchange" not in physical_plan(tiny) + physical_plan(large)
+
+
 def test_a_lookup_broadcasts_only_within_the_limit(spark, configure):
     rows, table = spark.range(10**9), materialize(spark.range(1000), "test")
     assert "BroadcastHashJoin" in physical_plan(lookup(rows, table, "id"))

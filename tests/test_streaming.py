@@ -15,7 +15,7 @@ from labelmend.streaming.online_training import OnlineTraining
 from labelmend.streaming.predictions import CandidatePredictions, ScoredTexts
 from labelmend.streaming.prepare import GrowingSets
 from tests import samples
-from tests.comparison import assert_matches_sql, assert_rows, rows_of
+from tests.comparison import assert_matches_sql, assert_rows, physical_plan, rows_of
 
 MODEL = samples.keyword_model()
 
@@ -97,10 +97,19 @@ def test_an_ordered_feed_keeps_only_recent_ids_in_state(spark, deliver, output):
         job = CandidatePredictions(spark, output, MODEL, max_disorder="1 hour")
         query = job.start(feed)
         query.awaitTermination()
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+    (state,) = query.lastProgress["stateOperators"]
+    assert state["numRowsTotal"] == 1 and "rocksdbPutCount" in state["customMetrics"]
     assert_rows(job.read().select("revision_id"), [(0,), (1,), (2,)])
 
 
+def test_a_stateful_batch_is_computed_once_and_planned_adaptively(spark, deliver, output):
+    job, plans = ScoredTexts(spark, output, MODEL), []
+    job.process = lambda rows, _: plans.append(physical_plan(rows.groupBy("text").count()))
+    job.catch_up(deliver(samples.REVISIONS))
+    assert "InMemoryTableScan" in plans[0] and "AdaptiveSparkPlan" in plans[0]
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_sets_grow_from_a_real_folder(spark, inbox, output, odd_tables):
     files = list(samples.EXPORT_FILES.items())
     feed = file_feed(spark, samples.write_files(inbox, dict(files[::2])), files_per_batch=4)
