@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from labelmend.cli.options import (
+    MODEL,
+    OUTPUT,
     SETTINGS,
     STORE,
     Options,
     argument,
     comma_list,
     command,
+    model_of,
     settings_of,
     store_of,
     switch,
@@ -22,9 +25,16 @@ from labelmend.model.store import ModelStore, model_from_table
 from labelmend.operators.prepare import training_scope
 from labelmend.operators.splits import shuffled_split
 from labelmend.plans import train as jobs
+from labelmend.plans.evaluate import write_model_reports
 from labelmend.plans.prepare import read_training_set
 
 _PREPARED = argument("prepared", "output folder of the prepare command")
+_SCOPE = (
+    argument("--targets", "use only these segments", type=comma_list, default=()),
+    argument("--reference-segments", "and these beside them", type=comma_list, default=()),
+    switch("--all-data", "use all segments despite --targets"),
+    switch("--shuffle", "hold out random rows instead of the last ones"),
+)
 
 
 @command(
@@ -32,30 +42,35 @@ _PREPARED = argument("prepared", "output folder of the prepare command")
     *STORE,
     *SETTINGS,
     argument("--version", "name of the new version; by default made from the time"),
-    argument("--targets", "train only for these segments", type=comma_list, default=()),
-    argument("--reference-segments", "also train on these", type=comma_list, default=()),
-    switch("--all-data", "train on all segments despite --targets"),
-    switch("--shuffle", "hold out random rows instead of the last ones"),
+    *_SCOPE,
     argument("--states", "folder in which to save each epoch, so that a restart can resume"),
     argument("--least-label-rows", "learn rarer labels as Unknown", type=int, default=1),
 )
 def train(spark: SparkSession, options: Options) -> None:
     """Train on the prepared training set, evaluate, and publish the model."""
-    settings, all_data = settings_of(options), options.all_data or not options.targets
-    prepared = read_training_set(spark, options.prepared)
-    scoped = training_scope(prepared, options.targets, options.reference_segments, all_data)
-    with working_table(scoped) as training:
+    with working_table(_scoped_training_set(spark, options)) as training:
         jobs.train_and_store(
             training,
             store_of(spark, options),
-            settings,
+            settings_of(options),
             version=options.version,
-            split=shuffled_split(training, settings.seed) if options.shuffle else None,
+            split=shuffled_split(training) if options.shuffle else None,
             states=ModelStore(spark, options.states, "states") if options.states else None,
             least_label_rows=options.least_label_rows,
         )
 
 
+@command(_PREPARED, *MODEL, OUTPUT, *_SCOPE)
+def evaluate(spark: SparkSession, options: Options) -> None:
+    """Write reports on a model's test rows; give the scope options that it was trained with."""
+    model = model_of(spark, options)
+    with working_table(_scoped_training_set(spark, options)) as training:
+        split = shuffled_split(training) if options.shuffle else None
+        reports = write_model_reports(training, model, options.output, split)
+    reports["metrics"].show()
+    reports["spot_check"].orderBy("row_no").show(truncate=50)
+
+
 @command(_PREPARED, *STORE, *SETTINGS)
 def train_until_best(spark: SparkSession, options: Options) -> None:
     """Train until the validation loss stops falling, and publish the best epoch."""
@@ -124,4 +139,19 @@ def import_model(spark: SparkSession, options: Options) -> None:
     store_of(spark, options).publish(model, options.version)
 
 
-COMMANDS = (train, train_until_best, retrain, fine_tune, experiment, promote, import_model)
+def _scoped_training_set(spark: SparkSession, options: Options) -> DataFrame:
+    prepared = read_training_set(spark, options.prepared)
+    all_data = options.all_data or not options.targets
+    return training_scope(prepared, options.targets, options.reference_segments, all_data)
+
+
+COMMANDS = (
+    train,
+    evaluate,
+    train_until_best,
+    retrain,
+    fine_tune,
+    experiment,
+    promote,
+    import_model,
+)

@@ -69,6 +69,7 @@ SOURCE = (
     argument("source", "table: *.parquet, or plain or gzip CSV with a header"),
     argument("--separator", "field separator of a CSV source", default=";"),
     argument("--schema", "column types of a CSV source as DDL; without it all are strings"),
+    switch("--infer-types", "guess those types instead, at the cost of one more pass"),
     *ROLES,
 )
 STORE = (
@@ -96,8 +97,15 @@ def roles_of(options: Options) -> Roles:
 
 
 def source_of(spark: SparkSession, options: Options, ordered: bool = True) -> DataFrame:
-    roles = roles_of(options)
-    return read_source(spark, options.source, roles, options.schema, options.separator, ordered)
+    return read_source(
+        spark,
+        options.source,
+        roles_of(options),
+        ordered=ordered,
+        schema=options.schema,
+        separator=options.separator,
+        infer_types=options.infer_types,
+    )
 
 
 def store_of(spark: SparkSession, options: Options) -> ModelStore:

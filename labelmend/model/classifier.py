@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -40,3 +42,8 @@ class Classifier:
     def width(self) -> int:
         """Number of inputs, including slot 0 and any that a short vocabulary leaves unused."""
         return len(self.weights.hidden)
+
+    def fingerprint(self) -> str:
+        """Equal for two models only if their dictionaries and weights are."""
+        dictionaries = json.dumps([self.words, self.classes]).encode()
+        return hashlib.sha256(dictionaries + self.weights.flatten().tobytes()).hexdigest()

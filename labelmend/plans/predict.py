@@ -54,14 +54,16 @@ def predict_segment(
 class ResumablePrediction:
     """A run over all segments that can be stopped at any point and started again.
 
-    Segments are predicted a group at a time. A ledger in the folder lists a segment only after its
-    output is complete, so a restart redoes half-written segments and no finished ones.
+    The segments are predicted in at most ``steps`` groups: more steps lose less work to a crash,
+    but each scans the candidates. A ledger in the folder lists a segment only after its output is
+    complete, so a restart redoes half-written segments and no finished ones. It must use the same
+    model, so that one run never mixes the answers of two.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, segments_per_step: int = 8) -> None:
+    def __init__(self, spark: SparkSession, folder: str, steps: int = 4) -> None:
         self.spark = spark
         self.outputs = SegmentFolder(spark, folder)
-        self.segments_per_step = segments_per_step
+        self.steps = steps
 
     def finished(self) -> dict[str | None, int]:
         """Each finished segment with the number of the attempt that wrote it."""
@@ -72,6 +74,8 @@ class ResumablePrediction:
     ) -> list[str | None]:
         """Predict the unfinished segments, or only those in ``stop_after``, and name them."""
         ledger, finished = self._ledger(), self.finished()
+        if ledger.setdefault("model", model.fingerprint()) != model.fingerprint():
+            raise ValueError(f"The run in {self.outputs.folder.path} began with another model")
         complaint = f"More than {MAX_SEGMENTS} segments: choose a coarser segment column"
         present = collect_at_most(candidates.select("segment").distinct(), MAX_SEGMENTS, complaint)
         pending = sorted((name for (name,) in present if name not in finished), key=repr)
@@ -81,8 +85,8 @@ class ResumablePrediction:
         self.outputs.folder.write_json(_LEDGER, ledger)
         if stop_after is not None:
             pending = [name for name in pending if name in stop_after]
-        for first in range(0, len(pending), self.segments_per_step):
-            step = pending[first : first + self.segments_per_step]
+        for first in range(min(self.steps, len(pending))):
+            step = pending[first :: self.steps]
             self.outputs.replace(keyed_predictions(in_segments(candidates, step), model), step)
             ledger["finished"] += [(name, ledger["attempts"]) for name in step]
             self.outputs.folder.write_json(_LEDGER, ledger)

@@ -53,7 +53,9 @@ class CurrentListings:
 
     def _admit(self, versions: DataFrame) -> DataFrame:
         """Quarantine the versions without a full key and pass on the others."""
-        self.keyless.merge(versions.where(~has_full_key()).distinct())
+        keyless = versions.where(~has_full_key())
+        if not keyless.isEmpty():
+            self.keyless.merge(keyless.distinct())
         return versions.where(has_full_key())
 
     def _finish(self, winners: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ ordinary character, null is an empty field and the empty string is ``""``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -120,18 +121,18 @@ def read_source(
     spark: SparkSession,
     path: str,
     roles: Roles = LISTING_ROLES,
-    schema: StructType | str | None = None,
-    separator: str = ";",
+    *,
     ordered: bool = True,
+    **csv_options: Any,
 ) -> DataFrame:
     """Read a source table: Parquet if the path ends in ``.parquet``, else plain or gzip CSV.
 
     CSV with quoted line breaks cannot be split or pruned, so it is parsed once and spread into a
     working Parquet table. If the job needs ``ordered`` rows and the source has no order column,
-    they are numbered as they are read.
+    they are numbered as they are read. ``csv_options`` are those of ``read_csv``.
     """
     is_parquet = path.rstrip("/").endswith(".parquet")
-    source = spark.read.parquet(path) if is_parquet else read_csv(spark, path, schema, separator)
+    source = spark.read.parquet(path) if is_parquet else read_csv(spark, path, **csv_options)
     roles.check(source, ordered=False)
     needs_numbers = ordered and roles.order not in source.columns
     if needs_numbers:

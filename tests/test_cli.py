@@ -12,7 +12,7 @@ from labelmend.queries.revisions import MERGE_REVISIONS_SQL
 from labelmend.sources.delimited import read_csv
 from labelmend.sources.tables import load_table
 from tests import samples
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_rows
 
 ROLES = "--key-fields sku --text-fields name --label kind --flag wrong --segment region".split()
 QUICK = "--hidden-units 16 --learning-rate 0.05".split()
@@ -61,6 +61,17 @@ def test_the_four_stages_one_by_one(run, articles, prepared, tmp_path):
     assert len(answers) == 200 and set(answers.values()) == {("", "0")}
 
 
+def test_reports_repeat_the_test_metrics_of_training(spark, run, prepared, tmp_path):
+    models, reports = tmp_path / "models", tmp_path / "reports"
+    run("train", prepared, models, "--epochs", 1, "--shuffle")
+    run("evaluate", prepared, models, reports, "--shuffle")
+    noted = ModelStore(spark, str(models)).describe()["notes"]["test"]
+    metrics = load_table(spark, reports, "metrics").select("test_rows", "loss", "accuracy")
+    assert_rows(metrics, [(noted["rows"], noted["loss"], noted["accuracy"])])
+    assert load_table(spark, reports, "spot_check").count() == 20
+    assert load_table(spark, reports, "class_report").count() == 3
+
+
 def test_all_stages_at_once(spark, run, articles, tmp_path):
     run("repair", articles, tmp_path / "out", *ROLES, *QUICK)
     audited = read_csv(spark, str(tmp_path / "out/audited")).dropna(subset="prediction")

@@ -109,7 +109,7 @@ def test_one_segment_reports_its_repeats(candidates, output, caplog):
 
 
 def test_a_crashed_run_redoes_only_its_unfinished_segments(spark, candidates, output, tmp_path):
-    crashing = ResumablePrediction(spark, output, segments_per_step=3)
+    crashing = ResumablePrediction(spark, output, steps=4)
     replace = crashing.outputs.replace
 
     def write_half_then_crash(predictions, segments):
@@ -125,6 +125,8 @@ def test_a_crashed_run_redoes_only_its_unfinished_segments(spark, candidates, ou
     finished_files = set(crashing.outputs.read(list(finished_first)).inputFiles())
 
     restarted = ResumablePrediction(spark, output)
+    with pytest.raises(ValueError, match="another model"):
+        restarted.run(candidates, samples.MODELS["v1"])
     assert len(finished_first) == 3 and finished_first.isdisjoint(restarted.run(candidates, MODEL))
     assert_rows(restarted.read().drop("attempt"), keyed_predictions(candidates, MODEL))
     assert finished_files <= set(restarted.read().inputFiles())

@@ -14,7 +14,7 @@ from labelmend.model.estimator import TextClassifier
 from labelmend.model.examples import prepare_examples, shard_count
 from labelmend.model.metrics import Metrics, measure
 from labelmend.model.store import ModelStore
-from labelmend.model.training import ResumableRun, Settings, train
+from labelmend.model.training import Epoch, ResumableRun, Settings, run_epochs, train, untrained
 from labelmend.operators import labels
 from labelmend.plans import train as jobs
 from tests import brute_force, samples
@@ -77,6 +77,14 @@ def test_storage_order_and_test_rows_do_not_change_the_model(training, model):
     assert same_weights(again, model)
 
 
+def test_losing_the_cached_examples_between_epochs_changes_nothing(training, model):
+    with prepare_examples(training.repartition(5)) as own:
+        epochs = run_epochs(own, SMALL, Epoch(0, untrained(own, SMALL)))
+        next(epochs)
+        own.rows.unpersist(blocking=True)
+        assert same_weights(next(epochs).model, model)
+
+
 def test_validation_rows_do_not_change_the_weights(training, model):
     relabelled = F.when(F.col("row_id").between(2160, 2399), "food").otherwise(F.col("category"))
     with prepare_examples(training.withColumn("category", relabelled)) as changed:
