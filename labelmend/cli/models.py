@@ -21,7 +21,7 @@ from labelmend.cli.options import (
 from labelmend.core.scratch import working_table
 from labelmend.model import tuning
 from labelmend.model.examples import prepare_examples
-from labelmend.model.store import ModelStore, model_from_table
+from labelmend.model.store import FIXED_NAME, ModelStore, model_from_table, new_version
 from labelmend.operators.prepare import training_scope
 from labelmend.operators.splits import shuffled_split
 from labelmend.plans import train as jobs
@@ -130,13 +130,14 @@ def promote(spark: SparkSession, options: Options) -> None:
 
 @command(
     argument("table", "Parquet table with one whole model per row"),
-    argument("version", "model_version of the row, which becomes the name of the version"),
+    argument("version", "model_version of the row; it keeps that name unless it is the fixed one"),
     *STORE,
 )
 def import_model(spark: SparkSession, options: Options) -> None:
     """Publish a model that was trained elsewhere."""
     model = model_from_table(spark.read.parquet(options.table), options.version)
-    store_of(spark, options).publish(model, options.version)
+    version = new_version() if options.version == FIXED_NAME else options.version
+    store_of(spark, options).publish(model, version)
 
 
 def _scoped_training_set(spark: SparkSession, options: Options) -> DataFrame:

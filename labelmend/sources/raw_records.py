@@ -57,7 +57,10 @@ def as_named_files(binary_files: DataFrame) -> DataFrame:
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a folder as ``(file_name, body)``. Each may be up to 2 GiB as stored."""
+    """The files of a folder as ``(file_name, body)``. Each may be up to 2 GiB as stored.
+
+    Spark does not list files of zero bytes, nor those whose name starts with ``_`` or ``.``.
+    """
     return as_named_files(spark.read.format("binaryFile").load(folder))
 
 

@@ -18,6 +18,7 @@ from labelmend.sources.prediction_files import SEPARATOR
 OUTPUT_COLUMN = "cat_predicted_for"
 FILE_PREFIX = "cat_predicted_"
 
+_FEW_SEGMENTS = 8
 _OUTPUT_PREFIX = f"{OUTPUT_COLUMN}="
 _SCHEMA = ", ".join(f"{name} string" for name in PREDICTION_COLUMNS)
 
@@ -37,9 +38,15 @@ def output_name(segment: Column) -> Column:
     )
 
 
-def by_segment(rows: DataFrame) -> DataFrame:
-    """Arrange rows for a partitioned write: small segments share a task and hot ones are split."""
+def by_segment(rows: DataFrame, segments: Sequence[str | None] | None = None) -> DataFrame:
+    """Arrange rows for a write that is partitioned by ``OUTPUT_COLUMN``.
+
+    Rows known to be of a few ``segments`` stay where they are. Otherwise every task would write
+    many tiny files, so they are rebalanced: small segments share a task and hot ones are split.
+    """
     named = rows.withColumn(OUTPUT_COLUMN, output_name(F.col("segment")))
+    if segments is not None and len(segments) <= _FEW_SEGMENTS:
+        return named
     return named.hint("rebalance", OUTPUT_COLUMN)
 
 
@@ -59,7 +66,7 @@ class SegmentFolder:
         earlier, marker = self._outputs(segments), f"_outdated-{uuid.uuid4().hex}"
         for name in earlier:
             self.folder.create(f"{name}/{marker}", b"")
-        csv_writer(by_segment(rows), SEPARATOR).save(
+        csv_writer(by_segment(rows, segments), SEPARATOR).save(
             self.folder.path,
             mode="overwrite",
             partitionBy=OUTPUT_COLUMN,

@@ -2,6 +2,7 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -34,3 +35,8 @@ def test_query_matches_its_sql(spark, tables, odd_tables, empty_tables, query):
 def test_reconciling_without_any_prediction_file_fails_clearly(spark, empty_tables):
     with pytest.raises(FileNotFoundError, match="No prediction file starts with 'cat_pred'"):
         reconcile_predictions(spark, empty_tables)
+
+
+def test_the_documentation_lists_every_query():
+    listed = (Path(__file__).parents[1] / "docs/queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)` \|", listed, re.MULTILINE) == list(all_queries())

@@ -37,7 +37,8 @@ def deliver(spark, inbox):
 
     def write(revisions):
         table = pa.Table.from_pylist(revisions, samples.REVISION_SCHEMA)
-        pq.write_table(table, inbox / f"{len(list(inbox.iterdir()))}.parquet")
+        pq.write_table(table, inbox / ".arriving")
+        (inbox / ".arriving").rename(inbox / f"{len(list(inbox.iterdir()))}.parquet")
         return revision_feed(spark, str(inbox), files_per_batch=1)
 
     return write
@@ -75,6 +76,19 @@ def test_revision_jobs_ignore_order_redelivery_and_crashes(
     assert_matches_sql(result, sql, odd_tables)
 
 
+def test_a_running_job_picks_up_later_deliveries(spark, deliver, output, odd_tables):
+    job = LiveAudit(spark, output, MODEL)
+    query = job.start(deliver(samples.REVISIONS[:5]), every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert job.read().count() == 1
+        deliver(samples.REVISIONS[5:])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(job.read(), streams.STREAM_AUDIT_UPSERT_SQL, odd_tables)
+
+
 def test_a_known_text_is_not_scored_again(spark, deliver, output):
     ScoredTexts(spark, output, MODEL).catch_up(deliver([samples.revision(1, "1", category=None)]))
     later = [samples.revision(2, "2", flagged=1), samples.revision(3, "3", flagged=1, note="M9")]
