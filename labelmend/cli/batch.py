@@ -48,7 +48,7 @@ def prepare(spark: SparkSession, options: Options) -> None:
 
 
 @command(
-    argument("prepared", "output folder of the prepare command"),
+    argument("prepared", "output folder of the prepare command, or one CSV file of candidates"),
     *MODEL,
     OUTPUT,
     argument("--segments", "comma list; empty means north, south and east", default=""),

@@ -28,7 +28,7 @@ from labelmend.plans import train as jobs
 from labelmend.plans.evaluate import write_model_reports
 from labelmend.plans.prepare import read_training_set
 
-_PREPARED = argument("prepared", "output folder of the prepare command")
+_PREPARED = argument("prepared", "output folder of the prepare command, or one training CSV file")
 _SCOPE = (
     argument("--targets", "use only these segments", type=comma_list, default=()),
     argument("--reference-segments", "and these beside them", type=comma_list, default=()),

@@ -35,9 +35,14 @@ def write_candidates(source: DataFrame, output: str, roles: Roles = LISTING_ROLE
 
 
 def read_training_set(spark: SparkSession, prepared: str) -> DataFrame:
-    return read_csv(spark, f"{prepared}/{TRAINING}", _TRAINING_SCHEMA)
+    """The training set in an output folder of ``write_sets``, or in one CSV file of its columns."""
+    return read_csv(spark, _locate(prepared, TRAINING), _TRAINING_SCHEMA)
 
 
 def read_candidates(spark: SparkSession, prepared: str) -> DataFrame:
-    """The prepared candidates, all as strings, so that a segment such as ``007`` is unchanged."""
-    return read_csv(spark, f"{prepared}/{CANDIDATES}", _CANDIDATE_SCHEMA)
+    """The candidates in such a folder or file, as strings, so that ``007`` is unchanged."""
+    return read_csv(spark, _locate(prepared, CANDIDATES), _CANDIDATE_SCHEMA)
+
+
+def _locate(prepared: str, name: str) -> str:
+    return prepared if prepared.endswith((".csv", ".csv.gz")) else f"{prepared}/{name}"

@@ -18,7 +18,7 @@ from labelmend.plans.prepare import read_candidates, read_training_set, write_se
 from labelmend.plans.reconcile import gather_predictions, reconcile
 from labelmend.queries.reconciliation import AUDIT_WITH_STORED_MODEL_SQL, RECONCILE_SQL
 from labelmend.sources import prediction_files
-from labelmend.sources.delimited import read_csv
+from labelmend.sources.delimited import read_csv, write_csv_file
 from labelmend.sources.prediction_files import NameRule, describe_files, read_folder
 from labelmend.sources.segment_folder import SegmentFolder, write_segment_files
 from labelmend.sources.tables import load_table
@@ -63,6 +63,12 @@ def test_prepared_sets_read_back_and_a_rerun_replaces_them(spark, source, candid
     assert unsegmented.count() + candidates.count() == source.count()
 
 
+def test_a_prepared_set_may_also_be_a_single_file(spark, source, candidates, output):
+    training = training_set(source)
+    assert_rows(read_training_set(spark, write_csv_file(training, output, "a.csv.gz")), training)
+    assert_rows(read_candidates(spark, write_csv_file(candidates, output, "b.csv")), candidates)
+
+
 def test_nothing_is_written_for_a_source_that_lacks_a_column(source, output, tmp_path):
     for job in (write_sets, end_to_end.repair_labels):
         with pytest.raises(ValueError, match="item"):
