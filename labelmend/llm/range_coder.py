@@ -1,256 +1,165 @@
-"""An adaptive context-mixing range coder for token ids.
+"""An adaptive context-mixing range coder for blocks of token ids.
 
-Ids are cut into blocks. Model and coder start afresh in each, so any block can be decoded alone.
-That independence also lets NumPy advance thousands of blocks together, one id of each per step;
-a block in that role is called a lane.
+Model and coder start afresh in every block, so any block can be decoded alone. A block is cut into
+lanes of consecutive ids. Each lane has its own arithmetic coder, and all share one model, so NumPy
+can advance them together, one id of every lane per step, on tables that stay in the cache.
 
-Inside a block, ids are renamed to symbols 1, 2, ... in order of first appearance; symbol 0 is id 0.
-An event is the symbol of an id seen before, or the complement ``~id`` of a new one.
+The code of a block is the number of 32-bit words of each lane (u16), then those words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 
-BLOCK_IDS = 4096
-MAX_VOCABULARY = 1 << 20
+BLOCK_IDS = 1 << 21
+MAX_VOCABULARY = 1 << 21
 
+_LANE_IDS = 512
 _TOTAL_BITS = 30
-_TOTAL = 1 << _TOTAL_BITS
-_WORD = np.dtype("<u4")
+_TOTAL = np.int32(1 << _TOTAL_BITS)
+_SIZE, _WORD = np.dtype("<u2"), np.dtype("<u4")
 _WORD_BITS = np.uint64(32)
 _WORD_MASK = np.uint64(0xFFFFFFFF)
 
-_SYMBOL_BITS = 13
-_SYMBOL_MASK = (1 << _SYMBOL_BITS) - 1
-# The steps at which the running order-0 counts are summed anew into cumulative frequencies.
-_REFRESHES = (0, 32, 64, 128, 256, 512, 1024, 2048, 3072, BLOCK_IDS)
-_NEXT_REFRESH = dict(zip(_REFRESHES, _REFRESHES[1:], strict=False))
-# Every part of the mixture keeps at least this much of the total, so any id can be coded.
-_FLOOR = MAX_VOCABULARY
-_LEARNING_RATE = np.float32(1 / 48)
-# First weights of order 1, order 2 and new ids, without and with a known order-2 context.
-_FIRST_WEIGHTS = ((0.05, 0.01, 0.6), (0.1, 0.2, 0.2))
-_SITUATIONS = 8
+_ORDER_2_SLOTS = 1 << 18
+_ORDER_2_MULTIPLIER = 162_013
+# The two guesses never take all of the total, so that order 0 can code any id.
+_GUESS_TOTAL = np.float32(0.98 * _TOTAL)
+_LEAST_MASS = _TOTAL >> 10
+# First weights of orders 1 and 2, for when their guesses differ and when they agree.
+_FIRST_WEIGHTS = ((0.05, 0.3), (0.08, 0.3))
+_LEARNING_RATE = np.float32(1 / 12)
+_STEPS_PER_LESSON = 4
 
 
 class _Mixture:
-    """The probability of the next event in every lane, as a weighted sum of four predictions.
-
-    Order 2 and order 1 each name the symbol that last followed the same two or one symbols. Order 0
-    spreads its weight by the symbols' counts. The fourth part spreads evenly over the vocabulary
-    and stands for new ids. After each event, every weight moves towards the share that its part had
-    in that event's probability. Weights are kept by situation: whether the order-2 context is
-    known, whether both guesses agree, and whether order 2 was right last time.
+    """The probability of the next id in every lane, as a weighted sum of three predictions.
 
-    Tables hold the entry of row ``r`` and lane ``l`` at ``r * lanes + l``.
+    Orders 1 and 2 each guess the id that last followed the same one or two ids. Order 0 spreads the
+    rest of the total over the vocabulary by counts, which are summed anew whenever they have
+    doubled. Each weight moves towards the share that its guess had in the probability of what then
+    came. There is a pair of weights for each preceding id and for whether the guesses agree.
     """
 
     def __init__(self, lanes: int, vocabulary: int) -> None:
-        self._lanes, self._lane, self._vocabulary = np.intp(lanes), np.arange(lanes), vocabulary
-        self._counts, self._below, self._after_one, self._after_two = (
-            np.zeros((BLOCK_IDS + 2) * lanes, np.uint16) for _ in range(4)
-        )
-        by_situation = np.tile(np.float32(_FIRST_WEIGHTS).T, _SITUATIONS // 2)
-        self._weights = np.repeat(by_situation, lanes)
-        self._weight_rows = np.arange(3)[:, None] * _SITUATIONS * lanes + self._lane
-        self._shares = np.empty((3, lanes), np.float32)
-        self._last = self._before_last = np.zeros(lanes, np.uint16)
-        self._last_at = self._lane
-        self._was_right = np.zeros(lanes, bool)
-        self._next_symbol = np.ones(lanes, np.uint16)
+        self.id_type = np.min_scalar_type(vocabulary - 1)
+        self._counts = np.ones(vocabulary, np.int32)
+        self._after_one = np.zeros(vocabulary, self.id_type)
+        self._after_two = np.zeros(_ORDER_2_SLOTS, self.id_type)
+        self._masses = np.tile(np.int32(np.multiply(_FIRST_WEIGHTS, _GUESS_TOTAL)), vocabulary)
+        self._guess, self._mass = np.zeros((2, lanes), self.id_type), np.zeros((2, lanes), np.int32)
+        self._last = self._context = np.zeros(lanes, np.intp)
+        self._uncounted = [np.zeros(0, np.intp)]
 
     def predict(self, step: int) -> None:
-        """Share out the total among the four parts for the coming event."""
-        if step in _NEXT_REFRESH:
-            self._refresh(_NEXT_REFRESH[step] - step)
-        self._context_at = self._at((self._before_last * 1567 + self._last) & (BLOCK_IDS - 1))
-        self._context_tag = self._last << _SYMBOL_BITS
-        entry = self._after_two.take(self._context_at) ^ self._context_tag
-        self._guess_one, self._guess_two = self._after_one.take(self._last_at), entry & _SYMBOL_MASK
-
-        situation = (entry <= _SYMBOL_MASK).view(np.uint8)
-        situation += (self._guess_one == self._guess_two).view(np.uint8) * 2
-        situation += self._was_right.view(np.uint8) * 4
-        self._weights_at = situation * self._lanes + self._weight_rows
-        self._current = self._weights.take(self._weights_at)
-        masses = (self._current * np.float32(_TOTAL - 5 * _FLOOR)).astype(np.int32) + _FLOOR
-        self._mass_one, self._mass_two, new_mass = masses
-        self._per_new_id = new_mass // self._vocabulary
-        self._first_new = _TOTAL - new_mass
-        order_zero = self._first_new - self._mass_one - self._mass_two
-        self._per_count = (order_zero / self._counted).astype(np.int32)
-
-    def event_at(self, point: np.ndarray) -> np.ndarray:
-        """The event whose interval holds ``point``."""
-        one_first = self._guess_one < self._guess_two
-        rest = point
-        for guess, mass, earlier in (
-            (self._guess_one, self._mass_one, self._mass_two * ~one_first),
-            (self._guess_two, self._mass_two, self._mass_one * one_first),
-        ):
-            start = self._per_count * self._below.take(self._at(guess)) + earlier
-            rest = rest - np.minimum(np.maximum(point, start) - start, mass)
+        """Make both guesses for the coming ids and share out the total."""
+        if step & (step - 1) == 0:
+            self._refresh()
+        one = self._after_one.take(self._last, out=self._guess[0], mode="wrap")
+        two = self._after_two.take(self._context, out=self._guess[1], mode="wrap")
+        self._situation = self._last + self._last + (one == two).astype(np.intp)
+        for masses, mass in zip(self._masses, self._mass, strict=True):
+            masses.take(self._situation, out=mass, mode="wrap")
+        self._per_count = (_TOTAL - self._mass[0] - self._mass[1]) // self._counted
+        self._learns = step % _STEPS_PER_LESSON == 0
+
+    def id_at(self, point: np.ndarray) -> np.ndarray:
+        """The id whose interval holds ``point``: take out the guesses' masses and look it up."""
+        starts = self._below.take(self._guess, mode="wrap") * self._per_count
+        one_is_first = self._guess[0] < self._guess[1]
+        starts[0] += self._mass[1] * (~one_is_first).astype(np.int32)
+        starts[1] += self._mass[0] * one_is_first.astype(np.int32)
+        passed = np.minimum(np.maximum(point, starts) - starts, self._mass)
         if self._by_count is None:
-            self._by_count = self._symbols_by_count()
-        symbols, firsts = self._by_count
-        known = symbols.take(firsts + (rest / self._per_count).astype(np.int32), mode="clip")
-        new = ~((point - self._first_new) / self._per_new_id).astype(np.int32)
-        return _choose(point >= self._first_new, new, known)
-
-    def observe(self, event: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Learn from the event, and return the start and width that its interval had."""
-        is_new = event < 0
-        symbol = _choose(is_new, self._next_symbol, event.astype(np.uint16))
-        at = self._at(symbol)
-        below = self._below.take(at)
-        self._was_right = symbol == self._guess_two
-        from_one = self._mass_one * (symbol == self._guess_one)
-        from_two = self._mass_two * self._was_right
-        start = self._per_count * below
-        start += self._mass_one * (self._guess_one < symbol)
-        start += self._mass_two * (self._guess_two < symbol)
-        count = self._below[self._lanes :].take(at) - below
-        width = self._per_count * count + from_one + from_two
-
-        shares = self._shares
-        shares[0], shares[1], shares[2] = from_one, from_two, is_new
-        shares[:2] /= width.astype(np.float32)
-        self._weights[self._weights_at] = self._current + (shares - self._current) * _LEARNING_RATE
-        self._counts[at] = self._counts.take(at) + 1
-        self._after_one[self._last_at] = symbol
-        self._after_two[self._context_at] = symbol | self._context_tag
-        self._before_last, self._last, self._last_at = self._last, symbol, at
-        self._next_symbol += is_new
-        self._counted += is_new
-        new_start = self._first_new + ~event * self._per_new_id
-        return _choose(is_new, new_start, start), _choose(is_new, self._per_new_id, width)
-
-    def _at(self, row: np.ndarray) -> np.ndarray:
-        return row * self._lanes + self._lane
-
-    def _refresh(self, steps: int) -> None:
-        """Sum up the counts. A symbol that appears within the next ``steps`` counts once."""
-        size = (int(self._next_symbol.max()) + steps) * self._lanes
-        self._frozen = np.maximum(self._counts[:size], 1).reshape(-1, self._lanes)
-        below = self._below.reshape(-1, self._lanes)
-        for symbol, counts in enumerate(self._frozen):
-            np.add(below[symbol], counts, out=below[symbol + 1])
-        self._counted = self._below.take(self._at(self._next_symbol))
-        self._by_count = None
-
-    def _symbols_by_count(self) -> tuple[np.ndarray, np.ndarray]:
-        """Lane after lane, each symbol as often as it was counted; and where each lane begins."""
-        symbols = np.arange(len(self._frozen), dtype=np.uint16)
-        sizes = self._frozen.sum(axis=0, dtype=np.int64)
-        lanes = [symbols.repeat(counts) for counts in self._frozen.T]
-        return np.concatenate(lanes), np.cumsum(sizes) - sizes
-
-
-def encode_blocks(ids: np.ndarray, vocabulary: int) -> list[bytes]:
-    """The code of each run of ``BLOCK_IDS`` ids, all of which must be below ``vocabulary``."""
-    if not len(ids):
-        return []
-    if not ids.max() < vocabulary <= MAX_VOCABULARY:
-        raise ValueError(f"Ids must lie below a vocabulary size of at most {MAX_VOCABULARY}")
-    events = _events(ids, vocabulary)
-    steps, lanes = events.shape
+            self._by_count = np.arange(len(self._counts), dtype=self.id_type).repeat(self._counts)
+        count = (point - passed[0] - passed[1]) / self._per_count
+        return self._by_count.take(count.astype(np.int32), mode="clip")
+
+    def observe(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Learn from the ids, and return the start and width that their intervals had."""
+        at = ids.astype(np.intp)
+        inside = self._mass * (self._guess == ids).astype(np.int32)
+        before = self._mass * (self._guess < ids).astype(np.int32)
+        start = self._below.take(at, mode="wrap") * self._per_count + before[0] + before[1]
+        width = self._counts.take(at, mode="wrap") * self._per_count + inside[0] + inside[1]
+        # Where lanes share an entry the last one's value stays, in coder and decoder alike.
+        if self._learns:
+            earned = inside.astype(np.float32) * (_GUESS_TOTAL / width.astype(np.float32))
+            change = (earned - (self._mass - _LEAST_MASS).astype(np.float32)) * _LEARNING_RATE
+            for masses, mass in zip(self._masses, self._mass + change.astype(np.int32), strict=True):
+                masses[self._situation] = mass
+        self._after_one[self._last] = self._after_two[self._context] = ids
+        self._context = (self._last * _ORDER_2_MULTIPLIER + at) & (_ORDER_2_SLOTS - 1)
+        self._last = at
+        self._uncounted.append(at)
+        return start.astype(np.uint64), width.astype(np.uint64)
+
+    def _refresh(self) -> None:
+        self._counts += np.bincount(np.concatenate(self._uncounted), minlength=len(self._counts))
+        self._below = np.cumsum(self._counts, dtype=np.int32) - self._counts
+        self._counted = self._below[-1] + self._counts[-1]
+        self._uncounted, self._by_count = [], None
+
+
+def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
+    """The code of 1 to ``BLOCK_IDS`` ids, all of which must be below ``vocabulary``."""
+    if not (0 < len(ids) <= BLOCK_IDS and ids.max() < vocabulary <= MAX_VOCABULARY):
+        raise ValueError(f"A block is 1 to {BLOCK_IDS} ids of a vocabulary up to {MAX_VOCABULARY}")
+    lanes, steps = _shape(len(ids))
     model = _Mixture(lanes, vocabulary)
+    padded = np.pad(ids.astype(model.id_type), (0, lanes * steps - len(ids)))
     low, span = np.zeros(lanes, np.uint64), np.full(lanes, ~np.uint64(0))
     words, carries = np.zeros((steps + 2) * lanes, _WORD), np.zeros((steps + 2) * lanes, bool)
     at, carry = np.arange(lanes), np.zeros(lanes, bool)
-    for step, event in enumerate(events):
+    for step, row in enumerate(padded.reshape(lanes, steps).T.copy()):
         model.predict(step)
-        start, width = model.observe(event)
-        unit = span >> _TOTAL_BITS
-        moved, span = unit * start.astype(np.uint64), unit * width.astype(np.uint64)
-        low += moved
-        carry |= low < moved
-        # The leading word is always written, but kept only by the lanes that then move on.
-        words[at], carries[at] = (low >> _WORD_BITS).astype(_WORD), carry
-        is_narrow = span <= _WORD_MASK
-        shift = is_narrow * _WORD_BITS
-        low <<= shift
-        span <<= shift
-        carry &= ~is_narrow
-        at += is_narrow * lanes
+        start, width = model.observe(row)
+        span >>= _TOTAL_BITS
+        start *= span
+        span *= width
+        low += start
+        carry |= low < start
+        narrow = np.flatnonzero(span <= _WORD_MASK)
+        full, leaving = at[narrow], low[narrow]
+        words[full], carries[full] = (leaving >> _WORD_BITS).astype(_WORD), carry[narrow]
+        low[narrow], at[narrow], carry[narrow] = leaving << _WORD_BITS, full + lanes, False
+        span[narrow] <<= _WORD_BITS
     words[at], words[at + lanes], carries[at] = low >> _WORD_BITS, low & _WORD_MASK, carry
-    return _with_carries(words.reshape(-1, lanes), carries.reshape(-1, lanes), at // lanes + 2)
+
+    sizes = at // lanes + 2
+    words, carries = (table.reshape(-1, lanes)[: sizes.max()] for table in (words, carries))
+    for row in range(len(words) - 1, 0, -1):
+        words[row - 1] += carries[row]
+        carries[row - 1] |= carries[row] & (words[row - 1] == 0)
+    return sizes.astype(_SIZE).tobytes() + words.T[np.arange(len(words)) < sizes[:, None]].tobytes()
 
 
-def decode_blocks(codes: Sequence[bytes], count: int, vocabulary: int) -> np.ndarray:
-    """The first ``count`` ids of consecutive blocks."""
-    if not count:
-        return np.empty(0, _WORD)
-    sizes = np.array([len(code) // _WORD.itemsize for code in codes])
-    words, at = np.frombuffer(b"".join(codes), _WORD), np.cumsum(sizes) - sizes + 2
-    model = _Mixture(len(codes), vocabulary)
+def decode_block(code: bytes | memoryview, count: int, vocabulary: int) -> np.ndarray:
+    """The ``count`` ids of a block."""
+    lanes, steps = _shape(count)
+    sizes = np.frombuffer(code, _SIZE, lanes)
+    words = np.frombuffer(code, _WORD, offset=sizes.nbytes).copy()
+    at = np.cumsum(sizes, dtype=np.intp) - sizes + 2
+    model = _Mixture(lanes, vocabulary)
     value = words[at - 2].astype(np.uint64) << _WORD_BITS | words[at - 1]
-    span = np.full(len(codes), ~np.uint64(0))
-    events = np.empty((min(count, BLOCK_IDS), len(codes)), np.int32)
-    for step in range(len(events)):
+    span = np.full(lanes, ~np.uint64(0))
+    ids = np.empty((steps, lanes), model.id_type)
+    for step in range(steps):
         model.predict(step)
-        unit = span >> _TOTAL_BITS
-        events[step] = model.event_at((value // unit).astype(np.int32))
-        start, width = model.observe(events[step])
-        value -= unit * start.astype(np.uint64)
-        span = unit * width.astype(np.uint64)
-        is_narrow = span <= _WORD_MASK
-        shift = is_narrow * _WORD_BITS
-        value = value << shift | words.take(at, mode="clip") * is_narrow
-        span <<= shift
-        at += is_narrow
-    return _ids(events)[:count]
-
-
-def _choose(condition: np.ndarray, chosen: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
-    """``np.where`` for integers, without its branch for each element."""
-    return otherwise + (chosen - otherwise) * condition
-
-
-def _events(ids: np.ndarray, vocabulary: int) -> np.ndarray:
-    """The events of each block as one column. A short last block is filled up with symbol 0."""
-    events = np.zeros((-(-len(ids) // BLOCK_IDS), min(len(ids), BLOCK_IDS)), np.int32)
-    first_place, places = np.zeros(vocabulary, np.int16), np.arange(BLOCK_IDS + 1, dtype=np.int16)
-    for lane, column in enumerate(events):
-        block = np.concatenate(([0], ids[lane * BLOCK_IDS : (lane + 1) * BLOCK_IDS]))
-        place = places[: len(block)]
-        first_place[block[::-1].copy()] = place[::-1].copy()
-        first = first_place.take(block)
-        new = np.flatnonzero(first == place)
-        found = np.empty(len(block), np.int32)
-        found[new] = places[: len(new)]
-        found = found.take(first)
-        found[new] = ~block[new]
-        column[: len(block) - 1] = found[1:]
-    return _transposed(events)
-
-
-def _ids(events: np.ndarray) -> np.ndarray:
-    """The inverse of ``_events``."""
-    blocks = _transposed(events)
-    for block in blocks:
-        new = np.flatnonzero(block < 0)
-        new_ids = ~block[new]
-        block[:] = np.concatenate(([0], new_ids)).take(np.maximum(block, 0))
-        block[new] = new_ids
-    return blocks.ravel().view(np.uint32).astype(_WORD, copy=False)
-
-
-def _transposed(table: np.ndarray) -> np.ndarray:
-    """A transposed copy, made in strips that stay in the processor's cache."""
-    result = np.empty(table.shape[::-1], table.dtype)
-    for first in range(0, len(table), 16):
-        result[:, first : first + 16] = table[first : first + 16].T
-    return result
-
-
-def _with_carries(words: np.ndarray, carries: np.ndarray, sizes: np.ndarray) -> list[bytes]:
-    """Add each word's overflow to the word before it, and return the words of every lane."""
-    for row in range(sizes.max() - 1, 0, -1):
-        words[row - 1] += carries[row]
-        carries[row - 1] |= carries[row] & (words[row - 1] == 0)
-    lanes = _transposed(words[: sizes.max()])
-    return [lane[:size].tobytes() for lane, size in zip(lanes, sizes, strict=True)]
+        span >>= _TOTAL_BITS
+        ids[step] = model.id_at((value // span).astype(np.int32))
+        start, width = model.observe(ids[step])
+        value -= span * start
+        span *= width
+        narrow = np.flatnonzero(span <= _WORD_MASK)
+        next_word = at[narrow]
+        value[narrow] = value[narrow] << _WORD_BITS | words.take(next_word, mode="clip")
+        span[narrow] <<= _WORD_BITS
+        at[narrow] = next_word + 1
+    return ids.T.astype(_WORD, order="C").ravel()[:count]
+
+
+def _shape(count: int) -> tuple[int, int]:
+    """The number of lanes and of steps for a block."""
+    lanes = -(-count // _LANE_IDS)
+    return lanes, -(-count // lanes)

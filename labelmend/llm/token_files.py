@@ -6,7 +6,7 @@ A file holds whole documents and describes itself. All numbers are little-endian
 header     magic ``LMT1``, vocabulary size (u32), place of the file (i64), ids (i64),
            documents (i64)
 documents  for each: id (i64), whether it has one (u8), number of ids (i64)
-blocks     for each 4,096 ids: bytes of code, CRC-32 of the code, CRC-32 of the ids (3 u32)
+blocks     for each 2 ** 21 ids: bytes of code, CRC-32 of the code and of the ids (3 u32)
 checksum   CRC-32 of all the above (u32)
 code       the range-coded blocks, followed by one line feed
 =========  ===============================================================================
@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 
 from labelmend.llm import tables
 from labelmend.llm.batches import binary_array
-from labelmend.llm.range_coder import BLOCK_IDS, decode_blocks, encode_blocks
+from labelmend.llm.range_coder import BLOCK_IDS, decode_block, encode_block
 from labelmend.llm.tokens import ID_TYPE, Encoded, Vocabulary, batch_encoder
 
-IDS_PER_FILE = 7_000_000
+IDS_PER_FILE = 8_000_000
 
 _MAGIC = b"LMT1"
 _HEADER = struct.Struct("<4sIqqq")
@@ -66,18 +66,17 @@ class TokenFile:
             return np.empty(0, ID_TYPE)
         numbers = range(start // BLOCK_IDS, -(-stop // BLOCK_IDS))
         skipped = numbers.start * BLOCK_IDS
-        count = min(numbers.stop * BLOCK_IDS, self.count) - skipped
-        ids = decode_blocks([self._code(number) for number in numbers], count, self._vocabulary)
-        if _block_checksums(ids) != self._blocks["ids_crc"][numbers].tolist():
-            raise ValueError("The ids of a token file do not match their checksums")
-        return ids[start - skipped : stop - skipped]
-
-    def _code(self, number: int) -> bytes | memoryview:
-        size, checksum, _ = self._blocks[number].tolist()
+        return np.concatenate(list(map(self._block, numbers)))[start - skipped : stop - skipped]
+
+    def _block(self, number: int) -> np.ndarray:
+        size, code_crc, ids_crc = self._blocks[number].tolist()
         code = self._content[self._code_stops[number] - size : self._code_stops[number]]
-        if crc32(code) != checksum:
+        if crc32(code) != code_crc:
             raise ValueError(f"Block {number} of a token file is damaged")
-        return code
+        ids = decode_block(code, min(BLOCK_IDS, self.count - number * BLOCK_IDS), self._vocabulary)
+        if crc32(ids) != ids_crc:
+            raise ValueError(f"The ids of block {number} of a token file fail their checksum")
+        return ids
 
 
 def write_token_files(
@@ -163,15 +162,14 @@ def _drain(parts: list[np.ndarray]) -> np.ndarray:
     return whole
 
 
-def _block_checksums(ids: np.ndarray) -> list[int]:
-    return [crc32(ids[first : first + BLOCK_IDS]) for first in range(0, len(ids), BLOCK_IDS)]
-
-
 def _file_content(place: int, documents: np.ndarray, ids: np.ndarray, vocabulary: int) -> bytes:
-    codes = encode_blocks(ids, vocabulary)
-    blocks = zip(map(len, codes), map(crc32, codes), _block_checksums(ids), strict=True)
+    codes, blocks = [], []
+    for first in range(0, len(ids), BLOCK_IDS):
+        block = ids[first : first + BLOCK_IDS]
+        codes.append(encode_block(block, vocabulary))
+        blocks.append((len(codes[-1]), crc32(codes[-1]), crc32(block)))
     header = _HEADER.pack(_MAGIC, vocabulary, place, len(ids), len(documents))
-    described = header + documents.tobytes() + np.array(list(blocks), _BLOCK).tobytes()
+    described = header + documents.tobytes() + np.array(blocks, _BLOCK).tobytes()
     return b"".join([described, _CHECKSUM.pack(crc32(described)), *codes])
 
 

@@ -6,11 +6,12 @@ import os
 import string
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -20,7 +21,11 @@ ID_TYPE = np.dtype("<u4")
 
 _BATCH_BYTES = 4 << 20
 _REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 512
+
+# Visible ASCII and Latin-1 letters after one space; and how byte-level vocabularies spell a space.
+_PLAIN_WORD = r"^ (?:[!-~]|\xC3[\x80-\xBF])+$"
+_SPACE = "\u0120"
 
 _LETTER, _PUNCTUATION = 1, 2
 _KINDS = np.zeros(256, np.uint8)
@@ -63,8 +68,10 @@ class Encoder:
         self._tokenizer.no_padding()
         self._end_id = vocabulary.end_id
         self._known: dict[bytes, bytes] = {}
-        probe = flat_bytes(pa.array([_PROBE]))
-        self._word_by_word = np.array_equal(self._by_word(*probe)[0], self._by_text(*probe)[0])
+        self._spelt = _bytes_spelt(self._tokenizer)
+        data, bounds = flat_bytes(pa.array([_PROBE]))
+        whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
+        self._word_by_word = self._by_word(data, bounds)[0].tolist() == whole
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text among them."""
@@ -74,28 +81,44 @@ class Encoder:
 
     def _by_text(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         texts = binary_array(data, bounds).to_pylist()
-        return _flat_ids(pa.array(list(self._ask(texts)), pa.large_binary()))
+        return _flat_ids(pa.concat_arrays([self._ask_apart([text]) for text in texts]))
 
     def _by_word(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
+            # Common words turn up early, so the older half is the one worth keeping.
+            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS // 2))
         cuts = _word_bounds(data, bounds)
         words = binary_array(data, cuts).dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        answers = np.fromiter(map(self._known.get, distinct), object, len(distinct))
+        answers = np.fromiter(map(self._known.get, distinct.tolist()), object, len(distinct))
         new = np.flatnonzero(np.equal(answers, None))
-        answers[new] = np.fromiter(self._ask(distinct[new].tolist()), object, len(new))
-        self._known.update(zip(distinct[new], answers[new], strict=True))
+        is_plain = _is_plain(words.dictionary.take(new))
+        for ask, places in ((self._ask_together, new[is_plain]), (self._ask_apart, new[~is_plain])):
+            for first in range(0, len(places), _WORDS_PER_CALL):
+                some = places[first : first + _WORDS_PER_CALL]
+                answers[some] = ask(distinct[some].tolist()).to_numpy(zero_copy_only=False)
+        self._known.update(zip(distinct[new].tolist(), answers[new].tolist(), strict=True))
         ids, word_bounds = _flat_ids(pa.array(answers, pa.large_binary()).take(words.indices))
         return ids, word_bounds[np.searchsorted(cuts, bounds)]
 
-    def _ask(self, parts: list[bytes]) -> Iterator[bytes]:
-        """The ids of each part on its own."""
-        for some in batched((part.decode(errors="replace") for part in parts), _WORDS_PER_CALL):
-            found = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            bounds = np.searchsorted(found.word_ids, np.arange(len(some) + 1))
-            ids = binary_array(np.array(found.ids, ID_TYPE), bounds * ID_TYPE.itemsize)
-            yield from ids.to_numpy(zero_copy_only=False)
+    def _ask_apart(self, parts: list[bytes]) -> pa.Array:
+        """The ids of each part on its own, as bytes."""
+        texts = [part.decode(errors="replace") for part in parts]
+        found = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        bounds = np.searchsorted(found.word_ids, np.arange(len(parts) + 1))
+        return binary_array(np.array(found.ids, ID_TYPE), bounds * ID_TYPE.itemsize)
+
+    def _ask_together(self, words: list[bytes]) -> pa.Array:
+        """The same for plain words at twice the speed: as one text, cut by the tokens' lengths."""
+        text = b"".join(words).decode(errors="replace")
+        (found,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(found.ids, ID_TYPE)
+        spelt = np.append(0, np.cumsum(self._spelt[ids]))
+        wanted = np.append(0, np.cumsum(np.fromiter(map(len, words), int, len(words)) - 1))
+        bounds = spelt.searchsorted(wanted)
+        if bounds[-1] != len(ids) or not np.array_equal(spelt[bounds], wanted):
+            return self._ask_apart(words)
+        return binary_array(ids, bounds * ID_TYPE.itemsize)
 
 
 def batch_encoder(
@@ -111,6 +134,8 @@ def batch_encoder(
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[Encoded]:
         held = shared.value
         if "encoder" not in held:
+            # A task has one core, so the tokenizer's own threads would only get in the way.
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
             held["encoder"] = Encoder(Vocabulary(*held["fields"]))
         for batch in by_size(batches, "text", _BATCH_BYTES):
             yield batch, *held["encoder"].encode(batch["text"])
@@ -123,6 +148,20 @@ def _flat_ids(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data.view(ID_TYPE), bounds // ID_TYPE.itemsize
 
 
+def _bytes_spelt(tokenizer: Tokenizer) -> np.ndarray:
+    """For each id of a byte-level vocabulary, how many bytes other than spaces it stands for."""
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None) or ""
+    tokens = tokenizer.get_vocab()
+    sizes = np.zeros(max(tokens.values()) + 1, np.int64)
+    sizes[list(tokens.values())] = [len(t.removesuffix(suffix).lstrip(_SPACE)) for t in tokens]
+    return sizes
+
+
+def _is_plain(words: pa.Array) -> np.ndarray:
+    """Whether each word is a space followed by characters that no normalizer makes longer."""
+    return pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+
+
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """Places that no token spans: where white space begins, where punctuation follows a letter,
     and between a single line break and a letter."""
