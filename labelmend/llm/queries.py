@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelmend.core.scratch import new_folder
 from labelmend.core.sizes import use_all_cores
-from labelmend.llm import decontamination, packing, repeats, sharding, simhash, token_files
+from labelmend.llm import (
+    decontamination,
+    main_text,
+    packing,
+    repeats,
+    sharding,
+    simhash,
+    token_files,
+    toxicity,
+)
+from labelmend.llm.neighbours import IndexSettings, NeighbourIndex
 from labelmend.llm.tokens import Vocabulary
 from labelmend.sources.tables import load_table
 
@@ -27,6 +37,23 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack_pieces(pieces.select("doc_id", "start", "length", digest, "doc_tokens"))
 
 
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """The classifier learnt from ``labels``, apart from a held-out fifth of the ids."""
+    labels = load_table(spark, folder, "labels").where(~_is_held_out())
+    return toxicity.fit_toxicity(load_table(spark, folder, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was kept from the classifier."""
+    scored = toxicity.score_toxicity(_documents(spark, folder), toxicity_model(spark, folder))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
+
+
 def coded_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as range-coded token files, and describe each as it is read back."""
     files = new_folder(spark, "tokens")
@@ -58,6 +85,20 @@ def hashed_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest of all embeddings to each one whose id is divisible by 50."""
+    embeddings = load_table(spark, folder, "embeddings")
+    index = NeighbourIndex.build(embeddings, IndexSettings(neighbours=5))
+    return index.search(embeddings.where(F.col("vec_id") % 50 == 0))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = load_table(spark, folder, "pages").select("page_id", "url", "html")
+    texts = main_text.extract_main_text(use_all_cores(pages), main_text.fit_block_labeller(pages))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint, and the least id that links of up to two bits lead to."""
     return simhash.near_duplicate_groups(_documents(spark, folder)).select(

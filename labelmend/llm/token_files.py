@@ -32,9 +32,10 @@ from labelmend.llm.tokens import ID_TYPE, Encoded, Vocabulary, batch_encoder
 IDS_PER_FILE = 8_000_000
 
 _MAGIC = b"LMT1"
-_HEADER = struct.Struct("<4sIqqq")
+_HEADER = "<4sIqqq"
+_HEADER_BYTES = struct.calcsize(_HEADER)
 _PLACE_AT, _COUNT_AT = 8, 16
-_CHECKSUM = struct.Struct("<I")
+_CHECKSUM_BYTES = 4
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("size", "<i8")])
 _BLOCK = np.dtype([("size", "<u4"), ("code_crc", "<u4"), ("ids_crc", "<u4")])
 # A file's place is the number of its partition followed by this many bits of its own number.
@@ -46,15 +47,15 @@ class TokenFile:
     """Reads one file. Any damage raises ``ValueError`` instead of giving wrong ids."""
 
     def __init__(self, content: bytes | memoryview) -> None:
-        if len(content) < _HEADER.size or content[: len(_MAGIC)] != _MAGIC:
+        if len(content) < _HEADER_BYTES or content[: len(_MAGIC)] != _MAGIC:
             raise ValueError("Not a token file")
-        _, self._vocabulary, self.place, self.count, documents = _HEADER.unpack_from(content)
-        blocks_at = _HEADER.size + documents * _DOCUMENT.itemsize
+        _, self._vocabulary, self.place, self.count, documents = struct.unpack_from(_HEADER, content)
+        blocks_at = _HEADER_BYTES + documents * _DOCUMENT.itemsize
         checksum_at = blocks_at + -(-self.count // BLOCK_IDS) * _BLOCK.itemsize
-        code_at = checksum_at + _CHECKSUM.size
-        if content[checksum_at:code_at] != _CHECKSUM.pack(crc32(content[:checksum_at])):
+        code_at = checksum_at + _CHECKSUM_BYTES
+        if content[checksum_at:code_at] != _checksum(content[:checksum_at]):
             raise ValueError("The tables of a token file are damaged")
-        self.documents = np.frombuffer(content[_HEADER.size : blocks_at], _DOCUMENT)
+        self.documents = np.frombuffer(content[_HEADER_BYTES : blocks_at], _DOCUMENT)
         self._blocks = np.frombuffer(content[blocks_at:checksum_at], _BLOCK)
         self._code_stops = code_at + np.cumsum(self._blocks["size"], dtype=np.int64)
         self._content = content
@@ -162,15 +163,19 @@ def _drain(parts: list[np.ndarray]) -> np.ndarray:
     return whole
 
 
+def _checksum(content: bytes | memoryview) -> bytes:
+    return crc32(content).to_bytes(_CHECKSUM_BYTES, "little")
+
+
 def _file_content(place: int, documents: np.ndarray, ids: np.ndarray, vocabulary: int) -> bytes:
     codes, blocks = [], []
     for first in range(0, len(ids), BLOCK_IDS):
         block = ids[first : first + BLOCK_IDS]
         codes.append(encode_block(block, vocabulary))
         blocks.append((len(codes[-1]), crc32(codes[-1]), crc32(block)))
-    header = _HEADER.pack(_MAGIC, vocabulary, place, len(ids), len(documents))
+    header = struct.pack(_HEADER, _MAGIC, vocabulary, place, len(ids), len(documents))
     described = header + documents.tobytes() + np.array(blocks, _BLOCK).tobytes()
-    return b"".join([described, _CHECKSUM.pack(crc32(described)), *codes])
+    return b"".join([described, _checksum(described), *codes])
 
 
 def _documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
