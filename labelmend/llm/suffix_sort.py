@@ -77,7 +77,8 @@ class Suffixes:
         go before it. The right run then fills the places left over.
         """
         places = np.arange(len(groups))
-        within, group_stop = places - groups.searchsorted(groups), groups.searchsorted(groups, "right")
+        within = places - groups.searchsorted(groups)
+        group_stop = groups.searchsorted(groups, "right")
         order, width = places, 1
         while width <= within.max():
             is_left = within & width == 0
@@ -90,8 +91,9 @@ class Suffixes:
                 goes_first = self._in_order(a, b, extension(a, b))
                 high[unsettled[goes_first]] = middle[goes_first]
                 low[unsettled[~goes_first]] = middle[~goes_first] + 1
+            # Under a collision the answers can contradict; ascending ones still give a permutation.
             merged = np.full(len(order), -1)
-            merged[left + low - right_start] = order[left]
+            merged[left + np.maximum.accumulate(low) - right_start] = order[left]
             merged[merged < 0] = order[~is_left]
             order, width = merged, 2 * width
         return order
