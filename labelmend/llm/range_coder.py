@@ -26,8 +26,9 @@ _ORDER_2_MULTIPLIER = 162_013
 # The two guesses never take all of the total, so that order 0 can code any id.
 _GUESS_TOTAL = np.float32(0.98 * _TOTAL)
 _LEAST_MASS = _TOTAL >> 10
-# First weights of orders 1 and 2, for when their guesses differ and when they agree.
-_FIRST_WEIGHTS = ((0.05, 0.3), (0.08, 0.3))
+# First weights of orders 1 and 2 by how many of these hold: their guesses agree, and order 2 has
+# just been right.
+_FIRST_WEIGHTS = ((0.05, 0.1, 0.4), (0.05, 0.4, 0.45))
 _LEARNING_RATE = np.float32(1 / 12)
 _STEPS_PER_LESSON = 4
 
@@ -38,7 +39,7 @@ class _Mixture:
     Orders 1 and 2 each guess the id that last followed the same one or two ids. Order 0 spreads the
     rest of the total over the vocabulary by counts, which are summed anew whenever they have
     doubled. Each weight moves towards the share that its guess had in the probability of what then
-    came. There is a pair of weights for each preceding id and for whether the guesses agree.
+    came. Each preceding id has its own weights, for three levels of trust in the guesses.
     """
 
     def __init__(self, lanes: int, vocabulary: int) -> None:
@@ -49,6 +50,7 @@ class _Mixture:
         self._masses = np.tile(np.int32(np.multiply(_FIRST_WEIGHTS, _GUESS_TOTAL)), vocabulary)
         self._guess, self._mass = np.zeros((2, lanes), self.id_type), np.zeros((2, lanes), np.int32)
         self._last = self._context = np.zeros(lanes, np.intp)
+        self._was_right = np.zeros(lanes, bool)
         self._uncounted = [np.zeros(0, np.intp)]
 
     def predict(self, step: int) -> None:
@@ -57,7 +59,8 @@ class _Mixture:
             self._refresh()
         one = self._after_one.take(self._last, out=self._guess[0], mode="wrap")
         two = self._after_two.take(self._context, out=self._guess[1], mode="wrap")
-        self._situation = self._last + self._last + (one == two).astype(np.intp)
+        trust = (one == two).view(np.uint8) + self._was_right.view(np.uint8)
+        self._situation = self._last * 3 + trust.astype(np.intp)
         for masses, mass in zip(self._masses, self._mass, strict=True):
             masses.take(self._situation, out=mass, mode="wrap")
         self._per_count = (_TOTAL - self._mass[0] - self._mass[1]) // self._counted
@@ -77,8 +80,8 @@ class _Mixture:
 
     def observe(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Learn from the ids, and return the start and width that their intervals had."""
-        at = ids.astype(np.intp)
-        inside = self._mass * (self._guess == ids).astype(np.int32)
+        at, is_right = ids.astype(np.intp), self._guess == ids
+        inside = self._mass * is_right.astype(np.int32)
         before = self._mass * (self._guess < ids).astype(np.int32)
         start = self._below.take(at, mode="wrap") * self._per_count + before[0] + before[1]
         width = self._counts.take(at, mode="wrap") * self._per_count + inside[0] + inside[1]
@@ -90,7 +93,7 @@ class _Mixture:
                 masses[self._situation] = mass
         self._after_one[self._last] = self._after_two[self._context] = ids
         self._context = (self._last * _ORDER_2_MULTIPLIER + at) & (_ORDER_2_SLOTS - 1)
-        self._last = at
+        self._last, self._was_right = at, is_right[1]
         self._uncounted.append(at)
         return start.astype(np.uint64), width.astype(np.uint64)
 
