@@ -35,7 +35,9 @@ THRESHOLD = 0.5
 _DIMENSIONS = 8
 _STEPS = 300
 _LEARNING_RATE = 0.1
-_WEIGHT_DECAY = 0.01
+_WEIGHT_DECAY = 0.02
+# In each step a text loses up to this share of its subwords, as if its words were disguised.
+_MOST_DROPOUT = 0.5
 # Added to the number of a text's subwords, so that one word cannot dominate a very short text.
 _SMOOTHING = 1000
 # The log ratio of a subword's rates in toxic and clean texts must exceed this many standard errors
@@ -115,13 +117,16 @@ def train(bags: Bags, labels: np.ndarray, evidence: np.ndarray) -> tuple[np.ndar
     """Embeddings, softmax weights and bias that together minimise the penalised cross-entropy."""
     scale = evidence[:, None] * _SMOOTHING / 10
     vectors = np.zeros((len(evidence), _DIMENSIONS))
-    weights = np.random.default_rng(0).normal(0, 0.1, (_DIMENSIONS, 2))
+    random = np.random.default_rng(0)
+    weights = random.normal(0, 0.1, (_DIMENSIONS, 2))
     bias = np.log(np.bincount(labels, minlength=2) + [2.0, 1.0])
     optimizer, targets = Adam([vectors, weights, bias]), np.eye(2)[labels]
     for step in range(_STEPS):
+        lost = random.uniform(0, _MOST_DROPOUT, len(labels))
+        seen = bags._replace(share=bags.share * (random.random(len(bags.text)) >= lost[bags.text]))
         # Both maps are linear, so the softmax weights may be applied before the mean is taken.
-        errors = softmax(bags.mean(vectors * scale @ weights, len(labels)) + bias) - targets
-        back = scale * _weighted_sums(errors, bags.text, bags.share, bags.subword, len(vectors))
+        errors = softmax(seen.mean(vectors * scale @ weights, len(labels)) + bias) - targets
+        back = scale * _weighted_sums(errors, seen.text, seen.share, seen.subword, len(vectors))
         slopes = (
             back @ weights.T + _WEIGHT_DECAY * vectors,
             vectors.T @ back + _WEIGHT_DECAY * weights,
