@@ -9,6 +9,7 @@ from labelmend.cli.options import (
     OUTPUT,
     SETTINGS,
     STORE,
+    UNSEARCHED_SETTINGS,
     Options,
     argument,
     comma_list,
@@ -44,7 +45,6 @@ _SCOPE = (
     argument("--version", "name of the new version; by default made from the time"),
     *_SCOPE,
     argument("--states", "folder in which to save each epoch, so that a restart can resume"),
-    argument("--least-label-rows", "learn rarer labels as Unknown", type=int, default=1),
 )
 def train(spark: SparkSession, options: Options) -> None:
     """Train on the prepared training set, evaluate, and publish the model."""
@@ -56,7 +56,6 @@ def train(spark: SparkSession, options: Options) -> None:
             version=options.version,
             split=shuffled_split(training) if options.shuffle else None,
             states=ModelStore(spark, options.states, "states") if options.states else None,
-            least_label_rows=options.least_label_rows,
         )
 
 
@@ -104,14 +103,16 @@ def fine_tune(spark: SparkSession, options: Options) -> None:
 @command(
     _PREPARED,
     argument("--batch-sizes", "sizes to try", type=int, nargs="+", default=tuning.GRID_BATCH_SIZES),
-    argument("--epochs", "lengths to try", type=int, nargs="+", default=tuning.GRID_EPOCHS),
+    argument("--epochs", "to try", dest="lengths", type=int, nargs="+", default=tuning.GRID_EPOCHS),
     argument("--dropouts", "shares to try", type=float, nargs="+", default=tuning.GRID_DROPOUTS),
+    *UNSEARCHED_SETTINGS,
 )
 def experiment(spark: SparkSession, options: Options) -> None:
     """Try every combination of the given settings, without saving a model."""
-    grid = tuning.settings_grid(options.batch_sizes, options.epochs, options.dropouts)
+    base = settings_of(options)
+    grid = tuning.settings_grid(options.batch_sizes, options.lengths, options.dropouts, base)
     with working_table(read_training_set(spark, options.prepared)) as training:
-        with prepare_examples(training) as examples:
+        with prepare_examples(training, settings=base) as examples:
             trials = tuning.grid_search(examples, grid)
     chosen = tuning.best_trial(trials).settings
     for settings, validation, test in trials:

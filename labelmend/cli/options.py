@@ -10,8 +10,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from labelmend.model.classifier import Classifier
+from labelmend.model.settings import STANDARD_SETTINGS, Settings
 from labelmend.model.store import FIXED_NAME, ModelStore
-from labelmend.model.training import STANDARD_SETTINGS, Settings
 from labelmend.roles import LISTING_ROLES, Roles
 from labelmend.sources.delimited import read_source
 from labelmend.sources.prediction_files import DEFAULT_NAME_RULE, NameRule
@@ -77,13 +77,20 @@ STORE = (
     argument("--model-name", "which model of the store", default="category"),
 )
 MODEL = (*STORE, argument("--version", "which version of the model", default=FIXED_NAME))
+UNSEARCHED_SETTINGS = (
+    argument("--hidden-units", "width of the hidden layer", type=int),
+    argument("--learning-rate", "Adam's step size", type=float),
+    argument("--seed", "seed of the starting weights and the shuffling", type=int),
+    argument("--least-label-rows", "learn rarer labels as Unknown", type=int),
+    argument("--parallel-shards", "shards that train side by side", type=int),
+    argument("--small-shard-rows", "use fewer shards if they stay within this size", type=int),
+    argument("--large-shard-rows", "use more shards to stay within this size", type=int),
+)
 SETTINGS = (
     argument("--batch-size", "rows per mini-batch", type=int),
     argument("--epochs", "passes over the fit rows", type=int),
     argument("--dropout", "share of hidden units dropped in training", type=float),
-    argument("--hidden-units", "width of the hidden layer", type=int),
-    argument("--learning-rate", "Adam's step size", type=float),
-    argument("--seed", "seed of the starting weights and the shuffling", type=int),
+    *UNSEARCHED_SETTINGS,
 )
 NAME_RULE = (
     argument("--prefix", "start of prediction file names", default=DEFAULT_NAME_RULE.prefix),
@@ -117,7 +124,7 @@ def model_of(spark: SparkSession, options: Options) -> Classifier:
 
 
 def settings_of(options: Options, defaults: Settings = STANDARD_SETTINGS) -> Settings:
-    given = {field.name: getattr(options, field.name) for field in fields(Settings)}
+    given = {field.name: getattr(options, field.name, None) for field in fields(Settings)}
     return replace(defaults, **{name: value for name, value in given.items() if value is not None})
 
 

@@ -4,7 +4,14 @@ from __future__ import annotations
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.param.shared import HasInputCol, HasLabelCol, HasMaxIter, HasPredictionCol, HasSeed
+from pyspark.ml.param.shared import (
+    HasInputCol,
+    HasLabelCol,
+    HasMaxIter,
+    HasPredictionCol,
+    HasSeed,
+    HasStepSize,
+)
 from pyspark.ml.util import (
     DefaultParamsReadable,
     DefaultParamsReader,
@@ -19,15 +26,19 @@ from labelmend.functions.columns import named
 from labelmend.model.classifier import Classifier
 from labelmend.model.examples import prepare_examples
 from labelmend.model.scoring import best_class
+from labelmend.model.settings import STANDARD_SETTINGS, Settings
 from labelmend.model.store import ModelStore, new_version
-from labelmend.model.training import STANDARD_SETTINGS, Settings, train
+from labelmend.model.training import train
 from labelmend.operators.splits import whole_split
 
 
-class _SharedParams(HasInputCol, HasLabelCol, HasPredictionCol, HasMaxIter, HasSeed):
+class _SharedParams(HasInputCol, HasLabelCol, HasPredictionCol, HasMaxIter, HasSeed, HasStepSize):
     idCol = Param(Params._dummy(), "idCol", "unique integer id of a row", TypeConverters.toString)
     batchSize = Param(Params._dummy(), "batchSize", "rows per mini-batch", TypeConverters.toInt)
     dropout = Param(Params._dummy(), "dropout", "share of units dropped", TypeConverters.toFloat)
+    leastLabelRows = Param(
+        Params._dummy(), "leastLabelRows", "rarer labels are Unknown", TypeConverters.toInt
+    )
 
     def __init__(self) -> None:
         super().__init__()
@@ -40,6 +51,8 @@ class _SharedParams(HasInputCol, HasLabelCol, HasPredictionCol, HasMaxIter, HasS
             batchSize=STANDARD_SETTINGS.batch_size,
             dropout=STANDARD_SETTINGS.dropout,
             seed=STANDARD_SETTINGS.seed,
+            stepSize=STANDARD_SETTINGS.learning_rate,
+            leastLabelRows=STANDARD_SETTINGS.least_label_rows,
         )
 
 
@@ -61,8 +74,10 @@ class TextClassifier(Estimator, _SharedParams, DefaultParamsReadable, DefaultPar
             epochs=self.getMaxIter(),
             dropout=self.getOrDefault(self.dropout),
             seed=self.getSeed(),
+            learning_rate=self.getStepSize(),
+            least_label_rows=self.getOrDefault(self.leastLabelRows),
         )
-        with prepare_examples(training, whole_split(training)) as examples:
+        with prepare_examples(training, whole_split(training), settings) as examples:
             return self._copyValues(TextClassifierModel(train(examples, settings)))
 
 

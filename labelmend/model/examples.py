@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
@@ -14,17 +13,12 @@ from labelmend.core.scratch import cached
 from labelmend.core.sizes import use_all_cores
 from labelmend.model.classifier import Classifier
 from labelmend.model.scoring import label_id, word_slots
+from labelmend.model.settings import STANDARD_SETTINGS, Settings
 from labelmend.operators.labels import fit_classes
 from labelmend.operators.prepare import with_label
 from labelmend.operators.splits import FIT, Split, ordered_split
 from labelmend.operators.vocabulary import FEATURE_WIDTH, fit_words
 
-# A task holds one shard at a time, so shards are bounded and their number grows with the data.
-# Small inputs are still divided, as long as each shard has enough rows to learn from.
-MOST_ROWS_PER_SHARD = 250_000
-LEAST_ROWS_PER_SHARD = 1_000
-SMALL_INPUT_SHARDS = 8
-
 # Beyond this many shards a task takes several in turn, which keeps the shuffle's blocks large.
 MOST_TASKS = 32_768
 
@@ -52,17 +46,11 @@ class Examples:
         return self.rows.where(F.col("split").isin(*splits))
 
 
-def shard_count(fit_rows: int) -> int:
-    """Depends on the data alone, so a run gives the same model on a cluster of any size."""
-    small = min(SMALL_INPUT_SHARDS, math.ceil(fit_rows / LEAST_ROWS_PER_SHARD))
-    return max(1, small, math.ceil(fit_rows / MOST_ROWS_PER_SHARD))
-
-
 def prepare_examples(
     training: DataFrame,
     split: Split | None = None,
+    settings: Settings = STANDARD_SETTINGS,
     width: int = FEATURE_WIDTH,
-    least_label_rows: int = 1,
 ) -> AbstractContextManager[Examples]:
     """Split ``(row_id, text, category)`` rows, fit both dictionaries and encode every row.
 
@@ -70,27 +58,32 @@ def prepare_examples(
     """
     split = split or ordered_split(training)
     seen = with_label(training.where(split.is_training))
-    words, classes = fit_words(seen, width), fit_classes(seen, least_label_rows)
-    return _encoded(training, split, words, classes, width)
+    words, classes = fit_words(seen, width), fit_classes(seen, settings.least_label_rows)
+    return _encoded(training, split, settings, words, classes, width)
 
 
 def examples_for(
-    model: Classifier, training: DataFrame, split: Split
+    model: Classifier, training: DataFrame, split: Split, settings: Settings = STANDARD_SETTINGS
 ) -> AbstractContextManager[Examples]:
     """Encode rows with the dictionaries of an existing model, to train it further."""
-    return _encoded(training, split, model.words, model.classes, model.width)
+    return _encoded(training, split, settings, model.words, model.classes, model.width)
 
 
 @contextmanager
 def _encoded(
-    training: DataFrame, split: Split, words: Sequence[str], classes: Sequence[str], width: int
+    training: DataFrame,
+    split: Split,
+    settings: Settings,
+    words: Sequence[str],
+    classes: Sequence[str],
+    width: int,
 ) -> Iterator[Examples]:
     """Encode rows with given dictionaries and deal them into shards by a hash of ``row_id``.
 
     Only slot numbers are shuffled. Unique ids give even shards with the same label mix, however
     skewed the labels, segments or texts are.
     """
-    shards = shard_count(split.sizes[FIT])
+    shards = settings.shards(split.sizes[FIT])
     encoded = with_label(use_all_cores(training)).select(
         F.pmod(F.hash("row_id"), F.lit(shards)).alias("shard"),
         "row_id",

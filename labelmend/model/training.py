@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -23,35 +23,11 @@ from labelmend.model.descent import adam_pass, gradient_sum
 from labelmend.model.examples import Examples
 from labelmend.model.metrics import shared_weights
 from labelmend.model.network import Weights
+from labelmend.model.settings import STANDARD_SETTINGS, Settings
 from labelmend.model.store import ModelStore
 from labelmend.model.summation import sum_over_shards
 from labelmend.operators.splits import FIT
 
-# Averaging n shards moves the weights about 1/n as far as one pass over all rows would. Shards
-# with fewer steps than this make up for it with a rate up to n times as high; longer ones need not.
-_AMPLE_STEPS = 300
-
-
-@dataclass(frozen=True)
-class Settings:
-    """How to train. The defaults are those of the standard network."""
-
-    batch_size: int = 32
-    epochs: int = 3
-    dropout: float = 0.0
-    hidden_units: int = 512
-    learning_rate: float = 0.001
-    seed: int = 0
-
-    def __post_init__(self) -> None:
-        if min(self.batch_size, self.epochs, self.hidden_units, self.learning_rate) <= 0:
-            raise ValueError(f"Batch size, epochs, units and rate must be positive: {self}")
-        if not 0 <= self.dropout < 1:
-            raise ValueError(f"Dropout must be at least 0 and below 1, not {self.dropout}")
-
-
-STANDARD_SETTINGS = Settings()
-
 
 class Epoch(NamedTuple):
     """The model at the end of an epoch; number 0 is the untrained network."""
@@ -88,7 +64,7 @@ def advance(
     examples: Examples, models: Sequence[Classifier], settings: Sequence[Settings], epoch: int
 ) -> list[Classifier]:
     """Train each model for one epoch under its own settings, all in one pass over the shards."""
-    fit_rows, shards = examples.sizes[FIT], examples.shards
+    fit_rows = examples.sizes[FIT]
     if not fit_rows:
         return list(models)
     with shared_weights(examples, models) as shared:
@@ -97,14 +73,13 @@ def advance(
             shard: int, bags: pa.ListArray, labels: np.ndarray
         ) -> Iterator[np.ndarray]:
             for arrays, own in zip(shared.value, settings):
-                steps = fit_rows / shards / own.batch_size
                 before = Weights(*arrays).astype(np.float32)
                 after = adam_pass(
                     before,
                     bags,
                     labels,
                     batch_size=own.batch_size,
-                    learning_rate=own.learning_rate * min(shards, max(1, _AMPLE_STEPS / steps)),
+                    learning_rate=own.learning_rate,
                     dropout=own.dropout,
                     random=np.random.default_rng([own.seed, epoch, shard]),
                 )

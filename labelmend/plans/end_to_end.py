@@ -13,8 +13,8 @@ from labelmend.core.scratch import working_table
 from labelmend.core.storage import Folder
 from labelmend.model.classifier import Classifier
 from labelmend.model.scoring import best_class
+from labelmend.model.settings import STANDARD_SETTINGS, Settings
 from labelmend.model.store import ModelStore
-from labelmend.model.training import STANDARD_SETTINGS, Settings
 from labelmend.operators.prepare import row_id, training_set
 from labelmend.plans.audit import PREDICTIONS
 from labelmend.plans.predict import predict_segments

@@ -18,8 +18,9 @@ from labelmend.model.classifier import Classifier
 from labelmend.model.examples import Examples, examples_for, prepare_examples
 from labelmend.model.metrics import Metrics, measure
 from labelmend.model.scoring import best_class
+from labelmend.model.settings import STANDARD_SETTINGS, Settings
 from labelmend.model.store import ModelStore, new_version
-from labelmend.model.training import STANDARD_SETTINGS, ResumableRun, Settings, descend, train
+from labelmend.model.training import ResumableRun, descend, train
 from labelmend.model.tuning import stop_early
 from labelmend.operators.prepare import training_scope
 from labelmend.operators.splits import FIT, TEST, VALIDATION, Split, whole_split
@@ -61,7 +62,6 @@ def train_and_store(
     version: str | None = None,
     split: Split | None = None,
     states: ModelStore | None = None,
-    least_label_rows: int = 1,
 ) -> TrainingReport:
     """Train, evaluate, and publish the model under a version and the store's fixed name.
 
@@ -69,7 +69,7 @@ def train_and_store(
     """
     version = version or new_version()
     store.require_free(version)
-    with prepare_examples(training, split, least_label_rows=least_label_rows) as examples:
+    with prepare_examples(training, split, settings) as examples:
         if states is None:
             model, epochs_run = train(examples, settings), settings.epochs
         else:
@@ -95,7 +95,7 @@ def train_with_early_stopping(
     training: DataFrame, store: ModelStore, settings: Settings = EARLY_STOPPING_SETTINGS
 ) -> tuple[int, list[Metrics]]:
     """Publish the epoch with the lowest validation loss; return its number and the history."""
-    with prepare_examples(training) as examples:
+    with prepare_examples(training, settings=settings) as examples:
         kept, history = stop_early(examples, settings)
         _evaluate_and_publish(examples, kept.model, store, new_version(), settings, len(history))
     return kept.number, history
@@ -109,7 +109,7 @@ def retrain_and_promote(
     Both models are judged against the true label, so answering ``Unknown`` earns neither a point.
     """
     served = store.load()
-    with prepare_examples(training) as examples:
+    with prepare_examples(training, settings=settings) as examples:
         retrained = train(examples, settings)
     hits = held_out(training, examples.split).select(
         (best_class(served)["predicted"] == F.col("label")).cast("int").alias("old"),

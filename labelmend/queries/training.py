@@ -14,7 +14,8 @@ from labelmend.model.estimator import TextClassifier
 from labelmend.model.examples import prepare_examples
 from labelmend.model.metrics import measure
 from labelmend.model.scoring import assess, assessment, best_class, classify
-from labelmend.model.training import STANDARD_SETTINGS, ResumableRun, Settings, train
+from labelmend.model.settings import STANDARD_SETTINGS, Settings
+from labelmend.model.training import ResumableRun, train
 from labelmend.operators.prepare import in_segments, training_scope, training_set
 from labelmend.operators.splits import FIT, TEST, VALIDATION, ordered_split
 from labelmend.operators.versions import is_withdrawn

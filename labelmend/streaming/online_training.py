@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,9 @@ from labelmend.core.frames import small_table
 from labelmend.model.classifier import Classifier
 from labelmend.model.examples import examples_for
 from labelmend.model.metrics import Metrics, measure
+from labelmend.model.settings import Settings
 from labelmend.model.store import ModelStore
-from labelmend.model.training import Settings, train
+from labelmend.model.training import train
 from labelmend.operators.prepare import training_set
 from labelmend.operators.splits import FIT, VALIDATION, Split, shuffled_split
 from labelmend.operators.versions import is_withdrawn
@@ -87,12 +90,13 @@ class OnlineTraining(StreamJob):
         entry = (batch, served_version, split.sizes[FIT], after.rows, before.loss, after.loss)
         entry += (before.accuracy, after.accuracy, version, promoted)
         self.history.append(small_table(self.spark, [entry], _HISTORY_SCHEMA), batch)
-        self.store.save(trained, version, {"tuned_from": served_version, "promoted": promoted})
+        notes = {"tuned_from": served_version, "promoted": promoted}
+        self.store.save(trained, version, notes | {"settings": asdict(self.settings)})
 
     def _train(
         self, served: Classifier, training: DataFrame, split: Split
     ) -> tuple[Classifier, Metrics, Metrics]:
-        with examples_for(served, training, split) as examples:
+        with examples_for(served, training, split, self.settings) as examples:
             trained = train(examples, self.settings, start=served)
             before, after = measure(examples, [served, trained], VALIDATION)
         return trained, before[VALIDATION], after[VALIDATION]

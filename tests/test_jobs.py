@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from labelmend.model.predictions import keyed_predictions
-from labelmend.model.training import Settings
+from labelmend.model.settings import Settings
 from labelmend.operators.prepare import candidate_set, training_set
 from labelmend.plans import end_to_end
 from labelmend.plans.audit import apply_repairs, audit_source

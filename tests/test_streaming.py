@@ -5,8 +5,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from labelmend.model.settings import Settings
 from labelmend.model.store import ModelStore
-from labelmend.model.training import Settings
 from labelmend.queries import streams
 from labelmend.streaming.audits import LiveAudit, LiveReconciliation
 from labelmend.streaming.feeds import file_feed, prediction_file_feed, revision_feed

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from labelmend.model import summation, tuning
 from labelmend.model import examples as sharding
 from labelmend.model.estimator import TextClassifier
-from labelmend.model.examples import prepare_examples, shard_count
+from labelmend.model.examples import prepare_examples
 from labelmend.model.metrics import Metrics, measure
+from labelmend.model.settings import Settings
 from labelmend.model.store import ModelStore
-from labelmend.model.training import Epoch, ResumableRun, Settings, run_epochs, train, untrained
+from labelmend.model.training import Epoch, ResumableRun, run_epochs, train, untrained
 from labelmend.operators import labels
 from labelmend.plans import train as jobs
 from tests import brute_force, samples
@@ -54,7 +55,7 @@ def same_weights(first, second):
 def test_shards_are_even_and_bounded(examples):
     sizes = dict(examples.of("fit").groupBy(F.spark_partition_id()).count().collect()).values()
     assert len(sizes) == 3 and sum(sizes) == 2160 and max(sizes) < 1.2 * min(sizes)
-    assert 10**12 / shard_count(10**12) <= sharding.MOST_ROWS_PER_SHARD
+    assert 10**12 / SMALL.shards(10**12) <= SMALL.large_shard_rows
 
 
 def test_metrics_equal_the_dense_formulas(training, examples, model):
@@ -95,7 +96,6 @@ def test_validation_rows_do_not_change_the_weights(training, model):
 def test_every_fit_row_is_summed_once_despite_lost_tasks(training, configure, monkeypatch, tasks):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 70)
     monkeypatch.setattr(sharding, "MOST_TASKS", tasks)
-    monkeypatch.setattr(sharding, "MOST_ROWS_PER_SHARD", 200)
     monkeypatch.setattr(summation, "FAN_IN", 3)
 
     def count_rows(shard, bags, label_ids):
@@ -104,7 +104,7 @@ def test_every_fit_row_is_summed_once_despite_lost_tasks(training, configure, mo
             raise OSError("a made-up loss of this task")
         yield np.bincount(label_ids, minlength=4)
 
-    with prepare_examples(training) as many:
+    with prepare_examples(training, settings=Settings(large_shard_rows=200)) as many:
         rows, per_label = summation.sum_over_shards(many, count_rows, 2, np.float64)
     assert rows.tolist() == [2160, 11]
     assert per_label.tolist() == [0, 720, 720, 720]
@@ -175,3 +175,21 @@ def test_the_estimator_works_in_a_saved_ml_pipeline(training, tmp_path):
     Pipeline(stages=[stage]).fit(renamed, {stage.maxIter: 1}).save(str(tmp_path / "fitted"))
     guessed = PipelineModel.load(str(tmp_path / "fitted")).transform(renamed)
     assert guessed.where(~F.lower("kind").eqNullSafe(F.col("guess"))).isEmpty()
+
+
+@pytest.mark.parametrize(("rows", "batch_size"), [(500, 32), (3000, 10)])
+def test_adam_gets_the_recorded_rate_at_any_size(training, store, monkeypatch, rows, batch_size):
+    def note_the_rate(weights, *_, learning_rate, **__):
+        return weights._replace(hidden_bias=np.full_like(weights.hidden_bias, learning_rate))
+
+    monkeypatch.setattr("labelmend.model.training.adam_pass", note_the_rate)
+    settings = Settings(batch_size, epochs=1, hidden_units=4, small_shard_rows=500)
+    jobs.train_and_store(training.where(F.col("row_id") < rows), store, settings)
+    assert Settings(**store.describe()["notes"]["settings"]) == settings
+    assert store.load().weights.hidden_bias == pytest.approx(settings.learning_rate)
+
+
+def test_the_estimator_can_set_rare_labels_aside(training):
+    rare = F.when(F.col("row_id") < 4, "rare").otherwise(F.col("category"))
+    fitted = TextClassifier(maxIter=1, leastLabelRows=5).fit(training.withColumn("category", rare))
+    assert fitted.classifier.classes == ["Unknown", "clothes", "food", "hardware"]
