@@ -44,7 +44,7 @@ _DISORDER = argument("--max-disorder", "forget revision ids received longer ago,
 def stream_prepare(spark: SparkSession, options: Options) -> None:
     """Append arriving raw listing files to the training and candidate sets."""
     feed = file_feed(spark, options.inbox, options.files_per_batch)
-    _follow(GrowingSets(spark, options.output), feed, options)
+    _follow(GrowingSets(spark, options.output, inbox=options.inbox), feed, options)
 
 
 @command(_INBOX, *MODEL, *_STREAM, _DISORDER)

@@ -53,6 +53,11 @@ class Folder:
         statuses = self._fs.listStatus(self._at(subfolder))
         return sorted(status.getPath().getName() for status in statuses)
 
+    def file_sizes(self) -> dict[str, int]:
+        """The bytes of each file directly in this folder, hidden ones included."""
+        files = (status for status in self._fs.listStatus(self._at("")) if status.isFile())
+        return {status.getPath().getName(): status.getLen() for status in files}
+
     def size(self, name: str) -> int:
         """Bytes in a file, or in all files below a folder."""
         return self._fs.getContentSummary(self._at(name)).getLength()

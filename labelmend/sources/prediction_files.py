@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelmend.core.storage import Folder
+from labelmend.functions.columns import constant_array
 from labelmend.schemas import PREDICTION_COLUMNS
 from labelmend.sources.raw_records import (
     decoded_path,
@@ -17,6 +18,7 @@ from labelmend.sources.raw_records import (
     matches_header,
     records_of_files,
     records_of_lines,
+    with_bodies,
 )
 
 SEPARATOR = ","
@@ -48,18 +50,14 @@ DEFAULT_NAME_RULE = NameRule()
 def select_files(binary_files: DataFrame, root: str, rule: NameRule) -> DataFrame:
     """Of ``binaryFile`` rows under the absolute path ``root``, those that the rule accepts."""
     path = F.regexp_replace(decoded_path("_metadata.file_path"), "^[^/]*:(//[^/]*)?", "")
-    files = binary_files.select(
-        F.substr(path, F.lit(len(root) + 2)).alias("file_name"),
-        F.col("length").alias("bytes"),
-        F.col("content").alias("body"),
-    )
+    files = with_bodies(binary_files, F.substr(path, F.lit(len(root) + 2)))
     return files.where(rule.accepts(F.col("file_name")))
 
 
 def discover_files(
     spark: SparkSession, folder: str, rule: NameRule = DEFAULT_NAME_RULE
 ) -> DataFrame:
-    """The run's files as ``(file_name, bytes, body)``. Bodies are read only if selected."""
+    """The run's files as ``(file_name, body, uri)``. Bodies are read only if selected."""
     listed = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
     return select_files(listed, Folder(spark, folder).absolute_path(), rule)
 
@@ -81,13 +79,19 @@ def filed_predictions(records: DataFrame, columns: Sequence[str] = PREDICTION_CO
     return records.where(matches_header()).select("file_name", *fields_named(columns))
 
 
-def rejection_reason() -> Column:
+def rejection_reason(required: Sequence[str] = ()) -> Column:
     """Why a record, or with record 0 a whole file, cannot be used; null if it can."""
-    return F.when(F.isnull("header"), "unreadable").when(~matches_header(), "wrong_field_count")
+    missing = F.array_except(constant_array(required, "string"), "header")
+    lacks = F.concat(F.lit("missing_column: "), F.array_join(missing, ", "))
+    return (
+        F.when(F.isnull("header"), F.when(is_file(), "unreadable").otherwise("missing_header"))
+        .when(is_file() & (F.array_size(missing) > 0), lacks)
+        .when(~matches_header(), "wrong_field_count")
+    )
 
 
-def malformed_records(records: DataFrame) -> DataFrame:
-    return records.withColumn("reason", rejection_reason()).dropna(subset="reason")
+def malformed_records(records: DataFrame, required: Sequence[str] = ()) -> DataFrame:
+    return records.withColumn("reason", rejection_reason(required)).dropna(subset="reason")
 
 
 def describe_files(records: DataFrame) -> DataFrame:
@@ -95,6 +99,11 @@ def describe_files(records: DataFrame) -> DataFrame:
     return _per_file(records, F.array_join("header", SEPARATOR))
 
 
+def describe_outputs(records: DataFrame) -> DataFrame:
+    """Like ``describe_files``, with the part files of a subfolder counted together under its name."""
+    return describe_files(records.withColumn("file_name", F.substring_index("file_name", "/", 1)))
+
+
 def describe_lines(lines: DataFrame, rule: NameRule = DEFAULT_NAME_RULE) -> DataFrame:
     """Each of the run's files with its header line as written, and its number of other lines."""
     return _per_file(lines.where(rule.accepts(F.col("file_name"))), F.col("raw_record"))

@@ -22,16 +22,22 @@ from itertools import batched
 from typing import TextIO
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelmend.core.frames import small_table
 from labelmend.core.joins import lookup
 from labelmend.core.scratch import materialize
+from labelmend.core.storage import Folder
 from labelmend.functions.columns import computed_once
 from labelmend.functions.csv_fields import field_named, field_pattern, split_record
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+HIDDEN_PREFIXES = ("_", ".")
+LARGEST_BODY_BYTES = 256 << 20
 
+_MARKER = re.compile(r"_SUCCESS|\..+\.crc")
 _BLOCK_SCHEMA = "file_name string, header_line string, first_no bigint, lines array<string>"
 _ARROW_BLOCK = pa.struct(
     {
@@ -50,18 +56,41 @@ def decoded_path(path: Column | str) -> Column:
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
+def with_bodies(binary_files: DataFrame, name: Column) -> DataFrame:
+    """Rows of the ``binaryFile`` source as ``(file_name, body, uri)``.
+
+    A large file is not loaded as one value. It has only its ``uri``, from which a task streams it.
+    """
+    is_small, name = F.col("length") <= LARGEST_BODY_BYTES, name.alias("file_name")
+    small = binary_files.where(is_small).select(name, F.col("content").alias("body"))
+    large = binary_files.where(~is_small).select(name, F.col("_metadata.file_path").alias("uri"))
+    return small.unionByName(large, allowMissingColumns=True)
+
+
 def as_named_files(binary_files: DataFrame) -> DataFrame:
-    """Rows of the ``binaryFile`` source as ``(file_name, body)``."""
+    """The same, with each file under its bare name."""
     name = F.substring_index(decoded_path("_metadata.file_path"), "/", -1)
-    return binary_files.select(name.alias("file_name"), F.col("content").alias("body"))
+    return with_bodies(binary_files, name)
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a folder as ``(file_name, body)``. Each may be up to 2 GiB as stored.
+    """Every file of a folder, whatever its name or size, as ``(file_name, body, uri)``."""
+    listed = as_named_files(spark.read.format("binaryFile").load(folder))
+    return listed.unionByName(overlooked_files(spark, folder), allowMissingColumns=True)
 
-    Spark does not list files of zero bytes, nor those whose name starts with ``_`` or ``.``.
+
+def overlooked_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that Spark's readers pass over: empty ones, and those named ``_*`` or ``.*``.
+
+    The latter may be uploads in progress, so they get a null body and count as unreadable. The
+    markers and checksums that Spark itself leaves in a folder are no deliveries.
     """
-    return as_named_files(spark.read.format("binaryFile").load(folder))
+    files = [
+        (name, None if name.startswith(HIDDEN_PREFIXES) else b"")
+        for name, size in Folder(spark, folder).file_sizes().items()
+        if (not size or name.startswith(HIDDEN_PREFIXES)) and not _MARKER.fullmatch(name)
+    ]
+    return small_table(spark, files, "file_name string, body binary")
 
 
 def records_of_files(files: DataFrame, separator: str, wanted: Column | bool = True) -> DataFrame:
@@ -76,13 +105,14 @@ def records_of_files(files: DataFrame, separator: str, wanted: Column | bool = T
         blocks = (
             block
             for batch in batches
-            for name, body in zip(batch["file_name"], batch["body"])
-            for block in _blocks(name.as_py(), body.as_py(), separator)
+            for name, body, uri in zip(*batch.columns)
+            for block in _blocks(name.as_py(), uri.as_py() or body.as_py(), separator)
         )
         for some in batched(blocks, _BLOCKS_PER_BATCH):
             yield pa.RecordBatch.from_struct_array(pa.array(some, _ARROW_BLOCK))
 
-    blocks = files.select("file_name", "body").mapInArrow(cut, _BLOCK_SCHEMA).hint("rebalance")
+    uri = "uri" if "uri" in files.columns else F.lit(None).cast("string").alias("uri")
+    blocks = files.select("file_name", "body", uri).mapInArrow(cut, _BLOCK_SCHEMA).hint("rebalance")
     line = F.col("header_line")
     header = F.when(line == "", F.array()).otherwise(split_record(line, separator))
     fields = F.transform("lines", lambda record: split_record(record, separator))
@@ -99,7 +129,7 @@ def records_of_lines(lines: DataFrame, separator: str) -> DataFrame:
     """Split ``(file_name, record_no, raw_record)`` rows, of which number 0 is a file's header.
 
     The headers are gathered first. They are usually few enough to broadcast, and then the records
-    are parsed where they lie. A file without a header gives nothing.
+    are parsed where they lie. Those of a file without a header get a null one.
     """
     raw = F.col("raw_record")
     line = F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw)
@@ -107,7 +137,7 @@ def records_of_lines(lines: DataFrame, separator: str) -> DataFrame:
     headers = materialize(lines.where(is_file()).select("file_name", header), "headers")
     is_record = (F.col("record_no") > 0) & ~raw.isin("", "\r")
     fields = computed_once(F.when(~is_file(), split_record(line, separator))).alias("fields")
-    joined = lookup(lines.where(is_file() | is_record), headers, "file_name", "inner", "record_no")
+    joined = lookup(lines.where(is_file() | is_record), headers, "file_name", "left", "record_no")
     return joined.select("file_name", "record_no", "header", fields)
 
 
@@ -124,8 +154,11 @@ def fields_named(names: Sequence[str]) -> list[Column]:
     return [field_named(name, "header", "fields").alias(name) for name in names]
 
 
-def _blocks(name: str, body: bytes, separator: str) -> Iterator[tuple]:
-    """A file's records in blocks, and last a block for record 0 with no text of its own."""
+def _blocks(name: str, body: bytes | str | None, separator: str) -> Iterator[tuple]:
+    """A file's records in blocks, and last a block for record 0 with no text of its own.
+
+    ``body`` is the file's content, or the URI at which it is found.
+    """
     header, first_no = None, 1
     if _is_readable(name, body):
         header = ""
@@ -152,19 +185,25 @@ def _whole_records(text: TextIO, separator: str) -> Iterator[list[str]]:
         yield [rest]
 
 
-def _is_readable(name: str, body: bytes) -> bool:
+def _is_readable(name: str, body: bytes | str | None) -> bool:
     """Whether the file unpacks to its end and is UTF-8 throughout."""
     if not body:
-        return not name.endswith(".gz")
+        return body is not None and not name.endswith(".gz")
     try:
         text = _open_text(name, body)
         while text.read(_BLOCK_CHARACTERS):
             pass
-    except (OSError, EOFError, zlib.error, UnicodeDecodeError):
+    except (gzip.BadGzipFile, EOFError, zlib.error, UnicodeDecodeError):
         return False
     return True
 
 
-def _open_text(name: str, body: bytes) -> TextIO:
-    stream = gzip.GzipFile(fileobj=io.BytesIO(body)) if name.endswith(".gz") else io.BytesIO(body)
+def _open_text(name: str, body: bytes | str) -> TextIO:
+    if isinstance(body, str):
+        store, path = FileSystem.from_uri(re.sub("^s3a:", "s3:", body))
+        stream = store.open_input_stream(path, compression=None)
+    else:
+        stream = io.BytesIO(body)
+    if name.endswith(".gz"):
+        stream = gzip.GzipFile(fileobj=stream, mode="rb")
     return io.TextIOWrapper(stream, encoding="utf-8-sig", newline="\n")

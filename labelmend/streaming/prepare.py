@@ -3,17 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from labelmend.operators.prepare import both_sets, candidate_set, standard_rows, trusted_rows
 from labelmend.roles import LISTING_ROLES, Roles
 from labelmend.schemas import LISTING_LAYOUT, Layout
 from labelmend.sources.batch_folder import BatchFolder
 from labelmend.sources.exports import accepted_records, check_files, rejects
+from labelmend.sources.raw_records import overlooked_files
+from labelmend.sources.tables import write_table
 from labelmend.streaming.job import StreamJob
 
 
 class GrowingSets(StreamJob):
-    """Appends the accepted records of a ``(file_name, body)`` feed to the set each belongs in."""
+    """Appends the accepted records of a ``(file_name, body)`` feed to the set each belongs in.
+
+    A file stream never delivers empty files or hidden names. If ``inbox`` names the feed's folder,
+    the table ``overlooked`` lists those that lie there, as of the job's start or its latest batch.
+    """
 
     def __init__(
         self,
@@ -21,14 +28,20 @@ class GrowingSets(StreamJob):
         output: str,
         roles: Roles = LISTING_ROLES,
         layout: Layout = LISTING_LAYOUT,
+        inbox: str | None = None,
     ) -> None:
         super().__init__(spark, output)
         self.roles = roles
         self.layout = layout
+        self.inbox = inbox
         self.training = BatchFolder(spark, f"{output}/training")
         self.candidates = BatchFolder(spark, f"{output}/candidates")
         self.quarantine = BatchFolder(spark, f"{output}/quarantine")
 
+    def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
+        self._list_overlooked()
+        return super().start(feed, every)
+
     def select(self, feed: DataFrame) -> DataFrame:
         return check_files(feed, self.layout)
 
@@ -38,7 +51,13 @@ class GrowingSets(StreamJob):
         self.training.append(trusted.drop("pk"), batch)
         self.candidates.append(candidate_set(source, self.roles, ["file_name"]), batch)
         self.quarantine.append(rejects(rows), batch)
+        self._list_overlooked()
 
     def read(self) -> DataFrame:
         rows = both_sets(self.training.read(), self.candidates.read())
         return rows.select("file_name", "set_name", "text", "category", "segment", "pk")
+
+    def _list_overlooked(self) -> None:
+        if self.inbox is not None:
+            checked = check_files(overlooked_files(self.spark, self.inbox), self.layout)
+            write_table(rejects(checked), self.output, "overlooked")

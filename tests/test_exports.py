@@ -170,3 +170,22 @@ def test_any_written_records_read_back_wherever_blocks_end(spark, records, endin
         found = records_of_files(files, ";").where("record_no > 0").select("record_no", "fields")
     expected = [[value or None for value in record] for record in records]
     assert_rows(found, enumerate(expected, start=1))
+
+
+def test_empty_and_hidden_deliveries_are_quarantined(spark, tmp_path):
+    valid = samples.EXPORT_FILES["reordered.csv"]
+    files = {"a.csv": valid, "_late.csv": valid, ".b.csv": valid, "zero.csv": b"", "_SUCCESS": b""}
+    inbox, output = samples.write_files(tmp_path / "in", files), str(tmp_path / "out")
+    assert ingest_files(read_files(spark, inbox), output).count() == 2
+    assert_rows(
+        BatchFolder(spark, f"{output}/quarantine").read().select("file_name", "reason"),
+        [("_late.csv", "hidden_name"), (".b.csv", "hidden_name"), ("zero.csv", "empty")],
+    )
+
+
+def test_files_too_large_for_one_value_are_streamed(spark, tmp_path, monkeypatch, configure):
+    monkeypatch.setattr(raw_records, "LARGEST_BODY_BYTES", 100)
+    configure("spark.sql.sources.binaryFile.maxLength", 100)
+    inbox = samples.write_files(tmp_path / "in box", samples.EXPORT_FILES)
+    loaded = small_table(spark, samples.EXPORT_FILES.items(), FILE_SCHEMA)
+    assert_rows(records_of_files(read_files(spark, inbox), ";"), records_of_files(loaded, ";"))

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from labelmend.model.settings import Settings
 from labelmend.model.store import ModelStore
 from labelmend.queries import streams
+from labelmend.sources.tables import load_table
 from labelmend.streaming.audits import LiveAudit, LiveReconciliation
 from labelmend.streaming.feeds import file_feed, prediction_file_feed, revision_feed
 from labelmend.streaming.monitoring import DailyDiscrepancies
@@ -134,6 +135,13 @@ def test_sets_grow_from_a_real_folder(spark, inbox, output, odd_tables):
     assert job.quarantine.read().where("record_no > 0").count() == 22
 
 
+def test_deliveries_that_a_file_stream_cannot_see_are_listed(spark, inbox, output):
+    folder = samples.write_files(inbox, {"_late.csv": b"shop", "zero.csv": b""})
+    GrowingSets(spark, output, inbox=folder).start(file_feed(spark, folder)).awaitTermination()
+    listed = load_table(spark, output, "overlooked").select("file_name", "reason")
+    assert_rows(listed, [("_late.csv", "hidden_name"), ("zero.csv", "empty")])
+
+
 def test_a_later_file_withdraws_an_earlier_answer(spark, inbox, output, odd_tables):
     def job():
         return LiveReconciliation(spark, output, samples.listing_frame(spark))
