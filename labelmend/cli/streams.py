@@ -37,7 +37,6 @@ _STREAM = (
     argument("--files-per-batch", "most files to take in one batch", type=int),
     argument("--export", "folder in which to write result.parquet after catching up"),
 )
-_DISORDER = argument("--max-disorder", "forget revision ids received longer ago, such as '1 day'")
 
 
 @command(_INBOX, *_STREAM)
@@ -47,18 +46,18 @@ def stream_prepare(spark: SparkSession, options: Options) -> None:
     _follow(GrowingSets(spark, options.output, inbox=options.inbox), feed, options)
 
 
-@command(_INBOX, *MODEL, *_STREAM, _DISORDER)
+@command(_INBOX, *MODEL, *_STREAM)
 def stream_predict(spark: SparkSession, options: Options) -> None:
     """Predict each arriving revision that lacks a category or is flagged."""
     model = model_of(spark, options)
-    job = CandidatePredictions(spark, options.output, model, options.max_disorder)
+    job = CandidatePredictions(spark, options.output, model)
     _follow_revisions(job, options)
 
 
-@command(_INBOX, *MODEL, *_STREAM, _DISORDER)
+@command(_INBOX, *MODEL, *_STREAM)
 def stream_texts(spark: SparkSession, options: Options) -> None:
     """Keep a table of the candidate texts of arriving revisions, each scored once."""
-    job = ScoredTexts(spark, options.output, model_of(spark, options), options.max_disorder)
+    job = ScoredTexts(spark, options.output, model_of(spark, options))
     _follow_revisions(job, options)
 
 
@@ -68,18 +67,18 @@ def stream_audit(spark: SparkSession, options: Options) -> None:
     _follow_revisions(LiveAudit(spark, options.output, model_of(spark, options)), options)
 
 
-@command(_INBOX, *MODEL, *_STREAM, _DISORDER)
+@command(_INBOX, *MODEL, *_STREAM)
 def stream_monitor(spark: SparkSession, options: Options) -> None:
     """Count missing, flagged and disputed labels of arriving revisions per day and segment."""
-    job = DailyDiscrepancies(spark, options.output, model_of(spark, options), options.max_disorder)
+    job = DailyDiscrepancies(spark, options.output, model_of(spark, options))
     _follow_revisions(job, options)
 
 
-@command(_INBOX, *STORE, *_STREAM, *SETTINGS, _DISORDER)
+@command(_INBOX, *STORE, *_STREAM, *SETTINGS)
 def stream_train(spark: SparkSession, options: Options) -> None:
     """Keep training the served model on arriving revisions while predicting their candidates."""
     store, settings = store_of(spark, options), settings_of(options, ONLINE_SETTINGS)
-    job = OnlineTraining(spark, options.output, store, settings, max_disorder=options.max_disorder)
+    job = OnlineTraining(spark, options.output, store, settings)
     _follow_revisions(job, options)
 
 

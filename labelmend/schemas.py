@@ -42,3 +42,4 @@ STATE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in LISTING_LAYOUT.types
 REVISION_SCHEMA = f"revision_id bigint, {STATE_SCHEMA}, withdrawn boolean, received_at timestamp"
 
 PREDICTION_COLUMNS = ("text", "prediction", "segment", "pk")
+LINE_SCHEMA = "file_name string, record_no bigint, raw_record string"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from labelmend.core.storage import Folder, glob_escape
-from labelmend.schemas import REVISION_SCHEMA
+from labelmend.schemas import LINE_SCHEMA, REVISION_SCHEMA
 from labelmend.sources.prediction_files import DEFAULT_NAME_RULE, NameRule, select_files
 from labelmend.sources.raw_records import BINARY_FILE_SCHEMA, as_named_files
 
@@ -24,10 +24,9 @@ def table_feed(
     return _reader(spark, files_per_batch).schema(schema).parquet(_as_pattern(path))
 
 
-def line_feed(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table of CSV lines. A batch takes all that has arrived, to keep CSV files whole."""
-    schema = "file_name string, record_no bigint, raw_record string"
-    return spark.readStream.options(**_ANY_AGE).schema(schema).parquet(_as_pattern(path))
+def line_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """A Parquet table of CSV lines."""
+    return table_feed(spark, path, LINE_SCHEMA, files_per_batch)
 
 
 def revision_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -52,17 +51,9 @@ def prediction_file_feed(
     return select_files(arriving, Folder(spark, folder).absolute_path(), rule)
 
 
-def once_per_revision(revisions: DataFrame, max_disorder: str | None = None) -> DataFrame:
-    """Drop redeliveries.
-
-    By default every id is remembered, so nothing is ever dropped for being late. If the feed is in
-    ``received_at`` order to within ``max_disorder``, such as ``"1 day"``, older ids are forgotten
-    and the state stays bounded.
-    """
-    if max_disorder is None:
-        return revisions.dropDuplicates(["revision_id"])
-    ordered = revisions.withWatermark("received_at", max_disorder)
-    return ordered.dropDuplicatesWithinWatermark(["revision_id"])
+def once_per_revision(revisions: DataFrame) -> DataFrame:
+    """Drop redeliveries. All ids are kept, as a watermark would drop late first deliveries."""
+    return revisions.dropDuplicates(["revision_id"])
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

@@ -30,18 +30,15 @@ class DailyDiscrepancies(StreamJob):
     counts are the same for any batching. The others go to ``set_aside`` with their ``timing``.
     """
 
-    def __init__(
-        self, spark: SparkSession, output: str, model: Classifier, max_disorder: str | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, output: str, model: Classifier) -> None:
         super().__init__(spark, output)
         self.model = model
-        self.max_disorder = max_disorder
         schema = "day date, segment string, " + ", ".join(f"{name} bigint" for name in _COUNTS)
         self.table = KeyedTable(spark, f"{output}/daily", schema, ["day", "segment"])
         self.set_aside = BatchFolder(spark, f"{output}/set_aside")
 
     def select(self, feed: DataFrame) -> DataFrame:
-        live = once_per_revision(feed.where(~is_withdrawn()), self.max_disorder)
+        live = once_per_revision(feed.where(~is_withdrawn()))
         return live.withColumn("timing", _timing())
 
     def process(self, rows: DataFrame, batch: int) -> None:

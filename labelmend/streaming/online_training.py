@@ -48,18 +48,16 @@ class OnlineTraining(StreamJob):
         store: ModelStore,
         settings: Settings = ONLINE_SETTINGS,
         version_prefix: str = "online",
-        max_disorder: str | None = None,
     ) -> None:
         super().__init__(spark, output)
         self.store = store
         self.settings = settings
         self.version_prefix = version_prefix
-        self.max_disorder = max_disorder
         self.predictions = BatchFolder(spark, f"{output}/predictions")
         self.history = BatchFolder(spark, f"{output}/history")
 
     def select(self, feed: DataFrame) -> DataFrame:
-        return once_per_revision(feed.where(~is_withdrawn()), self.max_disorder)
+        return once_per_revision(feed.where(~is_withdrawn()))
 
     def process(self, rows: DataFrame, batch: int) -> None:
         version = f"{self.version_prefix}-{batch:06d}"

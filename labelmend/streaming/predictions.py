@@ -32,16 +32,13 @@ def revision_predictions(candidates: DataFrame, model: Classifier) -> DataFrame:
 class CandidatePredictions(StreamJob):
     """Appends one prediction per revision to the outputs of its segment."""
 
-    def __init__(
-        self, spark: SparkSession, output: str, model: Classifier, max_disorder: str | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, output: str, model: Classifier) -> None:
         super().__init__(spark, output)
         self.model = model
-        self.max_disorder = max_disorder
         self.predictions = BatchFolder(spark, f"{output}/predictions")
 
     def select(self, feed: DataFrame) -> DataFrame:
-        return once_per_revision(live_candidates(feed), self.max_disorder)
+        return once_per_revision(live_candidates(feed))
 
     def process(self, rows: DataFrame, batch: int) -> None:
         predicted = by_segment(revision_predictions(rows, self.model))
@@ -54,12 +51,9 @@ class CandidatePredictions(StreamJob):
 class ScoredTexts(StreamJob):
     """Keeps each candidate text once, with its prediction and how often and when it arrived."""
 
-    def __init__(
-        self, spark: SparkSession, output: str, model: Classifier, max_disorder: str | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, output: str, model: Classifier) -> None:
         super().__init__(spark, output)
         self.model = model
-        self.max_disorder = max_disorder
         schema = (
             "text string, prediction string, revisions bigint, "
             "first_received_at timestamp, last_received_at timestamp"
@@ -68,7 +62,7 @@ class ScoredTexts(StreamJob):
 
     def select(self, feed: DataFrame) -> DataFrame:
         texts = live_candidates(feed).select("revision_id", "received_at", "text")
-        return once_per_revision(texts, self.max_disorder)
+        return once_per_revision(texts)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         if self.table.has_batch(batch):

@@ -105,16 +105,16 @@ def test_untimely_revisions_are_set_aside_with_the_reason(spark, deliver, output
     assert_rows(job.set_aside.read().select("revision_id", "timing"), expected)
 
 
-def test_an_ordered_feed_keeps_only_recent_ids_in_state(spark, deliver, output):
-    for day in range(3):
+def test_no_revision_is_lost_for_arriving_out_of_order(spark, deliver, output):
+    for day in (20, 10, 0):
         received = samples.NOON + 24 * day * samples.HOUR
         feed = deliver([samples.revision(day, "1", category=None, received_at=received)] * 2)
-        job = CandidatePredictions(spark, output, MODEL, max_disorder="1 hour")
+        job = CandidatePredictions(spark, output, MODEL)
         query = job.start(feed)
         query.awaitTermination()
     (state,) = query.lastProgress["stateOperators"]
-    assert state["numRowsTotal"] == 1 and "rocksdbPutCount" in state["customMetrics"]
-    assert_rows(job.read().select("revision_id"), [(0,), (1,), (2,)])
+    assert "rocksdbPutCount" in state["customMetrics"]
+    assert_rows(job.read().select("revision_id"), [(0,), (10,), (20,)])
 
 
 def test_a_stateful_batch_is_computed_once_and_planned_adaptively(spark, deliver, output):
