@@ -1,4 +1,4 @@
-"""The two crossings between DataFrames and Python values."""
+"""Crossings between DataFrames and Python values."""
 
 from __future__ import annotations
 
@@ -6,9 +6,12 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from labelmend.functions.columns import named
+
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
     """A few rows as a DataFrame of known size that needs no Python worker to be read."""
@@ -23,3 +26,12 @@ def collect_at_most(rows: DataFrame, limit: int, complaint: str) -> list[Row]:
     if len(found) > limit:
         raise ValueError(complaint)
     return found
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """A short text that changes with any row or column, but not with their order or storage."""
+    columns = list(map(named, rows.columns))
+    # The hash skips nulls, so where they are is hashed as well.
+    digest = F.xxhash64(F.lit(rows.schema.simpleString()), *columns, *map(F.isnull, columns))
+    count, total = rows.agg(F.count("*"), F.sum(digest.cast("decimal(20)"))).first()
+    return f"{count}/{total}"

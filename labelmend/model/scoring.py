@@ -16,6 +16,7 @@ from pyspark import Broadcast, SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelmend.functions.columns import constant_array
 from labelmend.functions.labels import UNKNOWN_LABEL, as_prediction
 from labelmend.functions.text import words
 from labelmend.model.classifier import Classifier
@@ -38,6 +39,13 @@ def predict(rows: DataFrame, model: Classifier) -> DataFrame:
     return classified.withColumn("prediction", as_prediction("prediction"))
 
 
+def predict_where(rows: DataFrame, wanted: Column, model: Classifier) -> DataFrame:
+    """Like ``predict`` for the ``wanted`` rows. The others get nulls and never reach Python."""
+    is_wanted = wanted.eqNullSafe(True)
+    predicted = predict(rows.where(is_wanted), model)
+    return predicted.unionByName(rows.where(~is_wanted), allowMissingColumns=True)
+
+
 def assess(rows: DataFrame, model: Classifier) -> DataFrame:
     """Like ``classify`` for rows with a ``label``, adding ``actual`` and ``actual_probability``.
 
@@ -127,10 +135,10 @@ def word_slots(known: Sequence[str], text: Column | str = "text") -> Column:
     return F.arrow_udf(lambda lists: to_bags(lists, vocabulary), "array<int>")(words(text))
 
 
-def label_id(classes: Sequence[str], label: Column | str = "label") -> Column:
+def label_id(classes: Sequence[str], label: str = "label") -> Column:
     """The position of a label among the classes, or that of ``Unknown``."""
-    known = pa.array(classes, pa.string())
-    return F.arrow_udf(lambda labels: pa.array(class_ids(labels, known)), "int")(label)
+    position = F.array_position(constant_array(classes, "string"), F.col(label)).cast("int")
+    return F.when(position > 0, position - 1).otherwise(classes.index(UNKNOWN_LABEL))
 
 
 def class_ids(labels: pa.Array, classes: pa.Array) -> np.ndarray:

@@ -35,13 +35,12 @@ def newest(versions: DataFrame) -> DataFrame:
     return first_per_group(versions, KEY, [F.desc(name) for name in PRECEDENCE])
 
 
-def newer_than(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def newer_than(rivals: DataFrame, incoming: DataFrame) -> DataFrame:
     """For each key, the incoming version that beats all others and the stored one, if any.
 
-    A version never beats itself, so applying the same versions again yields nothing. Of the stored
-    table, only the precedence columns of the incoming keys are shuffled.
+    A version never beats itself, so applying the same versions again yields nothing. ``rivals`` are
+    the stored versions of the incoming keys; only their precedence columns are shuffled.
     """
-    rivals = stored.join(incoming.select(*KEY).distinct(), list(KEY), "left_semi")
     contest = incoming.withColumn("_stored", F.lit(False)).unionByName(
         rivals.select(*KEY, *PRECEDENCE, F.lit(True).alias("_stored")), allowMissingColumns=True
     )

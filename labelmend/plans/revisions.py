@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelmend.core.scratch import working_table
 from labelmend.model.classifier import Classifier
-from labelmend.model.scoring import predict
+from labelmend.model.scoring import predict_where
 from labelmend.operators.reconcile import flag_discrepancies
 from labelmend.operators.versions import (
     KEY,
@@ -41,15 +45,19 @@ class CurrentListings:
 
     def load(self, listings: DataFrame) -> None:
         """Start from the source table."""
-        self.table.load(self._finish(newest(self._admit(listing_versions(listings)))))
+        with self._finished(newest(self._admit(listing_versions(listings)))) as rows:
+            self.table.load(rows)
 
     def apply(self, revisions: DataFrame) -> DataFrame:
         """Merge revisions and return the versions that won. Applying them again changes nothing."""
         incoming = self._admit(revision_versions(revisions))
-        return self.table.merge(self._finish(newer_than(self.table.read(), incoming)))
+        with self._finished(newer_than(self.table.rows_for(incoming), incoming)) as rows:
+            return self.table.merge(rows)
 
-    def read(self) -> DataFrame:
-        return self.table.read().where(~F.col("withdrawn")).drop("withdrawn")
+    def read(self, keyed: DataFrame | None = None) -> DataFrame:
+        """All live listings, or only those whose key occurs in ``keyed``."""
+        rows = self.table.read() if keyed is None else self.table.rows_for(keyed)
+        return rows.where(~F.col("withdrawn")).drop("withdrawn")
 
     def _admit(self, versions: DataFrame) -> DataFrame:
         """Quarantine the versions without a full key and pass on the others."""
@@ -58,9 +66,10 @@ class CurrentListings:
             self.keyless.merge(keyless.distinct())
         return versions.where(has_full_key())
 
-    def _finish(self, winners: DataFrame) -> DataFrame:
-        """Turn winning versions into stored rows."""
-        return winners
+    @contextmanager
+    def _finished(self, winners: DataFrame) -> Iterator[DataFrame]:
+        """Winning versions as rows to be stored inside the block."""
+        yield winners
 
 
 class CurrentAudit(CurrentListings):
@@ -85,9 +94,10 @@ class CurrentAudit(CurrentListings):
         kept = [*KEY, *PRECEDENCE, "withdrawn", "segment", "category"]
         return super()._admit(versions).select(*kept, wanted.alias("wanted"), text)
 
-    def _finish(self, winners: DataFrame) -> DataFrame:
-        prediction = F.when(F.col("wanted"), F.col("prediction"))
-        return flag_discrepancies(predict(winners, self.model).withColumn("prediction", prediction))
+    @contextmanager
+    def _finished(self, winners: DataFrame) -> Iterator[DataFrame]:
+        with working_table(winners) as rows:
+            yield flag_discrepancies(predict_where(rows, F.col("wanted"), self.model))
 
 
 def audit_changes(before: DataFrame, applied: DataFrame) -> DataFrame:

@@ -36,8 +36,9 @@ def incremental_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Update a stored audit from the revisions, predicting only for those, and list the changes."""
     audit = CurrentAudit(spark, new_folder(spark, "audit"), inputs.model(spark, tables))
     audit.load(inputs.listings(spark, tables))
-    before = audit.read()
-    return audit_changes(before, audit.apply(inputs.revisions(spark, tables)))
+    revisions = inputs.revisions(spark, tables)
+    before = audit.read(revisions)
+    return audit_changes(before, audit.apply(revisions))
 
 
 INCREMENTAL_AUDIT_SQL = f"""{_VERSIONS},

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 
 @dataclass(frozen=True)
@@ -41,5 +42,14 @@ STATE_COLUMNS = tuple(LISTING_LAYOUT.types)
 STATE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in LISTING_LAYOUT.types.items())
 REVISION_SCHEMA = f"revision_id bigint, {STATE_SCHEMA}, withdrawn boolean, received_at timestamp"
 
+
+class AnswerColumns(NamedTuple):
+    """What candidate and prediction files call a row's key and its predicted label."""
+
+    key: str = "pk"
+    prediction: str = "prediction"
+
+
+ANSWER = AnswerColumns()
 PREDICTION_COLUMNS = ("text", "prediction", "segment", "pk")
 LINE_SCHEMA = "file_name string, record_no bigint, raw_record string"

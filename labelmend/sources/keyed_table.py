@@ -3,40 +3,55 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from labelmend.core.frames import small_table
 from labelmend.core.joins import same_key
 from labelmend.core.ranking import first_per_group
-from labelmend.core.storage import Folder
+from labelmend.core.storage import Folder, glob_escape
 
 _MANIFEST = "_manifest.json"
+_BUCKET = "key_bucket"
 _LARGEST_CHANGE_SHARE = 0.25
 
+# The name of each written folder with the numbers of the buckets in it that still count.
+_Parts = dict[str, list[int]]
+
 
 class KeyedTable:
     """A Parquet snapshot plus the changes made since, for one writer at a time.
 
+    Both are partitioned by a hash of ``bucket_by``, by default the whole key, so that looking up or
+    folding some keys reads only their buckets. The first write fixes the number of buckets at the
+    session's shuffle partitions.
+
     A merge writes only the rows that change, then names their folder in a manifest that is
     replaced in one step. A crash therefore leaves the table as it was, and a DataFrame from
     ``read`` keeps showing the state it was made from. After ``max_changes`` merges the changes are
-    folded into one, and into the snapshot only once they have grown to a quarter of its size.
+    folded into one, or into their buckets of the snapshot once they are a quarter of those in size.
     Nothing is deleted; ``unused_folders`` lists what a retention job may remove.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], max_changes: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        max_changes: int = 16,
+        bucket_by: Sequence[str] | None = None,
     ) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
-        self.columns = StructType.fromDDL(schema).fieldNames()
+        self.types = {field.name: field.dataType for field in StructType.fromDDL(schema)}
         self.key = list(key)
         self.max_changes = max_changes
+        self.bucket_by = list(bucket_by or key)
 
     def exists(self) -> bool:
         return self.folder.exists(_MANIFEST)
@@ -45,24 +60,44 @@ class KeyedTable:
         """Whether the merge of this streaming batch has already been committed."""
         return batch <= self._manifest()["batch"]
 
-    def read(self) -> DataFrame:
-        """The current rows. While the changes are few, the snapshot is not shuffled."""
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The current rows of some or all buckets. Only those with changes take part in a join."""
         manifest = self._manifest()
-        rows = self._parquet(manifest["snapshot"], self.schema)
-        if not manifest["changes"]:
-            return rows
-        changes = self._changes(manifest["changes"])
+        wanted = set(range(manifest["buckets"]) if buckets is None else buckets)
+        changed = wanted & _all_buckets(manifest["changes"])
+        settled = self._snapshot(manifest, wanted - changed)
+        if not changed:
+            return settled
+        rows, changes = self._snapshot(manifest, changed), self._last_changes(manifest, changed)
         untouched = rows.join(changes, same_key(rows, changes, self.key), "left_anti")
-        return untouched.unionByName(self._upserts(self._last_changes(manifest["changes"])))
+        return settled.union(untouched).union(self._upserts(changes))
+
+    def buckets_of(self, keyed: DataFrame) -> set[int]:
+        """The buckets in which the keys of these rows lie."""
+        numbers = keyed.select(self._bucket(self._manifest())).distinct()
+        return {number for (number,) in numbers.collect()}
 
     def rows_for(self, keyed: DataFrame) -> DataFrame:
-        """The current rows whose key occurs in ``keyed``."""
-        rows, keys = self.read(), keyed.select(*self.key).distinct()
-        return rows.join(keys, same_key(rows, keys, self.key), "left_semi")
+        """The current rows that share their ``bucket_by`` values with a row of ``keyed``.
+
+        Only their buckets are read, and only their own versions are resolved.
+        """
+        if not self.exists():
+            return self.read()
+        manifest, buckets = self._manifest(), self.buckets_of(keyed)
+        oldest = {"_change_no": F.lit(-1), "_deleted": F.lit(False)}
+        versions = self._snapshot(manifest, buckets).withColumns(oldest)
+        versions = versions.unionByName(self._changes(manifest["changes"], buckets))
+        keys = keyed.select(F.struct(*self.bucket_by).alias("_key")).distinct()
+        is_wanted = [F.col(name).eqNullSafe(F.col("_key")[name]) for name in self.bucket_by]
+        wanted = versions.join(keys, is_wanted, "left_semi")
+        return self._upserts(first_per_group(wanted, self.key, [F.desc("_change_no")]))
 
     def load(self, rows: DataFrame) -> None:
         """Make these rows, one per key, the whole content."""
-        self._commit(snapshot=[self._write(rows.select(*self.columns), "snapshot")], changes=[])
+        manifest = self._manifest()
+        snapshot = self._write(rows.select(*self.types), "snapshot", manifest)
+        self._commit(manifest | {"snapshot": snapshot, "changes": {}})
 
     def merge(
         self, upserts: DataFrame, deletes: DataFrame | None = None, batch: int | None = None
@@ -72,59 +107,98 @@ class KeyedTable:
         Returns the upserted rows as stored.
         """
         manifest = self._manifest()
-        changes = upserts.select(*self.columns, F.lit(False).alias("_deleted"))
+        changes = upserts.select(*self.types, F.lit(False).alias("_deleted"))
         if deletes is not None:
             removals = deletes.select(*self.key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         changes = changes.withColumn("_change_no", F.lit(len(manifest["changes"])))
-        name = self._write(changes, "changes")
-        written = self._changes([name])
-        if not written.isEmpty():
-            manifest["changes"].append(name)
+        written = self._write(changes, "changes", manifest)
+        manifest["changes"] |= written
         if batch is not None:
             manifest["batch"] = batch
-        self._commit(**manifest)
+        self._commit(manifest)
         if len(manifest["changes"]) >= self.max_changes:
             self._fold(manifest)
-        return self._upserts(written)
+        return self._upserts(self._changes(written, _all_buckets(written)))
 
     def unused_folders(self) -> list[str]:
         """Paths left by folding or by failed writes. Ask only while nothing writes the table."""
-        manifest = self._manifest()
-        unused = sorted(set(self.folder.names()) - {*manifest["snapshot"], *manifest["changes"]})
-        return [self.folder / name for name in unused if name.startswith(("snapshot-", "changes-"))]
+        manifest, unused = self._manifest(), []
+        in_use = manifest["snapshot"] | manifest["changes"]
+        for name in self.folder.names():
+            if name in in_use:
+                replaced = sorted(set(self._buckets_in(name)) - set(in_use[name]))
+                unused += _names({name: replaced}, replaced)
+            elif name.startswith(("snapshot-", "changes-")):
+                unused.append(name)
+        return [self.folder / name for name in unused]
 
     def _fold(self, manifest: dict) -> None:
-        changed_bytes = sum(map(self.folder.size, manifest["changes"]))
-        if changed_bytes > sum(map(self.folder.size, manifest["snapshot"])) * _LARGEST_CHANGE_SHARE:
-            self.load(self.read())
-        else:
-            folded = self._last_changes(manifest["changes"]).withColumn("_change_no", F.lit(0))
-            self._commit(changes=[self._write(folded, "changes")])
-
-    def _changes(self, names: Sequence[str]) -> DataFrame:
-        return self._parquet(names, f"{self.schema}, _change_no int, _deleted boolean")
-
-    def _last_changes(self, names: Sequence[str]) -> DataFrame:
-        if len(names) == 1:
-            return self._changes(names)
-        return first_per_group(self._changes(names), self.key, [F.desc("_change_no")])
+        changed = _all_buckets(manifest["changes"])
+        changes, snapshot = (
+            sum(map(self.folder.size, _names(manifest[kind], changed)))
+            for kind in ("changes", "snapshot")
+        )
+        if changes <= snapshot * _LARGEST_CHANGE_SHARE:
+            folded = self._last_changes(manifest, changed).withColumn("_change_no", F.lit(0))
+            self._commit(manifest | {"changes": self._write(folded, "changes", manifest)})
+            return
+        parts = self._write(self.read(changed), "snapshot", manifest)
+        for name, buckets in manifest["snapshot"].items():
+            if unchanged := sorted(set(buckets) - changed):
+                parts[name] = unchanged
+        self._commit(manifest | {"snapshot": parts, "changes": {}})
+
+    def _snapshot(self, manifest: dict, buckets: Collection[int]) -> DataFrame:
+        return self._parquet(_names(manifest["snapshot"], buckets), self.schema)
+
+    def _changes(self, parts: _Parts, buckets: Collection[int]) -> DataFrame:
+        schema = f"{self.schema}, _change_no int, _deleted boolean"
+        return self._parquet(_names(parts, buckets), schema)
+
+    def _last_changes(self, manifest: dict, buckets: Collection[int]) -> DataFrame:
+        changes = self._changes(manifest["changes"], buckets)
+        if len(manifest["changes"]) == 1:
+            return changes
+        return first_per_group(changes, self.key, [F.desc("_change_no")])
 
     def _upserts(self, changes: DataFrame) -> DataFrame:
-        return changes.where(~F.col("_deleted")).select(*self.columns)
+        return changes.where(~F.col("_deleted")).select(*self.types)
 
     def _manifest(self) -> dict:
-        return self.folder.read_json(_MANIFEST, {"snapshot": [], "changes": [], "batch": -1})
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        empty = {"buckets": buckets, "snapshot": {}, "changes": {}, "batch": -1}
+        return self.folder.read_json(_MANIFEST, empty)
+
+    def _commit(self, manifest: dict) -> None:
+        self.folder.write_json(_MANIFEST, manifest)
 
-    def _commit(self, **entries: object) -> None:
-        self.folder.write_json(_MANIFEST, self._manifest() | entries)
+    def _bucket(self, manifest: dict) -> Column:
+        values = (F.col(name).cast(self.types[name]) for name in self.bucket_by)
+        return F.pmod(F.xxhash64(*values), F.lit(manifest["buckets"]))
 
-    def _write(self, rows: DataFrame, kind: str) -> str:
+    def _write(self, rows: DataFrame, kind: str, manifest: dict) -> _Parts:
+        """Rebalancing gives a bucket few files, and still splits one that a hot key fills."""
         name = f"{kind}-{uuid.uuid4().hex}"
-        rows.write.parquet(self.folder / name)
-        return name
+        bucketed = rows.withColumn(_BUCKET, self._bucket(manifest)).hint("rebalance", _BUCKET)
+        bucketed.write.parquet(self.folder / name, partitionBy=_BUCKET)
+        buckets = self._buckets_in(name)
+        return {name: buckets} if buckets else {}
+
+    def _buckets_in(self, name: str) -> list[int]:
+        return [int(part.split("=")[1]) for part in self.folder.names(name) if "=" in part]
 
     def _parquet(self, names: Sequence[str], schema: str) -> DataFrame:
         if not names:
             return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(self.folder / name for name in names))
+        paths = (glob_escape(self.folder / name) for name in names)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+
+def _all_buckets(parts: _Parts) -> set[int]:
+    return set().union(*parts.values())
+
+
+def _names(parts: _Parts, buckets: Collection[int]) -> list[str]:
+    """The subfolders that hold these buckets."""
+    return [f"{name}/{_BUCKET}={n}" for name, own in parts.items() for n in own if n in buckets]

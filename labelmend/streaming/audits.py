@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelmend.core.frames import fingerprint
 from labelmend.core.joins import lookup
 from labelmend.core.scratch import cached, working_table
 from labelmend.functions.labels import discrepancy
@@ -12,6 +13,7 @@ from labelmend.model.classifier import Classifier
 from labelmend.operators.prepare import row_id, standard_rows
 from labelmend.plans.revisions import CurrentAudit
 from labelmend.roles import LISTING_ROLES, Roles
+from labelmend.schemas import ANSWER, LINE_SCHEMA
 from labelmend.sources.batch_folder import BatchFolder
 from labelmend.sources.keyed_table import KeyedTable
 from labelmend.sources.prediction_files import (
@@ -21,9 +23,11 @@ from labelmend.sources.prediction_files import (
     filed_predictions,
     malformed_records,
 )
-from labelmend.sources.raw_records import records_of_files, records_of_lines
+from labelmend.sources.raw_records import is_file, records_of_files, records_of_lines
 from labelmend.streaming.job import StreamJob
 
+_FINGERPRINT = "_fingerprint.json"
+
 
 class LiveAudit(StreamJob):
     """The newest state and prediction of each listing, from revisions in any order.
@@ -48,8 +52,12 @@ class LiveAudit(StreamJob):
 class LiveReconciliation(StreamJob):
     """Updates the audited rows of a fixed source whenever a prediction file lands.
 
-    The feed holds whole files, either as ``(file_name, body)`` or as their ``(file_name,
-    record_no, raw_record)`` lines. A second, different answer for a key withdraws the first.
+    The feed holds files, either whole as ``(file_name, body)`` or as their ``(file_name, record_no,
+    raw_record)`` lines. Lines may follow their header in later batches; those that come before it
+    are quarantined. A second, different answer for a key withdraws the first.
+
+    The source is stored once in buckets of its key, so a batch reads only those that it touches. A
+    restart with another source is refused.
     """
 
     def __init__(
@@ -63,9 +71,11 @@ class LiveReconciliation(StreamJob):
         super().__init__(spark, output)
         roles.check(source)
         self.rule = rule
-        self.source = standard_rows(source, roles, [row_id(roles)]).drop("text", "segment")
-        answer = "pk string, prediction string"
-        self.answers = KeyedTable(spark, f"{output}/answers", answer, ["pk", "prediction"])
+        self.given = standard_rows(source, roles, [row_id(roles)]).drop("text", "segment")
+        keyed, answer = "row_id bigint, pk string, category string", "pk string, prediction string"
+        self.source = KeyedTable(spark, f"{output}/source", keyed, ["row_id"], bucket_by=["pk"])
+        self.answers = KeyedTable(spark, f"{output}/answers", answer, ANSWER, bucket_by=["pk"])
+        self.headers = KeyedTable(spark, f"{output}/headers", LINE_SCHEMA, ["file_name"])
         audited = (
             "row_id bigint, pk string, category string, answers bigint, prediction string, "
             "discrepancy int"
@@ -73,24 +83,40 @@ class LiveReconciliation(StreamJob):
         self.audit = KeyedTable(spark, f"{output}/audit", audited, ["row_id"])
         self.quarantine = BatchFolder(spark, f"{output}/quarantine")
 
+    def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
+        given, stored = fingerprint(self.given), self.source.folder.read_json(_FINGERPRINT)
+        if stored is None:
+            self.source.load(self.given.dropna(subset="pk"))
+            self.source.folder.write_json(_FINGERPRINT, given)
+        elif stored != given:
+            raise ValueError(f"{self.output} holds the audit of another source")
+        return super().start(feed, every)
+
     def select(self, feed: DataFrame) -> DataFrame:
         return feed.where(self.rule.accepts(F.col("file_name")))
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        to_records = records_of_files if "body" in rows.columns else records_of_lines
-        with cached(to_records(rows, SEPARATOR)) as records:
-            self.quarantine.append(malformed_records(records), batch)
-            filed = filed_predictions(records).select("pk", "prediction")
+        is_whole = "body" in rows.columns
+        parsed = records_of_files(rows, SEPARATOR) if is_whole else self._records_of_lines(rows)
+        with cached(parsed) as records:
+            self.quarantine.append(malformed_records(records, required=ANSWER), batch)
+            filed = filed_predictions(records).select(*ANSWER)
             arrived = self.answers.merge(filed.dropna().distinct())
-        affected = self.answers.read().join(arrived, "pk", "left_semi")
+        affected = self.answers.rows_for(arrived)
         settled = affected.groupBy("pk").agg(
             F.count("*").alias("answers"),
             F.when(F.count("*") == 1, F.max("prediction")).alias("prediction"),
         )
         flag = discrepancy(F.col("category"), F.col("prediction"))
         with working_table(settled) as changed_keys:
-            changed_rows = lookup(self.source, changed_keys, "pk", "inner")
+            nearby = self.source.read(self.source.buckets_of(changed_keys))
+            changed_rows = lookup(nearby, changed_keys, "pk", "inner")
             self.audit.merge(changed_rows.withColumn("discrepancy", flag))
 
     def read(self) -> DataFrame:
         return self.audit.read()
+
+    def _records_of_lines(self, lines: DataFrame) -> DataFrame:
+        self.headers.merge(lines.where(is_file()).dropDuplicates(["file_name"]))
+        with_headers = lines.where(~is_file()).unionByName(self.headers.rows_for(lines))
+        return records_of_lines(with_headers, SEPARATOR)

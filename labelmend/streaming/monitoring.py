@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from labelmend.functions.labels import discrepancy
 from labelmend.model.classifier import Classifier
-from labelmend.model.scoring import predict
+from labelmend.model.scoring import predict_where
 from labelmend.operators.versions import is_withdrawn
 from labelmend.roles import LISTING_ROLES
 from labelmend.sources.batch_folder import BatchFolder
@@ -60,15 +60,15 @@ class DailyDiscrepancies(StreamJob):
 
     def _increments(self, revisions: DataFrame) -> DataFrame:
         flagged, category = LISTING_ROLES.is_flagged, LISTING_ROLES.category
-        # Only flagged rows can be disputed, so the others are spared the tokenizer.
-        texts = revisions.withColumn("text", F.when(flagged, LISTING_ROLES.text))
-        return predict(texts, self.model).select(
+        # Only flagged rows can be disputed, so the others are not scored.
+        texts = revisions.withColumn("text", LISTING_ROLES.text)
+        return predict_where(texts, flagged, self.model).select(
             "day",
             "segment",
             F.lit(1).alias("revisions"),
             category.isNull().cast("int").alias("missing"),
             flagged.cast("int").alias("flagged_rows"),
-            discrepancy(category, F.when(flagged, F.col("prediction"))).alias("discrepancies"),
+            discrepancy(category, F.col("prediction")).alias("discrepancies"),
         )
 
 

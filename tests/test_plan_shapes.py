@@ -3,11 +3,22 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from labelmend.core.joins import lookup
 from labelmend.core.scratch import materialize
 from labelmend.core.sizes import use_all_cores
-from labelmend.queries import evaluation, features, preparation, reconciliation, review, splits
+from labelmend.model.scoring import label_id, predict_where
+from labelmend.queries import (
+    evaluation,
+    features,
+    inputs,
+    preparation,
+    reconciliation,
+    review,
+    splits,
+)
+from tests import samples
 from tests.comparison import physical_plan
 
 
@@ -56,3 +67,15 @@ def test_a_lookup_broadcasts_only_within_the_limit(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", 100)
     plan = physical_plan(lookup(spark.range(1000), table, "id"))
     assert "Broadcast" not in plan and "_salt" in plan
+
+
+def test_only_wanted_rows_reach_python(spark, tables):
+    rows = predict_where(inputs.training(spark, tables), F.col("row_id") < 9, samples.MODELS["v2"])
+    scored, passed = rows._jdf.queryExecution().optimizedPlan().toString().split("\n+- ")
+    assert re.search(r"ArrowEvalPython.*Filter[^\n]*row_id\S* < 9", scored, re.DOTALL)
+    assert "Python" not in passed
+
+
+def test_labels_are_numbered_in_the_jvm(spark, tables):
+    rows = inputs.training(spark, tables).select(label_id(["Unknown", "food"], "category"))
+    assert "Python" not in physical_plan(rows)

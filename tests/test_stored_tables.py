@@ -48,6 +48,35 @@ def test_small_changes_are_folded_without_rewriting_a_large_snapshot(spark, tmp_
     assert len(unused) == 4 and all("/changes-" in path for path in unused)
 
 
+def test_a_small_batch_reads_and_shuffles_only_its_bucket(spark, tmp_path, rows, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", False)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.load(spark.range(20_000).selectExpr("string(id) AS key", "int(id) AS value"))
+    table.merge(rows(("1", -1)))
+    found, everything = table.rows_for(rows(("1", 0))), table.read()
+    assert found.collect() == [("1", -1)] and len(everything.collect()) == 20_000
+    assert len({Path(file).parent.name for file in found.inputFiles()}) == 1
+    for frame in (found, everything):
+        assert 0 < shuffled_rows(frame._jdf.queryExecution().executedPlan()) < 20_000 / 6
+
+
+def shuffled_rows(step):
+    own, below = step.metrics().get("shuffleRecordsWritten"), step.children()
+    inputs = sum(shuffled_rows(below.apply(i)) for i in range(below.size()))
+    return inputs + (own.get().value() if own.isDefined() else 0)
+
+
+def test_folding_rewrites_only_the_changed_buckets(spark, tmp_path, rows):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_changes=1)
+    table.load(rows(*((str(number), number) for number in range(100))))
+    before = set(table.read().inputFiles())
+    table.merge(rows(("1", -1)))
+    assert len(before - set(table.read().inputFiles())) == 1
+    assert_rows(table.read(), [(str(n), -1 if n == 1 else n) for n in range(100)])
+    assert len(table.unused_folders()) == 2
+
+
 def test_a_failed_merge_leaves_the_table_and_its_batch_number(spark, tmp_path, rows):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.merge(rows(("a", 1)), batch=0)

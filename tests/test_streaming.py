@@ -5,12 +5,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from labelmend.core.frames import small_table
 from labelmend.model.settings import Settings
 from labelmend.model.store import ModelStore
 from labelmend.queries import streams
+from labelmend.schemas import LINE_SCHEMA
 from labelmend.sources.tables import load_table
 from labelmend.streaming.audits import LiveAudit, LiveReconciliation
-from labelmend.streaming.feeds import file_feed, prediction_file_feed, revision_feed
+from labelmend.streaming.feeds import file_feed, line_feed, prediction_file_feed, revision_feed
 from labelmend.streaming.monitoring import DailyDiscrepancies
 from labelmend.streaming.online_training import OnlineTraining
 from labelmend.streaming.predictions import CandidatePredictions, ScoredTexts
@@ -159,6 +161,23 @@ def test_a_later_file_withdraws_an_earlier_answer(spark, inbox, output, odd_tabl
     assert_matches_sql(final, streams.STREAM_RECONCILE_SQL, odd_tables)
 
 
+def test_lines_find_a_header_of_an_earlier_batch_or_are_quarantined(spark, inbox, output):
+    deliveries = [
+        [("cat_predicted_a.csv", 0, "pk,prediction"), ("cat_predicted_a.csv", 1, "A_5,FOOD")],
+        [("cat_predicted_a.csv", 2, "A_6,TOYS"), ("cat_predicted_b.csv", 1, "A_7,TOYS")],
+    ]
+    source = samples.listing_frame(spark)
+    job = LiveReconciliation(spark, output, source)
+    for lines in deliveries:
+        small_table(spark, lines, LINE_SCHEMA).write.parquet(str(inbox), mode="append")
+        audited = job.catch_up(line_feed(spark, str(inbox)))
+    assert_rows(audited.select("pk", "prediction").distinct(), [("A_5", "FOOD"), ("A_6", "TOYS")])
+    set_aside = job.quarantine.read().select("file_name", "reason")
+    assert_rows(set_aside, [("cat_predicted_b.csv", "missing_header")])
+    with pytest.raises(ValueError, match="another source"):
+        LiveReconciliation(spark, output, source.limit(3)).start(line_feed(spark, str(inbox)))
+
+
 def test_the_served_model_learns_from_arriving_labels(spark, deliver, output):
     store = ModelStore(spark, f"{output}/models")
     store.publish(MODEL, "start")
