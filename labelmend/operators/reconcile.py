@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelmend.core.joins import left_join_many, lookup
+from labelmend.core.scratch import materialize
 from labelmend.functions.labels import discrepancy
 from labelmend.operators.prepare import with_key
 from labelmend.roles import LISTING_ROLES, Roles
@@ -56,8 +57,10 @@ def audit(
 
 def enrich(source: DataFrame, predictions: DataFrame, roles: Roles = LISTING_ROLES) -> DataFrame:
     """Like ``audit``, but with one row for every prediction of a key, repeated or conflicting."""
-    joined = left_join_many(_unaudited(source, roles), predictions.select("pk", "prediction"), "pk")
-    return flag_discrepancies(joined, roles)
+    # Stored with a number of their own, even identical records get different salts.
+    numbered = predictions.select("pk", "prediction", F.monotonically_increasing_id().alias("_copy"))
+    joined = left_join_many(_unaudited(source, roles), materialize(numbered, "filed"), "pk")
+    return flag_discrepancies(joined.drop("_copy"), roles)
 
 
 def flag_discrepancies(

@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from labelmend.core.joins import hot_keys, left_join_many, lookup
+from labelmend.operators.reconcile import enrich
+from tests import samples
 
 ROWS = 90_000
 
@@ -53,3 +55,10 @@ def test_a_key_may_be_hot_on_the_right_of_a_left_join(skewed, even):
     joined, plain = left_join_many(even, skewed, "pk"), even.join(skewed, "pk", "left")
     assert_same(joined, plain)
     assert largest_share(joined) < 0.2 < 0.33 < largest_share(plain)
+
+
+def test_identical_records_of_one_key_are_spread_when_enriching(spark):
+    records = spark.range(200_000).selectExpr("'A_1' AS pk", "'FOOD' AS prediction")
+    enriched = enrich(samples.listing_frame(spark), records)
+    assert enriched.count() == 200_000 + len(samples.LISTINGS) - 1
+    assert largest_share(enriched) < 0.25
