@@ -35,7 +35,7 @@ from labelmend.queries.catalog import all_queries
 from labelmend.sources.delimited import write_csv_file
 from labelmend.sources.prediction_files import read_folder
 from labelmend.sources.raw_records import read_files
-from labelmend.sources.segment_folder import write_segment_files
+from labelmend.sources.segment_folder import SegmentFolder
 from labelmend.sources.tables import write_table
 
 _FILES = argument("files", "folder of plain and gzip source files")
@@ -63,13 +63,12 @@ def predict(spark: SparkSession, options: Options) -> None:
     if options.resume:
         run = predictions.ResumablePrediction(spark, options.output)
         run.run(in_segments(candidates, segments), model)
-        written = run.read()
     elif segments and len(segments) == 1:
-        written = predictions.predict_segment(candidates, model, options.output, segments[0])
+        predictions.predict_segment(candidates, model, options.output, segments[0])
     else:
-        written = predictions.predict_segments(candidates, model, options.output, segments)
+        predictions.predict_segments(candidates, model, options.output, segments)
     if options.flat_files:
-        write_segment_files(written, options.flat_files)
+        SegmentFolder(spark, options.output).deliver(options.flat_files, segments)
 
 
 @command(

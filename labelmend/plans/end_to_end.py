@@ -5,20 +5,22 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelmend.core.scratch import working_table
+from labelmend.core.frames import fingerprint
 from labelmend.core.storage import Folder
 from labelmend.model.classifier import Classifier
 from labelmend.model.scoring import best_class
 from labelmend.model.settings import STANDARD_SETTINGS, Settings
 from labelmend.model.store import ModelStore
 from labelmend.operators.prepare import row_id, training_set
+from labelmend.operators.splits import Split
 from labelmend.plans.audit import PREDICTIONS
 from labelmend.plans.predict import predict_segments
-from labelmend.plans.prepare import read_candidates, read_training_set, write_sets
+from labelmend.plans.prepare import read_candidates, write_sets
 from labelmend.plans.reconcile import AUDITED, reconcile
 from labelmend.plans.train import train_and_store
 from labelmend.roles import LISTING_ROLES, Roles
@@ -35,10 +37,11 @@ _PROGRESS = "_stages.json"
 
 @dataclass(frozen=True)
 class RepairRun:
-    """The audited table, the model behind it, and the stages that this call had to run."""
+    """The audited table, the model and split behind it, and the stages that this call had to run."""
 
     audited: DataFrame
     model: Classifier
+    split: Split
     stages_run: list[str]
 
 
@@ -50,18 +53,19 @@ def repair_labels(
 ) -> RepairRun:
     """Learn the label from the trusted rows, predict all candidates and write the audited table.
 
-    Each stage reads what the one before it wrote. Calling this again with the same ``output``
-    continues after the last finished stage; use a new folder for a new run.
+    Calling this again with the same ``output`` continues after the last finished stage. It is
+    refused if the source's rows, the roles or the settings have changed; use a new folder then.
     """
     roles.check(source)
     spark = source.sparkSession
     store = ModelStore(spark, f"{output}/{MODELS}")
     predictions = f"{output}/{PREDICTIONS}"
-    stages = _Stages(Folder(spark, output), recipe=repr((roles, settings)))
+    stages = _Stages(Folder(spark, output), repr((roles, settings)), fingerprint(source))
 
-    def train() -> str:
-        with working_table(read_training_set(spark, output)) as training:
-            return train_and_store(training, store, settings).version
+    def train() -> list:
+        report = train_and_store(training_set(source, roles), store, settings)
+        split = report.split
+        return [report.version, split.last_fit, split.last_training, split.sizes]
 
     def predict() -> None:
         predict_segments(read_candidates(spark, output), model, predictions)
@@ -71,10 +75,12 @@ def repair_labels(
         return audited.schema.toDDL()
 
     stages.once("prepare", lambda: write_sets(source, output, roles))
-    model = store.load(stages.once("train", train))
+    version, *cuts = stages.once("train", train)
+    model = store.load(version)
     stages.once("predict", predict)
     schema = stages.once("reconcile", join_back)
-    return RepairRun(read_csv(spark, f"{output}/{AUDITED}", schema), model, stages.run)
+    audited = read_csv(spark, f"{output}/{AUDITED}", schema)
+    return RepairRun(audited, model, Split(row_id(roles), *cuts), stages.run)
 
 
 def fill_column(
@@ -103,14 +109,17 @@ def fill_column(
 class _Stages:
     """A record, in the output folder, of the finished stages and what each returned."""
 
-    def __init__(self, folder: Folder, recipe: str) -> None:
+    def __init__(self, folder: Folder, recipe: str, source: str) -> None:
         self.folder = folder
         self.run: list[str] = []
-        self.progress = folder.read_json(_PROGRESS, {"recipe": recipe, "finished": {}})
+        new_run = {"recipe": recipe, "source": source, "finished": {}}
+        self.progress = folder.read_json(_PROGRESS, new_run)
         if self.progress["recipe"] != recipe:
             raise ValueError(f"{folder.path} holds a run with other roles or settings")
+        if self.progress["source"] != source:
+            raise ValueError(f"{folder.path} holds a run on another source")
 
-    def once(self, name: str, stage: Callable[[], str | None]) -> str | None:
+    def once(self, name: str, stage: Callable[[], Any]) -> Any:
         finished = self.progress["finished"]
         if name not in finished:
             logger.info("Running stage %s", name)

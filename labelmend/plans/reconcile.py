@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelmend.core.scratch import working_table
+from labelmend.functions.columns import named
 from labelmend.operators.reconcile import audit, conflicts, settle
 from labelmend.roles import LISTING_ROLES, Roles
+from labelmend.schemas import ANSWER, AnswerColumns
 from labelmend.sources.delimited import write_csv
 from labelmend.sources.prediction_files import rejection_reason
 from labelmend.sources.raw_records import fields_named, is_file
@@ -30,33 +32,37 @@ def reconcile(
     A key with contradicting predictions gets none and is quarantined. Returns the written table.
     """
     roles.check(source, ordered=False)
-    written = Observation()
     with working_table(settle(predictions)) as settled:
-        quarantine(conflicts(settled), output, "conflicting_keys")
         audited = audit(source, settled, roles, ignore_case)
-        counted = audited.observe(written, F.count("*").alias("rows"))
-        table = write_csv(counted, output, AUDITED, gzip=True)
-    expected = source.count()
-    if written.get["rows"] != expected:
-        raise RuntimeError(f"Wrote {written.get['rows']} audited rows for {expected} source rows")
-    return table
+        # Counting joins the keys alone. It comes first so that a failure leaves an earlier audit.
+        found, expected = audited.count(), source.count()
+        if found != expected:
+            raise RuntimeError(f"The join gives {found} audited rows for {expected} source rows")
+        quarantine(conflicts(settled), output, "conflicting_keys")
+        return write_csv(audited, output, AUDITED, gzip=True)
+
+
+def gather_answers(records: DataFrame, output: str, names: AnswerColumns = ANSWER) -> DataFrame:
+    """The ``pk`` and ``prediction`` of files that have them under ``names``; others are reported."""
+    return gather_predictions(records, output, names, required=names).toDF("file_name", *ANSWER)
 
 
 def gather_predictions(
-    records: DataFrame, output: str, columns: Sequence[str] = ("pk", "prediction")
+    records: DataFrame, output: str, columns: Sequence[str] = ANSWER, required: Sequence[str] = ()
 ) -> DataFrame:
     """Write the named columns of all prediction files as the table ``gathered`` and return it.
 
-    Unreadable files and records with a wrong field count are quarantined.
+    Files that are unreadable or lack a ``required`` column are quarantined, and so are records
+    with a wrong field count or without a header.
     """
     # Only rejected records keep their raw fields, so the files are parsed once into narrow rows.
     rejected = F.col("reason").isNotNull()
     evidence = [F.when(rejected, F.col(name)).alias(name) for name in ("header", "fields")]
     aligned = (
-        records.withColumn("reason", rejection_reason())
+        records.withColumn("reason", rejection_reason(required))
         .where(rejected | ~is_file())
         .select("file_name", "record_no", "reason", *evidence, *fields_named(columns))
     )
     gathered = write_table(aligned, output, "gathered")
     quarantine(gathered.where(rejected).drop(*columns), output, "malformed_records")
-    return gathered.where(~rejected).select("file_name", *columns)
+    return gathered.where(~rejected).select("file_name", *map(named, columns))

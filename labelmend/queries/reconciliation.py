@@ -30,7 +30,7 @@ def reconcile_predictions(spark: SparkSession, tables: str) -> DataFrame:
     """Gather the prediction files, join them to the listings, and write the audited table."""
     lines, output = inputs.prediction_lines(spark, tables), new_folder(spark, "reconciled")
     DEFAULT_NAME_RULE.require_match(lines)
-    filed = jobs.gather_predictions(read_lines(lines), output)
+    filed = jobs.gather_answers(read_lines(lines), output)
     return jobs.reconcile(inputs.listings(spark, tables), filed, output)
 
 

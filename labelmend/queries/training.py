@@ -36,12 +36,12 @@ def repair_labels_end_to_end(spark: SparkSession, tables: str) -> DataFrame:
 
     Test rows also get a ``test_prediction`` from their own text, by which to judge the model.
     """
-    source = inputs.listings(spark, tables)
-    run = repair_labels(source, new_folder(spark, "repair"))
-    is_test = ~LISTING_ROLES.is_candidate & ordered_split(training_set(source)).is_test
-    own = as_prediction(best_class(run.model, F.when(is_test, LISTING_ROLES.text))["predicted"])
+    run = repair_labels(inputs.listings(spark, tables), new_folder(spark, "repair"))
+    is_test = ~LISTING_ROLES.is_candidate & run.split.is_test
+    own = as_prediction(best_class(run.model, LISTING_ROLES.text)["predicted"])
     kept = ["row_id", "pk", "category", "prediction", "discrepancy"]
-    return run.audited.select(*kept, F.when(is_test, own).alias("test_prediction"))
+    tested = run.audited.where(is_test).select(*kept, own.alias("test_prediction"))
+    return tested.unionByName(run.audited.where(~is_test).select(kept), allowMissingColumns=True)
 
 
 def train_and_store_model(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from labelmend.core.frames import small_table
 from labelmend.core.storage import Folder, glob_escape
-from labelmend.schemas import PREDICTION_COLUMNS
+from labelmend.schemas import ANSWER, PREDICTION_COLUMNS, AnswerColumns
 from labelmend.sources.delimited import csv_reader, csv_writer, publish_parts, stage_header
 from labelmend.sources.prediction_files import SEPARATOR
 
@@ -53,16 +54,18 @@ def by_segment(rows: DataFrame, segments: Sequence[str | None] | None = None) ->
 class SegmentFolder:
     """Holds ``cat_predicted_for=<segment>/`` folders of part files that each have a header.
 
-    The files keep the segment column, so its exact value never depends on a folder name.
+    The files keep the segment column, so its exact value never depends on a folder name. Their
+    headers call the key and the prediction by ``names``.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, names: AnswerColumns = ANSWER) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
+        self.header = [dict(zip(ANSWER, names)).get(name, name) for name in PREDICTION_COLUMNS]
 
     def replace(self, predictions: DataFrame, segments: Sequence[str | None] | None = None) -> None:
         """Make the rows the whole output of ``segments`` (default: all), and touch no others."""
-        rows = predictions.select(*PREDICTION_COLUMNS)
+        rows = predictions.select(*PREDICTION_COLUMNS).toDF(*self.header)
         earlier, marker = self._outputs(segments), f"_outdated-{uuid.uuid4().hex}"
         for name in earlier:
             self.folder.create(f"{name}/{marker}", b"")
@@ -82,18 +85,32 @@ class SegmentFolder:
         paths = [glob_escape(self.folder / name) for name in self._outputs(segments)]
         if not paths:
             return small_table(self.spark, [], _SCHEMA)
-        return csv_reader(self.spark, SEPARATOR).load(paths, schema=_SCHEMA)
+        schema = StructType([StructField(name, StringType()) for name in self.header])
+        return csv_reader(self.spark, SEPARATOR).load(paths, schema=schema).toDF(*PREDICTION_COLUMNS)
+
+    def deliver(self, folder: str, segments: Sequence[str | None] | None = None) -> None:
+        """Copy the outputs of ``segments`` (default: all) into flat files, one for each.
+
+        A segment without rows gets a file with only a header, so no earlier prediction stays there.
+        """
+        outputs = self._outputs(None) if segments is None else self._names(segments)
+        write_segment_files(self.read(segments), folder, even_if_empty=outputs)
 
     def _outputs(self, segments: Sequence[str | None] | None) -> list[str]:
         existing = [name for name in self.folder.names() if name.startswith(_OUTPUT_PREFIX)]
         if segments is None or not existing:
             return existing
+        return sorted(set(self._names(segments)).intersection(existing))
+
+    def _names(self, segments: Sequence[str | None]) -> list[str]:
         listed = small_table(self.spark, [(segment,) for segment in segments], "segment string")
         names = listed.select(output_name(F.col("segment"))).collect()
-        return sorted({_OUTPUT_PREFIX + name for (name,) in names}.intersection(existing))
+        return [_OUTPUT_PREFIX + name for (name,) in names]
 
 
-def write_segment_files(predictions: DataFrame, folder: str, prefix: str = FILE_PREFIX) -> None:
+def write_segment_files(
+    predictions: DataFrame, folder: str, prefix: str = FILE_PREFIX, even_if_empty: Sequence[str] = ()
+) -> None:
     """Write one flat ``<prefix><segment>.csv`` per segment, for readers that need single files."""
     rows = predictions.select(*PREDICTION_COLUMNS)
     target = Folder(rows.sparkSession, folder)
@@ -102,7 +119,7 @@ def write_segment_files(predictions: DataFrame, folder: str, prefix: str = FILE_
         body = f"{staging}/body"
         writer = csv_writer(by_segment(rows), SEPARATOR)
         writer.save(target / body, partitionBy=OUTPUT_COLUMN, header=False)
-        for name in target.names(body):
+        for name in sorted({*target.names(body), *even_if_empty}):
             if name.startswith(_OUTPUT_PREFIX):
                 file_name = f"{prefix}{name.removeprefix(_OUTPUT_PREFIX)}.csv"
                 publish_parts(target, f"{body}/{name}", header, file_name)

@@ -194,9 +194,22 @@ def test_an_unreadable_prediction_file_is_quarantined_whole(spark, tmp_path, out
 
 
 def test_a_join_that_changes_the_row_count_is_caught(source, candidates, output, monkeypatch):
+    earlier = reconcile(source, keyed_predictions(candidates, MODEL), output)
     monkeypatch.setattr("labelmend.plans.reconcile.audit", lambda rows, *_: rows.union(rows))
     with pytest.raises(RuntimeError, match="48 audited rows for 24"):
         reconcile(source, keyed_predictions(candidates, MODEL), output)
+    assert earlier.count() == 24
+
+
+@pytest.mark.parametrize("segments", [["north", "south"], None])
+def test_a_rerun_empties_the_flat_file_of_a_segment_without_rows(
+    spark, candidates, output, tmp_path, segments
+):
+    for rows in (candidates, candidates.where("segment = 'north'")):
+        predict_segments(rows, MODEL, output, segments)
+        SegmentFolder(spark, output).deliver(str(tmp_path / "flat"), segments)
+    south = tmp_path / "flat/cat_predicted_south.csv"
+    assert south.read_text() == "text,prediction,segment,pk\n"
 
 
 @pytest.mark.parametrize("flat", [False, True])
@@ -242,3 +255,5 @@ def test_a_restarted_repair_skips_its_finished_stages(source, output, monkeypatc
     assert end_to_end.repair_labels(source, output, settings=settings).stages_run == []
     with pytest.raises(ValueError, match="other roles or settings"):
         end_to_end.repair_labels(source, output)
+    with pytest.raises(ValueError, match="another source"):
+        end_to_end.repair_labels(source.replace("M8", "M9"), output, settings=settings)
