@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from labelmend.cli.options import (
+    ANSWER_COLUMNS,
     IGNORE_CASE,
+    KEY_COLUMN,
     MODEL,
     NAME_RULE,
     OUTPUT,
     SETTINGS,
     SOURCE,
     Options,
+    answer_columns_of,
     argument,
+    comma_list,
     command,
     model_of,
     name_rule_of,
@@ -28,6 +32,7 @@ from labelmend.plans import audit as audits
 from labelmend.plans import predict as predictions
 from labelmend.plans import reconcile as reconciliation
 from labelmend.plans.end_to_end import fill_column, repair_labels
+from labelmend.plans.handover import finish_run
 from labelmend.plans.ingest import ingest_files
 from labelmend.plans.prepare import read_candidates, write_sets
 from labelmend.plans.revisions import CurrentListings
@@ -55,10 +60,12 @@ def prepare(spark: SparkSession, options: Options) -> None:
     switch("--all-segments", "predict every segment, the null one too"),
     switch("--resume", "skip the segments that an earlier start with --resume finished"),
     argument("--flat-files", "folder in which to also put one single CSV file per segment"),
+    KEY_COLUMN,
 )
 def predict(spark: SparkSession, options: Options) -> None:
     """Predict the prepared candidates and write one output per segment."""
-    candidates, model = read_candidates(spark, options.prepared), model_of(spark, options)
+    candidates = read_candidates(spark, options.prepared, options.key_column)
+    model = model_of(spark, options)
     segments = None if options.all_segments else parse_segments(options.segments)
     if options.resume:
         run = predictions.ResumablePrediction(spark, options.output)
@@ -76,6 +83,7 @@ def predict(spark: SparkSession, options: Options) -> None:
     argument("predictions", "folder of prediction files or per-segment outputs"),
     OUTPUT,
     *NAME_RULE,
+    *ANSWER_COLUMNS,
     IGNORE_CASE,
     argument("--single-file", "also deliver the table as one file of this name, gzip for *.gz"),
 )
@@ -83,12 +91,35 @@ def reconcile(spark: SparkSession, options: Options) -> None:
     """Join prediction files back to the source and write the audited table."""
     records = read_folder(spark, options.predictions, name_rule_of(options))
     source, roles = source_of(spark, options, ordered=False), roles_of(options)
-    filed = reconciliation.gather_predictions(records, options.output)
+    filed = reconciliation.gather_answers(records, options.output, answer_columns_of(options))
     audited = reconciliation.reconcile(source, filed, options.output, roles, options.ignore_case)
     if options.single_file:
         write_csv_file(audited, options.output, options.single_file)
 
 
+@command(
+    *SOURCE,
+    argument("candidates", "CSV file of candidates, or a folder of them"),
+    argument("predictions", "folder of the prediction files made so far"),
+    *MODEL,
+    OUTPUT,
+    argument("--segments", "the outstanding segments", type=comma_list, required=True),
+    *ANSWER_COLUMNS,
+)
+def finish(spark: SparkSession, options: Options) -> None:
+    """Predict the outstanding segments of another tool's run and reconcile all its files."""
+    finish_run(
+        source_of(spark, options, ordered=False),
+        model_of(spark, options),
+        candidates=options.candidates,
+        predictions=options.predictions,
+        segments=options.segments,
+        output=options.output,
+        names=answer_columns_of(options),
+        roles=roles_of(options),
+    )
+
+
 @command(*SOURCE, OUTPUT, *SETTINGS)
 def repair(spark: SparkSession, options: Options) -> None:
     """Prepare, train, predict and reconcile; a restart skips the finished stages."""
@@ -167,6 +198,7 @@ COMMANDS = (
     prepare,
     predict,
     reconcile,
+    finish,
     repair,
     fill,
     audit,

@@ -13,6 +13,7 @@ from labelmend.model.classifier import Classifier
 from labelmend.model.settings import STANDARD_SETTINGS, Settings
 from labelmend.model.store import FIXED_NAME, ModelStore
 from labelmend.roles import LISTING_ROLES, Roles
+from labelmend.schemas import ANSWER, AnswerColumns
 from labelmend.sources.delimited import read_source
 from labelmend.sources.prediction_files import DEFAULT_NAME_RULE, NameRule
 
@@ -92,6 +93,11 @@ SETTINGS = (
     argument("--dropout", "share of hidden units dropped in training", type=float),
     *UNSEARCHED_SETTINGS,
 )
+KEY_COLUMN = argument("--key-column", "name of the key in the files", default=ANSWER.key)
+ANSWER_COLUMNS = (
+    KEY_COLUMN,
+    argument("--prediction-column", "name of the prediction there", default=ANSWER.prediction),
+)
 NAME_RULE = (
     argument("--prefix", "start of prediction file names", default=DEFAULT_NAME_RULE.prefix),
     argument("--least-length", "shortest name", type=int, default=DEFAULT_NAME_RULE.least_length),
@@ -130,3 +136,7 @@ def settings_of(options: Options, defaults: Settings = STANDARD_SETTINGS) -> Set
 
 def name_rule_of(options: Options) -> NameRule:
     return NameRule(options.prefix, options.least_length)
+
+
+def answer_columns_of(options: Options) -> AnswerColumns:
+    return AnswerColumns(options.key_column, options.prediction_column)

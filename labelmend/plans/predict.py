@@ -15,6 +15,7 @@ from labelmend.model.classifier import Classifier
 from labelmend.model.predictions import keyed_predictions
 from labelmend.model.scoring import predict
 from labelmend.operators.prepare import in_segments
+from labelmend.schemas import ANSWER, AnswerColumns
 from labelmend.sources.keyed_table import KeyedTable
 from labelmend.sources.segment_folder import SegmentFolder
 
@@ -31,12 +32,13 @@ def predict_segments(
     model: Classifier,
     folder: str,
     segments: Sequence[str | None] | None = None,
+    names: AnswerColumns = ANSWER,
 ) -> DataFrame:
     """Predict the listed segments (default: all) in one job and replace only their outputs.
 
     Returns those outputs as they now stand in the folder.
     """
-    outputs = SegmentFolder(candidates.sparkSession, folder)
+    outputs = SegmentFolder(candidates.sparkSession, folder, names)
     outputs.replace(keyed_predictions(in_segments(candidates, segments), model), segments)
     return outputs.read(segments)
 

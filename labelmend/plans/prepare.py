@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from labelmend.core.storage import Folder
+from labelmend.functions.columns import named
 from labelmend.operators.prepare import candidate_set, training_set
 from labelmend.roles import LISTING_ROLES, Roles
 from labelmend.sources.delimited import read_csv, write_csv
+from labelmend.sources.plain_files import numbered_records
 
 TRAINING = "training"
 TRAINING_WITHOUT_SEGMENT = "training_without_segment"
 CANDIDATES = "candidates"
 
-_TRAINING_SCHEMA = "row_id bigint, text string, category string, segment string"
-_CANDIDATE_SCHEMA = "text string, category string, segment string, pk string"
-
 
 def write_sets(
     source: DataFrame, output: str, roles: Roles = LISTING_ROLES, trusted_only: bool = True
@@ -35,14 +38,39 @@ def write_candidates(source: DataFrame, output: str, roles: Roles = LISTING_ROLE
 
 
 def read_training_set(spark: SparkSession, prepared: str) -> DataFrame:
-    """The training set in an output folder of ``write_sets``, or in one CSV file of its columns."""
-    return read_csv(spark, _locate(prepared, TRAINING), _TRAINING_SCHEMA)
+    """``(row_id, text, category, segment)`` from an output of ``write_sets``, a file or its parts.
+
+    Columns are found by header name, and ``segment`` may be absent. Without ``row_id``, records are
+    numbered from 1 in the order of the files' names and of their lines.
+    """
+    path = _locate(spark, prepared, TRAINING)
+    rows = read_csv(spark, path)
+    if "row_id" not in rows.columns:
+        return numbered_records(spark, path, ("text", "category"), optional=("segment",))
+    found = _by_name(rows, path, ("row_id", "text", "category", "segment"), optional="segment")
+    return found.withColumn("row_id", F.col("row_id").cast("bigint"))
+
+
+def read_candidates(spark: SparkSession, prepared: str, key: str = "pk") -> DataFrame:
+    """``(text, category, segment, pk)`` from such a folder or file, in which ``pk`` is named ``key``.
+
+    All are strings, so that ``007`` is unchanged. ``category`` may be absent.
+    """
+    path, names = _locate(spark, prepared, CANDIDATES), ("text", "category", "segment")
+    return _by_name(read_csv(spark, path), path, (*names, key), "category").toDF(*names, "pk")
 
 
-def read_candidates(spark: SparkSession, prepared: str) -> DataFrame:
-    """The candidates in such a folder or file, as strings, so that ``007`` is unchanged."""
-    return read_csv(spark, _locate(prepared, CANDIDATES), _CANDIDATE_SCHEMA)
+def _locate(spark: SparkSession, prepared: str, name: str) -> str:
+    folder = Folder(spark, prepared)
+    if not folder.exists(""):
+        raise FileNotFoundError(f"{prepared} does not exist")
+    is_file = prepared.endswith((".csv", ".csv.gz"))
+    return folder / name if not is_file and folder.exists(name) else prepared
 
 
-def _locate(prepared: str, name: str) -> str:
-    return prepared if prepared.endswith((".csv", ".csv.gz")) else f"{prepared}/{name}"
+def _by_name(rows: DataFrame, path: str, names: Sequence[str], optional: str) -> DataFrame:
+    if optional not in rows.columns:
+        rows = rows.withColumn(optional, F.lit(None).cast("string"))
+    if missing := [name for name in names if name not in rows.columns]:
+        raise ValueError(f"{path} lacks the column {', '.join(missing)}")
+    return rows.select(*map(named, names))

@@ -7,6 +7,7 @@ import pytest
 
 from labelmend.cli import main
 from labelmend.model.store import ModelStore
+from labelmend.plans.prepare import read_training_set
 from labelmend.queries import streams
 from labelmend.queries.revisions import MERGE_REVISIONS_SQL
 from labelmend.sources.delimited import read_csv
@@ -155,3 +156,31 @@ def test_other_streams(spark, run, odd_tables, models, tmp_path):
     assert exported_rows("stream-prepare", files) == 12
     assert exported_rows("stream-reconcile", f"{odd_tables}/listings.parquet", landed) == 3
     assert exported_rows("stream-train", f"{odd_tables}/listing_revisions.parquet", models) == 6
+
+
+def test_files_of_another_tool_go_by_their_header_names(spark, run, articles, tmp_path):
+    files = {
+        "plain/b.csv": b"text;category\n" + b'"green\ntea";FOOD\nsteel;TOOL\n' * 30,
+        "plain/a.csv": b"category;text\n" + b'TOOL;steel\n"";\n',
+        "todo.csv": b"key;segment;text\n0200;007;Steel nut\n0201;NA;tea\n",
+        "made/cat_predicted_na.csv": b"guess,key\nFOOD,0201\n",
+        "made/cat_predicted_old.csv": b"pk,guess\n0001,TOOL\n",
+    }
+    samples.write_files(tmp_path, files)
+    plain, todo, made, models, out = (tmp_path / n for n in "plain todo.csv made models out".split())
+    first = read_training_set(spark, str(plain)).where("row_id < 4").drop("segment")
+    assert_rows(first, [(1, "steel", "TOOL"), (2, None, None), (3, "green\ntea", "FOOD")])
+
+    run("train", plain, models, *QUICK)
+    names = ("--key-column", "key", "--prediction-column", "guess")
+    run("finish", articles, todo, made, models, out, "--segments", "007", *names, *ROLES)
+    answered = read_csv(spark, f"{out}/audited").dropna(subset="prediction")
+    assert_rows(answered.select("sku", "prediction"), [("0200", "TOOL"), ("0201", "FOOD")])
+    refused = load_table(spark, f"{out}/quarantine", "malformed_records")
+    expected = [("cat_predicted_old.csv", "missing_column: key")]
+    assert_rows(refused.select("file_name", "reason"), expected)
+
+    with pytest.raises(SystemExit, match="todo.csv lacks the column pk$"):
+        run("predict", todo, models, out)
+    with pytest.raises(SystemExit, match="missing_column: category$"):
+        run("train", todo, models)
