@@ -25,6 +25,8 @@ from labelmend.model.examples import prepare_examples
 from labelmend.model.store import FIXED_NAME, ModelStore, model_from_table, new_version
 from labelmend.operators.prepare import training_scope
 from labelmend.operators.splits import shuffled_split
+from labelmend.plans import calibrate as calibration
+from labelmend.plans import cross_validate as folding
 from labelmend.plans import train as jobs
 from labelmend.plans.evaluate import write_model_reports
 from labelmend.plans.prepare import read_training_set
@@ -123,6 +125,24 @@ def experiment(spark: SparkSession, options: Options) -> None:
         )
 
 
+@command(_PREPARED, *STORE, argument("version", "name of the calibrated version"))
+def calibrate(spark: SparkSession, options: Options) -> None:
+    """Rescale the served model's confidence on the validation rows and save it as a version."""
+    with working_table(read_training_set(spark, options.prepared)) as training:
+        calibration.calibrate(training, store_of(spark, options), options.version)
+
+
+@command(
+    _PREPARED, OUTPUT, *SETTINGS, argument("--folds", "how many", type=int, default=folding.FOLDS)
+)
+def cross_validate(spark: SparkSession, options: Options) -> None:
+    """Test every row with a model that never saw its text, without saving a model."""
+    settings = settings_of(options)
+    with working_table(read_training_set(spark, options.prepared)) as training:
+        reports = folding.cross_validate(training, options.output, settings, options.folds)
+    reports["folds"].orderBy("fold").show()
+
+
 @command(*STORE, argument("version", "a saved version"))
 def promote(spark: SparkSession, options: Options) -> None:
     """Serve a saved version under the fixed name; this also rolls back."""
@@ -154,6 +174,8 @@ COMMANDS = (
     retrain,
     fine_tune,
     experiment,
+    calibrate,
+    cross_validate,
     promote,
     import_model,
 )

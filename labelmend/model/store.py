@@ -5,8 +5,9 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from datetime import datetime, timezone
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +15,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelmend.core.frames import collect_at_most
 from labelmend.core.storage import Folder
 from labelmend.model.classifier import MAX_PARAMETERS, Classifier
 from labelmend.model.network import Weights
 
 FIXED_NAME = "latest"
-MAX_LOADED_MODELS = 64
+MODELS_AT_ONCE = 8
 
 _PARTS = ("words", "classes", "weights")
 _VALID_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
@@ -183,11 +183,11 @@ def model_from_table(models: DataFrame, version: str = FIXED_NAME) -> Classifier
     return Classifier(words.to_pylist(), classes.to_pylist(), weights)
 
 
-def models_from_table(models: DataFrame) -> dict[str, Classifier]:
-    """Every model of such a table, by version."""
-    complaint = f"More than {MAX_LOADED_MODELS} models: load them a few at a time"
-    versions = collect_at_most(models.select("model_version"), MAX_LOADED_MODELS, complaint)
-    return {version: model_from_table(models, version) for (version,) in versions}
+def models_from_table(models: DataFrame) -> Iterator[dict[str, Classifier]]:
+    """Every model of such a table by version, loaded a few at a time."""
+    versions = (version for (version,) in models.select("model_version").toLocalIterator())
+    for some in batched(versions, MODELS_AT_ONCE):
+        yield {version: model_from_table(models, version) for version in some}
 
 
 def _checked(name: str) -> str:

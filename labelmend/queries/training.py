@@ -13,13 +13,15 @@ from labelmend.model import tuning
 from labelmend.model.estimator import TextClassifier
 from labelmend.model.examples import prepare_examples
 from labelmend.model.metrics import measure
-from labelmend.model.scoring import assess, assessment, best_class, classify
+from labelmend.model.scoring import assess, assessment, best_class, classify, predict
 from labelmend.model.settings import STANDARD_SETTINGS, Settings
 from labelmend.model.training import ResumableRun, train
 from labelmend.operators.prepare import in_segments, training_scope, training_set
 from labelmend.operators.splits import FIT, TEST, VALIDATION, ordered_split
 from labelmend.operators.versions import is_withdrawn
 from labelmend.plans import train as jobs
+from labelmend.plans.calibrate import calibrate
+from labelmend.plans.cross_validate import cross_validate
 from labelmend.plans.end_to_end import fill_column, repair_labels
 from labelmend.queries import inputs
 from labelmend.queries.preparation import TARGET_SEGMENT
@@ -223,3 +225,27 @@ def retrain_and_promote(spark: SparkSession, tables: str) -> DataFrame:
         "label",
         *(best_class(model)["predicted"].alias(f"{name}_class") for name, model in models.items()),
     )
+
+
+def calibrate_confidence(spark: SparkSession, tables: str) -> DataFrame:
+    """Calibrate the stored model; give the confidence before and after on tests and candidates."""
+    training, store = inputs.training(spark, tables), inputs.serving_store(spark, tables)
+    split = ordered_split(training)
+    report = calibrate(training, store, "calibrated", split)
+    tested = training.where(split.is_test).selectExpr("row_id", "'test' AS role", "text")
+    wanted = inputs.candidates(spark, tables, "row_id").selectExpr("row_id", "'candidate'", "text")
+    return predict(tested.union(wanted), store.load()).select(
+        "row_id",
+        "role",
+        "prediction",
+        "confidence",
+        best_class(store.load("calibrated"))["confidence"].alias("calibrated_confidence"),
+        F.lit(report["temperature"]).alias("temperature"),
+    )
+
+
+def cross_validate_model(spark: SparkSession, tables: str) -> DataFrame:
+    """Predict every trusted listing with the one of five models that never saw its text."""
+    tested = cross_validate(inputs.training(spark, tables), new_folder(spark, "folds"))["rows"]
+    known = F.when(F.col("actual") == F.col("label"), F.col("actual_probability"))
+    return tested.select("row_id", "fold", "label", "predicted", known.alias("label_probability"))

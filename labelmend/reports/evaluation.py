@@ -6,7 +6,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,8 +38,14 @@ def evaluate(assessed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def evaluate_models(test_rows: DataFrame, models: Mapping[str, Classifier]) -> DataFrame:
-    """``evaluate`` for each ``model_version``, in one pass over the rows."""
+def evaluate_models(test_rows: DataFrame, groups: Iterable[Mapping[str, Classifier]]) -> DataFrame:
+    """``evaluate`` for each ``model_version``, in one pass over the rows for each group of models."""
+    measures = [row for models in groups for row in _evaluate_together(test_rows, models).collect()]
+    schema = "model_version string, test_rows bigint, correct bigint, accuracy double, loss double"
+    return small_table(test_rows.sparkSession, measures, schema)
+
+
+def _evaluate_together(test_rows: DataFrame, models: Mapping[str, Classifier]) -> DataFrame:
     versions = small_table(test_rows.sparkSession, zip(models), "model_version string")
     verdicts = F.array(*map(assessment, models.values())).cast(f"array<struct<{ASSESSMENT}>>")
     numbered = test_rows.select(F.posexplode(verdicts).alias("number", "verdict"))

@@ -10,6 +10,10 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
+from labelmend.core.scratch import materialize
+from labelmend.model.examples import prepare_examples
+from labelmend.model.settings import STANDARD_SETTINGS
+from labelmend.model.tuning import run_experiment
 from labelmend.queries import inputs
 from labelmend.queries import training as queries
 from tests import brute_force
@@ -234,3 +238,57 @@ def test_fine_tuning_equals_dense_gradient_descent(spark, folder, run):
         weights = [part - 0.1 * slope for part, slope in zip(weights, gradient)]
     without_examples = [(step, 0, None, None) for step in range(6)]
     assert_rows(run(queries.fine_tune_model), expected or without_examples)
+
+
+def test_calibrate_confidence(spark, folder, run, listings, expected):
+    model, rows = inputs.model(spark, folder), run(queries.calibrate_confidence)
+    roles = {row["row_id"]: "candidate" for row in listings if brute_force.is_candidate(row)}
+    roles |= dict.fromkeys(expected.test_labels, "test")
+    assert sorted((row.row_id, row.role) for row in rows) == sorted(roles.items())
+    if not rows:
+        return
+    (temperature,) = {row.temperature for row in rows}
+
+    def shares(some, divisor):
+        matrix = brute_force.inputs(model, list(map(brute_force.text_of, some)))
+        raised = brute_force.probabilities(model.weights, matrix) ** (1 / divisor)
+        return raised / raised.sum(axis=1, keepdims=True)
+
+    def loss(divisor):
+        labels = map(expected.label, expected.validation)
+        actual = [model.classes.index(n if n in model.classes else "Unknown") for n in labels]
+        return -np.log(shares(expected.validation, divisor)[range(len(actual)), actual]).mean()
+
+    nearby = np.clip([temperature * 0.9999, temperature * 1.0001], 0.1, 10)
+    assert loss(temperature) <= min(map(loss, nearby))
+    by_id = {row["row_id"]: row for row in listings}
+    calibrated = shares([by_id[row.row_id] for row in rows], temperature)
+    assert [row.calibrated_confidence for row in rows] == pytest.approx(calibrated.max(axis=1))
+    best = [model.classes[number].upper() for number in calibrated.argmax(axis=1)]
+    assert [row.prediction for row in rows] == best
+
+
+def test_cross_validate_model(run, trusted):
+    rows = {row.row_id: row for row in run(queries.cross_validate_model)}
+    assert {key: row.label for key, row in rows.items()} == Expected([], [], trusted).test_labels
+    folds_of_text, folds_of_label = defaultdict(set), defaultdict(set)
+    for listing in trusted:
+        row, text = rows[listing["row_id"]], brute_force.text_of(listing)
+        folds_of_text[text and text.lower()].add(row.fold)
+        folds_of_label[row.label].add(row.fold)
+    assert all(len(folds) == 1 for folds in folds_of_text.values())
+    for row in rows.values():
+        assert (row.label_probability is None) == (folds_of_label[row.label] == {row.fold})
+    if len(rows) >= 7000:
+        shares = np.bincount([row.fold for row in rows.values()])[1:] / len(rows)
+        assert len(shares) == 5 and 0.1 <= shares.min() <= shares.max() <= 0.3
+        assert np.mean([row.predicted == row.label for row in rows.values()]) >= ACCURACY_FLOOR
+
+
+@pytest.mark.parametrize("trusted_rows", [2780, 4170])
+def test_the_floor_holds_just_above_the_sizes_that_add_a_shard(spark, tables, trusted_rows):
+    few = materialize(inputs.training(spark, tables).orderBy("row_id").limit(trusted_rows), "few")
+    with prepare_examples(few) as examples:
+        assert examples.sizes["fit"] % STANDARD_SETTINGS.small_shard_rows < 5
+        for settings in (STANDARD_SETTINGS, queries.EXPERIMENT_SETTINGS):
+            assert run_experiment(examples, settings)[1].test.accuracy >= ACCURACY_FLOOR
