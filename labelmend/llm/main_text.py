@@ -20,6 +20,7 @@ from labelmend.llm.html_blocks import PATH_BITS, Block, leaf_blocks
 from labelmend.llm.html_examples import Example, training_examples
 from labelmend.llm.lstm import BiLstm
 from labelmend.llm.optimizer import Adam
+from labelmend.llm.sampling import hash_sample
 from labelmend.llm.subwords import Words
 
 MAX_PAGES = 400
@@ -47,10 +48,8 @@ def fit_block_labeller(
     Equal pages count once. Without any page that has text, only the layout of pages is learnt.
     """
     fitting = pages.select(_html()).where(F.octet_length("html").between(1, max_page_bytes))
-    keyed = fitting.withColumn("key", F.xxhash64("html"))
-    keys = keyed.select("key").distinct().orderBy("key").limit(max_pages)
-    sample = keyed.join(F.broadcast(keys), "key").dropDuplicates(["key"]).collect()
-    parsed = [blocks for _, html in sorted(sample) if (blocks := leaf_blocks(html))]
+    sample = hash_sample(fitting, F.xxhash64("html"), max_pages, pages.count()).collect()
+    parsed = [blocks for (html,) in sample if (blocks := leaf_blocks(html))]
     examples = training_examples(parsed or [leaf_blocks("text")], max_pages * _EXAMPLES_PER_PAGE)
     return train(list(examples))
 

@@ -27,12 +27,14 @@ from labelmend.core.ranking import top_per_group
 from labelmend.llm import tables
 from labelmend.llm.batches import ranges, run_starts, whole_groups
 from labelmend.llm.projection_forest import Forest
+from labelmend.llm.sampling import hash_sample
 
 _FOUND = "query_id long, vec_id long, score double"
 _CELL = ("leaf", "rows_block", "queries_block")
 _QUERIES_AT_ONCE = 64
 _PAIRS_AT_ONCE = 4096
 _ROUNDING = 1e-12
+_WIDENING = 8
 
 
 @dataclass(frozen=True)
@@ -89,46 +91,62 @@ class NeighbourIndex:
     settings: IndexSettings
 
     @classmethod
-    def build(cls, embeddings: DataFrame, settings: IndexSettings = IndexSettings()) -> NeighbourIndex:
+    def build(cls, embeddings: DataFrame, settings: IndexSettings | None = None) -> NeighbourIndex:
         """Index every usable ``vec_id`` and ``embedding``. Other columns are ignored.
 
         Rows take no part if the id or vector is null, if the vector is zero or has a null or
         non-finite component, or if its length is not the most common one.
         """
-        usable = _usable(embeddings)
+        settings, usable = settings or IndexSettings(), _usable(embeddings)
         lengths = usable.groupBy(F.size("embedding").alias("length")).count()
         dimensions, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
         rows = usable.where(F.size("embedding") == dimensions)
-        drawn = rows.orderBy(F.xxhash64("vec_id", "embedding")).limit(settings.sample_rows)
         sample = _Vectors.of(pa.array([0]), np.ones(1))
         if count:
+            drawn = hash_sample(rows, F.xxhash64(*rows.columns), settings.sample_rows, count)
             sample = _Vectors.of_rows(pa.concat_batches(drawn.toArrow().to_batches()))
         depth = max(1, (count // settings.leaf_rows).bit_length())
         forest = Forest.fit(sample.units(), settings.trees, depth)
-        schema = f"{rows.schema.toDDL()}, leaves array<long>"
-        filed = tables.settle(rows.mapInArrow(partial(_file, forest), schema), "forest")
-        probes, recall = _calibrate(forest, filed, sample.some(slice(settings.test_rows)), settings)
-        return cls(filed, forest, probes, recall, settings)
+        filed = tables.settle(rows.mapInArrow(partial(_file, forest), _filed(rows)), "forest")
+        tests = sample.some(slice(settings.test_rows))
+        return cls(filed, forest, *_calibrate(forest, filed, tests, settings), settings)
 
     def search(self, queries: DataFrame) -> DataFrame:
         """The ``query_id``, ``rank``, ``vec_id`` and cosine ``score`` of the nearest rows found.
 
-        Ties go to the smaller id. Rows that share an id count as one, with their best score, and
-        none of them answers a query of that id. Unusable queries, or no rows, give no answers.
+        A query whose leaves hold too few rows visits more, up to all. Ties go to the smaller id.
+        Rows that share an id count as one, with their best score, and none of them answers a query
+        of that id. Unusable queries, or no rows, give no answers.
         """
-        limit = self.settings.block_rows
-        asked = _usable(queries).where(F.size("embedding") == self.forest.directions.shape[2])
-        probing = partial(_probe, self.forest, self.probes)
+        trees, depth, dimensions = self.forest.directions.shape
+        waiting = _usable(queries).where(F.size("embedding") == dimensions)
         with tables.workspace(queries.sparkSession) as keep:
-            probes = keep(asked.mapInArrow(probing, f"{asked.schema.toDDL()}, leaves array<long>"))
-            row_blocks = _blocks(self.rows, "rows", limit)
-            blocks = keep(row_blocks.join(_blocks(probes, "queries", limit), "leaf"))
-            cells = _cells(self.rows, blocks, "rows", "queries").union(
-                _cells(probes, blocks, "queries", "rows")
-            )
-            grouped = cells.repartition(*_CELL).sortWithinPartitions(*_CELL)
-            found = grouped.mapInArrow(partial(_rerank, self.settings.neighbours), _FOUND)
-            return tables.settle(_best(found, self.settings.neighbours), "neighbours")
+            probes = self.probes
+            found = keep(self._visit(waiting, probes, keep))
+            while probes < trees << depth:
+                served = found.where(F.col("rank") == self.settings.neighbours)
+                waiting = waiting.join(served.selectExpr("query_id AS vec_id"), "vec_id", "anti")
+                if waiting.isEmpty():
+                    break
+                probes *= _WIDENING
+                more = self._visit(waiting, probes, keep)
+                found = keep(_best(found.union(more), self.settings.neighbours))
+            return tables.settle(found, "neighbours")
+
+    def _visit(self, queries: DataFrame, probes: int, keep: tables.Keep) -> DataFrame:
+        asked = keep(queries.mapInArrow(partial(_probe, self.forest, probes), _filed(queries)))
+        limit = self.settings.block_rows
+        blocks = _blocks(self.rows, "rows", limit).join(_blocks(asked, "queries", limit), "leaf")
+        blocks = keep(blocks)
+        members = _cells(self.rows, blocks, "rows", "queries")
+        cells = members.union(_cells(asked, blocks, "queries", "rows"))
+        grouped = cells.repartition(*_CELL).sortWithinPartitions(*_CELL)
+        found = grouped.mapInArrow(partial(_rerank, self.settings.neighbours), _FOUND)
+        return _best(found, self.settings.neighbours)
+
+
+def _filed(rows: DataFrame) -> str:
+    return f"{rows.schema.toDDL()}, leaves array<long>"
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
@@ -147,7 +165,9 @@ def _file(forest: Forest, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
         yield _with_leaves(batch, forest.leaves(_Vectors.of_rows(batch).units()))
 
 
-def _probe(forest: Forest, probes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _probe(
+    forest: Forest, probes: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first in range(0, len(batch), _QUERIES_AT_ONCE):
             some = batch.slice(first, _QUERIES_AT_ONCE)
@@ -158,27 +178,49 @@ def _probe(forest: Forest, probes: int, batches: Iterable[pa.RecordBatch]) -> It
 def _calibrate(
     forest: Forest, rows: DataFrame, tests: _Vectors, settings: IndexSettings
 ) -> tuple[int, float]:
-    """The fewest leaves per query that find the wanted share of the tests' true neighbours."""
+    """The fewest leaves per query that find the wanted share of the tests' true neighbours, and the
+    share that they find."""
+    homes = _true_neighbours(rows, tests, settings.neighbours)
+    limit = settings.trees
+    while homes:
+        visits = [
+            count
+            for test, vector in zip(tests.ids.tolist(), tests.units(), strict=True)
+            for count in _visits_needed(islice(forest.search(vector), limit), homes[test])
+        ]
+        needed = np.quantile(visits, settings.recall, method="inverted_cdf")
+        if needed <= limit:
+            probes = max(int(needed), settings.trees)
+            return probes, float(np.mean(np.less_equal(visits, probes)))
+        limit *= _WIDENING
+    return limit, 1.0
+
+
+def _true_neighbours(rows: DataFrame, tests: _Vectors, count: int) -> dict[int, list[set[int]]]:
+    """For each test id, the leaves of each of its nearest rows among all."""
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best, count = _Pairs(), settings.neighbours
+        best = _Pairs()
         for batch in batches:
             best = _top([best, *_nearest(tests, _Vectors.of_rows(batch), count)], count)
         yield pa.record_batch(best._asdict())
 
-    truth = _best(rows.drop("leaves").mapInArrow(compare, _FOUND), settings.neighbours)
-    homes = rows.join(F.broadcast(truth), "vec_id").groupBy("query_id", "vec_id").agg(F.min("leaves"))
-    held, wanted = defaultdict(list), homes.collect()
-    for query_id, vec_id, leaves in wanted:
-        for leaf in leaves:
-            held[query_id, leaf].append((query_id, vec_id))
-    found = set()
-    for probes, leaves in enumerate(zip(*map(forest.search, tests.units()), strict=True), start=1):
-        for visit in zip(tests.ids.tolist(), leaves, strict=True):
-            found.update(held.get(visit, ()))
-        if len(found) >= settings.recall * len(wanted) and probes >= settings.trees:
+    truth = F.broadcast(_best(rows.drop("leaves").mapInArrow(compare, _FOUND), count))
+    located = rows.join(truth, "vec_id").groupBy("query_id", "vec_id").agg(F.min("leaves"))
+    homes = defaultdict(list)
+    for test, _, leaves in located.collect():
+        homes[test].append(set(leaves))
+    return homes
+
+
+def _visits_needed(search: Iterable[int], homes: list[set[int]]) -> list[float]:
+    """After how many leaves the search first meets each of some rows; infinity if it never does."""
+    visits: list[float] = []
+    for count, leaf in enumerate(search, start=1):
+        visits += [count for home in homes if leaf in home]
+        if not (homes := [home for home in homes if leaf not in home]):
             break
-    return probes, len(found) / len(wanted) if wanted else 1.0
+    return visits + [np.inf] * len(homes)
 
 
 def _blocks(side: DataFrame, name: str, limit: int) -> DataFrame:

@@ -25,6 +25,7 @@ from labelmend.core.ranking import first_per_group
 from labelmend.llm import tables
 from labelmend.llm.batches import by_size, owners, run_starts
 from labelmend.llm.optimizer import Adam
+from labelmend.llm.sampling import hash_sample
 from labelmend.llm.subwords import Words
 from labelmend.model.network import softmax
 
@@ -98,7 +99,7 @@ def fit_toxicity(
     """
     usable = labels.select(tables.doc_id(), F.col("toxic").cast("int")).dropna()
     per_id = usable.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    sample = per_id.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    sample = hash_sample(per_id, F.xxhash64("doc_id"), max_examples, per_id.count())
     labelled = documents.select(tables.doc_id(), tables.text()).join(F.broadcast(sample), "doc_id")
     one_text = first_per_group(labelled, ["doc_id"], [F.xxhash64("text")])
     with tables.workspace(documents.sparkSession) as keep:

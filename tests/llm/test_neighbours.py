@@ -56,3 +56,10 @@ def test_recall_scores_and_ties_with_a_hot_vector_and_odd_rows(spark):
 def test_with_few_rows_all_others_are_returned(spark, count, answers):
     table = embeddings(spark, list(enumerate([[1.0, 0.0], [-1.0, 0.0], [0.0, 1.0]]))[:count])
     assert NeighbourIndex.build(table).search(table).count() == answers
+
+
+def test_a_query_far_from_all_rows_searches_on_until_it_has_its_answers(spark):
+    table = embeddings(spark, [(i, [1.0, 2.0, 3.0]) for i in range(1, 40)])
+    index = NeighbourIndex.build(table, IndexSettings(leaf_rows=8))
+    found = index.search(embeddings(spark, [(0, [-1.0, -2.0, -3.0])])).collect()
+    assert sorted((row.rank, row.vec_id) for row in found) == [(i, i) for i in range(1, 6)]
