@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from functools import reduce
 from html import unescape
+from operator import and_, or_
 from typing import NamedTuple
 from zlib import crc32
 
@@ -28,6 +30,9 @@ ROLES = {
     "hidden": ("head", "hidden"),
 }
 ROLE_BITS = {role: 1 << bit for bit, role in enumerate(ROLES)}
+CONTENT_ROLES = ("article", "main")
+CONTENT = sum(ROLE_BITS[role] for role in CONTENT_ROLES)
+CLUTTER = sum(ROLE_BITS.values()) - CONTENT
 LEAF_TAGS = "p h1 h2 h3 h4 h5 h6 li dt dd td th pre blockquote figcaption div".split()
 LEAF_BITS = {tag: 1 << bit for bit, tag in enumerate(LEAF_TAGS, len(ROLES))}
 PATH_BITS = 96
@@ -61,6 +66,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.I)
+_LAYOUT_CLASS = re.compile(r"\b(?:has|with|no)[-_]\S*")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING = re.compile(r"""\shidden\b|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 # More digits than any character has; Python would refuse to convert thousands of them.
@@ -82,7 +88,7 @@ def leaf_blocks(html: str) -> list[Block]:
     Comments, scripts, styles and embedded media are no text. A line break counts as white space.
     """
     blocks, stack, open_tags = [], [("", 0)], Counter()
-    parts = _MARKUP.split(html.removeprefix("﻿"))
+    parts = _MARKUP.split(html.removeprefix("\ufeff"))
     run, linked, in_link = [parts[0]], 0, False
     for tag, attributes, text in [*zip(parts[2::4], parts[3::4], parts[4::4]), ("hr", "", "")]:
         tag = tag.lower() if tag else "span"
@@ -105,12 +111,21 @@ def leaf_blocks(html: str) -> list[Block]:
                     continue
         run.append(text)
         linked += in_link * len(text)
-    return blocks
+    return _without_frame(blocks)
+
+
+def _without_frame(blocks: list[Block]) -> list[Block]:
+    """A role around the whole of a page with an article, such as one large form, says nothing."""
+    paths = [block.path for block in blocks]
+    frame = reduce(and_, paths, CLUTTER)
+    if not frame or not reduce(or_, paths, 0) & CONTENT:
+        return blocks
+    return [block._replace(path=block.path & ~frame) for block in blocks]
 
 
 def _cleaned(text: str) -> str:
     if "&" in text:
-        text = unescape(_OVERLONG_REFERENCE.sub("�", text))
+        text = unescape(_OVERLONG_REFERENCE.sub("\ufffd", text))
     return " ".join(text.split())
 
 
@@ -120,9 +135,10 @@ def _open(stack: list[tuple[str, int]], open_tags: Counter, name: str, attribute
     while stack[-1][0] in _ENDS.get(name, _ENDED_BY_ANY):
         _close(stack, open_tags)
     path = stack[-1][1] | (_TAG_ROLES.get(name) or _hashed(name))
-    # The classes of the whole page describe its layout, as in "has-sidebar", and not its role.
+    # The classes of the whole page describe its layout, as "has-sidebar" does, and not a role.
     if attributes and name not in ("html", "body", "main"):
-        for word in _NAME_WORDS.findall(" ".join(_NAMING.findall(attributes))):
+        names = _LAYOUT_CLASS.sub("", " ".join(_NAMING.findall(attributes)))
+        for word in _NAME_WORDS.findall(names):
             path |= _WORD_ROLES.get(word.lower()) or _hashed(word)
         if _HIDING.search(attributes):
             path |= ROLE_BITS["hidden"]

@@ -12,14 +12,20 @@ from html import escape
 from itertools import cycle, islice
 from random import Random
 
-from labelmend.llm.html_blocks import LEAF_BITS, ROLE_BITS, ROLES, Block, leaf_blocks
+from labelmend.llm.html_blocks import (
+    CLUTTER,
+    CONTENT,
+    CONTENT_ROLES,
+    LEAF_BITS,
+    ROLE_BITS,
+    ROLES,
+    Block,
+    leaf_blocks,
+)
 
 Example = tuple[list[Block], list[bool]]
 
-_CONTENT_ROLES = ("article", "main")
-_CLUTTER_ROLES = [role for role in ROLES if role not in _CONTENT_ROLES]
-_CLUTTER = sum(ROLE_BITS[role] for role in _CLUTTER_ROLES)
-_ALL_ROLES = sum(ROLE_BITS.values())
+_CLUTTER_ROLES = [role for role in ROLES if role not in CONTENT_ROLES]
 _HEADLINE = ROLE_BITS["article"] | LEAF_BITS["h1"]
 
 _TEXT_SHAPES = (
@@ -40,8 +46,8 @@ def declared_labels(blocks: Sequence[Block]) -> list[bool]:
     Those are the blocks outside all clutter and inside an article or, failing that, a main region.
     On a page that marks neither, they are all others that are not mostly links.
     """
-    eligible = [not block.path & _CLUTTER or _is_headline(block) for block in blocks]
-    for role in _CONTENT_ROLES:
+    eligible = [not block.path & CLUTTER or _is_headline(block) for block in blocks]
+    for role in CONTENT_ROLES:
         inside = [ok and block.path & ROLE_BITS[role] > 0 for ok, block in zip(eligible, blocks)]
         if any(inside):
             return inside
@@ -56,13 +62,13 @@ def training_examples(pages: Sequence[list[Block]], count: int, seed: int = 0) -
         blocks = page if number < count // 4 else leaf_blocks(layouts.page())
         labels = declared_labels(blocks)
         if random.random() < 0.15:
-            blocks = [block._replace(path=block.path & ~_ALL_ROLES) for block in blocks]
+            blocks = [block._replace(path=block.path & ~(CONTENT | CLUTTER)) for block in blocks]
         yield blocks, labels
 
 
 def _is_headline(block: Block) -> bool:
     """An article's own title belongs to it even where it stands in the article's header."""
-    return block.path & (_CLUTTER | _HEADLINE) == ROLE_BITS["header"] | _HEADLINE
+    return block.path & (CLUTTER | _HEADLINE) == ROLE_BITS["header"] | _HEADLINE
 
 
 class _Layouts:
@@ -78,7 +84,7 @@ class _Layouts:
         for _ in range(random.choice((0, 0, 1, 2))):
             body.insert(random.randint(0, len(body)), self._clutter())
         html = title.format(self._text(12)) + self._wrapped("".join(body))
-        for role in _CONTENT_ROLES:
+        for role in CONTENT_ROLES:
             html = self._wrapped(html, role if random.random() < 0.6 else None)
             before, after = (self._surroundings() for _ in range(2))
             html = before + html + after
@@ -106,7 +112,7 @@ class _Layouts:
         kinds = (self._links, self._paragraph, lambda: self._text(30))
         html = "".join(self._random.choice(kinds)() for _ in range(self._random.randint(1, 2)))
         if self._random.random() < 0.15:
-            html = self._wrapped(html, self._random.choice(_CONTENT_ROLES))
+            html = self._wrapped(html, self._random.choice(CONTENT_ROLES))
         elif self._random.random() < 0.1:
             html = f"<h1>{self._text(5)}</h1>{html}"
         return self._wrapped(html, self._random.choice(_CLUTTER_ROLES))

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from labelmend.core.frames import small_table
-from labelmend.llm.html_blocks import ROLE_BITS, leaf_blocks
+from labelmend.llm.html_blocks import CLUTTER, ROLE_BITS, leaf_blocks
 from labelmend.llm.lstm import BiLstm
 from labelmend.llm.main_text import extract_main_text, fit_block_labeller, label_blocks
 from tests.llm.corpus import bag, plan_of, prose
@@ -62,6 +62,11 @@ def test_a_role_ends_with_its_element():
     assert [block.text for block in blocks if block.path & ROLE_BITS["advert"]] == ["a", "c"]
 
 
+def test_wrappers_of_the_whole_layout_declare_no_role():
+    html = "<form><nav>a</nav><div class='row has-sidebar'><article>b</article></div></form>"
+    assert [block.text for block in leaf_blocks(html) if not block.path & CLUTTER] == ["b"]
+
+
 def test_the_gradient_matches_finite_differences():
     random, bounds = np.random.default_rng(0), np.array([0, 2, 2, 7, 8])
     features, labels = random.normal(size=(8, 5)) * 10, random.integers(2, size=8)
