@@ -5,21 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labelmend.core.joins import lookup
 from labelmend.llm.tables import Keep
 
 
 def connected_components(links: DataFrame, keep: Keep) -> DataFrame:
-    """For links between ``a`` and ``b``, each ``node`` with the least node it reaches, its ``root``.
+    """For links between ``a`` and ``b``, each ``node`` with its ``root``, the least it reaches.
 
     Roots themselves are not listed. Neighbourhoods are only aggregated and joined, never gathered,
-    so a node may have any number of links. ``keep`` stores the graph between steps.
+    and the centre of a large star is salted. ``keep`` stores the graph between steps.
     """
     edges = links.where("a != b").select(
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")
     )
     edges = keep(edges.distinct())
     while not _are_stars(edges):
-        edges = keep(_small_star(_large_star(edges)))
+        edges = keep(_small_star(_large_star(edges, keep)))
     return edges
 
 
@@ -27,9 +28,10 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("root").alias("least"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, keep: Keep) -> DataFrame:
     """Each node hands its larger neighbours to its least one."""
-    moved = edges.join(_least_neighbours(edges).withColumnRenamed("node", "root"), "root", "left")
+    least = keep(_least_neighbours(edges).withColumnRenamed("node", "root"))
+    moved = lookup(edges, least, "root")
     return moved.select("node", F.coalesce("least", "root").alias("root"))
 
 

@@ -66,7 +66,9 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
     return rows.mapInArrow(compute, f"document {tables.DOCUMENT_KEY_TYPE}, fingerprint long")
 
 
-def close_links(distinct: DataFrame, radius: int = RADIUS, slice_size: int = SLICE_SIZE) -> DataFrame:
+def close_links(
+    distinct: DataFrame, keep: tables.Keep, radius: int = RADIUS, slice_size: int = SLICE_SIZE
+) -> DataFrame:
     """Links ``a``, ``b`` that connect exactly what all pairs within ``radius`` bits connect.
 
     The distinct values of ``fingerprint`` that share a band value are a bucket. A bucket of more
@@ -77,11 +79,11 @@ def close_links(distinct: DataFrame, radius: int = RADIUS, slice_size: int = SLI
     edges = [64 * band // (radius + 1) for band in range(radius + 2)]
     buckets = F.array(*(_bucket(low, high) for low, high in pairwise(edges)))
     banded = distinct.select("fingerprint", F.explode(buckets).alias("bucket"))
-    sizes = banded.groupBy("bucket").count().where("count > 1")
+    sizes = keep(banded.groupBy("bucket").count().where("count > 1"))
     slices = F.ceil(F.col("count") / slice_size)
     own = F.pmod(F.xxhash64("fingerprint"), slices)
     others = F.when(slices > 1, F.array_remove(F.sequence(F.lit(0), slices - 1), own))
-    paired = banded.join(sizes, "bucket").withColumn("other", F.explode_outer(others))
+    paired = lookup(banded, sizes, "bucket", "inner").withColumn("other", F.explode_outer(others))
     unit = F.least(own, "other") * slices + F.greatest(own, "other")
     units = paired.select("bucket", unit.alias("unit"), "fingerprint")
     grouped = units.repartition("bucket", "unit").sortWithinPartitions("bucket", "unit")
@@ -105,11 +107,11 @@ def near_duplicate_groups(
         rows = keep(fingerprints(documents, shingle_words))
         nulls_last = F.struct(F.col("document.doc_id").isNull().alias("lacks_id"), "document")
         distinct = keep(rows.groupBy("fingerprint").agg(F.min(nulls_last).alias("first")))
-        roots = connected_components(close_links(distinct, radius, slice_size), keep)
-        rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-        rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
-        firsts = rooted.groupBy("root").agg(F.min("first")["document"].alias("first"))
-        groups = keep(rooted.drop("first").join(firsts, "root").drop("root"))
+        roots = connected_components(close_links(distinct, keep, radius, slice_size), keep)
+        rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").drop("node")
+        rooted = keep(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
+        firsts = keep(rooted.groupBy("root").agg(F.min("first")["document"].alias("first")))
+        groups = keep(lookup(rooted.drop("first"), firsts, "root").drop("root"))
         result = lookup(rows, groups, "fingerprint").select(
             "document",
             "fingerprint",
@@ -130,9 +132,8 @@ def drop_near_duplicates(
     firsts = near_duplicate_groups(documents, shingle_words, radius).where("is_first")
     others = F.xxhash64(F.to_json(F.struct(*map(named, documents.drop("text").columns))))
     once = top_per_group(documents.withColumn(key, tables.document_key()), [key], [others], 1, rank)
-    return once.join(firsts.select(F.col("document").alias(key)).distinct(), key, "semi").drop(
-        key, rank
-    )
+    wanted = firsts.select(F.col("document").alias(key)).distinct()
+    return once.join(wanted, key, "semi").drop(key, rank)
 
 
 def _bucket(low: int, high: int) -> Column:
@@ -168,7 +169,8 @@ def close_pairs(
         reach = weights.searchsorted(weights[first + len(rows) - 1] + radius, "right")
         for other in range(first, reach, tile):
             columns = values[other : min(other + tile, reach)]
-            a, b = np.divmod(np.flatnonzero(np.bitwise_count(rows ^ columns) <= radius), len(columns))
+            is_close = np.bitwise_count(rows ^ columns) <= radius
+            a, b = np.divmod(np.flatnonzero(is_close), len(columns))
             yield order[first + a], order[other + b]
 
 

@@ -63,7 +63,8 @@ def test_sliced_buckets_and_long_chains_give_the_exact_components(spark):
     values = {*random_walks(2, 300), *random_walks(3, 200, bits=21)}
     distinct = small_table(spark, [(value,) for value in values], "fingerprint long")
     with workspace(spark) as keep:
-        found = dict(connected_components(simhash.close_links(distinct, 2, 40), keep).collect())
+        links = simhash.close_links(distinct, keep, radius=2, slice_size=40)
+        found = dict(connected_components(links, keep).collect())
     groups = plain_components(values, 2)
     assert found == {value: min(group) for value, group in groups.items() if value != min(group)}
 
