@@ -23,7 +23,7 @@ _ID_BYTES = 8
 _HASH_BITS = 64
 # One pass over the hashes decides this many successive splits.
 _BITS_PER_PASS = 8
-_DEPTH_LABEL = "%02d-%016x"
+_NAME_FORMAT = "%02d-%016x"
 
 
 def build_directory(documents: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -97,7 +97,7 @@ def _size() -> Column:
 
 def _prefix(hashed: Column, depth: Column) -> Column:
     mask = F.call_function("shiftleft", F.lit(-1).cast("long"), _HASH_BITS - depth)
-    return F.when(depth > 0, hashed.bitwiseAND(mask)).otherwise(0)
+    return hashed.bitwiseAND(F.when(depth > 0, mask).otherwise(0))
 
 
 def _split(rows: DataFrame, first: int, last: int, limit: int) -> DataFrame:
@@ -110,7 +110,8 @@ def _split(rows: DataFrame, first: int, last: int, limit: int) -> DataFrame:
         F.max("hash").alias("high"),
     )
     at_depths = finest.withColumn("depth", F.explode(F.sequence(F.lit(first), F.lit(last))))
-    buckets = at_depths.groupBy("depth", _prefix(F.col("cell"), F.col("depth")).alias("prefix")).agg(
+    prefix = _prefix(F.col("cell"), F.col("depth")).alias("prefix")
+    buckets = at_depths.groupBy("depth", prefix).agg(
         F.sum("n_rows").alias("n_rows"),
         F.sum("n_bytes").alias("n_bytes"),
         F.max("largest").alias("largest"),
@@ -123,13 +124,14 @@ def _split(rows: DataFrame, first: int, last: int, limit: int) -> DataFrame:
 
 
 def _in_buckets(rows: DataFrame, directory: DataFrame) -> DataFrame:
-    """Look each hash up at every depth in use, of which there are at most 65. One can match."""
-    depths = [row.depth for row in directory.select("depth").distinct().collect()]
-    probes = rows.withColumn("depth", F.explode(F.lit(depths).cast("array<int>")))
-    probes = probes.withColumn("prefix", _prefix(F.col("hash"), F.col("depth")))
-    name = F.format_string(_DEPTH_LABEL, "depth", "prefix").alias("shard")
+    """Join on the bits that all buckets have; their further bits then leave at most one."""
+    shallowest = F.lit(directory.agg(F.min("depth")).first()[0] or 0)
+    name = F.format_string(_NAME_FORMAT, "depth", "prefix").alias("shard")
     buckets = tables.broadcast_if_small(directory.select("depth", "prefix", "largest", name))
-    return probes.join(buckets, ["depth", "prefix"]).drop("depth", "prefix")
+    hashed, prefix = F.col("hash"), F.col("prefix")
+    is_near = _prefix(hashed, shallowest) == _prefix(prefix, shallowest)
+    is_inside = _prefix(hashed, F.col("depth")) == prefix
+    return rows.join(buckets, is_near & is_inside).drop("depth", "prefix")
 
 
 def _overflow(rows: DataFrame, limit: int) -> DataFrame:
