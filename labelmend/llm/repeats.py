@@ -30,7 +30,8 @@ from labelmend.llm.suffix_sort import BASE, Suffixes, powers
 WINDOW = 400
 GROUP_LIMIT = 8192
 
-_MAX_WINDOW = 1 << 16
+# A task holds eight bytes of hashes for each byte of a window and each suffix of a group.
+_MAX_WINDOW = 1000
 # Long documents are read in overlapping sections that each start this many windows.
 _SECTION_WINDOWS = 1 << 14
 _HASHED_AT_ONCE = 1 << 15
@@ -213,7 +214,8 @@ def _sort_groups(
         goes_on = np.zeros(len(batch), bool)
         split = np.flatnonzero(batch["is_split"].to_numpy(zero_copy_only=False))
         contents = batch["content"].take(split).dictionary_encode().indices.to_numpy()
-        goes_on[split[np.unique(contents, return_index=True)[1]]] = True
+        # Only copies within one part have been compared, so only there may one stand for all.
+        goes_on[split[np.unique(groups[split] << 32 | contents, return_index=True)[1]]] = True
 
         anchor_at, is_unique = batch["offset"].to_numpy() + before, farthest < 0
         results = {

@@ -1,5 +1,6 @@
 """The suffix sort and the removal of repeats, against their brute-force versions."""
 
+import string
 from collections import Counter
 from itertools import compress, groupby, pairwise
 from os.path import commonprefix
@@ -78,5 +79,15 @@ def test_anchors_too_common_for_one_task_lose_nothing(spark):
     assert_exact(spark, rows + [(None, "one row that is repeated many times")] * 40, 24, group_limit=16)
 
 
+def test_two_copies_in_different_parts_of_a_common_anchor_find_each_other(spark):
+    random = Random(1)
+
+    def noise():
+        return "".join(random.choices(string.ascii_letters, k=6))
+
+    texts = [f"{noise()} common anchor {noise()}" for _ in range(150)]
+    assert_exact(spark, list(enumerate(texts + texts[:100])), 24, group_limit=8)
+
+
 def test_no_documents_give_no_rows(spark):
     assert_exact(spark, [], 400)
