@@ -22,7 +22,7 @@ _TRIALS_PER_PASS = 33
 
 
 def fit_temperature(examples: Examples, model: Classifier) -> float:
-    """The temperature with the least cross-entropy on all the examples; 1 if it makes no difference.
+    """The temperature with the least cross-entropy on all the examples; 1 if all of them tie.
 
     The loss is convex in the inverse temperature, so its slope changes sign once at most. Each pass
     over the rows sums that slope at many temperatures and narrows the range to where it changes.
@@ -53,8 +53,9 @@ def _slopes(examples: Examples, model: Classifier, temperatures: np.ndarray) ->
     with shared_weights(examples, [model]) as shared:
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            weights, sums = Weights(*shared.value[0]).astype(np.float64), np.zeros_like(temperatures)
-            for rows in (each[part] for each in batches for part in score_slices(len(each), classes)):
+            weights = Weights(*shared.value[0]).astype(np.float64)
+            sums = np.zeros_like(temperatures)
+            for rows in (each[at] for each in batches for at in score_slices(len(each), classes)):
                 scores = class_scores(weights, rows["slots"])
                 lead = scores[np.arange(len(rows)), rows["label_id"].to_numpy(), None] - scores
                 sums += [(softmax(scores / each) * lead).sum() for each in temperatures]

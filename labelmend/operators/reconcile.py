@@ -58,7 +58,8 @@ def audit(
 def enrich(source: DataFrame, predictions: DataFrame, roles: Roles = LISTING_ROLES) -> DataFrame:
     """Like ``audit``, but with one row for every prediction of a key, repeated or conflicting."""
     # Stored with a number of their own, even identical records get different salts.
-    numbered = predictions.select("pk", "prediction", F.monotonically_increasing_id().alias("_copy"))
+    copy = F.monotonically_increasing_id().alias("_copy")
+    numbered = predictions.select("pk", "prediction", copy)
     joined = left_join_many(_unaudited(source, roles), materialize(numbered, "filed"), "pk")
     return flag_discrepancies(joined.drop("_copy"), roles)
 

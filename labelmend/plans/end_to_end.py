@@ -37,7 +37,7 @@ _PROGRESS = "_stages.json"
 
 @dataclass(frozen=True)
 class RepairRun:
-    """The audited table, the model and split behind it, and the stages that this call had to run."""
+    """The audited table, the model and split behind it, and the stages that this call ran."""
 
     audited: DataFrame
     model: Classifier

@@ -52,7 +52,7 @@ def read_training_set(spark: SparkSession, prepared: str) -> DataFrame:
 
 
 def read_candidates(spark: SparkSession, prepared: str, key: str = "pk") -> DataFrame:
-    """``(text, category, segment, pk)`` from such a folder or file, in which ``pk`` is named ``key``.
+    """``(text, category, segment, pk)`` from such a folder or file, which calls ``pk`` ``key``.
 
     All are strings, so that ``007`` is unchanged. ``category`` may be absent.
     """

@@ -43,7 +43,7 @@ def reconcile(
 
 
 def gather_answers(records: DataFrame, output: str, names: AnswerColumns = ANSWER) -> DataFrame:
-    """The ``pk`` and ``prediction`` of files that have them under ``names``; others are reported."""
+    """The ``pk`` and ``prediction`` of the files that have ``names``; the others are reported."""
     return gather_predictions(records, output, names, required=names).toDF("file_name", *ANSWER)
 
 

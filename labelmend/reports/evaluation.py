@@ -39,7 +39,7 @@ def evaluate(assessed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def evaluate_models(test_rows: DataFrame, groups: Iterable[Mapping[str, Classifier]]) -> DataFrame:
-    """``evaluate`` for each ``model_version``, in one pass over the rows for each group of models."""
+    """``evaluate`` for each ``model_version``, in one pass over the rows per group of models."""
     measures = [row for models in groups for row in _evaluate_together(test_rows, models).collect()]
     schema = "model_version string, test_rows bigint, correct bigint, accuracy double, loss double"
     return small_table(test_rows.sparkSession, measures, schema)

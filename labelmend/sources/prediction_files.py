@@ -100,7 +100,7 @@ def describe_files(records: DataFrame) -> DataFrame:
 
 
 def describe_outputs(records: DataFrame) -> DataFrame:
-    """Like ``describe_files``, with the part files of a subfolder counted together under its name."""
+    """Like ``describe_files``, with the parts in a subfolder counted together under its name."""
     return describe_files(records.withColumn("file_name", F.substring_index("file_name", "/", 1)))
 
 

@@ -86,7 +86,8 @@ class SegmentFolder:
         if not paths:
             return small_table(self.spark, [], _SCHEMA)
         schema = StructType([StructField(name, StringType()) for name in self.header])
-        return csv_reader(self.spark, SEPARATOR).load(paths, schema=schema).toDF(*PREDICTION_COLUMNS)
+        rows = csv_reader(self.spark, SEPARATOR).load(paths, schema=schema)
+        return rows.toDF(*PREDICTION_COLUMNS)
 
     def deliver(self, folder: str, segments: Sequence[str | None] | None = None) -> None:
         """Copy the outputs of ``segments`` (default: all) into flat files, one for each.
@@ -109,7 +110,10 @@ class SegmentFolder:
 
 
 def write_segment_files(
-    predictions: DataFrame, folder: str, prefix: str = FILE_PREFIX, even_if_empty: Sequence[str] = ()
+    predictions: DataFrame,
+    folder: str,
+    prefix: str = FILE_PREFIX,
+    even_if_empty: Sequence[str] = (),
 ) -> None:
     """Write one flat ``<prefix><segment>.csv`` per segment, for readers that need single files."""
     rows = predictions.select(*PREDICTION_COLUMNS)

@@ -47,6 +47,12 @@ def tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def dirty_copies() -> list[str]:
+    """The copy of the delivered tables with added nulls and repeats, where one was delivered."""
+    return list(filter(os.path.isdir, [os.path.join(os.environ["TEST_DATA_DIR"], "odd")]))
+
+
 @pytest.fixture(scope="session")
 def odd_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A few hand-made rows with every kind of dirt."""

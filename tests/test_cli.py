@@ -167,7 +167,8 @@ def test_files_of_another_tool_go_by_their_header_names(spark, run, articles, tm
         "made/cat_predicted_old.csv": b"pk,guess\n0001,TOOL\n",
     }
     samples.write_files(tmp_path, files)
-    plain, todo, made, models, out = (tmp_path / n for n in "plain todo.csv made models out".split())
+    plain, todo, made = tmp_path / "plain", tmp_path / "todo.csv", tmp_path / "made"
+    models, out = tmp_path / "models", tmp_path / "out"
     first = read_training_set(spark, str(plain)).where("row_id < 4").drop("segment")
     assert_rows(first, [(1, "steel", "TOOL"), (2, None, None), (3, "green\ntea", "FOOD")])
 

@@ -15,7 +15,7 @@ UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEva
 
 
 @pytest.mark.parametrize("query", STATED.values(), ids=STATED)
-def test_query_matches_its_sql(spark, tables, odd_tables, empty_tables, query):
+def test_query_matches_its_sql(spark, tables, dirty_copies, odd_tables, empty_tables, query):
     def check(folder):
         try:
             result = query(spark, folder)
@@ -25,7 +25,7 @@ def test_query_matches_its_sql(spark, tables, odd_tables, empty_tables, query):
             error.add_note(f"on the tables in {folder}")
             raise
 
-    folders = [tables, odd_tables]
+    folders = [tables, *dirty_copies, odd_tables]
     if query is not reconcile_predictions:
         folders.append(empty_tables)
     with ThreadPoolExecutor() as side_by_side:
