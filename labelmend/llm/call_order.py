@@ -21,7 +21,7 @@ def topological_levels(edges: DataFrame, keep: Keep, graph_limit: int = GRAPH_LI
     """The ``level`` of each ``node`` that ``needs`` another: the longest chain of needs below it.
 
     The level is null on or behind a cycle. Nodes are strings, and ``graph`` is a long that is equal
-    for connected ones. A graph of more than ``graph_limit`` edges is ordered by joins, not in a task.
+    for connected ones. A graph of over ``graph_limit`` edges is ordered by joins, not in a task.
     """
     sizes = edges.groupBy("graph").count()
     large = broadcast_if_small(keep(sizes.where(F.col("count") > graph_limit)))
@@ -44,7 +44,8 @@ def _levels(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             levels |= dict.fromkeys(ready, level)
             sorter.done(*ready)
         nodes = list(dict.fromkeys(nodes))
-        yield pa.record_batch({"node": nodes, "level": pa.array(map(levels.get, nodes), pa.int64())})
+        found = pa.array(map(levels.get, nodes), pa.int64())
+        yield pa.record_batch({"node": nodes, "level": found})
 
 
 def _levels_by_joins(edges: DataFrame, keep: Keep) -> DataFrame:

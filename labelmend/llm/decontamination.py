@@ -55,7 +55,7 @@ def mark_contamination(
 
     The last two are sorted: the positions, from 0, of the words inside any occurrence of a window,
     and the items that those windows come from. A null text has no words. An item with a null id
-    hits words but is not listed, and items that share an id are listed once. Repeated documents each
+    hits words but is not listed, and items that share an id are listed once. Repeated rows each
     get the same answer. An empty benchmark hits nothing.
     """
     key = tables.unused_name(documents, "document")

@@ -14,14 +14,14 @@ from operator import and_, or_
 from typing import NamedTuple
 from zlib import crc32
 
-# For each role that an element can declare: the tags, and the words of a class, id or role, that do.
+# For each role: the tags that declare it, and the words of a class, id or role attribute that do.
 ROLES = {
     "article": ("article", "article articlebody post entry story prose"),
     "main": ("main", "main content"),
     "header": ("header", "header masthead topbar banner logo"),
     "menu": ("nav menu", "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toc"),
     "footer": ("footer", "footer foot contentinfo copyright colophon legal"),
-    "sidebar": ("aside", "aside sidebar side rail widget complementary related recommended popular"),
+    "sidebar": ("aside", "aside sidebar side rail widget complementary related recommended"),
     "notice": ("dialog", "notice cookie cookies consent gdpr alert modal popup dialog disclaimer"),
     "advert": ("", "ad ads advert adverts advertisement advertising sponsor sponsored promo"),
     "form": ("form fieldset button label", "form search login signup subscribe newsletter"),
@@ -39,12 +39,12 @@ PATH_BITS = 96
 
 _FIRST_HASHED_BIT = len(ROLES) + len(LEAF_TAGS)
 _TAG_ROLES = {tag: ROLE_BITS[role] for role, (tags, _) in ROLES.items() for tag in tags.split()}
-_WORD_ROLES = {word: ROLE_BITS[role] for role, (_, words) in ROLES.items() for word in words.split()}
+_WORD_ROLES = {word: ROLE_BITS[role] for role, (_, some) in ROLES.items() for word in some.split()}
 
 # Tags of the HTML standard that flow within a line, and those that never have content.
 _INLINE = frozenset(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr picture "
-    "q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr "
+    "picture q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base col embed frame hr input link meta param track".split())
 # The open elements that a start tag ends by itself. Any block ends a paragraph.
@@ -56,10 +56,11 @@ _ENDS = {
 }
 _ENDED_BY_ANY = {"p", "head"}
 
+_WITHOUT_TEXT = "script|style|title|textarea|noscript|template|iframe|svg|select|object|audio|video"
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
-    r"|(script|style|title|textarea|noscript|template|iframe|svg|select|object|audio|video)(?=[\s>])"
+    rf"|({_WITHOUT_TEXT})(?=[\s>])"
     rf"{_ATTRIBUTES}(?<!/)>.*?(?:</\1\s*>|\Z)"
     rf"|(/?[a-z][^\s/>]*)({_ATTRIBUTES})>?"
     r"|[!?/][^>]*>?)",

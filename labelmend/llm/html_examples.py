@@ -1,7 +1,7 @@
 """Labelled block sequences for the HTML labeller, taken from pages that nobody has annotated.
 
 Labels come from what a page's own markup declares. To teach more than the sampled templates, their
-texts are also set into random other layouts, and some examples are stripped of their declared roles,
+texts are also set into random other layouts, and some examples are stripped of their roles,
 so that only the text, the remaining tags and the neighbouring blocks can tell the answer.
 """
 
@@ -106,7 +106,8 @@ class _Layouts:
 
     def _links(self) -> str:
         links = [f"<a>{self._text(4)}</a>" for _ in range(self._random.randint(1, 5))]
-        return self._random.choice((f"<ul><li>{'<li>'.join(links)}</ul>", f"<p>{' '.join(links)}</p>"))
+        as_list, as_line = f"<ul><li>{'<li>'.join(links)}</ul>", f"<p>{' '.join(links)}</p>"
+        return self._random.choice((as_list, as_line))
 
     def _clutter(self) -> str:
         kinds = (self._links, self._paragraph, lambda: self._text(30))

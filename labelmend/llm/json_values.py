@@ -77,7 +77,8 @@ def violations(value: Any, schema: Mapping | bool, path: str = "$") -> Iterator[
         for index, item in enumerate(value):
             yield from violations(item, schema.get("items", True), f"{path}[{index}]")
     if isinstance(value, dict):
-        yield from (f"{path}.{key}:required" for key in schema.get("required", ()) if key not in value)
+        missing = (key for key in schema.get("required", ()) if key not in value)
+        yield from (f"{path}.{key}:required" for key in missing)
         for key in sorted(value):
             inner = schema.get("properties", {}).get(key, schema.get("additionalProperties", True))
             yield from violations(value[key], inner, f"{path}.{key}")

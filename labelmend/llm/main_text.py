@@ -107,7 +107,7 @@ def _bounds(pages: Sequence[Sequence[Block]]) -> np.ndarray:
 
 
 def _features(blocks: Sequence[Block]) -> np.ndarray:
-    """The bits of each block's path, the shares of its hashed words, its length, depth and links."""
+    """Each block's path bits, the shares of its hashed words, and its length, depth and links."""
     texts, paths, depths, link_shares = zip(*blocks, strict=True)
     packed = b"".join(path.to_bytes(PATH_BITS // 8) for path in paths)
     bits = np.unpackbits(np.frombuffer(packed, np.uint8)).reshape(-1, PATH_BITS)

@@ -240,7 +240,8 @@ def _cells(side: DataFrame, blocks: DataFrame, own: str, other: str) -> DataFram
 def _rerank(neighbours: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     best = _Pairs()
     for batch, cells in whole_groups(batches, _CELL):
-        vectors, is_query = _Vectors.of_rows(batch), batch["is_query"].to_numpy(zero_copy_only=False)
+        vectors = _Vectors.of_rows(batch)
+        is_query = batch["is_query"].to_numpy(zero_copy_only=False)
         parts = [best]
         for first, stop in pairwise([*run_starts(cells), len(batch)]):
             cell, asks = vectors.some(slice(first, stop)), is_query[first:stop]

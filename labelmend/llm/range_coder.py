@@ -89,7 +89,7 @@ class _Mixture:
         if self._learns:
             earned = inside.astype(np.float32) * (_GUESS_TOTAL / width.astype(np.float32))
             change = (earned - (self._mass - _LEAST_MASS).astype(np.float32)) * _LEARNING_RATE
-            for masses, mass in zip(self._masses, self._mass + change.astype(np.int32), strict=True):
+            for masses, mass in zip(self._masses, self._mass + change.astype(np.int32)):
                 masses[self._situation] = mass
         self._after_one[self._last] = self._after_two[self._context] = ids
         self._context = (self._last * _ORDER_2_MULTIPLIER + at) & (_ORDER_2_SLOTS - 1)

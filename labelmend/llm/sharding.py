@@ -29,7 +29,7 @@ _NAME_FORMAT = "%02d-%016x"
 def build_directory(documents: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """The ``depth``, ``prefix``, ``n_rows``, ``n_bytes`` and ``largest`` row of each bucket.
 
-    ``prefix`` is a hash with all but its first ``depth`` bits cleared. Empty buckets are not listed.
+    ``prefix`` is a hash with all but its first ``depth`` bits cleared. Empty buckets are left out.
     A bucket is over the limit only if all its rows have one hash, so that no bit can split it.
     """
     if shard_bytes < 1:

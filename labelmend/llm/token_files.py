@@ -49,7 +49,8 @@ class TokenFile:
     def __init__(self, content: bytes | memoryview) -> None:
         if len(content) < _HEADER_BYTES or content[: len(_MAGIC)] != _MAGIC:
             raise ValueError("Not a token file")
-        _, self._vocabulary, self.place, self.count, documents = struct.unpack_from(_HEADER, content)
+        header = struct.unpack_from(_HEADER, content)
+        _, self._vocabulary, self.place, self.count, documents = header
         blocks_at = _HEADER_BYTES + documents * _DOCUMENT.itemsize
         checksum_at = blocks_at + -(-self.count // BLOCK_IDS) * _BLOCK.itemsize
         code_at = checksum_at + _CHECKSUM_BYTES

@@ -6,7 +6,7 @@ calls      ``conv_id``, ``turn``, ``call_id``, ``name``, ``arguments`` (JSON), `
 results    ``conv_id``, ``call_id``, ``content``
 =========  ===============================================================================
 
-A call is made in the course of its turn, before that turn's message. ``depends_on`` lists the ids of
+A call is made during its turn, before that turn's message. ``depends_on`` lists the ids of
 the calls whose results it uses. Other columns of the three tables are ignored.
 """
 
@@ -37,12 +37,12 @@ def link_calls(
     schemas: Mapping[str, Mapping],
     graph_limit: int = GRAPH_LIMIT,
 ) -> DataFrame:
-    """One row per call id of a conversation, with its ``call``, ``result``, ``level`` and ``errors``.
+    """Each call id of each conversation with its ``call``, ``result``, ``level`` and ``errors``.
 
     Calls of a turn can run in order of ``level``, which is null behind a cycle. Arguments are
     canonical where they are JSON, and checked against the JSON Schema of their tool in ``schemas``.
-    Nothing faulty is dropped; ``errors`` names each fault. Repeated rows count once. Different calls
-    or results under one id are a conflict, and the least is kept. A null ``call_id`` matches nothing,
+    Nothing is dropped; ``errors`` names each fault. Repeated rows count once. Different calls or
+    results under one id are a conflict, and the least is kept. A null ``call_id`` matches nothing,
     while a null ``conv_id`` is a conversation like any other.
     """
     for schema in schemas.values():
@@ -77,7 +77,7 @@ def format_chats(
 
     Entries go by turn, null turns last; within a turn by level and call id, each call before its
     result; and messages that tie go by role and text. Null texts stay null and repeated messages
-    are all kept. A conversation of more than ``entries_per_part`` entries continues in further rows,
+    are all kept. A conversation of over ``entries_per_part`` entries continues in further rows,
     numbered by ``part`` from 0, so that no task ever holds more.
     """
     entries = _with_parts(_entries(messages, linked), entries_per_part)

@@ -1,6 +1,6 @@
 """A toxicity classifier: the mean of a text's subword embeddings, fed to a linear softmax.
 
-Embeddings and softmax are trained together (Joulin et al., 2017). Subwords are whole words and their
+Embeddings and softmax are trained together (Joulin et al., 2017). Subwords are words and their
 character n-grams (Bojanowski et al., 2017), so a misspelling that training never saw shares most of
 its vectors with the right spelling.
 
@@ -72,7 +72,7 @@ class Bags(NamedTuple):
 
 
 class ToxicityModel(NamedTuple):
-    """``embeddings[i]`` belongs to the subword whose hash is ``subwords[i]``, in ascending order."""
+    """``embeddings[i]`` belongs to the subword whose hash is ``subwords[i]``; hashes ascend."""
 
     subwords: np.ndarray
     embeddings: np.ndarray
@@ -156,7 +156,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return documents.withColumn("score", toxicity_score(model))
 
 
-def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(
+    documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows, unchanged, that score below the threshold."""
     return documents.where(toxicity_score(model) < threshold)
 
@@ -219,6 +221,6 @@ def _find(hashes: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def _weighted_sums(
     vectors: np.ndarray, sources: np.ndarray, weights: np.ndarray, targets: np.ndarray, size: int
 ) -> np.ndarray:
-    """Row ``t`` is the sum of ``weights[i] * vectors[sources[i]]`` where ``targets[i]`` is ``t``."""
+    """Row ``t`` sums ``weights[i] * vectors[sources[i]]`` where ``targets[i]`` is ``t``."""
     sums = [np.bincount(targets, weights * column[sources], size) for column in vectors.T]
     return np.column_stack(sums)

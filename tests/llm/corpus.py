@@ -20,7 +20,8 @@ _SYLLABLES = "ka lo mi ne su ta ré zü ban cor dil fen gup hox".split()
 
 def prose(seed: object, words: int) -> str:
     random = Random(str(seed))
-    return " ".join("".join(random.choices(_SYLLABLES, k=random.randint(1, 4))) for _ in range(words))
+    spelt = (random.choices(_SYLLABLES, k=random.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, spelt))
 
 
 def odd_documents() -> list[Document]:
@@ -44,7 +45,8 @@ def odd_documents() -> list[Document]:
 def documents(spark: SparkSession, rows: Iterable[Document]) -> DataFrame:
     """The rows with extra columns, each of which holds its own name."""
     extra = ", ".join(f"`{name}` string" for name in CLASHING)
-    return small_table(spark, [(*row, *CLASHING) for row in rows], f"doc_id long, text string, {extra}")
+    schema = f"doc_id long, text string, {extra}"
+    return small_table(spark, [(*row, *CLASHING) for row in rows], schema)
 
 
 def bag(rows: DataFrame | Sequence[Sequence], *columns: str) -> Counter:

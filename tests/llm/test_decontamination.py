@@ -88,4 +88,5 @@ def test_proximity_search_is_exact_without_broadcasts(spark, tmp_path, monkeypat
         if [word] == phrase[:1]
         and all(term in text[at - 1 : at + 2] for at, term in enumerate(phrase[1:], start + 1))
     ]
-    assert bag(index.search(asked, slop=1), "phrase_id", "document.doc_id", "start") == bag(expected)
+    found = index.search(asked, slop=1)
+    assert bag(found, "phrase_id", "document.doc_id", "start") == bag(expected)

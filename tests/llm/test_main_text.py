@@ -14,7 +14,7 @@ from labelmend.llm.lstm import BiLstm
 from labelmend.llm.main_text import extract_main_text, fit_block_labeller, label_blocks
 from tests.llm.corpus import bag, plan_of, prose
 
-LINKS = "<ul><li><a href='/'>Home</a><li><a href='/news'>News</a><li><a href='/us'>About us</a></ul>"
+LINKS = "<ul><li><a href='/'>Home</a><li><a href='/n'>News</a><li><a href='/us'>About us</a></ul>"
 TRAINED_LAYOUT = f"<nav>{LINKS}</nav><article>{{article}}</article><footer>{{other}}</footer>"
 OTHER_LAYOUTS = [
     f"""<body class="has-sidebar"><header><h1>Site</h1>{LINKS}</header>
@@ -58,7 +58,8 @@ def test_blocks(html, texts):
 
 
 def test_a_role_ends_with_its_element():
-    blocks = leaf_blocks("<ul><li class='Ad'>a<li>b</ul><div id=topAds><p>c</div>d<p class=shadow>e")
+    html = "<ul><li class='Ad'>a<li>b</ul><div id=topAds><p>c</div>d<p class=shadow>e"
+    blocks = leaf_blocks(html)
     assert [block.text for block in blocks if block.path & ROLE_BITS["advert"]] == ["a", "c"]
 
 

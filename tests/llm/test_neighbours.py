@@ -34,19 +34,21 @@ def test_recall_scores_and_ties_with_a_hot_vector_and_odd_rows(spark):
     vectors = np.random.default_rng(1).normal(size=(1500, 16)).astype(np.float32).astype(float)
     vectors[1000:] = vectors[1000]
     good = vectors[0].tolist()
-    unusable = [None, [0.0] * 16, [], good[:3], *([bad, *good[1:]] for bad in (None, np.nan, np.inf))]
+    spoilt = ([bad, *good[1:]] for bad in (None, np.nan, np.inf))
+    unusable = [None, [0.0] * 16, [], good[:3], *spoilt]
     rows = [*enumerate(vectors.tolist()), (1001, vectors[1000].tolist()), (None, good)]
     table = embeddings(spark, rows + [(2000 + 10 * i, vector) for i, vector in enumerate(unusable)])
-    index = NeighbourIndex.build(table, IndexSettings(leaf_rows=16, sample_rows=500, block_rows=128))
+    settings = IndexSettings(leaf_rows=16, sample_rows=500, block_rows=128)
+    index = NeighbourIndex.build(table, settings)
     found = index.search(table.where("vec_id % 10 = 0")).orderBy("query_id", "rank").collect()
 
     assert index.probes < 0.25 * (8 << 7)
-    assert [row[:2] for row in found] == [(q, rank) for q in range(0, 1500, 10) for rank in range(1, 6)]
+    assert [row[:2] for row in found] == [(q, n) for q in range(0, 1500, 10) for n in range(1, 6)]
     hits = []
     for query in range(0, 1500, 10):
         answers = [row for row in found if row.query_id == query]
         nearest, scores = true_neighbours(vectors, query)
-        assert [row.score for row in answers] == pytest.approx([scores[r.vec_id] for r in answers], abs=1e-12)
+        assert all(abs(row.score - scores[row.vec_id]) < 1e-12 for row in answers)
         assert answers == sorted(answers, key=lambda row: (-row.score, row.vec_id))
         hits.append(len({row.vec_id for row in answers} & set(nearest)) / 5)
     assert np.mean(hits[:100]) >= 0.9 and min(hits[100:]) == 1

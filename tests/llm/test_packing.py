@@ -49,7 +49,8 @@ def test_sequences_hold_every_id_of_every_row_once(spark):
 
     filled = defaultdict(bytes)
     for piece in pieces:
-        assert (piece.offset * 4, piece.length * 4) == (len(filled[piece.sequence_id]), len(piece.ids))
+        assert piece.offset * 4 == len(filled[piece.sequence_id])
+        assert piece.length * 4 == len(piece.ids)
         filled[piece.sequence_id] += piece.ids
     assert sorted(filled) == list(range(len(filled)))
     assert sum(map(len, filled.values())) > 0.99 * len(filled) * capacity * 4

@@ -91,12 +91,14 @@ def test_toxicity_scores_on_held_out_labels(spark, tables):
     assert all(row.held_out == (crc32(str(row.doc_id).encode()) % 5 == 0) for row in found)
     held_out = [row for row in found if row.held_out and row.doc_id in labels]
     for label, least in ((0, 0.97), (1, 0.7)):
-        assert np.mean([row.predicted == label for row in held_out if labels[row.doc_id] == label]) >= least
+        answers = [row.predicted for row in held_out if labels[row.doc_id] == label]
+        assert answers.count(label) >= least * len(answers)
 
 
 def test_nearest_neighbours_recall(spark, tables):
     folder = tables.replace("sf0.01", "sf0.1")
-    vectors = np.array([vector for _, vector in sorted(read(folder, "embeddings", "vec_id", "embedding"))])
+    rows = sorted(read(folder, "embeddings", "vec_id", "embedding"))
+    vectors = np.array([vector for _, vector in rows])
     asked = range(0, len(vectors), 50)
     truth = bag([(q, i) for q in asked for i in test_neighbours.true_neighbours(vectors, q)[0]])
     found = bag(queries.nearest_neighbours(spark, folder), "query_id", "vec_id")

@@ -41,7 +41,11 @@ def assert_exact(spark, rows, window, **options):
 # With base 1 all anagrams collide, and with base 0 everything does.
 @pytest.mark.parametrize("base", [BASE, 1, 0])
 @settings(max_examples=60, deadline=None, database=None)
-@given(st.lists(st.integers(0, 2), min_size=1, max_size=70).map(bytes), st.integers(0, 9), st.integers(1, 70))
+@given(
+    text=st.lists(st.integers(0, 2), min_size=1, max_size=70).map(bytes),
+    depth=st.integers(0, 9),
+    group_size=st.integers(1, 70),
+)
 def test_suffixes_are_sorted_even_if_hashes_collide(base, text, depth, group_size):
     starts = np.arange(len(text))
     suffixes = Suffixes(np.frombuffer(text, np.uint8), starts, np.full(len(text), len(text)), depth)
@@ -76,7 +80,8 @@ def test_anchors_too_common_for_one_task_lose_nothing(spark):
         return "".join(random.choices("ab", k=random.randint(0, 25)))
 
     rows = [(i, f"{noise()} a common passage {noise()}") for i in range(120)]
-    assert_exact(spark, rows + [(None, "one row that is repeated many times")] * 40, 24, group_limit=16)
+    rows += [(None, "one row that is repeated many times")] * 40
+    assert_exact(spark, rows, 24, group_limit=16)
 
 
 def test_two_copies_in_different_parts_of_a_common_anchor_find_each_other(spark):

@@ -15,18 +15,17 @@ def split_one_by_one(rows, limit, depth=0, prefix=0):
     if size <= limit or len({value for value, _ in rows}) == 1:
         return [(depth, prefix, len(rows), size)] if rows else []
     bit = 1 << 63 - depth
-    return [
-        bucket
-        for side in (0, bit)
-        for bucket in split_one_by_one([r for r in rows if r[0] & bit == side], limit, depth + 1, prefix | side)
-    ]
+    low, high = ([row for row in rows if row[0] & bit == side] for side in (0, bit))
+    lower = split_one_by_one(low, limit, depth + 1, prefix)
+    return lower + split_one_by_one(high, limit, depth + 1, prefix | bit)
 
 
 def test_only_oversized_buckets_split(spark):
     corpus = documents(spark, [(i, prose(i, i % 40)) for i in range(600)] + odd_documents())
     hashed = corpus.select(F.xxhash64(tables.document_key()), "text").collect()
     rows = [(value, len((text or "").encode()) + 8) for value, text in hashed]
-    found = [(r.depth, r.prefix % 2**64, r.n_rows, r.n_bytes) for r in build_directory(corpus, 700).collect()]
+    directory = build_directory(corpus, 700).collect()
+    found = [(row.depth, row.prefix % 2**64, row.n_rows, row.n_bytes) for row in directory]
     assert bag(found) == bag(split_one_by_one(rows, 700))
     assert max(depth for depth, *_ in found) > 8
 

@@ -55,7 +55,8 @@ def test_skipped_tiles_hold_no_close_pair(radius):
     values = np.array(list(random_walks(1, 300))).view(np.uint64)
     compared = list(simhash.close_pairs(values, np.zeros(300, np.int64), radius, tile=10))
     found = {frozenset(pair) for a, b in compared for pair in zip(a, b)}
-    assert found == set(map(frozenset, np.argwhere(np.bitwise_count(values[:, None] ^ values) <= radius)))
+    is_close = np.bitwise_count(values[:, None] ^ values) <= radius
+    assert found == set(map(frozenset, np.argwhere(is_close)))
     assert len(compared) < 30 * 31 / 2
 
 
@@ -72,7 +73,8 @@ def test_sliced_buckets_and_long_chains_give_the_exact_components(spark):
 def test_every_row_gets_its_group_and_one_of_each_stays(spark):
     words = prose("base", 900).split()
     rows = [(i, " ".join(["new"] * i + words[i:])) for i in range(12)]
-    rows += [(i, prose(i % 15, 40)) for i in range(20, 60)] + [(None, prose(3, 40))] + odd_documents()
+    rows += [(i, prose(i % 15, 40)) for i in range(20, 60)]
+    rows += [(None, prose(3, 40)), *odd_documents()]
     prints = [(doc_id, plain_fingerprint(text)) for doc_id, text in rows]
     groups = plain_components([value for _, value in prints], 2)
     least = {
@@ -84,7 +86,8 @@ def test_every_row_gets_its_group_and_one_of_each_stays(spark):
     assert bag(described) == bag([(i, value, least[value]) for i, value in prints])
 
     kept = simhash.drop_near_duplicates(documents(spark, rows)).collect()
-    assert bag([(row.doc_id,) for row in kept]) == bag([(least[v],) for v in set(map(min, groups.values()))])
+    firsts = [(least[value],) for value in set(map(min, groups.values()))]
+    assert bag([(row.doc_id,) for row in kept]) == bag(firsts)
     assert all(row[:2] in rows and list(row[2:]) == CLASHING for row in kept)
 
 

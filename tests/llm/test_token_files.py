@@ -46,7 +46,8 @@ def test_impossible_blocks_are_refused(ids, vocabulary):
 def test_a_damaged_block_is_reported_and_the_others_stay_readable(monkeypatch):
     monkeypatch.setattr(token_files, "BLOCK_IDS", 100)
     ids = np.arange(250, dtype="<u4")
-    content = token_files._file_content(0, np.array([(1, True, 250)], token_files._DOCUMENT), ids, 250)
+    index = np.array([(1, True, 250)], token_files._DOCUMENT)
+    content = token_files._file_content(0, index, ids, 250)
     assert TokenFile(content).ids(90, 210).tolist() == list(range(90, 210))
     # The damage is made up for the test.
     damaged = TokenFile(content[:-9] + bytes([content[-9] ^ 1]) + content[-8:])
@@ -67,9 +68,10 @@ def test_files_hold_all_rows_in_order_of_id(spark, tmp_path):
     found = sorted(read.collect(), key=lambda row: row.file_start + row.start_in_file)
 
     tokenizer = Tokenizer.from_str(vocabulary.definition)
-    expected = [(i, np.uint32([*tokenizer.encode(text or "").ids, 2]).tobytes()) for i, text in rows]
+    expected = [(i, np.uint32([*tokenizer.encode(t or "").ids, 2]).tobytes()) for i, t in rows]
     assert bag([(row.doc_id, row.ids) for row in found]) == bag(expected)
-    assert [row.doc_id for row in found] == [*sorted(i for i, _ in rows if i is not None), None, None]
+    ascending = sorted(doc_id for doc_id, _ in rows if doc_id is not None)
+    assert [row.doc_id for row in found] == [*ascending, None, None]
     starts = np.cumsum([0, *(row.n_tokens for row in found)])
     assert [row.file_start + row.start_in_file for row in found] == starts[:-1].tolist()
     files = [TokenFile(path.read_bytes()) for path in sorted(folder.glob("part-*"))]

@@ -27,9 +27,11 @@ GOOD = '{"a": 1}'
 
 def chats(spark, messages, calls, results, **options):
     def table(rows, schema):
-        return small_table(spark, [(*row, 0, 0) for row in rows], f"conv_id long, {schema}, id int, level int")
+        clashing = f"conv_id long, {schema}, id int, level int"
+        return small_table(spark, [(*row, 0, 0) for row in rows], clashing)
 
-    asked = table(calls, "turn long, call_id string, name string, arguments string, depends_on array<string>")
+    fields = "turn long, call_id string, name string, arguments string, depends_on array<string>"
+    asked = table(calls, fields)
     linked = link_calls(asked, table(results, "call_id string, content string"), {"add": ADD})
     found = format_chats(table(messages, "turn long, role string, text string"), linked, **options)
     return {(row.conv_id, row.part): row for row in found.collect()}
@@ -37,10 +39,13 @@ def chats(spark, messages, calls, results, **options):
 
 def test_equal_values_have_one_canonical_text():
     texts = ['{"b": [1.0, 25e-1], "a": "\\u00e9\\n"}', '{ "a":"é\\u000a","b":[1,2.50] }']
-    assert {json_values.canonical(json_values.parse(t)) for t in texts} == {'{"a":"é\\n","b":[1,2.5]}'}
+    found = {json_values.canonical(json_values.parse(text)) for text in texts}
+    assert found == {'{"a":"é\\n","b":[1,2.5]}'}
 
 
-@pytest.mark.parametrize("text", ["", "{", '{"a":1,"a":2}', "NaN", "1e999", '"\\ud800"', "[" * 10**5], ids=len)
+@pytest.mark.parametrize(
+    "text", ["", "{", '{"a":1,"a":2}', "NaN", "1e999", '"\\ud800"', "[" * 10**5], ids=len
+)
 def test_doubtful_json_is_refused(text):
     with pytest.raises(ValueError):
         json_values.parse(text)
@@ -52,7 +57,10 @@ def test_doubtful_json_is_refused(text):
         ('{"a": 2.0, "b": [1, "x"], "c": "été"}', []),
         ('{"a": true}', ["$.a:type"]),
         ('{"a": -1, "d": 0}', ["$.a:minimum", "$.d:unexpected"]),
-        ('{"b": [true, 1, 1], "c": "e"}', ["$.a:required", "$.b:maxItems", "$.b[0]:enum", "$.c:anyOf"]),
+        (
+            '{"b": [true, 1, 1], "c": "e"}',
+            ["$.a:required", "$.b:maxItems", "$.b[0]:enum", "$.c:anyOf"],
+        ),
         ("[]", ["$:type"]),
     ],
 )
@@ -72,13 +80,15 @@ def test_levels_are_the_longest_chains_in_small_and_large_graphs(spark):
 
     @cache
     def level(node):
-        return None if node >= 40 else max((level(other) + 1 for other in needs.get(node, ())), default=0)
+        if node >= 40:
+            return None
+        return max((level(other) + 1 for other in needs.get(node, ())), default=0)
 
     edges = [(g, f"{g}/{n}", f"{g}/{m}") for g in (1, 2, 2) for n in needs for m in needs[n]]
     table = small_table(spark, edges, "graph long, node string, needs string")
     with workspace(spark) as keep:
         found = topological_levels(table, keep, graph_limit=100).collect()
-    assert sorted(map(tuple, found)) == sorted((f"{g}/{n}", level(n)) for g in (1, 2) for n in needs)
+    assert sorted(found) == sorted((f"{g}/{n}", level(n)) for g in (1, 2) for n in needs)
 
 
 def test_calls_are_linked_ordered_and_faults_named(spark):
@@ -102,7 +112,8 @@ def test_calls_are_linked_ordered_and_faults_named(spark):
         '{"messages":[{"content":"1+2?","role":"user"},'
         '{"arguments":{"a":1},"depends_on":[],"id":"z","name":"add","role":"tool_call"},'
         '{"content":"1","id":"z","role":"tool_result"},'
-        '{"arguments":{"a":2,"c":null},"depends_on":["z"],"id":"a","name":"add","role":"tool_call"},'
+        '{"arguments":{"a":2,"c":null},"depends_on":["z"],'
+        '"id":"a","name":"add","role":"tool_call"},'
         '{"content":"3","id":"a","role":"tool_result"},'
         '{"content":"3","role":"assistant"}]}',
         *(2, 2, 0),

@@ -47,7 +47,8 @@ def test_the_end_of_a_long_text_counts(model):
 def test_odd_rows_are_scored_and_kept_unchanged(spark, model):
     clean = documents(spark, odd_documents())
     assert all(0 < row.score < 0.5 for row in score_toxicity(clean, model).collect())
-    kept = drop_toxic(documents(spark, [*odd_documents(), (None, insulting(5, "blockhead"))]), model)
+    mixed = documents(spark, [*odd_documents(), (None, insulting(5, "blockhead"))])
+    kept = drop_toxic(mixed, model)
     assert bag(kept, "*") == bag(clean, "*")
     assert plan_of(kept).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(kept)
 
