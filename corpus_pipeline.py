@@ -35,7 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every passage of 400 bytes that occurs twice, and drop the rows that this leaves empty.
 
-    ``n_chars`` follows a text that was cut. All other rows, null and empty ones too, stay as they are.
+    ``n_chars`` follows a text that was cut. All other rows, null and empty ones too, are unchanged.
     """
     rows = docs.select("doc_id", "text", F.struct(*map(named, docs.columns)).alias("row"))
     cut, is_whole = repeats.remove_repeats(rows), F.size("spans") == 0
@@ -43,8 +43,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     if "n_chars" in docs.columns:
         length = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
         shortened = shortened.withField("n_chars", length)
-    kept = cut.where(is_whole | (F.col("kept_text") != ""))
-    return kept.select(F.when(is_whole, F.col("row")).otherwise(shortened).alias("row")).select("row.*")
+    row = F.when(is_whole, F.col("row")).otherwise(shortened).alias("row")
+    return cut.where(is_whole | (F.col("kept_text") != "")).select(row).select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to shared storage and read again."""
+    """Apply all stages to ``documents``. Each result is written to shared storage and reread."""
     folder, rows = new_folder(spark, "corpus"), load_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         rows = tables.store(stage(spark, rows, sf_dir), f"{folder}/{name}")
