@@ -17,7 +17,7 @@ from tests.llm.corpus import bag
 
 
 def read(folder, name, *columns):
-    table = pq.read_table(f"{folder}/{name}.parquet", columns=columns)
+    table = pq.read_table(f"{folder}/{name}.parquet", columns=list(columns))
     return [tuple(row.values()) for row in table.to_pylist()]
 
 
