@@ -7,13 +7,17 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelmend.core.joins import same_key
 from labelmend.llm import tables
 
 # A phrase is first looked for in the lists of this many of its terms, the rarest.
 _LEADING_TERMS = 2
-_SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_MATCH = ["phrase_id", "document", "start"]
-_POSTINGS = f"bucket smallint, term string, document {tables.DOCUMENT_KEY_TYPE}, position int"
+# Listed one by one, the characters become a bit table, which Java tests much faster than ranges.
+_NOT_IN_WORDS = "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum())
+_SEPARATORS = f"[{_NOT_IN_WORDS}]+"
+_DOCUMENT = ["doc_id", "text_hash"]
+_MATCH = ["phrase_id", *_DOCUMENT, "start"]
+_POSTINGS = "term string, doc_id long, text_hash long, position int"
 
 
 def words(text: Column) -> Column:
@@ -29,10 +33,10 @@ def term_of(word: Column) -> Column:
 
 
 class PositionalIndex:
-    """The ``term``, ``document`` key and ``position`` of every word of a corpus, in Parquet.
+    """The ``term``, document key and ``position`` of every word of a corpus, in Parquet.
 
-    The index is partitioned by document, so building it needs no shuffle and a common term is spread
-    over all files. Each file is ordered by a hash bucket of the term, then by document and position.
+    The index is partitioned by document, so it is built without a shuffle and a common term is
+    spread over all files. Each is ordered by a hash of the term, then by document and position.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -41,18 +45,21 @@ class PositionalIndex:
     @classmethod
     def build(cls, documents: DataFrame, path: str) -> PositionalIndex:
         """Index whole texts into a new folder. A null or empty text has no postings."""
-        found = documents.select(tables.document_key().alias("document"), tables.text()).select(
-            "document", F.posexplode(words(F.col("text"))).alias("position", "word")
+        keyed = documents.select(tables.document_key().alias("key"), tables.text())
+        from_first_word = F.regexp_replace("text", f"^{_SEPARATORS}", "")
+        parts = F.posexplode(F.split(from_first_word, _SEPARATORS))
+        found = keyed.select("key.*", "text").select(*_DOCUMENT, parts.alias("position", "word"))
+        postings = found.where("word != ''").select(
+            term_of(F.col("word")).alias("term"), *_DOCUMENT, "position"
         )
-        terms = found.select(term_of(F.col("word")).alias("term"), "document", "position")
-        bucket = F.shiftright(F.hash("term"), 16).cast("smallint")
-        terms.select(bucket.alias("bucket"), "*").sortWithinPartitions("bucket").write.parquet(path)
+        # A two-byte key lets Spark use its radix sort, which is fast and keeps the rows' order.
+        postings.sortWithinPartitions(F.hash("term").bitwiseAND(0xFFFF)).write.parquet(path)
         return cls(documents.sparkSession, path)
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
         """Each ``phrase_id``, ``document`` and ``start`` at which a phrase's ``terms`` occur.
 
-        The first term is at ``start``. With no ``slop`` the others follow it exactly; otherwise each
+        The first term is at ``start``. With no ``slop`` the others follow it exactly; else each
         may lie up to that many positions from its place, and one word may serve for equal terms.
         ``phrase_id`` must be a unique long. A phrase without terms matches nothing. Equal rows of
         the corpus are one document.
@@ -61,11 +68,13 @@ class PositionalIndex:
             listed = phrases.select("phrase_id", F.posexplode("terms").alias("place", "term"))
             wanted = keep(listed.withColumn("slop", F.when(F.col("place") > 0, slop).otherwise(0)))
             terms = tables.broadcast_if_small(keep(wanted.select("term").distinct()), "term")
-            postings = self.postings.join(terms, "term", "semi")
-            ranked = keep(_rarest_first(wanted, postings.groupBy("term").count()))
+            frequencies = self.postings.join(terms, "term", "semi").groupBy("term").count()
+            ranked = keep(_rarest_first(wanted, frequencies))
             is_leading = F.col("rank") < _LEADING_TERMS
-            candidates = keep(_intersect(postings, ranked.where(is_leading)))
-            return tables.settle(_confirm(postings, ranked.where(~is_leading), candidates), "matches")
+            candidates = keep(_intersect(self.postings, ranked.where(is_leading)))
+            matches = _confirm(self.postings, ranked.where(~is_leading), candidates)
+            document = F.struct(*_DOCUMENT).alias("document")
+            return tables.settle(matches.select("phrase_id", document, "start"), "matches")
 
 
 def _rarest_first(wanted: DataFrame, frequencies: DataFrame) -> DataFrame:
@@ -96,12 +105,13 @@ def _intersect(postings: DataFrame, leading: DataFrame) -> DataFrame:
 
 def _confirm(postings: DataFrame, remaining: DataFrame, candidates: DataFrame) -> DataFrame:
     """Intersect the candidates with the long lists, which are cut to their documents first."""
-    documents = tables.broadcast_if_small(candidates.select("document").distinct())
-    nearby = postings.join(documents, "document", "semi")
-    needed = candidates.join(remaining.drop("size"), "phrase_id").withColumn("distance", _distances())
-    present = needed.withColumn("position", F.col("start") + F.col("distance")).join(
-        nearby, ["document", "position", "term"], "semi"
-    )
+    texts = tables.broadcast_if_small(candidates.select("text_hash").distinct())
+    nearby = postings.join(texts, "text_hash", "semi")
+    needed = candidates.join(remaining.drop("size"), "phrase_id")
+    needed = needed.withColumn("distance", _distances())
+    needed = needed.withColumn("position", F.col("start") + F.col("distance"))
+    is_there = same_key(needed, nearby, [*_DOCUMENT, "position", "term"])
+    present = needed.join(nearby, is_there, "semi")
     counted = candidates.unionByName(present, allowMissingColumns=True).groupBy(*_MATCH)
     missing = F.max(F.col("size") - F.col("found")) - F.size(F.collect_set("rank"))
     return counted.agg(missing.alias("missing")).where("missing = 0").select(*_MATCH)
