@@ -75,11 +75,13 @@ _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
 class Block(NamedTuple):
-    """``link_share`` is the part of the text that lies inside links."""
+    """Of the ``depth`` elements around the text, the innermost ``opened`` began after the block
+    before it. ``link_share`` is the part of the text that lies inside links."""
 
     text: str
     path: int
     depth: int
+    opened: int
     link_share: float
 
 
@@ -90,7 +92,7 @@ def leaf_blocks(html: str) -> list[Block]:
     """
     blocks, stack, open_tags = [], [("", 0)], Counter()
     parts = _MARKUP.split(html.removeprefix("\ufeff"))
-    run, linked, in_link = [parts[0]], 0, False
+    run, linked, in_link, shared = [parts[0]], 0, False, 0
     for tag, attributes, text in [*zip(parts[2::4], parts[3::4], parts[4::4]), ("hr", "", "")]:
         tag = tag.lower() if tag else "span"
         name = tag.removeprefix("/")
@@ -102,14 +104,16 @@ def leaf_blocks(html: str) -> list[Block]:
             if cleaned := raw and _cleaned(raw):
                 leaf, path = stack[-1]
                 path |= LEAF_BITS.get(leaf, LEAF_BITS["div"])
-                blocks.append(Block(cleaned, path, len(stack), linked / len(raw)))
+                opened, shared = len(stack) - shared, len(stack)
+                blocks.append(Block(cleaned, path, len(stack), opened, linked / len(raw)))
             run, linked = [], 0
             if tag == name:
-                _open(stack, open_tags, name, attributes)
+                shared = min(shared, _open(stack, open_tags, name, attributes))
             elif open_tags[name]:
                 in_link = False
                 while _close(stack, open_tags) != name:
                     continue
+                shared = min(shared, len(stack))
         run.append(text)
         linked += in_link * len(text)
     return _without_frame(blocks)
@@ -130,9 +134,10 @@ def _cleaned(text: str) -> str:
     return " ".join(text.split())
 
 
-def _open(stack: list[tuple[str, int]], open_tags: Counter, name: str, attributes: str) -> None:
+def _open(stack: list[tuple[str, int]], open_tags: Counter, name: str, attributes: str) -> int:
+    """Enter an element, and return how many of the earlier ones are still open."""
     if name in _VOID or attributes.endswith(('"/', "'/", " /")) or attributes == "/":
-        return
+        return len(stack)
     while stack[-1][0] in _ENDS.get(name, _ENDED_BY_ANY):
         _close(stack, open_tags)
     path = stack[-1][1] | (_TAG_ROLES.get(name) or _hashed(name))
@@ -145,6 +150,7 @@ def _open(stack: list[tuple[str, int]], open_tags: Counter, name: str, attribute
             path |= ROLE_BITS["hidden"]
     stack.append((name, path))
     open_tags[name] += 1
+    return len(stack) - 1
 
 
 def _close(stack: list[tuple[str, int]], open_tags: Counter) -> str:

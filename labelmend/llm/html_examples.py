@@ -7,6 +7,7 @@ so that only the text, the remaining tags and the neighbouring blocks can tell t
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from html import escape
 from itertools import cycle, islice
@@ -27,6 +28,8 @@ Example = tuple[list[Block], list[bool]]
 
 _CLUTTER_ROLES = [role for role in ROLES if role not in CONTENT_ROLES]
 _HEADLINE = ROLE_BITS["article"] | LEAF_BITS["h1"]
+_TITLE_BONUS = 8
+_SHARE_WITHOUT_ROLES = 0.3
 
 _TEXT_SHAPES = (
     *["<p>{}</p>"] * 8,
@@ -44,14 +47,16 @@ def declared_labels(blocks: Sequence[Block]) -> list[bool]:
     """Which blocks the markup presents as the article.
 
     Those are the blocks outside all clutter and inside an article or, failing that, a main region.
-    On a page that marks neither, they are all others that are not mostly links.
+    On a page that marks neither, they are those of its densest container that are not mostly links.
     """
     eligible = [not block.path & CLUTTER or _is_headline(block) for block in blocks]
     for role in CONTENT_ROLES:
         inside = [ok and block.path & ROLE_BITS[role] > 0 for ok, block in zip(eligible, blocks)]
         if any(inside):
             return inside
-    return [ok and block.link_share < 0.5 for ok, block in zip(eligible, blocks)]
+    is_text = [ok and block.link_share < 0.5 for ok, block in zip(eligible, blocks)]
+    container = _densest_container(blocks, is_text)
+    return [ok and number in container for number, ok in enumerate(is_text)]
 
 
 def training_examples(pages: Sequence[list[Block]], count: int, seed: int = 0) -> Iterator[Example]:
@@ -61,11 +66,35 @@ def training_examples(pages: Sequence[list[Block]], count: int, seed: int = 0) -
     for number, page in enumerate(islice(cycle(pages), count)):
         blocks = page if number < count // 4 else leaf_blocks(layouts.page())
         labels = declared_labels(blocks)
-        if random.random() < 0.15:
+        if random.random() < _SHARE_WITHOUT_ROLES:
             blocks = [block._replace(path=block.path & ~(CONTENT | CLUTTER)) for block in blocks]
         yield blocks, labels
 
 
+def _densest_container(blocks: Sequence[Block], is_text: Sequence[bool]) -> range:
+    """The blocks of the element with the most text in its children and, by half, grandchildren.
+
+    An element that begins with a top heading, or just after one, is preferred and includes it.
+    """
+    sizes: Counter[tuple[int, int]] = Counter()
+    firsts: list[int] = []
+    for number, block in enumerate(blocks):
+        firsts[block.depth - block.opened :] = [number] * block.opened
+        for depth, weight in ((max(block.depth - 1, 1), 2), (block.depth - 2, 1)):
+            if depth > 0:
+                sizes[depth, firsts[depth - 1]] += weight * is_text[number] * len(block.text)
+    titles = {n for n, block in enumerate(blocks) if is_text[n] and block.path & LEAF_BITS["h1"]}
+
+    def merit(element: tuple[int, int]) -> int:
+        return sizes[element] * (_TITLE_BONUS if titles & {element[1], element[1] - 1} else 1)
+
+    depth, first = max(sizes, key=merit, default=(0, 0))
+    stop = first + 1
+    while stop < len(blocks) and blocks[stop].depth - blocks[stop].opened >= depth:
+        stop += 1
+    return range(first - (first - 1 in titles), stop)
+
+
 def _is_headline(block: Block) -> bool:
     """An article's own title belongs to it even where it stands in the article's header."""
     return block.path & (CLUTTER | _HEADLINE) == ROLE_BITS["header"] | _HEADLINE
@@ -83,7 +112,8 @@ class _Layouts:
         body = [self._paragraph() for _ in range(random.randint(1, 12))]
         for _ in range(random.choice((0, 0, 1, 2))):
             body.insert(random.randint(0, len(body)), self._clutter())
-        html = title.format(self._text(12)) + self._wrapped("".join(body))
+        text = "".join(body)
+        html = title.format(self._text(12)) + random.choice((text, self._wrapped(text)))
         for role in CONTENT_ROLES:
             html = self._wrapped(html, role if random.random() < 0.6 else None)
             before, after = (self._surroundings() for _ in range(2))
@@ -109,9 +139,12 @@ class _Layouts:
         as_list, as_line = f"<ul><li>{'<li>'.join(links)}</ul>", f"<p>{' '.join(links)}</p>"
         return self._random.choice((as_list, as_line))
 
+    def _teaser(self) -> str:
+        return self._wrapped(self._text(3) + self._paragraph())
+
     def _clutter(self) -> str:
-        kinds = (self._links, self._paragraph, lambda: self._text(30))
-        html = "".join(self._random.choice(kinds)() for _ in range(self._random.randint(1, 2)))
+        kinds = (self._links, self._paragraph, self._teaser, lambda: self._text(30))
+        html = "".join(self._random.choice(kinds)() for _ in range(self._random.randint(1, 3)))
         if self._random.random() < 0.15:
             html = self._wrapped(html, self._random.choice(CONTENT_ROLES))
         elif self._random.random() < 0.1:

@@ -27,7 +27,8 @@ MAX_PAGES = 400
 MAX_PAGE_BYTES = 128 << 10
 
 _WORD_BUCKETS = 64
-_FEATURES = PATH_BITS + _WORD_BUCKETS + 3
+_NESTING_STEPS = 4
+_FEATURES = PATH_BITS + _WORD_BUCKETS + _NESTING_STEPS + 3
 _WIDTH = 24
 _UNITS = 16
 _EXAMPLES_PER_PAGE = 4
@@ -107,8 +108,8 @@ def _bounds(pages: Sequence[Sequence[Block]]) -> np.ndarray:
 
 
 def _features(blocks: Sequence[Block]) -> np.ndarray:
-    """Each block's path bits, the shares of its hashed words, and its length, depth and links."""
-    texts, paths, depths, link_shares = zip(*blocks, strict=True)
+    """Each block's path bits, the shares of its hashed words, and its nesting, length and links."""
+    texts, paths, depths, opened, link_shares = zip(*blocks, strict=True)
     packed = b"".join(path.to_bytes(PATH_BITS // 8) for path in paths)
     bits = np.unpackbits(np.frombuffer(packed, np.uint8)).reshape(-1, PATH_BITS)
     words = Words.of(pa.array(texts, pa.string()))
@@ -116,5 +117,6 @@ def _features(blocks: Sequence[Block]) -> np.ndarray:
     cells = words.text * _WORD_BUCKETS + buckets[words.word]
     counts = np.bincount(cells, minlength=len(blocks) * _WORD_BUCKETS).reshape(-1, _WORD_BUCKETS)
     sizes = counts.sum(axis=1, keepdims=True)
-    parts = (bits, counts / (sizes + 8), np.log1p(sizes) / 2, np.log(depths), link_shares)
+    nesting = np.greater.outer(opened, range(_NESTING_STEPS))
+    parts = (bits, counts / (sizes + 8), nesting, np.log1p(sizes) / 2, np.log(depths), link_shares)
     return np.column_stack([np.asarray(part, np.float32) for part in parts])

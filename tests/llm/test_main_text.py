@@ -10,8 +10,9 @@ import pytest
 
 from labelmend.core.frames import small_table
 from labelmend.llm.html_blocks import CLUTTER, ROLE_BITS, leaf_blocks
+from labelmend.llm.html_examples import training_examples
 from labelmend.llm.lstm import BiLstm
-from labelmend.llm.main_text import extract_main_text, fit_block_labeller, label_blocks
+from labelmend.llm.main_text import extract_main_text, fit_block_labeller, label_blocks, train
 from tests.llm.corpus import bag, plan_of, prose
 
 LINKS = "<ul><li><a href='/'>Home</a><li><a href='/n'>News</a><li><a href='/us'>About us</a></ul>"
@@ -100,6 +101,16 @@ def test_other_layouts_are_extracted(model, layout):
     assert np.mean(np.equal(texts, expected)) >= 0.95
 
 
+def test_a_site_that_declares_no_roles_is_learnt_from_its_nesting():
+    layout = f"""<div>{LINKS}</div><div>{{other}}</div><div><div>{{article}}</div>
+    <div><div><b>al</b><p>{{other}}</div><div><b>bo</b><p>{{other}}</div></div></div><p>{{other}}"""
+    htmls, expected = zip(*(page(layout, seed, 2 + seed % 6) for seed in range(80)))
+    parsed = list(map(leaf_blocks, htmls))
+    learnt = train(list(training_examples(parsed[:40], 400)), steps=200)
+    kept = map(compress, parsed[40:], label_blocks(learnt, parsed[40:]))
+    assert tuple("\n".join(block.text for block in blocks) for blocks in kept) == expected[40:]
+
+
 def test_odd_pages_each_get_their_text_without_a_shuffle(spark, model):
     rows = [page(TRAINED_LAYOUT, 200)] * 2 + [page(TRAINED_LAYOUT, 201, paragraphs=3000)]
     rows += [(None, ""), ("", ""), ("<html></html>", ""), (f"<nav>{LINKS}</nav>", "")]
