@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh64_intdigest
 
-from labelmend.llm.batches import binary_array, flat_bytes, owners, ranges
+from labelmend.llm.batches import binary_array, flat_bytes, owners, ranges, run_starts
 
 NGRAM_SIZES = range(3, 7)
 
@@ -38,6 +38,11 @@ class Words(NamedTuple):
         text = owners(lists.value_lengths().to_numpy())[is_word]
         return cls(text, found.indices.to_numpy(), distinct)
 
+    def once_per_text(self) -> Words:
+        pairs = np.sort(self.text << 32 | self.word)
+        pairs = pairs[run_starts(pairs)]
+        return Words(pairs >> 32, pairs & 0xFFFFFFFF, self.distinct)
+
     def hashes(self) -> np.ndarray:
         """One hash for each distinct word."""
         encoded = map(str.encode, self.distinct)

@@ -183,7 +183,7 @@ def _telling_subwords(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.n
 def _text_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many clean and toxic texts of each batch hold each subword."""
     for batch in by_size(batches, "text", _BATCH_BYTES):
-        words = Words.of(batch["text"])
+        words = Words.of(batch["text"]).once_per_text()
         word, hashes = words.subwords()
         found = pa.array(hashes).dictionary_encode()
         text, entry = words.spread(word)
