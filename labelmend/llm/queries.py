@@ -122,3 +122,28 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(items, 256).alias("items_sha256"),
         (F.size("hit_positions") > 0).alias("contaminated"),
     )
+
+
+_WORDS = r"""regexp_extract_all(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+
+BENCHMARK_OVERLAP_SQL = f"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id, {_WORDS} AS words FROM documents),
+windows AS (
+    SELECT item_id, least(len(words), 10) AS size, words[start:start + 9] AS run
+    FROM (SELECT *, unnest(range(1, greatest(len(words) - 8, 2))) AS start
+        FROM (SELECT item_id, {_WORDS} AS words FROM benchmark) WHERE len(words) > 0)),
+runs AS (
+    SELECT row_no, unnest(range(1, len(words) + 1)) AS start,
+        unnest([words[i:i + size - 1] FOR i IN range(1, len(words) + 1)]) AS run
+    FROM texts, (SELECT DISTINCT size FROM windows)),
+hits AS (
+    SELECT row_no, CAST(item_id AS VARCHAR) AS item, unnest(range(start, start + size)) AS place
+    FROM runs JOIN windows USING (run))
+SELECT doc_id, n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item) AS n_items,
+    sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+    count(place) > 0 AS contaminated
+FROM (SELECT row_no, doc_id, len(words) AS n_words FROM texts) LEFT JOIN hits USING (row_no)
+GROUP BY row_no, doc_id, n_words"""

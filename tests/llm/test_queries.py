@@ -5,6 +5,7 @@ from hashlib import sha256
 from html import unescape
 from zlib import crc32
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -85,6 +86,14 @@ def test_benchmark_overlap(spark, small, texts):
     assert bag(queries.benchmark_overlap(spark, small), "*") == bag(expected)
 
 
+def test_benchmark_overlap_matches_its_sql(spark, tables):
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark"):
+            connection.read_parquet(f"{tables}/{name}.parquet").create_view(name)
+        expected = connection.sql(queries.BENCHMARK_OVERLAP_SQL).fetchall()
+    assert bag(queries.benchmark_overlap(spark, tables), "*") == bag(expected)
+
+
 def test_toxicity_scores_on_held_out_labels(spark, tables):
     labels = dict(read(tables, "labels", "doc_id", "toxic"))
     found = queries.toxicity_scores(spark, tables).collect()
