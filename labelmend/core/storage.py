@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import json
 import re
+import shutil
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
+from itertools import accumulate
 from typing import Any
 
+import pyarrow as pa
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from labelmend.core.frames import small_table
+
 _COPY_BUFFER_BYTES = 1 << 20
 
 
@@ -95,8 +100,28 @@ class Folder:
             self._at(draft), self._at(name), self._array(rename, [rename.OVERWRITE])
         )
 
-    def concatenate(self, parts: Sequence[str], name: str) -> None:
-        """Join files end to end into a new one, without moving bytes where the store allows it."""
+    def concatenate(self, files: Mapping[str, Sequence[str]]) -> None:
+        """Make each new file from its parts, end to end.
+
+        On a mounted file system, executors copy all parts into their places side by side. Other
+        stores join them in place if they can, and are otherwise sent one sequential stream.
+        """
+        if self._is_local:
+            self._copy_in_parallel(files)
+        else:
+            for name, parts in files.items():
+                self._join(parts, name)
+
+    def _copy_in_parallel(self, files: Mapping[str, Sequence[str]]) -> None:
+        root, copies = self.absolute_path(), []
+        for name, parts in files.items():
+            self.create(name, b"")
+            offsets = accumulate(map(self.size, parts), initial=0)
+            copies += [(f"{root}/{part}", f"{root}/{name}", at) for part, at in zip(parts, offsets)]
+        planned = small_table(self.spark, copies, "part string, whole string, offset bigint")
+        planned.mapInArrow(_copy_parts, "copied bigint").count()
+
+    def _join(self, parts: Sequence[str], name: str) -> None:
         target = self._at(name)
         sources = [path for path in map(self._at, parts) if self._fs.getFileStatus(path).getLen()]
         if sources and self._fs.hasPathCapability(target, "fs.capability.paths.concat"):
@@ -129,3 +154,13 @@ class Folder:
         array = self.spark.sparkContext._gateway.new_array(element_class, len(values))
         array[:] = values
         return array
+
+
+def _copy_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A retried task writes the same bytes to the same place, so it does no harm."""
+    for batch in batches:
+        for copy in batch.to_pylist():
+            with open(copy["part"], "rb") as part, open(copy["whole"], "r+b") as whole:
+                whole.seek(copy["offset"])
+                shutil.copyfileobj(part, whole, _COPY_BUFFER_BYTES)
+        yield pa.record_batch({"copied": [len(batch)]})

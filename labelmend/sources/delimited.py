@@ -6,7 +6,7 @@ ordinary character, null is an empty field and the empty string is ``""``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
@@ -96,7 +96,7 @@ def write_csv_file(rows: DataFrame, folder: str, name: str, separator: str = ";"
     with target.staging() as staging:
         header = stage_header(rows, target, f"{staging}/header", separator, gzip)
         csv_writer(rows, separator, gzip).save(target / f"{staging}/body", header=False)
-        publish_parts(target, f"{staging}/body", header, name)
+        publish_parts(target, {name: f"{staging}/body"}, header)
     return target / name
 
 
@@ -106,11 +106,15 @@ def stage_header(rows: DataFrame, folder: Folder, draft: str, separator: str, gz
     return folder.read_bytes(_parts(folder, draft)[0])
 
 
-def publish_parts(folder: Folder, staged: str, header: bytes, name: str) -> None:
-    """Join a header and the headerless part files in ``staged`` into the file ``name``."""
-    folder.create(f"{staged}/header", header)
-    folder.concatenate([f"{staged}/header", *_parts(folder, staged)], f"{staged}/whole")
-    folder.publish(f"{staged}/whole", name)
+def publish_parts(folder: Folder, staged: Mapping[str, str], header: bytes) -> None:
+    """Make each named file from the header and the headerless parts in its ``staged`` subfolder."""
+    drafts = {}
+    for own in staged.values():
+        folder.create(f"{own}/header", header)
+        drafts[f"{own}/whole"] = [f"{own}/header", *_parts(folder, own)]
+    folder.concatenate(drafts)
+    for draft, name in zip(drafts, staged):
+        folder.publish(draft, name)
 
 
 def _parts(folder: Folder, subfolder: str) -> list[str]:

@@ -123,7 +123,9 @@ def write_segment_files(
         body = f"{staging}/body"
         writer = csv_writer(by_segment(rows), SEPARATOR)
         writer.save(target / body, partitionBy=OUTPUT_COLUMN, header=False)
-        for name in sorted({*target.names(body), *even_if_empty}):
-            if name.startswith(_OUTPUT_PREFIX):
-                file_name = f"{prefix}{name.removeprefix(_OUTPUT_PREFIX)}.csv"
-                publish_parts(target, f"{body}/{name}", header, file_name)
+        staged = {
+            f"{prefix}{name.removeprefix(_OUTPUT_PREFIX)}.csv": f"{body}/{name}"
+            for name in (*target.names(body), *even_if_empty)
+            if name.startswith(_OUTPUT_PREFIX)
+        }
+        publish_parts(target, staged, header)
