@@ -6,9 +6,12 @@ tables. All but the last return documents again.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelmend import build_session
 from labelmend.core.scratch import new_folder
 from labelmend.functions.columns import named
 from labelmend.llm import decontamination, packing, repeats, simhash, tables, toxicity
@@ -82,3 +85,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         rows = tables.store(stage(spark, rows, sf_dir), f"{folder}/{name}")
     return rows
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("tables", help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new Parquet table for the padded sequences")
+    options = parser.parse_args()
+    packing.assemble_sequences(run(build_session(), options.tables)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
