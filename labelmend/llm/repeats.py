@@ -1,8 +1,8 @@
 """Removes every passage of a given length that occurs more than once in a corpus, exactly.
 
 A *window* is any ``window`` consecutive bytes of a document. Its *anchor* is the shorter string in
-it with the least hash (winnowing; Schleimer et al., 2003). Equal windows have equal anchors, and
-neighbouring windows mostly share theirs, so only a sparse suffix array is needed: that of the
+it with the least hash (see ``winnowing``). Equal windows have equal anchors, and neighbouring
+windows mostly share theirs, so only a sparse suffix array is needed: that of the
 anchors that occur more than once. Spark partitions it by anchor. Each task sorts the suffixes that
 start at its anchors, and the reversed prefixes that end there; the two common-prefix arrays tell
 which windows around the anchors are equal. Hashes only route text, and bytes decide.
@@ -23,9 +23,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelmend.core.ranking import top_per_group
-from labelmend.llm import tables
+from labelmend.llm import tables, winnowing
 from labelmend.llm.batches import by_size, flat_bytes, whole_groups
-from labelmend.llm.suffix_sort import BASE, Suffixes, powers
+from labelmend.llm.suffix_sort import Suffixes
 
 WINDOW = 400
 GROUP_LIMIT = 8192
@@ -34,8 +34,7 @@ GROUP_LIMIT = 8192
 _MAX_WINDOW = 1000
 # Long documents are read in overlapping sections that each start this many windows.
 _SECTION_WINDOWS = 1 << 14
-_HASHED_AT_ONCE = 1 << 15
-_POSITION_MASK = np.uint64((1 << 20) - 1)
+_BATCH_BYTES = 4 << 20
 _SLACK_SHRINKS_BY = 8
 
 _PIECE = ["document", "offset"]
@@ -157,46 +156,10 @@ def _find_anchors(
     window: int, slack: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """One row for each run of windows that share an anchor, which is ``slack`` bytes shorter."""
-    most = _HASHED_AT_ONCE + _SECTION_WINDOWS + 2 * window
-    rising, falling = powers(BASE, most + 1)[1:], powers(pow(BASE, -1, 1 << 64), most)
-    positions, length = np.arange(most, dtype=np.uint64), window - slack
-    for large in by_size(batches, "content", _HASHED_AT_ONCE << 7):
-        data, bounds = flat_bytes(large["content"])
-        edges = np.unique(bounds[bounds.searchsorted(range(0, len(data), _HASHED_AT_ONCE))])
-        found = []
-        for first, stop in zip(edges, [*edges[1:], len(data)], strict=True):
-            if first == stop:
-                continue
-            prefixes = np.zeros(stop - first + 1, np.uint64)
-            np.cumsum(data[first:stop] * rising[: stop - first], out=prefixes[1:])
-            hashes = prefixes[length:] - prefixes[:-length]
-            hashes *= falling[: len(hashes)]
-            least = _sliding_minimum(hashes & ~_POSITION_MASK | positions[: len(hashes)], slack + 1)
-            is_first = np.append(True, least[1:] != least[:-1])
-            is_first[bounds[bounds.searchsorted(first) : bounds.searchsorted(stop)] - first] = True
-            starts = np.flatnonzero(is_first)
-            chosen = (least[starts] & _POSITION_MASK).astype(np.int64)
-            found.append((starts + first, chosen - starts, hashes[chosen].view(np.int64)))
-        starts, before, anchors = np.concatenate(found, axis=1)
-        owner = bounds.searchsorted(starts, "right") - 1
-        stops = np.minimum(np.append(starts[1:] - 1 + window, len(data)), bounds[owner + 1])
-        runs = {
-            "document": large["document"].take(owner),
-            "offset": large["offset"].take(owner),
-            "anchor": anchors,
-            "start": (starts - bounds[owner]).astype(np.int32),
-            "before": before.astype(np.int32),
-            "size": (stops - starts).astype(np.int32),
-        }
-        yield pa.record_batch(runs).filter(stops - starts >= window)
-
-
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values, covered = np.minimum(values[:-step], values[step:]), covered + step
-    return values
+    for batch in by_size(batches, "content", _BATCH_BYTES):
+        text, anchor, *places = winnowing.excerpts(*flat_bytes(batch["content"]), window, slack)
+        columns = [*batch.select(_PIECE).take(text).columns, anchor, *np.int32(places)]
+        yield pa.record_batch(columns, [*_PIECE, *winnowing.Excerpts._fields[1:]])
 
 
 def _sort_groups(
