@@ -39,7 +39,7 @@ _SLACK_SHRINKS_BY = 8
 
 _PIECE = ["document", "offset"]
 _LOCATED = f"document {tables.DOCUMENT_KEY_TYPE}, offset int"
-_ANCHORS = f"{_LOCATED}, anchor long, start int, before int, size int"
+_ANCHORS = f"{_LOCATED}, anchor long, start int, before int, size int, echo int"
 _SORTED = f"{_LOCATED}, start int, stop int, content binary"
 # What a cut can leave of a UTF-8 character, with bytes read as Latin-1.
 _BROKEN_CHARACTER = (
@@ -57,16 +57,17 @@ def repeated_spans(
     if not 1 <= window <= _MAX_WINDOW or group_limit < 4:
         raise ValueError(f"window must be from 1 to {_MAX_WINDOW} and group_limit at least 4")
     with tables.workspace(documents.sparkSession) as keep:
-        pieces, slack, passes = _sections(documents, window), window * 3 // 4, []
-        while not passes or not pieces.isEmpty():
+        pieces, slack, spans = _sections(documents, window), window * 3 // 4, []
+        while not spans or not pieces.isEmpty():
             anchors = keep(pieces.mapInArrow(partial(_find_anchors, window, slack), _ANCHORS))
-            excerpts = _shared_excerpts(pieces, anchors, group_limit, seed=len(passes))
+            excerpts = _shared_excerpts(pieces, anchors, group_limit, seed=len(spans))
             grouped = excerpts.repartition("anchor", "part").sortWithinPartitions("anchor", "part")
-            passes.append(keep(grouped.mapInArrow(partial(_sort_groups, window, slack), _SORTED)))
-            pieces = passes[-1].where("content IS NOT NULL").select(*_PIECE, "content")
+            judged = keep(grouped.mapInArrow(partial(_sort_groups, window, slack), _SORTED))
+            repeated = judged.where("start IS NOT NULL").select("document", "start", "stop")
+            spans.append(repeated.union(_periodic_spans(anchors)))
+            pieces = judged.where("content IS NOT NULL").select(*_PIECE, "content")
             slack //= _SLACK_SHRINKS_BY
-        found = reduce(DataFrame.union, passes).where("start IS NOT NULL")
-        return tables.settle(_maximal(found.select("document", "start", "stop")), "repeats")
+        return tables.settle(_maximal(reduce(DataFrame.union, spans)), "repeats")
 
 
 def remove_repeats(
@@ -139,6 +140,12 @@ def _shared_excerpts(pieces: DataFrame, anchors: DataFrame, limit: int, seed: in
     )
 
 
+def _periodic_spans(anchors: DataFrame) -> DataFrame:
+    start = F.col("offset") + F.col("start")
+    stop = start + F.col("size") + F.col("echo")
+    return anchors.where("echo > 0").select("document", start, stop)
+
+
 def _maximal(spans: DataFrame) -> DataFrame:
     """Merge the spans of each document that overlap or touch."""
     in_order = Window.partitionBy("document").orderBy("start", "stop")
@@ -155,11 +162,16 @@ def _maximal(spans: DataFrame) -> DataFrame:
 def _find_anchors(
     window: int, slack: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One row for each run of windows that share an anchor, which is ``slack`` bytes shorter."""
+    """One row for each run of windows that share an anchor, which is ``slack`` bytes shorter.
+
+    ``echo`` is the number of bytes by which copies of the same excerpt directly continue it.
+    """
     for batch in by_size(batches, "content", _BATCH_BYTES):
-        text, anchor, *places = winnowing.excerpts(*flat_bytes(batch["content"]), window, slack)
-        columns = [*batch.select(_PIECE).take(text).columns, anchor, *np.int32(places)]
-        yield pa.record_batch(columns, [*_PIECE, *winnowing.Excerpts._fields[1:]])
+        data, bounds = flat_bytes(batch["content"])
+        found = winnowing.excerpts(data, bounds, window, slack)
+        (text, anchor, *places), echo = winnowing.fold_periods(data, bounds, found)
+        columns = [*batch.select(_PIECE).take(text).columns, anchor, *np.int32([*places, echo])]
+        yield pa.record_batch(columns, [*_PIECE, "anchor", "start", "before", "size", "echo"])
 
 
 def _sort_groups(

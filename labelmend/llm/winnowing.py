@@ -53,6 +53,27 @@ def excerpts(data: np.ndarray, bounds: np.ndarray, window: int, slack: int) -> E
     return Excerpts(*(column[size >= window] for column in columns))
 
 
+def fold_periods(
+    data: np.ndarray, bounds: np.ndarray, found: Excerpts
+) -> tuple[Excerpts, np.ndarray]:
+    """Of consecutive excerpts with equal bytes, the first; and for each, how far the others reach.
+
+    In a stretch with a short period, such as a long row of dashes, every period starts the same
+    excerpt again. Shipping them all would multiply its size by hundreds.
+    """
+    starts, is_copy = bounds[found.text] + found.start, np.zeros(len(found.text), bool)
+    alike = np.append(run_starts(found.text, found.anchor, found.size), len(starts))
+    for run in np.flatnonzero(np.diff(alike) > 1):
+        first, stop = alike[run : run + 2]
+        size, at = found.size[first], starts[first:stop] - starts[first]
+        stretch, period = data[starts[first] : starts[stop - 1] + size], at[1]
+        changes = np.cumulative_sum(stretch[period:] != stretch[:-period], include_initial=True)
+        is_copy[first + 1 : stop] = changes[at[:-1] + size] == changes[at[:-1]]
+    kept = np.flatnonzero(~is_copy)
+    last_copy = np.append(kept[1:], len(starts)) - 1
+    return Excerpts(*(column[kept] for column in found)), starts[last_copy] - starts[kept]
+
+
 def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
     """For each ``width`` hashes in a row, the position of the first with the least leading bits."""
     least, covered = hashes & ~_POSITION_MASK | np.arange(len(hashes), dtype=np.uint64), 1

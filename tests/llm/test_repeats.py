@@ -94,5 +94,16 @@ def test_two_copies_in_different_parts_of_a_common_anchor_find_each_other(spark)
     assert_exact(spark, list(enumerate(texts + texts[:100])), 24, group_limit=8)
 
 
+def test_periodic_stretches_are_exact_up_to_their_ends(spark):
+    random = Random(2)
+
+    def stretch():
+        period = "".join(random.choices("abc", k=random.randint(1, 9)))
+        return (period * 60)[: random.randint(1, 60)] + random.choice("abcdef")
+
+    rows = [(i, "".join(stretch() for _ in range(4))) for i in range(60)]
+    assert_exact(spark, [*rows, (60, f"<{'-' * 300_000}>")], 24)
+
+
 def test_no_documents_give_no_rows(spark):
     assert_exact(spark, [], 400)
