@@ -31,8 +31,8 @@ _NESTING_STEPS = 4
 _FEATURES = PATH_BITS + _WORD_BUCKETS + _NESTING_STEPS + 3
 _WIDTH = 24
 _UNITS = 16
-_EXAMPLES_PER_PAGE = 4
-_STEPS = 400
+_EXAMPLES_PER_PAGE = 12
+_STEPS = 1000
 _PAGES_PER_STEP = 24
 _LEARNING_RATE = 0.02
 # Training follows a longer page through a random stretch of this many blocks at a time.
