@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from labelmend.core.joins import lookup
 from labelmend.core.ranking import top_per_group
 from labelmend.llm import tables, winnowing
 from labelmend.llm.batches import by_size, flat_bytes, whole_groups
@@ -60,7 +61,9 @@ def repeated_spans(
         pieces, slack, spans = _sections(documents, window), window * 3 // 4, []
         while not spans or not pieces.isEmpty():
             anchors = keep(pieces.mapInArrow(partial(_find_anchors, window, slack), _ANCHORS))
-            excerpts = _shared_excerpts(pieces, anchors, group_limit, seed=len(spans))
+            counts = anchors.groupBy("anchor").count().where("count > 1")
+            parts = keep(counts.selectExpr("anchor", f"ceil(count / {group_limit}) AS parts"))
+            excerpts = _excerpts(pieces, lookup(anchors, parts, "anchor", "inner"), len(spans))
             grouped = excerpts.repartition("anchor", "part").sortWithinPartitions("anchor", "part")
             judged = keep(grouped.mapInArrow(partial(_sort_groups, window, slack), _SORTED))
             repeated = judged.where("start IS NOT NULL").select("document", "start", "stop")
@@ -116,15 +119,10 @@ def _sections(documents: DataFrame, window: int) -> DataFrame:
     return whole.withColumn("offset", F.explode(offsets)).select(*_PIECE, section.alias("content"))
 
 
-def _shared_excerpts(pieces: DataFrame, anchors: DataFrame, limit: int, seed: int) -> DataFrame:
+def _excerpts(pieces: DataFrame, repeated: DataFrame, seed: int) -> DataFrame:
     """For each occurrence of a repeated anchor, the text of the windows that chose it."""
-    counts = anchors.groupBy("anchor").count().where("count > 1")
-    parts = counts.select("anchor", F.ceil(F.col("count") / limit).alias("parts"))
-    wanted = (
-        anchors.join(parts, "anchor")
-        .groupBy(*_PIECE)
-        .agg(F.collect_set(F.struct("anchor", "parts", "start", "before", "size")).alias("wanted"))
-    )
+    occurrence = F.struct("anchor", "parts", "start", "before", "size")
+    wanted = repeated.groupBy(*_PIECE).agg(F.collect_set(occurrence).alias("wanted"))
     # Equal rows could not be spread over parts, and two of them prove as much as any number.
     at_most_twice = top_per_group(pieces, _PIECE, [F.lit(0)], 2, "copy")
     listed = at_most_twice.join(wanted, _PIECE).select(*_PIECE, "content", F.inline("wanted"))
@@ -183,7 +181,8 @@ def _sort_groups(
         before = batch["before"].to_numpy()
         at = bounds[:-1] + before
         forwards = Suffixes(data, at, bounds[1:], window).sort(groups)
-        backwards = Suffixes(data[::-1], len(data) - at, len(data) - bounds[:-1], slack).sort(groups)
+        mirrored = Suffixes(data[::-1], len(data) - at, len(data) - bounds[:-1], slack)
+        backwards = mirrored.sort(groups)
         nearest, farthest = _repeated_leads(forwards, backwards, window, slack)
 
         goes_on = np.zeros(len(batch), bool)

@@ -31,7 +31,8 @@ def text() -> Column:
 
 def document_key() -> Column:
     """Tells apart documents whose id is null or repeated. Equal rows share a key; none is null."""
-    return F.struct(doc_id(), F.xxhash64(text()).alias("text_hash"))
+    # With the very type that a stored key has, joins need no cast and can share a partitioning.
+    return F.struct(doc_id(), F.xxhash64(text())).cast(DOCUMENT_KEY_TYPE)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
