@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 from labelmend.llm import token_files
@@ -79,6 +80,22 @@ def test_files_hold_all_rows_in_order_of_id(spark, tmp_path):
     assert b"".join(file.ids().tobytes() for file in files) == b"".join(row.ids for row in found)
 
 
+def test_a_task_that_is_lost_after_its_first_file_leaves_nothing_behind(spark, tmp_path):
+    content_of = token_files._file_content
+
+    def fail_once(place, *rest):
+        if place % 2 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("a made-up loss of this task")
+        return content_of(place, *rest)
+
+    rows, folder = [(i, prose(i, 50)) for i in range(30)], str(tmp_path / "tokens")
+    vocabulary = Vocabulary.load("byte_bpe_50k.json", end_id=2)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(token_files, "_file_content", fail_once)
+        write_token_files(documents(spark, rows), vocabulary, folder, ids_per_file=400)
+    assert bag(read_token_files(spark, folder), "doc_id") == bag([(i,) for i in range(30)])
+
+
 def test_no_documents_read_back_as_none(spark, tmp_path):
     folder = str(tmp_path / "tokens")
     write_token_files(documents(spark, []), Vocabulary.load("byte_bpe_50k.json", 2), folder)
