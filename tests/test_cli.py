@@ -73,6 +73,18 @@ def test_reports_repeat_the_test_metrics_of_training(spark, run, prepared, tmp_p
     assert load_table(spark, reports, "class_report").count() == 3
 
 
+def test_calibrating_and_cross_validating_leave_the_served_model(spark, run, prepared, tmp_path):
+    models, reports = tmp_path / "models", tmp_path / "reports"
+    run("train", prepared, models, "--epochs", 1, "--version", "first")
+    run("calibrate", prepared, models, "calibrated")
+    run("cross-validate", prepared, reports, "--folds", 2, *QUICK)
+    store = ModelStore(spark, str(models))
+    notes = store.describe("calibrated")["notes"]
+    assert notes["loss_after"] < notes["loss_before"] and store.describe()["version"] == "first"
+    assert store.names() == ["calibrated", "first", "latest"]
+    assert sum(row.test_rows for row in load_table(spark, reports, "folds").collect()) == 200
+
+
 def test_all_stages_at_once(spark, run, articles, tmp_path):
     run("repair", articles, tmp_path / "out", *ROLES, *QUICK)
     audited = read_csv(spark, str(tmp_path / "out/audited")).dropna(subset="prediction")
