@@ -33,9 +33,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_path(spark: SparkSession, purpose: str) -> str:
+    """Like ``new_folder``, but what is written there is removed when the application ends."""
+    root = Folder(spark, shared_root(spark))
+    return root / f"{root.staging_until_exit(purpose)}/rows"
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows once into a shared Parquet table, which outlives any executor."""
-    return _written(rows, new_folder(rows.sparkSession, purpose))
+    """Compute rows once into a temporary shared Parquet table, which outlives any executor."""
+    return _written(rows, temporary_path(rows.sparkSession, purpose))
 
 
 @contextmanager

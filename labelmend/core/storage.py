@@ -144,6 +144,14 @@ class Folder:
         finally:
             self._fs.delete(self._at(name), True)
 
+    def staging_until_exit(self, purpose: str) -> str:
+        """The name of a new subfolder, which is removed when the application ends."""
+        name = f"{purpose}-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._at(name))
+        # Only the shared instance of a file system is closed at exit, and closing does the work.
+        self._at(name).getFileSystem(self._conf).deleteOnExit(self._at(name))
+        return name
+
     def _at(self, name: str) -> JavaObject:
         return self._path_class(self / name)
 

@@ -1,5 +1,7 @@
 """Keyed tables, batch folders and working folders."""
 
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -108,6 +110,18 @@ def test_a_working_table_is_removed_after_its_block(rows):
     assert not file.parent.parent.exists()
 
 
+def test_materialized_tables_go_with_their_application(tmp_path):
+    program = f"""
+from labelmend import build_session
+from labelmend.core.scratch import materialize
+spark = build_session("local[1]", {{"spark.checkpoint.dir": "{tmp_path}"}})
+assert materialize(spark.range(3), "test").count() == 3
+"""
+    root = Path(__file__).parents[1]
+    subprocess.run([sys.executable, "-c", program], cwd=root, check=True, capture_output=True)
+    assert not list(tmp_path.rglob("*.parquet"))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
