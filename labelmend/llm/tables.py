@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelmend.core.scratch import new_folder, shared_root
+from labelmend.core.scratch import shared_root, temporary_path
 from labelmend.core.storage import Folder
 
 Keep = Callable[[DataFrame], DataFrame]
@@ -66,8 +66,8 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 
 
 def settle(rows: DataFrame, purpose: str) -> DataFrame:
-    """Store a result in the shared folder, where it outlives executors and working tables."""
-    return store(rows, new_folder(rows.sparkSession, purpose))
+    """Store a result in the shared folder until the application ends."""
+    return store(rows, temporary_path(rows.sparkSession, purpose))
 
 
 @contextmanager
