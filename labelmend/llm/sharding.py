@@ -74,7 +74,7 @@ def write_shards(documents: DataFrame, folder: str, shard_bytes: int = SHARD_BYT
     """
     directory = tables.store(build_directory(documents, shard_bytes), f"{folder}/directory")
     rows = assign_shards(documents, directory, shard_bytes)
-    rows.repartition("shard").write.partitionBy("shard").parquet(f"{folder}/shards")
+    rows.repartitionByRange("shard").write.partitionBy("shard").parquet(f"{folder}/shards")
     return documents.sparkSession.read.schema(rows.schema).parquet(f"{folder}/shards")
 
 
