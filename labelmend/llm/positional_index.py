@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelmend.core.joins import same_key
@@ -39,22 +39,18 @@ class PositionalIndex:
     spread over all files. Each is ordered by a hash of the term, then by document and position.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.postings = spark.read.schema(_POSTINGS).parquet(path)
+    def __init__(self, documents: DataFrame, path: str) -> None:
+        """Open the index that was built from these documents."""
+        self.texts = _keyed_texts(documents)
+        self.postings = documents.sparkSession.read.schema(_POSTINGS).parquet(path)
 
     @classmethod
     def build(cls, documents: DataFrame, path: str) -> PositionalIndex:
         """Index whole texts into a new folder. A null or empty text has no postings."""
-        keyed = documents.select(tables.document_key().alias("key"), tables.text())
-        from_first_word = F.regexp_replace("text", f"^{_SEPARATORS}", "")
-        parts = F.posexplode(F.split(from_first_word, _SEPARATORS))
-        found = keyed.select("key.*", "text").select(*_DOCUMENT, parts.alias("position", "word"))
-        postings = found.where("word != ''").select(
-            term_of(F.col("word")).alias("term"), *_DOCUMENT, "position"
-        )
         # A two-byte key lets Spark use its radix sort, which is fast and keeps the rows' order.
-        postings.sortWithinPartitions(F.hash("term").bitwiseAND(0xFFFF)).write.parquet(path)
-        return cls(documents.sparkSession, path)
+        by_term = F.hash("term").bitwiseAND(0xFFFF)
+        _postings(_keyed_texts(documents)).sortWithinPartitions(by_term).write.parquet(path)
+        return cls(documents, path)
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
         """Each ``phrase_id``, ``document`` and ``start`` at which a phrase's ``terms`` occur.
@@ -67,15 +63,33 @@ class PositionalIndex:
         with tables.workspace(phrases.sparkSession) as keep:
             listed = phrases.select("phrase_id", F.posexplode("terms").alias("place", "term"))
             wanted = keep(listed.withColumn("slop", F.when(F.col("place") > 0, slop).otherwise(0)))
-            terms = tables.broadcast_if_small(keep(wanted.select("term").distinct()), "term")
-            frequencies = self.postings.join(terms, "term", "semi").groupBy("term").count()
+            frequencies = self._frequencies(keep(wanted.select("term").distinct()))
             ranked = keep(_rarest_first(wanted, frequencies))
             is_leading = F.col("rank") < _LEADING_TERMS
             candidates = keep(_intersect(self.postings, ranked.where(is_leading)))
-            matches = _confirm(self.postings, ranked.where(~is_leading), candidates)
+            matches = _confirm(self.texts, ranked.where(~is_leading), candidates)
             document = F.struct(*_DOCUMENT).alias("document")
             return tables.settle(matches.select("phrase_id", document, "start"), "matches")
 
+    def _frequencies(self, terms: DataFrame) -> DataFrame:
+        """How long the lists of at least these terms are. Only counts are ever shuffled."""
+        postings = self.postings
+        if tables.is_small(terms, "term"):
+            postings = postings.join(F.broadcast(terms), "term", "semi")
+        return postings.groupBy("term").count()
+
+
+def _keyed_texts(documents: DataFrame) -> DataFrame:
+    keyed = documents.select(tables.document_key().alias("key"), tables.text())
+    return keyed.select("key.*", "text")
+
+
+def _postings(texts: DataFrame) -> DataFrame:
+    from_first_word = F.regexp_replace("text", f"^{_SEPARATORS}", "")
+    parts = F.posexplode(F.split(from_first_word, _SEPARATORS)).alias("position", "word")
+    found = texts.select(*_DOCUMENT, parts).where("word != ''")
+    return found.select(term_of(F.col("word")).alias("term"), *_DOCUMENT, "position")
+
 
 def _rarest_first(wanted: DataFrame, frequencies: DataFrame) -> DataFrame:
     """Rank the terms of each phrase from 0. Phrases with a term that never occurs are left out."""
@@ -103,10 +117,13 @@ def _intersect(postings: DataFrame, leading: DataFrame) -> DataFrame:
     return counted.where(F.col("found") == F.least("size", F.lit(_LEADING_TERMS)))
 
 
-def _confirm(postings: DataFrame, remaining: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Intersect the candidates with the long lists, which are cut to their documents first."""
-    texts = tables.broadcast_if_small(candidates.select("text_hash").distinct())
-    nearby = postings.join(texts, "text_hash", "semi")
+def _confirm(texts: DataFrame, remaining: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Intersect the candidates with the long lists, as far as those concern their documents.
+
+    That part of the lists is made anew from the texts, which are far cheaper to join than postings.
+    """
+    wanted = tables.broadcast_if_small(candidates.select("text_hash").distinct())
+    nearby = _postings(texts.join(wanted, "text_hash", "semi"))
     needed = candidates.join(remaining.drop("size"), "phrase_id")
     needed = needed.withColumn("distance", _distances())
     needed = needed.withColumn("position", F.col("start") + F.col("distance"))

@@ -43,14 +43,15 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def broadcast_if_small(table: DataFrame, *strings: str) -> DataFrame:
-    """Measure a narrow stored table, and mark it for broadcast if it is within the limit.
-
-    ``strings`` are its columns of varying length. A larger table is joined by a shuffle.
-    """
+def is_small(table: DataFrame, *strings: str) -> bool:
+    """Measure whether a narrow table, with these columns of varying length, may be broadcast."""
     row_bytes = sum(map(F.octet_length, strings), F.lit(_ROW_BYTES))
-    size = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame, *strings: str) -> DataFrame:
+    """The table, marked for broadcast if it is small. A larger one is joined by a shuffle."""
+    return F.broadcast(table) if is_small(table, *strings) else table
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
