@@ -2,7 +2,7 @@
 
 The forest is fitted to a bounded sample and broadcast. Every row is filed under its leaf in each
 tree. Each query takes its best leaves from the forest's priority queue, Spark brings queries and
-rows together by leaf, and the candidates are ranked by their exact cosine.
+rows together by region of the forest, and the rows in a query's leaves are ranked by exact cosine.
 
 How many leaves a query needs depends on the data. It is measured when the index is built: sample
 rows are compared with all rows, and the search goes on until it finds enough of their neighbours.
@@ -14,7 +14,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice, pairwise
+from itertools import batched, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -25,14 +25,16 @@ from pyspark.sql import functions as F
 from labelmend.core.joins import lookup
 from labelmend.core.ranking import top_per_group
 from labelmend.llm import tables
-from labelmend.llm.batches import ranges, run_starts, whole_groups
+from labelmend.llm.batches import owners, ranges, run_starts, whole_groups
 from labelmend.llm.projection_forest import Forest
 from labelmend.llm.sampling import hash_sample
 
 _FOUND = "query_id long, vec_id long, score double"
-_CELL = ("leaf", "rows_block", "queries_block")
+_VISITS = "visits array<struct<region: long, leaves: array<short>>>"
+_CELL = ("region", "rows_block", "queries_block")
 _QUERIES_AT_ONCE = 64
 _PAIRS_AT_ONCE = 4096
+_PARTS_AT_ONCE = 512
 _ROUNDING = 1e-12
 _WIDENING = 8
 
@@ -41,16 +43,19 @@ _WIDENING = 8
 class IndexSettings:
     """``sample_rows`` bounds the rows that place the splits; ``test_rows`` of them measure recall.
 
-    A task holds about ``block_rows`` rows and as many queries of one leaf; fuller leaves are split.
+    A search shuffles each row once for every ``grove_trees`` of the ``trees``. Smaller groves
+    shuffle more, and reach the same recall with fewer leaves. A task holds about ``block_rows``
+    rows and as many queries of one region; fuller regions are split.
     """
 
     neighbours: int = 5
     recall: float = 0.97
     trees: int = 8
+    grove_trees: int = 4
     leaf_rows: int = 128
     sample_rows: int = 8192
     test_rows: int = 200
-    block_rows: int = 2048
+    block_rows: int = 8192
 
 
 class _Pairs(NamedTuple):
@@ -82,7 +87,7 @@ class _Vectors(NamedTuple):
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """``rows`` with their ``leaves``; visiting ``probes`` leaves reached ``recall`` in the test."""
+    """``rows`` filed under their leaves; visiting ``probes`` leaves reached ``recall`` in the test."""
 
     rows: DataFrame
     forest: Forest
@@ -95,19 +100,22 @@ class NeighbourIndex:
         """Index every usable ``vec_id`` and ``embedding``. Other columns are ignored.
 
         Rows take no part if the id or vector is null, if the vector is zero or has a null or
-        non-finite component, or if its length is not the most common one.
+        non-finite component, or if its length is not the most common one. Any number of rows may
+        have the same vector.
         """
         settings, usable = settings or IndexSettings(), _usable(embeddings)
         lengths = usable.groupBy(F.size("embedding").alias("length")).count()
-        dimensions, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-        rows = usable.where(F.size("embedding") == dimensions)
-        sample = _Vectors.of(pa.array([0]), np.ones(1))
-        if count:
-            drawn = hash_sample(rows, F.xxhash64(*rows.columns), settings.sample_rows, count)
-            sample = _Vectors.of_rows(pa.concat_batches(drawn.toArrow().to_batches()))
-        depth = max(1, (count // settings.leaf_rows).bit_length())
-        forest = Forest.fit(sample.units(), settings.trees, depth)
-        filed = tables.settle(rows.mapInArrow(partial(_file, forest), _filed(rows)), "forest")
+        dimensions, _ = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
+        alike = usable.where(F.size("embedding") == dimensions)
+        with tables.workspace(embeddings.sparkSession) as keep:
+            rows = keep(_fold_copies(alike, settings.neighbours, keep))
+            sample = _Vectors.of(pa.array([0]), np.ones(1))
+            if count := rows.count():
+                drawn = hash_sample(rows, F.xxhash64(*rows.columns), settings.sample_rows, count)
+                sample = _Vectors.of_rows(pa.concat_batches(drawn.toArrow().to_batches()))
+            depth = max(1, (count // settings.leaf_rows).bit_length())
+            forest = Forest.fit(sample.units(), settings.trees, depth, settings.grove_trees)
+            filed = tables.settle(rows.mapInArrow(partial(_file, forest), _filed(rows)), "forest")
         tests = sample.some(slice(settings.test_rows))
         return cls(filed, forest, *_calibrate(forest, filed, tests, settings), settings)
 
@@ -136,7 +144,7 @@ class NeighbourIndex:
     def _visit(self, queries: DataFrame, probes: int, keep: tables.Keep) -> DataFrame:
         asked = keep(queries.mapInArrow(partial(_probe, self.forest, probes), _filed(queries)))
         limit = self.settings.block_rows
-        blocks = _blocks(self.rows, "rows", limit).join(_blocks(asked, "queries", limit), "leaf")
+        blocks = _blocks(self.rows, "rows", limit).join(_blocks(asked, "queries", limit), "region")
         blocks = keep(blocks)
         members = _cells(self.rows, blocks, "rows", "queries")
         cells = members.union(_cells(asked, blocks, "queries", "rows"))
@@ -146,7 +154,7 @@ class NeighbourIndex:
 
 
 def _filed(rows: DataFrame) -> str:
-    return f"{rows.schema.toDDL()}, leaves array<long>"
+    return f"{rows.schema.toDDL()}, {_VISITS}"
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
@@ -155,14 +163,36 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return rows.where(F.abs(F.log(squares)) < float("inf"))
 
 
-def _with_leaves(batch: pa.RecordBatch, leaves: np.ndarray) -> pa.RecordBatch:
-    bounds = np.arange(0, leaves.size + 1, leaves.shape[1], dtype=np.int32)
-    return batch.append_column("leaves", pa.ListArray.from_arrays(bounds, leaves.ravel()))
+def _fold_copies(rows: DataFrame, neighbours: int, keep: tables.Keep) -> DataFrame:
+    """Let the least ids of a common vector stand for all its copies, which changes no answer.
+
+    Copies tie for every query and ties go to the smaller id, so only the first ``neighbours`` can
+    be returned, or one more if the query is among them. Rare vectors are not shuffled.
+    """
+    hashed = rows.withColumn("hash", F.xxhash64("embedding"))
+    common = keep(hashed.groupBy("hash").count().where(F.col("count") > neighbours + 1))
+    counted = lookup(hashed, common, "hash", row_id="vec_id")
+    copies = counted.where("count IS NOT NULL").select(rows.columns).distinct()
+    firsts = top_per_group(copies, ["embedding"], ["vec_id"], neighbours + 1, "copy").drop("copy")
+    return counted.where("count IS NULL").select(rows.columns).unionByName(firsts)
+
+
+def _with_visits(batch: pa.RecordBatch, forest: Forest, leaves: np.ndarray) -> pa.RecordBatch:
+    """Add each vector's row of ``leaves``, gathered by region."""
+    regions, numbers = forest.locate(leaves)
+    order = np.lexsort((numbers, regions))
+    regions, numbers = (np.take_along_axis(each, order, 1).ravel() for each in (regions, numbers))
+    vector = np.arange(leaves.size) // leaves.shape[1]
+    firsts = run_starts(vector, regions)
+    lists = pa.ListArray.from_arrays(np.append(firsts, leaves.size), numbers.astype(np.int16))
+    visits = pa.StructArray.from_arrays([regions[firsts], lists], ["region", "leaves"])
+    bounds = vector[firsts].searchsorted(np.arange(len(batch) + 1))
+    return batch.append_column("visits", pa.ListArray.from_arrays(bounds, visits))
 
 
 def _file(forest: Forest, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield _with_leaves(batch, forest.leaves(_Vectors.of_rows(batch).units()))
+        yield _with_visits(batch, forest, forest.leaves(_Vectors.of_rows(batch).units()))
 
 
 def _probe(
@@ -172,7 +202,8 @@ def _probe(
         for first in range(0, len(batch), _QUERIES_AT_ONCE):
             some = batch.slice(first, _QUERIES_AT_ONCE)
             searches = map(forest.search, _Vectors.of_rows(some).units())
-            yield _with_leaves(some, np.array([list(islice(each, probes)) for each in searches]))
+            leaves = np.array([list(islice(each, probes)) for each in searches])
+            yield _with_visits(some, forest, leaves)
 
 
 def _calibrate(
@@ -180,7 +211,7 @@ def _calibrate(
 ) -> tuple[int, float]:
     """The fewest leaves per query that find the wanted share of the tests' true neighbours, and the
     share that they find."""
-    homes = _true_neighbours(rows, tests, settings.neighbours)
+    homes = _true_neighbours(forest, rows, tests, settings.neighbours)
     limit = settings.trees
     while homes:
         visits = [
@@ -196,7 +227,9 @@ def _calibrate(
     return limit, 1.0
 
 
-def _true_neighbours(rows: DataFrame, tests: _Vectors, count: int) -> dict[int, list[set[int]]]:
+def _true_neighbours(
+    forest: Forest, rows: DataFrame, tests: _Vectors, count: int
+) -> dict[int, list[set[int]]]:
     """For each test id, the leaves of each of its nearest rows among all."""
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,11 +238,12 @@ def _true_neighbours(rows: DataFrame, tests: _Vectors, count: int) -> dict[int,
             best = _top([best, *_nearest(tests, _Vectors.of_rows(batch), count)], count)
         yield pa.record_batch(best._asdict())
 
-    truth = F.broadcast(_best(rows.drop("leaves").mapInArrow(compare, _FOUND), count))
-    located = rows.join(truth, "vec_id").groupBy("query_id", "vec_id").agg(F.min("leaves"))
+    truth = F.broadcast(_best(rows.drop("visits").mapInArrow(compare, _FOUND), count))
+    located = rows.join(truth, "vec_id").groupBy("query_id", "vec_id").agg(F.min("embedding"))
     homes = defaultdict(list)
-    for test, _, leaves in located.collect():
-        homes[test].append(set(leaves))
+    for test, row, embedding in located.collect():
+        neighbour = _Vectors.of(pa.array([row]), np.array(embedding))
+        homes[test].append(set(forest.leaves(neighbour.units())[0].tolist()))
     return homes
 
 
@@ -224,33 +258,40 @@ def _visits_needed(search: Iterable[int], homes: list[set[int]]) -> list[float]:
 
 
 def _blocks(side: DataFrame, name: str, limit: int) -> DataFrame:
-    """Into how many blocks each leaf divides this side."""
-    leaves = side.select(F.explode("leaves").alias("leaf"))
-    return leaves.groupBy("leaf").agg(F.ceil(F.count("*") / limit).alias(name))
+    """Into how many blocks each region divides this side."""
+    regions = side.select(F.explode("visits.region").alias("region"))
+    return regions.groupBy("region").agg(F.ceil(F.count("*") / limit).alias(name))
 
 
 def _cells(side: DataFrame, blocks: DataFrame, own: str, other: str) -> DataFrame:
-    """Put each vector in one block of each of its leaves, to meet every block of the other side."""
-    listed = lookup(side.withColumn("leaf", F.explode("leaves")), blocks, "leaf", "inner", "vec_id")
+    """Put each vector in one block of each of its regions, to meet all blocks of the other side."""
+    visits = side.select("vec_id", "embedding", F.inline("visits"))
+    listed = lookup(visits, blocks, "region", "inner", "vec_id")
     placed = listed.withColumn(f"{own}_block", F.pmod(F.xxhash64("vec_id", "embedding"), own))
     placed = placed.withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-    return placed.select(*_CELL, F.lit(own == "queries").alias("is_query"), "vec_id", "embedding")
+    is_query = F.lit(own == "queries").alias("is_query")
+    return placed.select(*_CELL, is_query, "vec_id", "embedding", "leaves")
 
 
 def _rerank(neighbours: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    best = _Pairs()
     for batch, cells in whole_groups(batches, _CELL):
-        vectors = _Vectors.of_rows(batch)
-        is_query = batch["is_query"].to_numpy(zero_copy_only=False)
-        parts = [best]
-        for first, stop in pairwise([*run_starts(cells), len(batch)]):
-            cell, asks = vectors.some(slice(first, stop)), is_query[first:stop]
-            parts += _nearest(cell.some(asks), cell.some(~asks), neighbours)
-        best = _top(parts, neighbours)
-        if len(best.score) > len(batch):
-            yield pa.record_batch(best._asdict())
-            best = _Pairs()
-    yield pa.record_batch(best._asdict())
+        found = (pairs for met in _by_leaf(batch, cells) for pairs in _nearest(*met, neighbours))
+        best = _Pairs()
+        for parts in batched(found, _PARTS_AT_ONCE):
+            best = _top([best, *parts], neighbours)
+        yield pa.record_batch(best._asdict())
+
+
+def _by_leaf(batch: pa.RecordBatch, cells: np.ndarray) -> Iterator[tuple[_Vectors, _Vectors]]:
+    """The queries and the rows of each visited leaf of each cell."""
+    vectors, is_query = _Vectors.of_rows(batch), batch["is_query"].to_numpy(zero_copy_only=False)
+    vector = owners(batch["leaves"].value_lengths().to_numpy())
+    leaf = batch["leaves"].flatten().to_numpy()
+    order = np.lexsort((leaf, cells[vector]))
+    vector, leaf = vector[order], leaf[order]
+    for members in np.split(vector, run_starts(cells[vector], leaf)[1:]):
+        if (asks := is_query[members]).any():
+            yield vectors.some(members[asks]), vectors.some(members[~asks])
 
 
 def _nearest(queries: _Vectors, rows: _Vectors, neighbours: int) -> Iterator[_Pairs]:

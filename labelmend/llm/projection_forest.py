@@ -10,6 +10,8 @@ import numpy as np
 
 # A node gets a median of its own only if about this many sample vectors reach it.
 _LEAST_SAMPLE = 32
+# The trees of a grove differ in this many of their lowest levels.
+_CROWN_LEVELS = 6
 
 
 class Forest(NamedTuple):
@@ -19,17 +21,27 @@ class Forest(NamedTuple):
     node ``n`` are ``2n`` and ``2n + 1``. ``medians[tree, node]`` splits the upper nodes, and
     ``level_medians[tree, level]`` those too deep for the sample, so the forest stays small at any
     depth. A leaf is numbered by its tree followed by the bits of its path.
+
+    Each ``grove_trees`` consecutive trees are a *grove* and share their upper levels, the trunk.
+    All that a grove has below one end of its trunk is a *region*, small enough for one task. So a
+    vector travels once for each grove, not once for each tree.
     """
 
     directions: np.ndarray
     medians: np.ndarray
     level_medians: np.ndarray
+    grove_trees: int
 
     @classmethod
-    def fit(cls, sample: np.ndarray, trees: int, depth: int, seed: int = 0) -> Forest:
+    def fit(
+        cls, sample: np.ndarray, trees: int, depth: int, grove_trees: int = 1, seed: int = 0
+    ) -> Forest:
         random, dimensions = np.random.default_rng(seed), sample.shape[1]
-        shape = (trees, -(-depth // dimensions), dimensions, min(depth, dimensions))
-        bases = np.linalg.qr(random.normal(size=shape)).Q.swapaxes(2, 3)
+        basis_size, trunk = min(depth, dimensions), max(depth - _CROWN_LEVELS, 0)
+        drawn = random.normal(size=(trees, -(-depth // basis_size) * basis_size, dimensions))
+        drawn[:, :trunk] = drawn[np.arange(trees) // grove_trees, :trunk]
+        columns = drawn.reshape(trees, -1, basis_size, dimensions).swapaxes(2, 3)
+        bases = np.linalg.qr(columns).Q.swapaxes(2, 3)
         directions = bases.reshape(trees, -1, dimensions)[:, :depth]
         projections = directions @ sample.T
         fitted_levels = min(depth, (len(sample) // _LEAST_SAMPLE).bit_length())
@@ -40,7 +52,8 @@ class Forest(NamedTuple):
                 for node in np.unique(nodes):
                     medians[tree, node] = _split_point(values[nodes == node])
                 nodes = 2 * nodes + (values > medians[tree, nodes])
-        return cls(directions, medians, np.apply_along_axis(_split_point, 2, projections))
+        level_medians = np.apply_along_axis(_split_point, 2, projections)
+        return cls(directions, medians, level_medians, grove_trees)
 
     def leaves(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector, its leaf in every tree."""
@@ -53,6 +66,14 @@ class Forest(NamedTuple):
             nodes = 2 * nodes + (projections[:, level] > splits)
         return (nodes + (tree - 1 << depth)).T
 
+    def locate(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The region of each leaf, and the leaf's number within it."""
+        depth = self.directions.shape[1]
+        tree, path = np.divmod(leaves, 1 << depth)
+        grove, member = np.divmod(tree, self.grove_trees)
+        trunk, crown = np.divmod(path, 1 << _CROWN_LEVELS)
+        return grove << depth | trunk, member << _CROWN_LEVELS | crown
+
     def search(self, query: np.ndarray) -> Iterator[int]:
         """All leaves of all trees, the most promising first.
 

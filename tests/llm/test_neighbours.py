@@ -1,5 +1,7 @@
 """The forest's search order, and the index's recall against brute force."""
 
+from itertools import islice
+
 import numpy as np
 import pytest
 
@@ -30,6 +32,42 @@ def test_a_search_visits_its_own_leaves_first_and_every_leaf_once(dimensions, de
         assert sorted(visited) == list(range(3 << depth))
 
 
+@pytest.mark.parametrize("dimensions, depth", [(16, 3), (16, 11), (3, 11)])
+def test_a_vector_lies_in_one_region_of_each_grove(dimensions, depth):
+    sample = np.random.default_rng(0).normal(size=(500, dimensions))
+    forest = Forest.fit(sample, trees=6, depth=depth, grove_trees=3)
+    regions, _ = forest.locate(forest.leaves(sample))
+    assert {len(set(own)) for own in regions.tolist()} == {2}
+    assert len(set(zip(*forest.locate(np.arange(6 << depth))))) == 6 << depth
+
+
+@pytest.mark.parametrize("block_rows", [50, 8192])
+def test_answers_are_the_nearest_of_the_rows_in_the_visited_leaves(spark, block_rows):
+    vectors = np.random.default_rng(2).normal(size=(900, 12)).astype(np.float32).astype(float)
+    table = embeddings(spark, list(enumerate(vectors.tolist())))
+    settings = IndexSettings(recall=0.8, leaf_rows=4, block_rows=block_rows)
+    index = NeighbourIndex.build(table, settings)
+    found = index.search(table.where("vec_id < 120")).orderBy("query_id", "rank").collect()
+
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected, homes = [], index.forest.leaves(units)
+    for query in range(120):
+        visited = list(islice(index.forest.search(units[query]), index.probes))
+        is_met = np.isin(homes, visited).any(axis=1)
+        in_order, _ = true_neighbours(vectors, query, len(vectors))
+        expected += [(query, row) for row in in_order if is_met[row]][:5]
+    assert [(row.query_id, row.vec_id) for row in found] == expected
+
+
+def test_copies_of_a_vector_cost_no_more_than_those_that_can_be_answers(spark):
+    rows = [(i // 2, [1.0, 2.0]) for i in range(400)] + [(150, [2.0, 1.0])]
+    index = NeighbourIndex.build(embeddings(spark, rows))
+    queries = embeddings(spark, [(2, [1.0, 2.0]), (199, [1.0, 2.0]), (500, [2.0, 1.0])])
+    found = index.search(queries).orderBy("query_id", "rank").collect()
+    assert [row.vec_id for row in found] == [0, 1, 3, 4, 5] + [0, 1, 2, 3, 4] + [150, 0, 1, 2, 3]
+    assert index.rows.count() == 7
+
+
 def test_recall_scores_and_ties_with_a_hot_vector_and_odd_rows(spark):
     vectors = np.random.default_rng(1).normal(size=(1500, 16)).astype(np.float32).astype(float)
     vectors[1000:] = vectors[1000]
