@@ -87,7 +87,7 @@ class _Vectors(NamedTuple):
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """``rows`` filed under their leaves; visiting ``probes`` leaves reached ``recall`` in the test."""
+    """``rows`` with their leaves; visiting ``probes`` leaves reached ``recall`` in the test."""
 
     rows: DataFrame
     forest: Forest

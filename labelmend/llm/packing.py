@@ -19,15 +19,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelmend.core.frames import collect_at_most, small_table
-from labelmend.functions.columns import named
+from labelmend.functions.columns import constant_array, named
 from labelmend.llm import tables
 from labelmend.llm.batches import binary_array, owners, ranges
+from labelmend.llm.lots import with_lots
 from labelmend.llm.tokens import ID_TYPE, Vocabulary, batch_encoder
 
 SEQUENCE_LENGTH = 2048
+PART_PIECES = 4096
 
-# Pieces of one length are ranked in this many separate parts, however common the length is.
-_SALTS = 1024
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _RUNS = "length long, run_first long, run_stop long, first_sequence long, at long, copies long"
 
@@ -91,32 +91,31 @@ def shortest_pack_first(histogram: Mapping[int, int], capacity: int) -> list[Pat
     return sorted(packs, reverse=True)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, part_pieces: int = PART_PIECES
+) -> DataFrame:
     """Give every row with a ``length`` its ``sequence_id`` and its ``offset`` in that sequence.
 
     Sequences are numbered from 0 and filled without gaps. Other columns are carried along, and
     their values decide between pieces of one length, so the result does not depend on partitioning.
     Equal rows get different places. Earlier ``sequence_id`` and ``offset`` columns are replaced. A
     length that is null or outside 1 to ``capacity`` is refused. No rows give no rows.
+
+    However common a length or a whole row is, it is ranked in parts of about ``part_pieces`` rows.
     """
-    carried = pieces.drop("sequence_id", "offset").columns
-    piece = F.struct(*map(named, carried))
-    stored = tables.settle(
-        pieces.select(
-            F.col("length").cast("long"),
-            F.pmod(F.xxhash64(piece), F.lit(_SALTS)).alias("salt"),
-            piece.alias("piece"),
-        ),
-        "pieces",
-    )
-    patterns = shortest_pack_first(_histogram(stored, capacity), capacity)
-    runs = small_table(pieces.sparkSession, _runs(patterns), _RUNS)
+    piece = F.struct(*map(named, pieces.drop("sequence_id", "offset").columns))
+    columns = F.col("length").cast("long"), F.xxhash64(piece).alias("hash"), piece.alias("piece")
+    stored = tables.settle(pieces.select(*columns), "pieces")
+    histogram = _histogram(stored, capacity)
+    runs = small_table(pieces.sparkSession, _runs(shortest_pack_first(histogram, capacity)), _RUNS)
+    salted = _salted(stored, histogram, part_pieces)
 
     within_part = F.row_number().over(Window.partitionBy("length", "salt").orderBy("piece")) - 1
     rank = F.col("part_first") + F.col("within_part")
+    # Ranking leaves the pieces in the order that a merge join needs, so only the parts move.
     placed = (
-        stored.withColumn("within_part", within_part)
-        .join(_runs_by_part(stored, runs), ["length", "salt"])
+        salted.withColumn("within_part", within_part)
+        .join(_runs_by_part(salted, runs).hint("merge"), ["length", "salt"])
         .where((rank >= F.col("run_first")) & (rank < F.col("run_stop")))
         .withColumn("place", rank - F.col("run_first"))
     )
@@ -152,6 +151,15 @@ def _histogram(pieces: DataFrame, capacity: int) -> dict[int, int]:
     return histogram
 
 
+def _salted(pieces: DataFrame, histogram: Mapping[int, int], part_pieces: int) -> DataFrame:
+    """Each piece with the ``salt`` of its part. A length has as many parts as its count needs."""
+    lengths = range(max(histogram, default=0) + 1)
+    parts = constant_array([histogram.get(n, 0) // part_pieces + 1 for n in lengths], "bigint")
+    salt = F.pmod(F.xxhash64("hash", "lot"), F.get(parts, F.col("length").cast("int")))
+    in_lots = with_lots(pieces, F.col("hash"), part_pieces)
+    return in_lots.select("length", salt.alias("salt"), "piece")
+
+
 def _runs(patterns: Iterable[Pattern]) -> Iterator[tuple[int, ...]]:
     """For each length in each pattern, the range of ranks among that length's pieces it takes."""
     next_rank: Counter[int] = Counter()

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from labelmend.core.frames import small_table
@@ -66,6 +67,15 @@ def test_places_do_not_depend_on_partitioning_and_other_columns_stay(spark):
     assert bag(first, "*") == bag(second, "*")
 
 
+def test_equal_pieces_are_ranked_by_all_tasks_and_get_different_places(spark, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    pieces = small_table(spark, [(4, None)] * 1200, "length long, doc_id long")
+    packed = pack_pieces(pieces, 16, part_pieces=10)
+    found = packed.select("sequence_id", "offset", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in found) == [(i // 4, i % 4 * 4) for i in range(1200)]
+    assert max(Counter(task for _, _, task in found).values()) < 700
+
+
 @pytest.mark.parametrize("length", [None, 17])
 def test_impossible_lengths_are_refused(spark, length):
     with pytest.raises(ValueError, match="length from 1 to 16"):
