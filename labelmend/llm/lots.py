@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from labelmend.functions.columns import named
 from labelmend.llm import tables
 
+LOT_ROWS = 1024
 
-def with_lots(rows: DataFrame, key: Column, size: int) -> DataFrame:
+
+def with_lots(rows: DataFrame, key: Column, size: int = LOT_ROWS) -> DataFrame:
     """Every row with its ``lot`` added or replaced: equal rows fill lots of ``size``, from 0.
 
     ``key`` is anything cheap that equal rows share, such as an id, and may be null. Only the rows

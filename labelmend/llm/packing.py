@@ -11,6 +11,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from heapq import heappop, heappush
 from itertools import groupby
+from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +27,6 @@ from labelmend.llm.lots import with_lots
 from labelmend.llm.tokens import ID_TYPE, Vocabulary, batch_encoder
 
 SEQUENCE_LENGTH = 2048
-PART_PIECES = 4096
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _RUNS = "length long, run_first long, run_stop long, first_sequence long, at long, copies long"
@@ -91,24 +91,21 @@ def shortest_pack_first(histogram: Mapping[int, int], capacity: int) -> list[Pat
     return sorted(packs, reverse=True)
 
 
-def pack_pieces(
-    pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, part_pieces: int = PART_PIECES
-) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
     """Give every row with a ``length`` its ``sequence_id`` and its ``offset`` in that sequence.
 
     Sequences are numbered from 0 and filled without gaps. Other columns are carried along, and
     their values decide between pieces of one length, so the result does not depend on partitioning.
     Equal rows get different places. Earlier ``sequence_id`` and ``offset`` columns are replaced. A
     length that is null or outside 1 to ``capacity`` is refused. No rows give no rows.
-
-    However common a length or a whole row is, it is ranked in parts of about ``part_pieces`` rows.
+    However common a length or a whole row is, its pieces are spread over the tasks.
     """
     piece = F.struct(*map(named, pieces.drop("sequence_id", "offset").columns))
     columns = F.col("length").cast("long"), F.xxhash64(piece).alias("hash"), piece.alias("piece")
     stored = tables.settle(pieces.select(*columns), "pieces")
     histogram = _histogram(stored, capacity)
     runs = small_table(pieces.sparkSession, _runs(shortest_pack_first(histogram, capacity)), _RUNS)
-    salted = _salted(stored, histogram, part_pieces)
+    salted = _salted(stored, histogram)
 
     within_part = F.row_number().over(Window.partitionBy("length", "salt").orderBy("piece")) - 1
     rank = F.col("part_first") + F.col("within_part")
@@ -151,13 +148,16 @@ def _histogram(pieces: DataFrame, capacity: int) -> dict[int, int]:
     return histogram
 
 
-def _salted(pieces: DataFrame, histogram: Mapping[int, int], part_pieces: int) -> DataFrame:
-    """Each piece with the ``salt`` of its part. A length has as many parts as its count needs."""
+def _salted(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """Each piece with the ``salt`` of the part in which it is ranked.
+
+    One task ranks a part, and one adds up the parts of a length. Cutting ``n`` pieces into
+    ``sqrt(n)`` parts keeps both small: 100,000 rows each for ten billion pieces of one length.
+    """
     lengths = range(max(histogram, default=0) + 1)
-    parts = constant_array([histogram.get(n, 0) // part_pieces + 1 for n in lengths], "bigint")
+    parts = constant_array([isqrt(histogram.get(n, 1)) for n in lengths], "bigint")
     salt = F.pmod(F.xxhash64("hash", "lot"), F.get(parts, F.col("length").cast("int")))
-    in_lots = with_lots(pieces, F.col("hash"), part_pieces)
-    return in_lots.select("length", salt.alias("salt"), "piece")
+    return with_lots(pieces, F.col("hash")).select("length", salt.alias("salt"), "piece")
 
 
 def _runs(patterns: Iterable[Pattern]) -> Iterator[tuple[int, ...]]:

@@ -69,11 +69,11 @@ def test_places_do_not_depend_on_partitioning_and_other_columns_stay(spark):
 
 def test_equal_pieces_are_ranked_by_all_tasks_and_get_different_places(spark, configure):
     configure("spark.sql.adaptive.enabled", False)
-    pieces = small_table(spark, [(4, None)] * 1200, "length long, doc_id long")
-    packed = pack_pieces(pieces, 16, part_pieces=10)
+    pieces = small_table(spark, [(4, None)] * 120_000, "length long, doc_id long")
+    packed = pack_pieces(pieces, 16)
     found = packed.select("sequence_id", "offset", F.spark_partition_id()).collect()
-    assert sorted(row[:2] for row in found) == [(i // 4, i % 4 * 4) for i in range(1200)]
-    assert max(Counter(task for _, _, task in found).values()) < 700
+    assert sorted(row[:2] for row in found) == [(i // 4, i % 4 * 4) for i in range(120_000)]
+    assert max(Counter(task for _, _, task in found).values()) < 70_000
 
 
 @pytest.mark.parametrize("length", [None, 17])
