@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from labelmend.llm import tables
 from labelmend.llm.batches import binary_array
+from labelmend.llm.lots import with_lots
 from labelmend.llm.range_coder import BLOCK_IDS, decode_block, encode_block
 from labelmend.llm.tokens import ID_TYPE, Encoded, Vocabulary, batch_encoder
 
@@ -87,8 +88,9 @@ def write_token_files(
     """Tokenize documents into a new folder of files of about ``ids_per_file`` ids.
 
     A null or empty text is just the end id. Every row is written: null ids come last, and rows of
-    one id follow a hash of their text. A document is never divided between files. Other columns are
-    ignored. Spark's commit protocol publishes the files, so a lost task leaves none behind.
+    one id follow a hash of their text. Many equal rows are spread over tasks like any others. A
+    document is never divided between files. Other columns are ignored. Spark's commit protocol
+    publishes the files, so a lost task leaves none behind.
     """
     encode, size = batch_encoder(documents.sparkSession, vocabulary), vocabulary.size()
 
@@ -97,10 +99,9 @@ def write_token_files(
         for place, (index, ids) in enumerate(_fill(encode(batches), ids_per_file), first_place):
             yield pa.record_batch({"content": [_file_content(place, index, ids, size)]})
 
-    order = (F.asc_nulls_last("doc_id"), "text_hash")
-    rows = documents.select(
-        tables.doc_id(), tables.text(), F.xxhash64(tables.text()).alias("text_hash")
-    )
+    order = (F.asc_nulls_last("doc_id"), "text_hash", "lot")
+    rows = with_lots(documents.select(tables.doc_id(), tables.text()), F.col("doc_id"))
+    rows = rows.withColumn("text_hash", F.xxhash64("text"))
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     # The text writer copies a string's bytes as they are, on any file system.
     contents = ordered.mapInArrow(files, "content binary").select(F.col("content").cast("string"))

@@ -80,6 +80,14 @@ def test_files_hold_all_rows_in_order_of_id(spark, tmp_path):
     assert b"".join(file.ids().tobytes() for file in files) == b"".join(row.ids for row in found)
 
 
+def test_equal_rows_are_written_by_several_tasks(spark, configure, tmp_path):
+    configure("spark.sql.adaptive.enabled", False)
+    vocabulary, folder = Vocabulary.load("byte_bpe_50k.json", end_id=2), tmp_path / "tokens"
+    write_token_files(documents(spark, [(None, None)] * 9000), vocabulary, str(folder))
+    sizes = [len(TokenFile(path.read_bytes()).documents) for path in folder.glob("part-*")]
+    assert sum(sizes) == 9000 and max(sizes) < 4500
+
+
 def test_a_task_that_is_lost_after_its_first_file_leaves_nothing_behind(spark, tmp_path):
     content_of = token_files._file_content
 
