@@ -37,37 +37,45 @@ def link_calls(
     schemas: Mapping[str, Mapping],
     graph_limit: int = GRAPH_LIMIT,
 ) -> DataFrame:
-    """Each call id of each conversation with its ``call``, ``result``, ``level`` and ``errors``.
+    """Every distinct ``call`` and ``result``, with its ``turn``, ``level`` and ``errors``.
 
     Calls of a turn can run in order of ``level``, which is null behind a cycle. Arguments are
     canonical where they are JSON, and checked against the JSON Schema of their tool in ``schemas``.
-    Nothing is dropped; ``errors`` names each fault. Repeated rows count once. Different calls or
-    results under one id are a conflict, and the least is kept. A null ``call_id`` matches nothing,
-    while a null ``conv_id`` is a conversation like any other.
+    Nothing is dropped; ``errors`` names each fault. Repeated rows count once. A null ``call_id``
+    matches nothing, while a null ``conv_id`` is a conversation like any other.
+
+    The only call and the only result of an id share a row. Different calls or results under one id
+    are a conflict, and each gets a flagged row of its own. Results take the turn and level of their
+    id's only call. If it has several, nothing tells which one they answer, so they have no turn.
     """
     for schema in schemas.values():
         json_values.require_supported(schema)
     needs = F.sort_array(F.array_distinct(F.array_compact(F.coalesce("depends_on", F.array()))))
     turn = F.col("turn").cast("long").alias("turn")
-    asked = _one_per_id(calls, F.struct(turn, "name", "arguments", needs.alias("needs")), "call")
-    answered = _one_per_id(results, F.struct("content"), "result")
+    asked = _keyed(calls, F.struct(turn, "name", "arguments", needs.alias("needs")), "call")
+    answered = _keyed(results, F.struct("content"), "result")
+    checked = _checked_arguments(schemas)
     with tables.workspace(calls.sparkSession) as keep:
-        linked = asked.join(answered.hint("shuffle_hash"), "id", "full")
-        linked = keep(linked.withColumn("checked", _checked_arguments(schemas)))
-        references = keep(_references(linked.where("call IS NOT NULL")))
-        same_turn = references.where("is_known AND turn = its_turn")
-        levels = topological_levels(same_turn.select("graph", "node", "needs"), keep, graph_limit)
-        unmet = references.where("is_known IS NULL OR turn < its_turn").select("node").distinct()
+        ids = _per_id(asked, "call", F.min(_turn()).alias("first_turn"))
+        ids = ids.join(_per_id(answered, "result").hint("shuffle_hash"), "id", "full")
+        ids = keep(ids.withColumns({"turn": F.col("call.turn"), "checked": checked}))
+        rivals = keep(_rivals(asked, answered, ids).withColumn("checked", checked))
+        linked = ids.where("call IS NOT NULL OR result IS NOT NULL")
+        linked = linked.withColumn("node", _node(F.col("id.call_id")))
+        linked = linked.unionByName(rivals, allowMissingColumns=True)
+        references = keep(_references(linked.where("call IS NOT NULL"), ids))
+        edges = _edges(references, rivals.where("call IS NOT NULL"))
+        levels = topological_levels(edges, keep, graph_limit)
+        unmet = references.where("first_turn IS NULL OR turn < first_turn").select("node")
         ordered = (
-            linked.withColumn("node", _node(F.col("id.call_id")))
-            .join(levels.withColumn("waits", F.lit(True)), "node", "left")
-            .join(unmet.withColumn("is_unmet", F.lit(True)), "node", "left")
+            linked.join(levels.withColumn("waits", F.lit(True)), "node", "left")
+            .join(unmet.distinct().withColumn("is_unmet", F.lit(True)), "node", "left")
             .withColumn("level", F.when(F.col("waits"), F.col("level")).otherwise(0))
         )
         call = F.col("call").withField("arguments", F.col("checked.arguments"))
         call = call.withField("is_json", F.col("checked.is_json")).alias("call")
-        result = ordered.select("id.conv_id", "id.call_id", call, "result", "level", _errors())
-        return tables.settle(result, "linked-calls")
+        columns = ["id.conv_id", "id.call_id", call, "result", "turn", "level", _errors()]
+        return tables.settle(ordered.select(*columns), "linked-calls")
 
 
 def format_chats(
@@ -92,35 +100,88 @@ def format_chats(
     return parts.select("conversation.conv_id", "part", text, "n_messages", "n_calls", "n_faulty")
 
 
-def _one_per_id(rows: DataFrame, value: Column, name: str) -> DataFrame:
-    """Aggregating first leaves the join one row per id, however often an id is used."""
+def _keyed(rows: DataFrame, value: Column, name: str) -> DataFrame:
     apart = F.when(F.isnull("call_id"), F.xxhash64(F.lit(name), F.to_json(value))).alias("apart")
     conversation = F.col("conv_id").cast("long").alias("conv_id")
-    keyed = rows.select(F.struct(conversation, "call_id", apart).alias("id"), value.alias("value"))
-    return keyed.groupBy("id").agg(
-        F.min("value").alias(name), (F.min("value") != F.max("value")).alias(f"{name}_conflicts")
-    )
+    return rows.select(F.struct(conversation, "call_id", apart).alias("id"), value.alias(name))
+
+
+def _per_id(keyed: DataFrame, name: str, *more: Column) -> DataFrame:
+    """Whether the values of each id conflict, and its only value if they do not."""
+    conflicts = F.min(name) != F.max(name)
+    only = F.when(~conflicts, F.min(name))
+    return keyed.groupBy("id").agg(only.alias(name), conflicts.alias(f"{name}_conflicts"), *more)
+
+
+def _rivals(asked: DataFrame, answered: DataFrame, ids: DataFrame) -> DataFrame:
+    """A row for each of the distinct calls, and of the distinct results, that share an id."""
+
+    def conflicting(keyed: DataFrame, name: str) -> DataFrame:
+        shared = ids.select("id", "turn", "call_conflicts", "result_conflicts")
+        shared = tables.broadcast_if_small(shared.where(f"{name}_conflicts"), "id.call_id")
+        return keyed.join(shared, "id").distinct()
+
+    node = _node(F.col("id.call_id"))
+    own = {"turn": F.col("call.turn"), "node": F.concat(node, F.sha2(F.to_json("call"), 256))}
+    calls = conflicting(asked, "call").withColumns(own)
+    # Only a result with a call to follow needs that call's node. Others spread over the tasks.
+    alone = F.when(F.col("call_conflicts").eqNullSafe(False), "").otherwise(F.hex(F.hash("result")))
+    results = conflicting(answered, "result").withColumn("node", F.concat(node, alone))
+    return calls.unionByName(results, allowMissingColumns=True)
 
 
 def _node(call_id: Column) -> Column:
-    """A call's identity as one string. The rows that have no id stay apart."""
+    """A call id of a conversation as one string. The rows that have no id stay apart."""
     apart = F.when(call_id.isNull(), F.col("id.apart"))
     return F.to_json(F.struct("id.conv_id", call_id.alias("call_id"), apart.alias("apart")))
 
 
-def _references(calls: DataFrame) -> DataFrame:
-    """Each dependency with its own turn and, if it ``is_known``, that of the call it ``needs``."""
-    node, turn = _node(F.col("id.call_id")), F.coalesce("call.turn", F.lit(_LAST))
+def _turn() -> Column:
+    return F.coalesce("call.turn", F.lit(_LAST))
+
+
+def _graph() -> Column:
+    return F.xxhash64("id.conv_id", _turn()).alias("graph")
+
+
+def _references(calls: DataFrame, ids: DataFrame) -> DataFrame:
+    """Each dependency with its own turn and the ``first_turn``, if any, of the id it ``needs``."""
     listed = calls.withColumn("needed", F.explode("call.needs")).select(
-        F.xxhash64("id.conv_id", turn).alias("graph"),
-        node.alias("node"),
+        _graph(),
+        "node",
         _node(F.col("needed")).alias("needs"),
-        turn.alias("turn"),
+        _turn().alias("turn"),
+        F.col("needed").eqNullSafe(F.col("id.call_id")).alias("is_own_id"),
+    )
+    known = ids.where("first_turn IS NOT NULL").select(
+        _node(F.col("id.call_id")).alias("needs"),
+        "first_turn",
+        F.col("call_conflicts").alias("is_reused"),
     )
-    known = calls.select(node.alias("needs"), turn.alias("its_turn"), F.lit(True).alias("is_known"))
     return listed.join(known, "needs", "left")
 
 
+def _edges(references: DataFrame, rival_calls: DataFrame) -> DataFrame:
+    """The dependencies within each turn.
+
+    A call that needs a reused id waits for all calls of that id in its turn. One hub stands for
+    those, so that edges never multiply. A call that names its own id means an earlier turn's call,
+    if there is one.
+    """
+    direct = references.where("NOT is_reused AND turn = first_turn")
+    direct = direct.select("graph", "node", "needs")
+    if rival_calls.isEmpty():
+        return direct
+    hub = F.concat(_node(F.col("id.call_id")), _turn())
+    from_hubs = rival_calls.select(_graph(), hub.alias("node"), F.col("node").alias("needs"))
+    to_hubs = (
+        references.where("is_reused AND NOT (is_own_id AND first_turn < turn)")
+        .select("graph", "node", F.concat("needs", "turn").alias("needs"))
+        .join(rival_calls.select(hub.alias("needs")).distinct(), "needs", "semi")
+    )
+    return direct.unionByName(to_hubs).unionByName(from_hubs)
+
+
 def _checked_arguments(schemas: Mapping[str, Mapping]) -> Column:
     def check(name: str | None, text: str | None) -> tuple[str | None, bool, list[str]]:
         unknown = [] if name in schemas else ["unknown_tool"]
@@ -142,12 +203,12 @@ def _checked_arguments(schemas: Mapping[str, Mapping]) -> Column:
 def _errors() -> Column:
     faults = {
         "missing_id": F.isnull("id.call_id"),
-        "missing_call": F.isnull("call"),
-        "missing_result": F.isnull("result"),
+        "missing_call": F.isnull("call_conflicts"),
+        "missing_result": F.isnull("result_conflicts"),
         "conflicting_calls": F.col("call_conflicts"),
         "conflicting_results": F.col("result_conflicts"),
-        "unmet_dependency": F.col("is_unmet"),
-        "cycle": F.isnull("level"),
+        "unmet_dependency": F.isnotnull("call") & F.col("is_unmet"),
+        "cycle": F.isnotnull("call") & F.isnull("level"),
     }
     found = F.array_compact(F.array(*(F.when(holds, name) for name, holds in faults.items())))
     in_arguments = F.when(F.isnotnull("call"), F.col("checked.errors")).otherwise(F.array())
@@ -157,7 +218,7 @@ def _errors() -> Column:
 def _entries(messages: DataFrame, linked: DataFrame) -> DataFrame:
     """Messages, calls and results as structs that sort into the order of the conversation."""
     said = messages.select("conv_id", "turn", F.lit(_MESSAGE).alias("kind"), "role", "text")
-    placed = ["conv_id", "call.turn", "level", "call_id"]
+    placed = ["conv_id", "turn", "level", "call_id"]
     made = linked.where("call IS NOT NULL").select(
         *placed,
         F.lit(_CALL).alias("kind"),

@@ -130,6 +130,50 @@ def test_calls_are_linked_ordered_and_faults_named(spark):
     }
 
 
+def test_a_reused_id_keeps_every_distinct_call_and_result(spark):
+    calls = [
+        *[(1, 1, "x", "add", GOOD, [])] * 2,
+        (1, 2, "x", "add", '{"a": -1}', ["x"]),
+        (1, 0, "early", "add", GOOD, ["x"]),
+        (1, 2, "after", "add", GOOD, ["x"]),
+        (1, 3, "later", "add", GOOD, ["x"]),
+    ]
+    results = [(1, "x", "9"), (1, "x", "2"), (1, "x", "2"), (1, "after", "5"), (1, "after", "6")]
+    results += [(1, "early", "0"), (1, "later", "7")]
+    chat = chats(spark, [], calls, results)[1, 0]
+    both = ["conflicting_calls", "conflicting_results"]
+    assert chat.n_calls == 5
+    assert [
+        (entry["id"], entry.get("arguments", entry.get("content")), entry.get("errors", []))
+        for entry in json.loads(chat.json)["messages"]
+    ] == [
+        ("early", {"a": 1}, ["unmet_dependency"]),
+        ("early", "0", []),
+        ("x", {"a": 1}, both),
+        ("x", {"a": -1}, [*both, "$.a:minimum"]),
+        ("after", {"a": 1}, ["conflicting_results"]),
+        ("after", "5", ["conflicting_results"]),
+        ("after", "6", ["conflicting_results"]),
+        ("later", {"a": 1}, []),
+        ("later", "7", []),
+        ("x", "2", both),
+        ("x", "9", both),
+    ]
+
+
+def test_hot_ids_keep_all_their_calls_in_dependency_order(spark):
+    steps = [(name, n) for name in ("z", "a") for n in range(300)]
+    calls = [(1, 0, name, "add", f'{{"a": {n}}}', ["z"] * (name == "a")) for name, n in steps]
+    found = chats(spark, [], calls * 2, [(1, name, str(n)) for name, n in steps] * 2)
+    assert sum(part.n_calls for part in found.values()) == len(steps)
+    entries = [entry for key in sorted(found) for entry in json.loads(found[key].json)["messages"]]
+    made = [(entry["id"], entry["arguments"]["a"]) for entry in entries if "name" in entry]
+    given = [(entry["id"], int(entry["content"])) for entry in entries if "content" in entry]
+    assert sorted(made) == sorted(given) == sorted(steps)
+    assert [name for name, _ in made] == [name for name, _ in steps]
+    assert all(entry["errors"] == ["conflicting_calls", "conflicting_results"] for entry in entries)
+
+
 def test_a_long_conversation_continues_in_bounded_parts(spark):
     texts = ["", "x" * 500_000, *map(str, range(23)), *["again"] * 20]
     messages = [(None, min(turn, 25), "user", text) for turn, text in enumerate(texts)]
