@@ -30,7 +30,6 @@ from labelmend.llm.subwords import Words
 from labelmend.model.network import softmax
 
 MAX_EXAMPLES = 12_000
-MAX_SUBWORDS = 4096
 THRESHOLD = 0.5
 
 _DIMENSIONS = 8
@@ -86,14 +85,11 @@ class ToxicityModel(NamedTuple):
 
 
 def fit_toxicity(
-    documents: DataFrame,
-    labels: DataFrame,
-    max_examples: int = MAX_EXAMPLES,
-    max_subwords: int = MAX_SUBWORDS,
+    documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
 ) -> ToxicityModel:
     """Learn ``toxic`` (0 or 1, by ``doc_id``) from the whole texts of up to ``max_examples`` ids.
 
-    The ids are chosen by hash. Only their bags of at most ``max_subwords`` numbers are collected.
+    The ids are chosen by hash. Only their bags of significant subwords are collected.
     Labels with a null id or value are ignored, and 1 wins among several for an id or a text. Equal
     texts count once. With no toxic example the model calls every text clean.
     """
@@ -104,7 +100,7 @@ def fit_toxicity(
     one_text = first_per_group(labelled, ["doc_id"], [F.xxhash64("text")])
     with tables.workspace(documents.sparkSession) as keep:
         examples = keep(one_text.groupBy("text").agg(F.max("toxic").alias("toxic")))
-        known, evidence = _telling_subwords(examples, max_subwords)
+        known, evidence = _telling_subwords(examples)
         schema = "key long, toxic int, subword array<int>, share array<float>"
         keyed = examples.withColumn("key", F.xxhash64("text"))
         rows = keyed.mapInArrow(partial(_bag_rows, known), schema).toArrow().sort_by("key")
@@ -163,8 +159,8 @@ def drop_toxic(
     return documents.where(toxicity_score(model) < threshold)
 
 
-def _telling_subwords(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ascending hashes of the subwords with the most evidence of toxicity, and that evidence.
+def _telling_subwords(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending hashes of all subwords with evidence of toxicity, and that evidence.
 
     It is a lower confidence bound on the logarithm of how much more often toxic texts hold them.
     """
@@ -176,8 +172,8 @@ def _telling_subwords(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.n
     ratio = F.log(toxic / toxic_texts) - F.log(clean / clean_texts)
     evidence = ratio - _CONFIDENCE * F.sqrt(1 / toxic + 1 / clean) - _MARGIN
     telling = counts.groupBy("subword").agg(evidence.alias("evidence")).where("evidence > 0")
-    best = telling.orderBy(F.desc("evidence"), "subword").limit(limit).toArrow().sort_by("subword")
-    return best["subword"].to_numpy(), best["evidence"].to_numpy()
+    found = telling.toArrow().sort_by("subword")
+    return found["subword"].to_numpy(), found["evidence"].to_numpy()
 
 
 def _text_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,5 +1,8 @@
 """The toxicity classifier on rows that it did not learn from."""
 
+from random import Random
+from string import ascii_lowercase
+
 import pyarrow as pa
 import pytest
 
@@ -38,6 +41,22 @@ def test_unseen_misspellings_are_caught_and_clean_texts_are_not(model):
     assert (model.scores(pa.array([prose(i, i % 90) for i in range(1000, 1200)])) < 0.5).all()
 
 
+def test_rare_insults_of_a_broad_vocabulary_get_vectors(spark):
+    # Random letters, made up for the test, stand for many common insults.
+    common = " ".join("".join(Random(i).choices(ascii_lowercase, k=10)) for i in range(150))
+    texts = [f"{prose(i, 60)} {common}" for i in range(30)]
+    texts += [insulting(i, "scoundrel") for i in range(30, 45)]
+    texts += [prose(i, 60) for i in range(45, 300)]
+    labels = small_table(spark, [(i, int(i < 45)) for i in range(300)], "doc_id long, toxic int")
+    broad = fit_toxicity(documents(spark, enumerate(texts)), labels)
+    _, abusive = Words.of(pa.array([common, "scoundrel"])).subwords()
+    _, harmless = Words.of(pa.array(texts[45:])).subwords()
+    only_toxic = set(abusive) - set(harmless)
+    assert len(only_toxic & set(broad.subwords)) == len(only_toxic) > 5000
+    clean, toxic = broad.scores(pa.array([prose(1000, 60), insulting(1000, "scoundrel")]))
+    assert clean < 0.5 < toxic
+
+
 def test_the_end_of_a_long_text_counts(model):
     clean = prose("long", 40_000)
     before, after = model.scores(pa.array([clean, clean + " blockhead" * 2000]))
