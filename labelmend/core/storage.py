@@ -134,6 +134,22 @@ class Folder:
                 with closing(self._fs.open(source)) as stream:
                     copy(stream, output, _COPY_BUFFER_BYTES, False)
 
+    def is_mounted(self) -> bool:
+        """Whether executors can open the files here by their plain paths."""
+        return self._is_local
+
+    def extract(self, name: str, pieces: Mapping[str, Sequence[range]], target: Folder) -> None:
+        """Make each new file of ``target`` from its byte ranges of ``name``, side by side.
+
+        Both folders must be mounted.
+        """
+        source, root, copies = f"{self.absolute_path()}/{name}", target.absolute_path(), []
+        for piece, spans in pieces.items():
+            target.create(piece, b"")
+            copies.append((source, f"{root}/{piece}", [[span.start, span.stop] for span in spans]))
+        schema = "whole string, piece string, spans array<array<bigint>>"
+        small_table(self.spark, copies, schema).mapInArrow(_copy_spans, "copied bigint").count()
+
     @contextmanager
     def staging(self) -> Iterator[str]:
         """The name of a new hidden subfolder, which is removed again on leaving."""
@@ -172,3 +188,16 @@ def _copy_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 whole.seek(copy["offset"])
                 shutil.copyfileobj(part, whole, _COPY_BUFFER_BYTES)
         yield pa.record_batch({"copied": [len(batch)]})
+
+
+def _copy_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for copy in batch.to_pylist():
+            with open(copy["whole"], "rb") as whole, open(copy["piece"], "r+b") as piece:
+                for start, stop in copy["spans"]:
+                    whole.seek(start)
+                    for at in range(start, stop, _COPY_BUFFER_BYTES):
+                        piece.write(whole.read(min(_COPY_BUFFER_BYTES, stop - at)))
+                    if whole.tell() != stop:
+                        raise EOFError(f"{copy['whole']} ends before byte {stop}")
+        yield pa.record_batch({"copied": [len(batch)]})

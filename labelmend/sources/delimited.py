@@ -7,13 +7,14 @@ ordinary character, null is an empty field and the empty string is ``""``.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate, pairwise, starmap
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from labelmend.core.scratch import materialize
+from labelmend.core.scratch import materialize, temporary_path
 from labelmend.core.storage import Folder
 from labelmend.roles import LISTING_ROLES, Roles
 from labelmend.sources.outputs import claim_output
@@ -92,12 +93,40 @@ def write_csv_file(rows: DataFrame, folder: str, name: str, separator: str = ";"
     for gzip too. It gets its name only once it is whole.
     """
     target = Folder(rows.sparkSession, folder)
+    _write_joined(rows, target, name, separator)
+    return target / name
+
+
+def deliver_csv_file(rows: DataFrame, folder: str, name: str, separator: str = ";") -> DataFrame:
+    """Like ``write_csv_file``, but returns the rows as they now stand in the file.
+
+    Spark cannot split CSV with quoted line breaks, but each written part holds whole records or
+    one gzip member. So executors cut the delivered bytes at those offsets into temporary pieces,
+    each behind the header, and parse these in parallel. Where the file or the working folder is
+    not mounted, one task reads the whole file.
+    """
+    spark = rows.sparkSession
+    target = Folder(spark, folder)
+    header, *parts = _write_joined(rows, target, name, separator)
+    if len(parts) > 1 and target.is_mounted():
+        working = Folder(spark, temporary_path(spark, "csv-pieces"))
+        if working.is_mounted():
+            suffix = ".csv.gz" if name.endswith(".gz") else ".csv"
+            pieces = {f"part-{n:05d}{suffix}": [header, part] for n, part in enumerate(parts)}
+            target.extract(name, pieces, working)
+            return read_csv(spark, working.path, rows.schema, separator)
+    return read_csv(spark, target / name, rows.schema, separator)
+
+
+def _write_joined(rows: DataFrame, target: Folder, name: str, separator: str) -> list[range]:
+    """Returns the byte ranges that the header and each part have in the file."""
     gzip = name.endswith(".gz")
     with target.staging() as staging:
         header = stage_header(rows, target, f"{staging}/header", separator, gzip)
         csv_writer(rows, separator, gzip).save(target / f"{staging}/body", header=False)
+        sizes = [len(header), *map(target.size, _parts(target, f"{staging}/body"))]
         publish_parts(target, {name: f"{staging}/body"}, header)
-    return target / name
+    return list(starmap(range, pairwise(accumulate(sizes, initial=0))))
 
 
 def stage_header(rows: DataFrame, folder: Folder, draft: str, separator: str, gzip: bool) -> bytes:
@@ -144,11 +173,3 @@ def read_source(
     if is_parquet:
         return materialize(source, "source") if needs_numbers else source
     return materialize(source.hint("rebalance"), "source")
-
-
-def read_named_files(
-    spark: SparkSession, paths: Sequence[str], schema: StructType, separator: str = ";"
-) -> DataFrame:
-    """Read files that share a schema, with each row's bare ``file_name`` in front."""
-    rows = read_csv(spark, list(paths), schema, separator)
-    return rows.select(F.col("_metadata.file_name").alias("file_name"), "*")

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from labelmend.core.frames import small_table
 from labelmend.roles import Roles
-from labelmend.sources.delimited import read_csv, read_source, write_csv, write_csv_file
+from labelmend.sources.delimited import (
+    deliver_csv_file,
+    read_csv,
+    read_source,
+    write_csv,
+    write_csv_file,
+)
 from tests import samples
 from tests.comparison import assert_rows, rows_of
 
@@ -62,6 +68,18 @@ def test_a_single_file_has_one_header_and_replaces_the_last(spark, tmp_path, nam
         assert [path.name for path in tmp_path.iterdir()] == [name]
 
 
+@pytest.mark.parametrize("name", ["table.csv", "table.csv.gz"])
+def test_a_single_file_is_read_back_whole_by_several_tasks(spark, tmp_path, name):
+    rows = [(value, number, value) for number, value in enumerate(VALUES)]
+    frame = small_table(spark, rows, "first string, number int, last string").repartition(4)
+    found = deliver_csv_file(frame, str(tmp_path), name)
+    assert_rows(found, rows)
+    assert found.select(F.spark_partition_id()).distinct().count() > 1
+    assert [path.name for path in tmp_path.iterdir()] == [name]
+    sparse = spark.range(100, numPartitions=4).where("id >= 98")
+    assert_rows(deliver_csv_file(sparse, str(tmp_path), name), [(98,), (99,)])
+
+
 def test_a_failed_write_leaves_the_earlier_file(spark, tmp_path):
     write_csv_file(spark.range(2), str(tmp_path), "table.csv")
     failing = spark.range(100).select(F.expr("if(id < 99, 'x', raise_error('stop'))"))
