@@ -189,3 +189,20 @@ def test_files_too_large_for_one_value_are_streamed(spark, tmp_path, monkeypatch
     inbox = samples.write_files(tmp_path / "in box", samples.EXPORT_FILES)
     loaded = small_table(spark, samples.EXPORT_FILES.items(), FILE_SCHEMA)
     assert_rows(records_of_files(read_files(spark, inbox), ";"), records_of_files(loaded, ";"))
+
+
+def test_mounted_files_of_a_few_megabytes_are_never_loaded_whole(spark, tmp_path, configure):
+    configure("spark.sql.sources.binaryFile.maxLength", 4 << 20)
+    text = "made up\n" * 1000
+    lines = "".join(f'{number};"{text}"\n' for number in range(1, 601))
+    (tmp_path / "plain.csv").write_text(f"number;text\n{lines}")
+    records = records_of_files(read_files(spark, str(tmp_path)), ";").where("record_no > 0")
+    found = sorted(records.select("record_no", "fields").collect())
+    assert found == [(number, [str(number), text]) for number in range(1, 601)]
+
+
+def test_a_streamed_file_may_have_any_letters_in_its_name(spark, tmp_path):
+    (tmp_path / "été 1.csv").write_text("a;b\n1;2\n")
+    listed = [("été 1.csv", None, f"{tmp_path.as_uri()}/été%201.csv")]
+    files = small_table(spark, listed, "file_name string, body binary, uri string")
+    assert records_of_files(files, ";").where("record_no = 1").first().fields == ["1", "2"]
