@@ -19,6 +19,9 @@ from labelmend.core.storage import Folder
 from labelmend.roles import LISTING_ROLES, Roles
 from labelmend.sources.outputs import claim_output
 
+# A file with quoted line breaks cannot be split, so its size is the least that one task must read.
+PART_RECORDS = 100_000
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -79,10 +82,10 @@ def write_csv(
 ) -> DataFrame:
     """Write the output ``name`` as part files with headers, in place of an earlier run's.
 
-    Returns the rows as they now stand in the files.
+    No part has more than ``PART_RECORDS`` records. Returns the rows as they now stand in the files.
     """
     path = claim_output(rows, folder, name)
-    csv_writer(rows, separator, gzip).save(path, mode="overwrite")
+    csv_writer(rows, separator, gzip).save(path, mode="overwrite", maxRecordsPerFile=PART_RECORDS)
     return read_csv(rows.sparkSession, path, rows.schema, separator)
 
 

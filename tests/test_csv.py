@@ -108,3 +108,12 @@ def test_a_source_without_an_order_column_is_numbered_in_file_order(spark, tmp_p
     roles = Roles(("sku",), ("name",), "kind", None, "region")
     source = read_source(spark, str(path), roles).select("row_id", "sku", "region")
     assert_rows(source, [(number, f"{number:03d}", "r") for number in range(200)])
+
+
+def test_a_large_partition_is_written_as_parts_that_several_tasks_read(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 1 << 20)
+    rows = spark.range(250_000, numPartitions=1).selectExpr("id", "concat('a\\nb', id) AS text")
+    written = write_csv(rows, str(tmp_path), "large")
+    per_task = written.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert sorted(size for _, size in per_task.collect()) == [50_000, 100_000, 100_000]
+    assert written.exceptAll(rows).isEmpty()
