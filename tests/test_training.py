@@ -15,7 +15,7 @@ from labelmend.model.examples import prepare_examples
 from labelmend.model.metrics import Metrics, measure
 from labelmend.model.settings import Settings
 from labelmend.model.store import ModelStore
-from labelmend.model.training import Epoch, ResumableRun, run_epochs, train, untrained
+from labelmend.model.training import Epoch, ResumableRun, advance, run_epochs, train, untrained
 from labelmend.operators import labels
 from labelmend.plans import train as jobs
 from tests import brute_force, samples
@@ -134,6 +134,19 @@ def test_a_grid_gives_what_separate_runs_give(examples):
         assert trial.validation + trial.test == pytest.approx(alone.validation + alone.test)
 
 
+def test_the_models_of_a_grid_train_in_tasks_of_their_own(examples, monkeypatch):
+    def note_the_task(weights, *_, **__):
+        marks = np.zeros_like(weights.hidden_bias)
+        marks[TaskContext.get().partitionId()] = 1
+        return weights._replace(hidden_bias=marks)
+
+    monkeypatch.setattr("labelmend.model.training.adam_pass", note_the_task)
+    models = advance(examples, [untrained(examples, SMALL)] * 4, [SMALL] * 4, epoch=1)
+    tasks = [np.flatnonzero(model.weights.hidden_bias) for model in models]
+    assert [len(own) for own in tasks] == [examples.shards] * 4
+    assert len(set(np.concatenate(tasks))) == 4 * examples.shards
+
+
 def test_the_best_trial_is_chosen_on_validation_loss_then_simplicity():
     def trial(loss, **settings):
         return tuning.Trial(Settings(**settings), Metrics(1, loss), Metrics(1, 1 - loss))
