@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,15 +19,20 @@ EPSILON = 1e-7
 # Added to every gradient so that idle moments settle above the slow subnormal float range.
 _GRADIENT_FLOOR = 1e-18
 _GRADIENT_BLOCK_ROWS = 128
+# The input matrix is updated this many weights at a time, which stay in the processor's cache.
+_WEIGHTS_AT_ONCE = 1 << 15
+# After this many steps without a gradient, a row's movement is lost in rounding, even in doubles.
+_COASTING_STEPS = 512
 
 
 def gradient_sum(weights: Weights, bags: pa.ListArray, labels: np.ndarray) -> Weights:
     """Gradient of the summed cross-entropy of the examples."""
     total = Weights(*map(np.zeros_like, weights))
     for slots, inputs, targets in _mini_batches(bags, labels, _GRADIENT_BLOCK_ROWS):
-        gradient = _backpropagate(weights._replace(hidden=weights.hidden[slots]), inputs, targets)
-        total.hidden[slots] += gradient.hidden
-        for part, addend in zip(total[1:], gradient[1:]):
+        current = weights._replace(hidden=weights.hidden[slots])
+        back, gradients = _backpropagate(current, inputs, targets)
+        total.hidden[slots] += inputs.T @ back
+        for part, addend in zip(total[1:], gradients):
             part += addend
     return total
 
@@ -41,36 +48,58 @@ def adam_pass(
     random: np.random.Generator,
 ) -> Weights:
     """Use every example once, in shuffled mini-batches, and return the new weights."""
-    hidden = _SparseAdam(weights.hidden)
-    others = [_Adam(part) for part in weights[1:]]
     order = random.permutation(len(labels))
-    batches = _mini_batches(bags.take(order), labels[order], batch_size)
-    for step, (slots, inputs, targets) in enumerate(batches, start=1):
+    bags, labels = bags.take(order), labels[order]
+    waits = _steps_to_next_use(bags, batch_size, len(weights.hidden))
+    steps = range(1, len(waits) + 1)
+    rates = [learning_rate * (1 - BETA_2**step) ** 0.5 / (1 - BETA_1**step) for step in steps]
+    hidden = _SparseAdam(weights.hidden, rates, waits)
+    others = [_Adam(part) for part in weights[1:]]
+    for step, (slots, inputs, targets) in enumerate(_mini_batches(bags, labels, batch_size)):
         kept = 1
         if dropout:
             draws = random.random((len(targets), len(weights.hidden_bias)), dtype=np.float32)
-            kept = (draws >= dropout) / np.float32(1 - dropout)
-        current = Weights(hidden.rows(slots), *(part.values for part in others))
-        gradient = _backpropagate(current, inputs, targets, kept, 1 / len(targets))
-        rate = learning_rate * (1 - BETA_2**step) ** 0.5 / (1 - BETA_1**step)
-        hidden.step(slots, gradient.hidden, rate)
-        for part, slope in zip(others, gradient[1:]):
-            part.step(slope, rate)
-    return Weights(hidden.rows(np.arange(len(weights.hidden))), *(part.values for part in others))
+            kept = (draws >= dropout).astype(np.float32) / np.float32(1 - dropout)
+        current = Weights(hidden.values.take(slots, axis=0), *(part.values for part in others))
+        back, gradients = _backpropagate(current, inputs, targets, kept, 1 / len(targets))
+        hidden.step(step, slots, current.hidden, inputs, back)
+        for part, slope in zip(others, gradients):
+            part.step(slope, rates[step])
+    return Weights(hidden.values, *(part.values for part in others))
+
+
+def _batch_slots(bags: pa.ListArray, size: int) -> list[np.ndarray]:
+    """The slots of each batch's bags, end to end and not copied."""
+    all_slots = bags.flatten().to_numpy()
+    offsets = np.concatenate([[0], np.cumsum(bags.value_lengths().to_numpy())])
+    return [all_slots[first:stop] for first, stop in pairwise([*offsets[:-1:size], offsets[-1]])]
+
+
+def _distinct(slots: np.ndarray) -> np.ndarray:
+    return (np.bincount(slots) > 0).nonzero()[0]
 
 
 def _mini_batches(
     bags: pa.ListArray, labels: np.ndarray, size: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Yield the slots a batch uses, its 0/1 matrix over only those slots, and its labels."""
-    all_slots, lengths = bags.flatten().to_numpy(), bags.value_lengths().to_numpy()
-    offsets = np.concatenate([[0], np.cumsum(lengths)])
-    for first in range(0, len(labels), size):
-        last = min(first + size, len(labels))
-        slots, columns = np.unique(all_slots[offsets[first] : offsets[last]], return_inverse=True)
-        inputs = np.zeros((last - first, len(slots)), dtype=np.float32)
-        inputs[np.repeat(np.arange(last - first), lengths[first:last]), columns] = 1
-        yield slots, inputs, labels[first:last]
+    lengths = bags.value_lengths().to_numpy()
+    for first, used in zip(range(0, len(labels), size), _batch_slots(bags, size)):
+        slots, own = _distinct(used), lengths[first : first + size]
+        inputs = np.zeros((len(own), len(slots)), dtype=np.float32)
+        inputs[np.arange(len(own)).repeat(own), slots.searchsorted(used)] = 1
+        yield slots, inputs, labels[first : first + size]
+
+
+def _steps_to_next_use(bags: pa.ListArray, size: int, width: int) -> list[np.ndarray]:
+    """For the ascending slots of each batch, the steps until they recur or the pass is over."""
+    batches = _batch_slots(bags, size)
+    next_use, waits = np.full(width, len(batches), np.int32), []
+    for step in reversed(range(len(batches))):
+        slots = _distinct(batches[step])
+        waits.append(next_use[slots] - step)
+        next_use[slots] = step
+    return waits[::-1]
 
 
 def _backpropagate(
@@ -79,8 +108,11 @@ def _backpropagate(
     labels: np.ndarray,
     kept: np.ndarray | int = 1,
     scale: float = 1.0,
-) -> Weights:
-    """Gradient of ``scale`` times the summed cross-entropy; ``kept`` is the dropout mask."""
+) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+    """Gradients of ``scale`` times the summed cross-entropy; ``kept`` is the dropout mask.
+
+    First comes that of each example's hidden sums, then those of all weights but the input matrix.
+    """
     sums = inputs @ weights.hidden + weights.hidden_bias
     gate = (sums > 0).astype(sums.dtype) * kept
     active = sums * gate
@@ -88,7 +120,7 @@ def _backpropagate(
     error[np.arange(len(labels)), labels] -= 1
     error *= scale
     back = (error @ weights.output.T) * gate
-    return Weights(inputs.T @ back, back.sum(axis=0), active.T @ error, error.sum(axis=0))
+    return back, (back.sum(axis=0), active.T @ error, error.sum(axis=0))
 
 
 def _direction(first: np.ndarray, second: np.ndarray, gradient: np.ndarray) -> np.ndarray:
@@ -112,36 +144,43 @@ class _Adam:
     def step(self, gradient: np.ndarray, rate: float) -> None:
         self.first *= BETA_1
         self.second *= BETA_2
-        self.values -= rate * _direction(self.first, self.second, gradient)
+        movement = _direction(self.first, self.second, gradient)
+        movement *= rate
+        self.values -= movement
 
 
 class _SparseAdam:
     """Adam for the input matrix, of which a mini-batch touches only the rows of its words.
 
     Without a gradient a row keeps moving along its last direction at a geometrically fading speed.
-    That distance is tracked as one number per row and applied when the row is next read, so a step
-    costs only its own rows and still follows dense Adam, up to the effect of ``EPSILON``.
+    The batches are known in advance, so a step moves a row at once as far as it will get before its
+    next use. It costs only its own rows and follows dense Adam, up to the effect of ``EPSILON``.
     """
 
-    def __init__(self, values: np.ndarray) -> None:
+    def __init__(self, values: np.ndarray, rates: list[float], waits: list[np.ndarray]) -> None:
         self.values = values.copy()
-        self.first, self.second, self.direction = np.zeros((3, *values.shape), values.dtype)
-        self.idle_steps, self.speed, self.distance = np.zeros((3, len(values), 1), values.dtype)
-
-    def rows(self, slots: np.ndarray) -> np.ndarray:
-        moved = self.direction[slots]
-        moved *= -self.distance[slots]
-        moved += self.values[slots]
-        self.values[slots], self.distance[slots] = moved, 0
-        return moved
-
-    def step(self, slots: np.ndarray, gradient: np.ndarray, rate: float) -> None:
-        self.idle_steps += 1
-        self.speed *= BETA_1 / BETA_2**0.5
-        first, second = self.first[slots], self.second[slots]
-        first *= BETA_1 ** self.idle_steps[slots]
-        second *= BETA_2 ** self.idle_steps[slots]
-        self.direction[slots] = _direction(first, second, gradient)
-        self.first[slots], self.second[slots] = first, second
-        self.idle_steps[slots], self.speed[slots] = 0, 1
-        self.distance += rate * self.speed
+        self.first, self.second = np.zeros((2, *values.shape), values.dtype)
+        self.rates, self.waits = np.array(rates, values.dtype), waits
+        fading = [1, *[BETA_1 / BETA_2**0.5] * (_COASTING_STEPS - 1)]
+        self.speeds = np.array(fading, values.dtype).cumprod()
+        self.block_rows = math.ceil(_WEIGHTS_AT_ONCE / values.shape[1])
+
+    def step(
+        self, step: int, slots: np.ndarray, rows: np.ndarray, inputs: np.ndarray, back: np.ndarray
+    ) -> None:
+        """Apply the gradient ``inputs.T @ back`` to the slots, using up their current ``rows``."""
+        rates, waits = self.rates[step : step + _COASTING_STEPS], self.waits[step][:, None]
+        distance = (rates * self.speeds[: len(rates)]).cumsum().take(waits - 1, mode="clip")
+        idle_steps = waits.astype(rates.dtype)
+        first_decay, second_decay = BETA_1**idle_steps, BETA_2**idle_steps
+        blocks = math.ceil(len(slots) / self.block_rows)
+        for number in range(blocks):
+            block = slice(len(slots) * number // blocks, len(slots) * (number + 1) // blocks)
+            own = slots[block]
+            first, second = self.first.take(own, axis=0), self.second.take(own, axis=0)
+            movement = _direction(first, second, inputs.T[block] @ back)
+            movement *= distance[block]
+            first *= first_decay[block]
+            second *= second_decay[block]
+            self.first[own], self.second[own] = first, second
+            self.values[own] = np.subtract(rows[block], movement, out=movement)

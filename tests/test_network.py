@@ -1,5 +1,7 @@
 """The sparse arithmetic inside tasks against dense textbook formulas."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -86,3 +88,36 @@ def test_dropout_silences_its_share_of_the_units():
     options = {"batch_size": 1, "learning_rate": 0.001, "random": np.random.default_rng(0)}
     trained = adam_pass(weights, pa.array([[1]]), np.array([0]), dropout=0.4, **options)
     assert np.mean(trained.hidden_bias == 1) == pytest.approx(0.4, abs=0.03)
+
+
+def test_a_word_that_is_absent_for_long_still_follows_dense_adam(weights):
+    steps = 700
+    order = np.random.default_rng(3).permutation(steps)
+    matrix, labels = np.zeros((steps, INPUTS)), np.arange(steps) % CLASSES
+    matrix[order[[0, 650]], 1] = matrix[order[[2, steps - 1]], 2] = matrix[order[5], 3] = 1
+    flat, first, second = weights.flatten(), 0, 0
+    for step, rows in enumerate(order[:, None], start=1):
+        parts = brute_force.mean_gradient(weights.unflatten(flat), matrix[rows], labels[rows])
+        gradient = Weights(*parts).flatten()
+        first, second = 0.9 * first + 0.1 * gradient, 0.999 * second + 0.001 * gradient**2
+        rate = 0.001 * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+        flat = flat - rate * first / (np.sqrt(second) + 1e-7)
+
+    bags = pa.array([np.flatnonzero(row) for row in matrix], pa.list_(pa.int32()))
+    options = {"batch_size": 1, "learning_rate": 0.001, "dropout": 0}
+    found = adam_pass(weights, bags, labels, **options, random=np.random.default_rng(3)).hidden
+    expected = weights.unflatten(flat).hidden
+    assert np.linalg.norm(found - expected) < 1e-3 * np.linalg.norm(expected - weights.hidden)
+
+
+def test_a_pass_holds_little_more_than_the_input_matrix_and_its_two_moments(examples):
+    _, bags, labels = examples
+    weights = Weights.initial(4000, 512, CLASSES, seed=1)
+    options = {"batch_size": 32, "learning_rate": 0.001, "dropout": 0}
+    tracemalloc.start()
+    try:
+        adam_pass(weights, bags, labels, **options, random=np.random.default_rng(0))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 3.5 * weights.hidden.nbytes
