@@ -2,12 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+import ctypes
+import sys
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+BatchWork = Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]]
+
+
+def map_batches(rows: DataFrame, work: BatchWork, schema: str) -> DataFrame:
+    """Like ``mapInArrow``, but each task ends by giving back the memory that it has freed.
+
+    Python workers outlive their tasks. Left alone, each would stay as large as it has ever been,
+    also while later stages need that memory for the JVM.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        release_memory()
+
+    return rows.mapInArrow(run, schema)
+
+
+def release_memory() -> None:
+    """Return the free pages of Arrow's allocator, and of the C library's, to the system."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
 
 
 def by_size(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from labelmend.core.frames import collect_at_most, small_table
 from labelmend.functions.columns import constant_array, named
 from labelmend.llm import tables
-from labelmend.llm.batches import binary_array, owners, ranges
+from labelmend.llm.batches import binary_array, map_batches, owners, ranges
 from labelmend.llm.lots import with_lots
 from labelmend.llm.tokens import ID_TYPE, Vocabulary, batch_encoder
 
@@ -67,7 +67,7 @@ def cut_pieces(
                 }
             )
 
-    return documents.select(tables.doc_id(), tables.text()).mapInArrow(cut, _PIECES)
+    return map_batches(documents.select(tables.doc_id(), tables.text()), cut, _PIECES)
 
 
 def shortest_pack_first(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:

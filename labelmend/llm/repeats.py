@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from labelmend.core.joins import lookup
 from labelmend.core.ranking import top_per_group
 from labelmend.llm import tables, winnowing
-from labelmend.llm.batches import by_size, flat_bytes, whole_groups
+from labelmend.llm.batches import by_size, flat_bytes, map_batches, whole_groups
 from labelmend.llm.suffix_sort import Suffixes
 
 WINDOW = 400
@@ -60,12 +60,12 @@ def repeated_spans(
     with tables.workspace(documents.sparkSession) as keep:
         pieces, slack, spans = _sections(documents, window), window * 3 // 4, []
         while not spans or not pieces.isEmpty():
-            anchors = keep(pieces.mapInArrow(partial(_find_anchors, window, slack), _ANCHORS))
+            anchors = keep(map_batches(pieces, partial(_find_anchors, window, slack), _ANCHORS))
             counts = anchors.groupBy("anchor").count().where("count > 1")
             parts = keep(counts.selectExpr("anchor", f"ceil(count / {group_limit}) AS parts"))
             excerpts = _excerpts(pieces, lookup(anchors, parts, "anchor", "inner"), len(spans))
             grouped = excerpts.repartition("anchor", "part").sortWithinPartitions("anchor", "part")
-            judged = keep(grouped.mapInArrow(partial(_sort_groups, window, slack), _SORTED))
+            judged = keep(map_batches(grouped, partial(_sort_groups, window, slack), _SORTED))
             repeated = judged.where("start IS NOT NULL").select("document", "start", "stop")
             spans.append(repeated.union(_periodic_spans(anchors)))
             pieces = judged.where("content IS NOT NULL").select(*_PIECE, "content")

@@ -22,7 +22,7 @@ from labelmend.core.joins import lookup
 from labelmend.core.ranking import top_per_group
 from labelmend.functions.columns import named
 from labelmend.llm import tables
-from labelmend.llm.batches import whole_groups
+from labelmend.llm.batches import map_batches, whole_groups
 from labelmend.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -63,7 +63,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
     rows = documents.select(
         tables.document_key().alias("document"), tables.text().cast("binary").alias("text")
     )
-    return rows.mapInArrow(compute, f"document {tables.DOCUMENT_KEY_TYPE}, fingerprint long")
+    return map_batches(rows, compute, f"document {tables.DOCUMENT_KEY_TYPE}, fingerprint long")
 
 
 def close_links(
@@ -87,7 +87,7 @@ def close_links(
     unit = F.least(own, "other") * slices + F.greatest(own, "other")
     units = paired.select("bucket", unit.alias("unit"), "fingerprint")
     grouped = units.repartition("bucket", "unit").sortWithinPartitions("bucket", "unit")
-    return grouped.mapInArrow(partial(_link_units, radius), "a long, b long")
+    return map_batches(grouped, partial(_link_units, radius), "a long, b long")
 
 
 def near_duplicate_groups(

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from labelmend.core.ranking import first_per_group
 from labelmend.llm import tables
-from labelmend.llm.batches import by_size, owners, run_starts
+from labelmend.llm.batches import by_size, map_batches, owners, release_memory, run_starts
 from labelmend.llm.optimizer import Adam
 from labelmend.llm.sampling import hash_sample
 from labelmend.llm.subwords import Words
@@ -103,7 +103,7 @@ def fit_toxicity(
         known, evidence = _telling_subwords(examples)
         schema = "key long, toxic int, subword array<int>, share array<float>"
         keyed = examples.withColumn("key", F.xxhash64("text"))
-        rows = keyed.mapInArrow(partial(_bag_rows, known), schema).toArrow().sort_by("key")
+        rows = map_batches(keyed, partial(_bag_rows, known), schema).toArrow().sort_by("key")
     subword, share = (rows[name].combine_chunks() for name in ("subword", "share"))
     text = owners(subword.value_lengths().to_numpy())
     bags = Bags(text, subword.flatten().to_numpy(), share.flatten().to_numpy())
@@ -141,7 +141,9 @@ def toxicity_score(model: ToxicityModel) -> Column:
 
     def score(texts: pa.Array) -> pa.Array:
         parts = by_size([pa.record_batch({"text": texts})], "text", _BATCH_BYTES)
-        return pa.array(np.concatenate([[], *(model.scores(part["text"]) for part in parts)]))
+        scores = np.concatenate([[], *(model.scores(part["text"]) for part in parts)])
+        release_memory()
+        return pa.array(scores)
 
     # Marked so that the optimizer does not copy the call into a filter and score rows twice.
     return F.arrow_udf(score, "double").asNondeterministic()(tables.text())
@@ -167,7 +169,7 @@ def _telling_subwords(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     toxic_texts, clean_texts = examples.selectExpr(
         "count_if(toxic = 1) + 1", "count_if(toxic = 0) + 1"
     ).first()
-    counts = examples.mapInArrow(_text_counts, "subword long, clean long, toxic long")
+    counts = map_batches(examples, _text_counts, "subword long, clean long, toxic long")
     toxic, clean = F.sum("toxic") + 0.5, F.sum("clean") + 1
     ratio = F.log(toxic / toxic_texts) - F.log(clean / clean_texts)
     evidence = ratio - _CONFIDENCE * F.sqrt(1 / toxic + 1 / clean) - _MARGIN
