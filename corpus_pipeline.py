@@ -36,12 +36,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every passage of 400 bytes that occurs twice, and drop the rows that this leaves empty.
+    """Cut every passage of 400 bytes, or of over 50 words, that occurs twice.
 
-    ``n_chars`` follows a text that was cut. All other rows, null and empty ones too, are unchanged.
+    Rows that this leaves empty are dropped, and ``n_chars`` follows a text that was cut. All other
+    rows, null and empty ones too, are unchanged.
     """
     rows = docs.select("doc_id", "text", F.struct(*map(named, docs.columns)).alias("row"))
-    cut, is_whole = repeats.remove_repeats(rows), F.size("spans") == 0
+    cut, is_whole = repeats.remove_repeats(rows, words=repeats.PASSAGE_WORDS), F.size("spans") == 0
     shortened = F.col("row").withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
         length = F.length("kept_text").cast(docs.schema["n_chars"].dataType)

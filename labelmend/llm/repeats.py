@@ -10,6 +10,8 @@ which windows around the anchors are equal. Hashes only route text, and bytes de
 An anchor that is too common for one task is split at random. Each part settles what it can and
 passes its distinct excerpts to another pass with longer anchors, which tell them further apart.
 Once anchors are whole windows a part passes on one excerpt, so the passes come to an end.
+
+Windows can also be counted in words. The same steps then run on words in the place of bytes.
 """
 
 from __future__ import annotations
@@ -25,10 +27,12 @@ from pyspark.sql import functions as F
 from labelmend.core.joins import lookup
 from labelmend.core.ranking import top_per_group
 from labelmend.llm import tables, winnowing
-from labelmend.llm.batches import by_size, flat_bytes, map_batches, whole_groups
+from labelmend.llm.batches import binary_array, by_size, map_batches, whole_groups
 from labelmend.llm.suffix_sort import Suffixes
+from labelmend.llm.symbols import Bytes, Unit, Words
 
 WINDOW = 400
+PASSAGE_WORDS = 51
 GROUP_LIMIT = 8192
 
 # A task holds eight bytes of hashes for each byte of a window and each suffix of a group.
@@ -36,6 +40,8 @@ _MAX_WINDOW = 1000
 # Long documents are read in overlapping sections that each start this many windows.
 _SECTION_WINDOWS = 1 << 14
 _BATCH_BYTES = 4 << 20
+# Words can have any length. An excerpt takes one place in its part for every so many bytes.
+_EXCERPT_BYTES = 2 * _MAX_WINDOW
 _SLACK_SHRINKS_BY = 8
 
 _PIECE = ["document", "offset"]
@@ -55,29 +61,31 @@ def repeated_spans(
 
     A task sorts about ``group_limit`` suffixes of one anchor at most; results do not depend on it.
     """
-    if not 1 <= window <= _MAX_WINDOW or group_limit < 4:
-        raise ValueError(f"window must be from 1 to {_MAX_WINDOW} and group_limit at least 4")
-    with tables.workspace(documents.sparkSession) as keep:
-        pieces, slack, spans = _sections(documents, window), window * 3 // 4, []
-        while not spans or not pieces.isEmpty():
-            anchors = keep(map_batches(pieces, partial(_find_anchors, window, slack), _ANCHORS))
-            counts = anchors.groupBy("anchor").count().where("count > 1")
-            parts = keep(counts.selectExpr("anchor", f"ceil(count / {group_limit}) AS parts"))
-            excerpts = _excerpts(pieces, lookup(anchors, parts, "anchor", "inner"), len(spans))
-            grouped = excerpts.repartition("anchor", "part").sortWithinPartitions("anchor", "part")
-            judged = keep(map_batches(grouped, partial(_sort_groups, window, slack), _SORTED))
-            repeated = judged.where("start IS NOT NULL").select("document", "start", "stop")
-            spans.append(repeated.union(_periodic_spans(anchors)))
-            pieces = judged.where("content IS NOT NULL").select(*_PIECE, "content")
-            slack //= _SLACK_SHRINKS_BY
-        return tables.settle(_maximal(reduce(DataFrame.union, spans)), "repeats")
+    return _find_spans(documents, [(Bytes, window)], group_limit)
+
+
+def repeated_word_spans(
+    documents: DataFrame, words: int = PASSAGE_WORDS, group_limit: int = GROUP_LIMIT
+) -> DataFrame:
+    """Like ``repeated_spans``, for any ``words`` words in a row that also start anywhere else.
+
+    Words are compared exactly, whatever ASCII white space separates them. A span goes from the
+    first byte of its first word to the last byte of its last.
+    """
+    return _find_spans(documents, [(Words, words)], group_limit)
 
 
 def remove_repeats(
-    documents: DataFrame, window: int = WINDOW, group_limit: int = GROUP_LIMIT
+    documents: DataFrame,
+    window: int = WINDOW,
+    group_limit: int = GROUP_LIMIT,
+    words: int | None = None,
 ) -> DataFrame:
     """Cut out each byte covered by ``window`` bytes that also start anywhere else in the corpus.
 
+    With ``words``, the ``repeated_word_spans`` of that many words go too, however few their bytes.
+    Both kinds are judged on the input.
+
     All occurrences go, also within one document and where they overlap. Every row is returned with
     these columns added or replaced: ``spans`` (``start`` and ``stop`` of each maximal removed run),
     ``kept_bytes`` (exactly what remains) and ``kept_text`` (the same without the halves of
@@ -85,7 +93,8 @@ def remove_repeats(
     repeat each other, whatever their ids. No rows give no rows.
     """
     key = tables.unused_name(documents, "document")
-    spans = repeated_spans(documents, window, group_limit).withColumnRenamed("document", key)
+    windows = [(Bytes, window)] if words is None else [(Bytes, window), (Words, words)]
+    spans = _find_spans(documents, windows, group_limit).withColumnRenamed("document", key)
     joined = documents.drop("spans").withColumn(key, tables.document_key()).join(spans, key, "left")
     content, is_whole = tables.text().cast("binary"), F.col("spans").isNull()
     parts = F.zip_with(
@@ -109,16 +118,75 @@ def _joined_bytes(latin_1_parts: Column) -> Column:
     return F.encode(F.array_join(latin_1_parts, ""), "ISO-8859-1")
 
 
+def _find_spans(
+    documents: DataFrame, windows: list[tuple[Unit, int]], group_limit: int
+) -> DataFrame:
+    """The maximal spans that repeated windows of any of these units and lengths cover."""
+    if not all(1 <= window <= _MAX_WINDOW for _, window in windows) or group_limit < 4:
+        raise ValueError(f"window must be from 1 to {_MAX_WINDOW} and group_limit at least 4")
+    with tables.workspace(documents.sparkSession) as keep:
+        spans = [_run_passes(documents, *window, group_limit, keep) for window in windows]
+        return tables.settle(_maximal(reduce(DataFrame.union, spans)), "repeats")
+
+
+def _run_passes(
+    documents: DataFrame, unit: Unit, window: int, group_limit: int, keep: tables.Keep
+) -> DataFrame:
+    """Byte spans, which may overlap, that together cover just the repeated windows."""
+    pieces = (_word_sections if unit is Words else _sections)(documents, window)
+    slack, spans = window * 3 // 4, []
+    places = F.least(F.ceil(F.col("size") / _EXCERPT_BYTES), F.lit(group_limit // 4))
+    needed = F.ceil(F.sum(places) / group_limit).alias("parts")
+    while not spans or not pieces.isEmpty():
+        anchors = keep(map_batches(pieces, partial(_find_anchors, unit, window, slack), _ANCHORS))
+        counts = anchors.groupBy("anchor").agg(F.count("*").alias("count"), needed)
+        parts = keep(counts.where("count > 1").drop("count"))
+        excerpts = _excerpts(pieces, lookup(anchors, parts, "anchor", "inner"), len(spans))
+        grouped = excerpts.repartition("anchor", "part").sortWithinPartitions("anchor", "part")
+        judged = keep(map_batches(grouped, partial(_sort_groups, unit, window, slack), _SORTED))
+        repeated = judged.where("start IS NOT NULL").select("document", "start", "stop")
+        spans.append(repeated.union(_periodic_spans(anchors)))
+        pieces = judged.where("content IS NOT NULL").select(*_PIECE, "content")
+        slack //= _SLACK_SHRINKS_BY
+    return reduce(DataFrame.union, spans)
+
+
+def _contents(documents: DataFrame, least_bytes: int) -> DataFrame:
+    return documents.select(
+        tables.document_key().alias("document"), tables.text().cast("binary").alias("content")
+    ).where(F.length("content") >= least_bytes)
+
+
 def _sections(documents: DataFrame, window: int) -> DataFrame:
     """Pieces of bounded size in which each window of each document lies exactly once."""
-    whole = documents.select(
-        tables.document_key().alias("document"), tables.text().cast("binary").alias("content")
-    ).where(F.length("content") >= window)
+    whole = _contents(documents, window)
     offsets = F.sequence(F.lit(0), F.length("content") - window, F.lit(_SECTION_WINDOWS))
     section = F.substring("content", F.col("offset") + 1, _SECTION_WINDOWS + window - 1)
     return whole.withColumn("offset", F.explode(offsets)).select(*_PIECE, section.alias("content"))
 
 
+def _word_sections(documents: DataFrame, window: int) -> DataFrame:
+    """The same for windows of words: strides that end with a word, each with the words after it."""
+    whole, size = _contents(documents, 2 * window - 1), F.length("content")
+    pattern = F.lit(rf"(?s).{{1,{_SECTION_WINDOWS}}}+\S*+(?=((?:\s++\S++){{0,{window - 1}}}+))")
+    strides, overlaps = (
+        F.transform(F.regexp_extract_all(F.decode("content", "ISO-8859-1"), pattern, i), F.length)
+        for i in (0, 1)
+    )
+    bounds = F.aggregate(
+        strides, F.array(F.lit(0)), lambda sums, n: F.array_append(sums, F.element_at(sums, -1) + n)
+    )
+    extents = F.arrays_zip(
+        bounds.alias("offset"), F.zip_with(strides, overlaps, lambda a, b: a + b).alias("size")
+    )
+    undivided = F.array(F.struct(F.lit(0).alias("offset"), size.alias("size")))
+    cut = whole.select("*", F.inline(F.when(size > _SECTION_WINDOWS, extents).otherwise(undivided)))
+    section = F.substring("content", F.col("offset") + 1, F.col("size"))
+    # This also drops the last bound, which starts no stride and so has a null section.
+    has_window = section.cast("string").rlike(rf"\A\s*+(?:\S++\s++){{{window - 1}}}+\S")
+    return cut.where(has_window).select(*_PIECE, section.alias("content"))
+
+
 def _excerpts(pieces: DataFrame, repeated: DataFrame, seed: int) -> DataFrame:
     """For each occurrence of a repeated anchor, the text of the windows that chose it."""
     occurrence = F.struct("anchor", "parts", "start", "before", "size")
@@ -158,26 +226,31 @@ def _maximal(spans: DataFrame) -> DataFrame:
 
 
 def _find_anchors(
-    window: int, slack: int, batches: Iterable[pa.RecordBatch]
+    unit: Unit, window: int, slack: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One row for each run of windows that share an anchor, which is ``slack`` bytes shorter.
+    """One row for each run of windows that share an anchor, which is ``slack`` symbols shorter.
 
-    ``echo`` is the number of bytes by which copies of the same excerpt directly continue it.
+    ``before`` counts symbols, ``start`` and ``size`` bytes. ``echo`` is the number of bytes by
+    which copies of the same excerpt directly continue it.
     """
     for batch in by_size(batches, "content", _BATCH_BYTES):
-        data, bounds = flat_bytes(batch["content"])
-        found = winnowing.excerpts(data, bounds, window, slack)
-        (text, anchor, *places), echo = winnowing.fold_periods(data, bounds, found)
-        columns = [*batch.select(_PIECE).take(text).columns, anchor, *np.int32([*places, echo])]
+        read = unit(batch["content"])
+        found = winnowing.excerpts(read.hashes(), read.bounds, window, slack)
+        found, echo = winnowing.fold_periods(read.symbols, read.bounds, found)
+        start, stop = read.byte_spans(found.text, found.start, found.start + found.size)
+        _, reach = read.byte_spans(found.text, found.start, found.start + found.size + echo)
+        places = np.int32([start, found.before, stop - start, reach - stop])
+        columns = [*batch.select(_PIECE).take(found.text).columns, found.anchor, *places]
         yield pa.record_batch(columns, [*_PIECE, "anchor", "start", "before", "size", "echo"])
 
 
 def _sort_groups(
-    window: int, slack: int, batches: Iterable[pa.RecordBatch]
+    unit: Unit, window: int, slack: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The repeated span of each excerpt, if any, and its content if it needs another pass."""
     for batch, groups in whole_groups(batches, ("anchor", "part")):
-        data, bounds = flat_bytes(batch["content"])
+        read, rows = unit(batch["content"]), np.arange(len(batch))
+        data, bounds = read.symbols, read.bounds
         before = batch["before"].to_numpy()
         at = bounds[:-1] + before
         forwards = Suffixes(data, at, bounds[1:], window).sort(groups)
@@ -187,17 +260,20 @@ def _sort_groups(
 
         goes_on = np.zeros(len(batch), bool)
         split = np.flatnonzero(batch["is_split"].to_numpy(zero_copy_only=False))
-        contents = batch["content"].take(split).dictionary_encode().indices.to_numpy()
+        spelt = binary_array(data.view(np.uint8), bounds * data.itemsize)
+        contents = spelt.take(split).dictionary_encode().indices.to_numpy()
         # Only copies within one part have been compared, so only there may one stand for all.
         goes_on[split[np.unique(groups[split] << 32 | contents, return_index=True)[1]]] = True
 
-        anchor_at, is_unique = batch["offset"].to_numpy() + before, farthest < 0
+        offset, is_unique = batch["offset"].to_numpy(), farthest < 0
+        first, last = np.where(is_unique, 0, [before - farthest, before - nearest])
+        start, stop = np.int32(read.byte_spans(rows, first, last + window))
         results = {
             "document": batch["document"],
             "offset": batch["offset"],
-            "start": pa.array(anchor_at - farthest, mask=is_unique),
-            "stop": pa.array(anchor_at - nearest + window, mask=is_unique),
-            "content": batch["content"].take(pa.array(np.arange(len(batch)), mask=~goes_on)),
+            "start": pa.array(offset + start, mask=is_unique),
+            "stop": pa.array(offset + stop, mask=is_unique),
+            "content": batch["content"].take(pa.array(rows, mask=~goes_on)),
         }
         yield pa.record_batch(results).filter(goes_on | ~is_unique)
 

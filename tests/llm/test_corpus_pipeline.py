@@ -51,6 +51,18 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert bag(pieces.where("start = 0"), "doc_id") == bag(kept, "doc_id")
 
 
+def test_passages_of_over_fifty_words_are_cut_however_few_their_bytes(spark):
+    over, fifty = (" ".join(f"{c}{i}" for i in range(n)) for c, n in [("é", 51), ("x", 50)])
+    assert len(over.encode()) < 400
+    whole = [(4, f"A {fifty} B"), (5, f"C {fifty} D"), (6, None), (7, "")]
+    rows = [(1, f"A {over} B"), (2, f"C\n{over}\nD"), (3, over), *whole, *SHARING]
+    corpus = documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars")
+    kept = corpus_pipeline.cut_repeated_passages(spark, corpus, "")
+    cut = [(1, "A  B"), (2, "C\n\nD"), (310, "AB"), (311, f"CD{prose(311, 200)}")]
+    assert bag(kept, "doc_id", "text") == bag(whole + cut)
+    assert kept.where("NOT n_chars <=> length(text)").isEmpty()
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     write_tables(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

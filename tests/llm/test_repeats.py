@@ -1,5 +1,6 @@
 """The suffix sort and the removal of repeats, against their brute-force versions."""
 
+import re
 import string
 from collections import Counter
 from itertools import compress, groupby, pairwise
@@ -16,11 +17,30 @@ from labelmend.llm.suffix_sort import BASE, Suffixes
 from tests.llm.corpus import bag, documents, odd_documents, prose
 
 
-def brute_force(rows, window):
+def in_repeated_words(contents, words):
+    """For each content, which of its bytes lie in a run of that many words that occurs twice."""
+
+    def runs(content):
+        found = list(re.finditer(rb"\S+", content))
+        spelt = [word[0] for word in found]
+        for i in range(len(found) - words + 1):
+            yield b" ".join(spelt[i : i + words]), found[i].start(), found[i + words - 1].end()
+
+    counts = Counter(run for content in contents for run, _, _ in runs(content))
+    for content in contents:
+        covered = np.zeros(len(content), bool)
+        for run, start, stop in runs(content):
+            if counts[run] > 1:
+                covered[start:stop] = True
+        yield covered
+
+
+def brute_force(rows, window, words=None):
     contents = [(text or "").encode() for _, text in rows]
     counts = Counter(c[i : i + window] for c in contents for i in range(len(c) - window + 1))
+    by_words = in_repeated_words(contents, words)
     for (doc_id, text), content in zip(rows, contents):
-        stays = np.ones(len(content), bool)
+        stays = ~next(by_words) if words else np.ones(len(content), bool)
         for i in range(len(content) - window + 1):
             if counts[content[i : i + window]] > 1:
                 stays[i : i + window] = False
@@ -34,7 +54,7 @@ def brute_force(rows, window):
 def assert_exact(spark, rows, window, **options):
     cut = remove_repeats(documents(spark, rows), window, **options).collect()
     found = [(row.doc_id, len(row.spans), row.kept_bytes, row.kept_text) for row in cut]
-    assert bag(found) == bag(list(brute_force(rows, window)))
+    assert bag(found) == bag(list(brute_force(rows, window, options.get("words"))))
     assert all(row.document == "document" and row["a.b"] == "a.b" for row in cut)
 
 
@@ -105,5 +125,40 @@ def test_periodic_stretches_are_exact_up_to_their_ends(spark):
     assert_exact(spark, [*rows, (60, f"<{'-' * 300_000}>")], 24)
 
 
+def test_repeated_words_go_whatever_white_space_parts_them(spark):
+    words = [f"à{i}" for i in range(160)]
+    # Short texts repeat this one at both ends and where its sections meet.
+    long = [f"{i:04}" for i in range(8000)]
+    rows = [
+        (1, " ".join(["A", *words[:51], "B"])),
+        (2, "\r\n".join(["", *words[:51], ""])),
+        (3, " ".join(["C", *words[51:101], "D"])),
+        (4, " ".join(["CC", *words[51:101], "DD"])),
+        (5, " ".join([*words[101:], "and again", *words[101:]])),
+        (6, "a " * 52),
+        (7, "b " * 51),
+        (8, " " * 399 + "c"),
+        (9, " ".join(long)),
+        *((10, " ".join(long[i : i + 51])) for i in (0, 3276, 6554, 7949)),
+    ]
+    assert_exact(spark, rows + odd_documents(), 400, words=51)
+
+
+def test_common_and_periodic_runs_of_words_lose_nothing(spark):
+    random = Random(3)
+
+    def spaced(words):
+        return "".join(word + random.choice([" ", "\n", "\t", "  "]) for word in words)
+
+    def noise(most):
+        return random.choices(["a", "b", "ab"], k=random.randint(0, most))
+
+    common = "one very common run of just nine words here".split()
+    rows = [(i, spaced([*noise(6), *common[: 7 + i % 3], *noise(6)])) for i in range(120)]
+    rows += [(i, spaced([*noise(9), *noise(4) * 9, *noise(9)])) for i in range(120, 160)]
+    rows += [(None, spaced(["x" * 300 + str(i) for i in range(9)])) for _ in range(9)]
+    assert_exact(spark, rows, 400, words=8, group_limit=16)
+
+
 def test_no_documents_give_no_rows(spark):
     assert_exact(spark, [], 400)
