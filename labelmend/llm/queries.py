@@ -14,6 +14,7 @@ from labelmend.llm import (
     repeats,
     sharding,
     simhash,
+    tables,
     token_files,
     toxicity,
 )
@@ -66,15 +67,28 @@ def coded_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document lies in 400-byte passages that occur twice, and what remains."""
+    """How much of each document lies in 400-byte passages that occur twice, and what remains.
+
+    A repeated passage of over 50 words can be too short to be removed. ``n_repeated_word_bytes``
+    counts the bytes in all such passages, removed or not.
+    """
+    documents = _documents(spark, folder)
     size = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
-    return repeats.remove_repeats(_documents(spark, folder)).select(
+    digests = repeats.remove_repeats(documents).select(
+        tables.document_key().alias("document"),
         "doc_id",
         size.alias("n_bytes"),
         (size - F.length("kept_bytes")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+    covered = F.aggregate(
+        F.coalesce("spans", F.array()),
+        F.lit(0).cast("long"),
+        lambda total, span: total + span["stop"] - span["start"],
+    )
+    joined = digests.join(repeats.repeated_word_spans(documents), "document", "left")
+    return joined.withColumn("n_repeated_word_bytes", covered).drop("document", "spans")
 
 
 def hashed_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from labelmend.llm import queries
 from labelmend.llm.tokens import Vocabulary
 from tests.llm import test_decontamination, test_neighbours, test_repeats, test_simhash
-from tests.llm.corpus import bag
+from tests.llm.corpus import bag, documents
 
 
 def read(folder, name, *columns):
@@ -59,9 +59,24 @@ def test_repeated_passages(spark, small, texts):
         (i, size := len(texts[i].encode()), size - len(kept), spans, sha256(kept).hexdigest())
         for i, spans, kept, _ in test_repeats.brute_force(texts.items(), 400)
     ]
+    by_words = test_repeats.in_repeated_words([text.encode() for text in texts.values()], 51)
+    expected = [(*row, covered.sum()) for row, covered in zip(expected, by_words, strict=True)]
     assert bag(queries.repeated_passages(spark, small), "*") == bag(expected)
 
 
+def test_repeated_passages_too_short_to_remove_are_reported(spark, tmp_path):
+    passage = " ".join(f"é{i}" for i in range(51))
+    sharing = [(1, f"A {passage} B"), (None, f"C {passage} D")]
+    others = [(1, "the same id"), (2, None), (3, "twice"), (3, "twice")]
+    documents(spark, sharing + others).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [
+        (i, len(content := (text or "").encode()), 0, 0, sha256(content).hexdigest(), covered)
+        for rows, covered in [(sharing, len(passage.encode())), (others, 0)]
+        for i, text in rows
+    ]
+    assert bag(queries.repeated_passages(spark, str(tmp_path)), "*") == bag(expected)
+
+
 def test_hashed_shards(spark, small, texts):
     expected = [(doc_id, crc32(text.encode())) for doc_id, text in texts.items()]
     assert bag(queries.hashed_shards(spark, small), "doc_id", "text_crc32") == bag(expected)
